@@ -10,12 +10,17 @@ from wattlake.functions.numbers import share
 PAGE_BREAK = "\f"
 
 # Unicode white space, no-break spaces included, and the four ASCII separator controls.
-_WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+
+
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode rules alone. Without the collation, the JVM's locale would decide what becomes of I."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def tokens(text: Column) -> Column:
     """Lower-case a text and split it at white space. Punctuation stays attached; null text has no tokens."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _WHITE_SPACE), "")
+    return F.array_remove(F.split(lower_case(F.coalesce(text, F.lit(""))), _WHITE_SPACE), "")
 
 
 def token_set(text: Column) -> Column:

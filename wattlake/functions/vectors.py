@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +41,31 @@ def cosine(left: Column, right: Column) -> Column:
     return share(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
 
+def packed_direction(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
+    """A vector scaled to length 1 as raw floats, which are cheap to copy into many pairs. Null without a direction."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        present = vectors.drop_null()
+        rows = iter(unit_rows(to_matrix(present)).astype("<f4") if len(present) else ())
+        return pa.array([next(rows).tobytes() if valid else None for valid in vectors.is_valid().tolist()], pa.binary())
+
+    return pack(F.when(has_direction(vector, size), vector))
+
+
+def packed_cosine(left: Column, right: Column, size: int = EMBEDDING_SIZE) -> Column:
+    """The cosine between two ``packed_direction`` values; null if either is. Far faster than ``cosine`` in bulk."""
+
+    @F.arrow_udf("double")
+    def products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        packed = (b"".join(side.fill_null(bytes(4 * size)).tolist()) for side in (lefts, rights))
+        sides = (np.frombuffer(content, "<f4").reshape(-1, size) for content in packed)
+        missing = pc.or_(lefts.is_null(), rights.is_null()).to_numpy(zero_copy_only=False)
+        return pa.array(np.einsum("ij,ij->i", *sides, dtype=np.float64), mask=missing)
+
+    return products(left, right)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as a matrix of doubles, one vector per row."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.errors import MissingInput
+from wattlake.functions.text import lower_case
 from wattlake.functions.vectors import from_matrix, has_direction, to_matrix, unit_rows
 from wattlake.models.sums import sum_matrices
 from wattlake.schemas import EMBEDDING_SIZE
@@ -25,7 +26,7 @@ Encoder = Callable[[Column], Column]
 BatchModel = Callable[[Sequence[str]], np.ndarray]
 
 _FULL_WEIGHT_LENGTH = 8
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]"
 
 
 def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
@@ -68,7 +69,7 @@ hashing_encoder = batch_encoder(lambda: hashed_vectors)
 
 def words(text: Column) -> Column:
     """The lower-cased runs of letters and digits in a text."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.array_remove(F.split(lower_case(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), "")
 
 
 def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import MissingInput
 from wattlake.functions.numbers import share
 from wattlake.functions.text import jaccard, token_set
-from wattlake.functions.vectors import dot, has_direction, to_matrix
+from wattlake.functions.vectors import dot, packed_cosine, packed_direction, to_matrix
 from wattlake.models.sums import sum_matrices
 from wattlake.operators.rerank import with_sides
 from wattlake.sources import files
@@ -26,22 +26,19 @@ _FEATURE_COUNT = 6 + len(_COSINE_KNOTS)
 
 
 def _features(question: Column, chunk: Column) -> Column:
-    def given(cosine: Column) -> Column:
-        shared = F.length(F.array_join(F.array_intersect(question.tokens, chunk.tokens), ""))
-        coverage = share(shared, F.length(F.array_join(question.tokens, "")))
-        unembedded = cosine.isNull().cast("double")
-        return F.array(
-            F.lit(1.0),
-            unembedded,
-            coverage,
-            unembedded * coverage,
-            jaccard(question.tokens, chunk.tokens),
-            F.log1p(F.size(chunk.tokens)),
-            *(F.greatest(cosine - knot, F.lit(0.0)) for knot in _COSINE_KNOTS),
-        )
-
-    # Passing the cosine through a one-element array computes it once for all features.
-    return F.transform(F.array(dot(question.vector, chunk.vector) / (question.norm * chunk.norm)), given)[0]
+    cosine = packed_cosine(question.direction, chunk.direction)
+    shared = F.length(F.array_join(F.array_intersect(question.tokens, chunk.tokens), ""))
+    coverage = share(shared, F.length(F.array_join(question.tokens, "")))
+    unembedded = cosine.isNull().cast("double")
+    return F.array(
+        F.lit(1.0),
+        unembedded,
+        coverage,
+        unembedded * coverage,
+        jaccard(question.tokens, chunk.tokens),
+        F.log1p(F.size(chunk.tokens)),
+        *(F.greatest(cosine - knot, F.lit(0.0)) for knot in _COSINE_KNOTS),
+    )
 
 
 @dataclass(frozen=True)
@@ -51,8 +48,7 @@ class LearnedScorer:
     weights: Sequence[float] = ()
 
     def prepare(self, text: Column, embedding: Column) -> Column:
-        vector = F.when(has_direction(embedding), embedding)
-        return F.struct(token_set(text).alias("tokens"), vector.alias("vector"), F.sqrt(dot(vector, vector)).alias("norm"))
+        return F.struct(token_set(text).alias("tokens"), packed_direction(embedding).alias("direction"))
 
     def score(self, question: Column, chunk: Column) -> Column:
         return dot(_features(question, chunk), F.lit(list(self.weights)))

@@ -126,7 +126,7 @@ def search_selectively(
     holders = profiles.select(F.col("id").alias("chunk_id"), F.explode("terms.term").alias("term"))
 
     def best_of(candidates: DataFrame) -> DataFrame:
-        return _rank(_score_pairs(candidates.distinct(), asked, profiles, bm25), ["query_id"], k)
+        return _rank(_score_pairs(candidates, asked, profiles, bm25), ["query_id"], k)
 
     def holding(chosen: DataFrame) -> DataFrame:
         return _join_terms(holders, asked, chosen.select("query_id", "term"), "inner").select("query_id", "chunk_id")
@@ -192,15 +192,18 @@ def _chunk_profiles(index: KeywordIndex, asked: Pinned) -> DataFrame:
 
 
 def _score_pairs(pairs: DataFrame, asked: Pinned, profiles: DataFrame, bm25: Bm25) -> DataFrame:
-    chunks = profiles.select(F.col("id").alias("chunk_id"), "chunk_length", F.map_from_entries("terms").alias("tfs"))
-    relative_length = F.col("chunk_length") / F.col("avg_length")
-
-    def add_term(score, asked_for):
-        earned = asked_for.weight * bm25.saturation(F.try_element_at("tfs", asked_for.term), relative_length)
-        return score + F.coalesce(earned, F.lit(0.0))
-
-    scored = pairs.join(chunks, "chunk_id").join(asked.for_join(), "query_id")
-    return scored.select("query_id", "chunk_id", F.aggregate("terms", F.lit(0.0), add_term).alias("score"))
+    """The complete score of each distinct pair. One shuffle by chunk serves the whole computation."""
+    weights = asked.frame.select("query_id", "avg_length", F.inline("terms"))
+    earned = F.col("weight") * bm25.saturation(F.col("tf"), F.col("chunk_length") / F.col("avg_length"))
+    return (
+        pairs.repartition("chunk_id")
+        .distinct()
+        .join(profiles.withColumnRenamed("id", "chunk_id"), "chunk_id")
+        .select("query_id", "chunk_id", "chunk_length", F.inline("terms"))
+        .join(asked.for_join(weights), ["query_id", "term"], "left")
+        .groupBy("query_id", "chunk_id")
+        .agg(F.coalesce(F.sum(earned), F.lit(0.0)).alias("score"))
+    )
 
 
 def _scan(index: KeywordIndex, questions: DataFrame, settings: int, kernel: Kernel) -> DataFrame:

@@ -9,9 +9,9 @@ from wattlake.functions.numbers import floor_div
 from wattlake.functions.times import HOUR, micros_between, utc_date
 from wattlake.operators import rules
 from wattlake.operators.frames import union_all
-from wattlake.operators.medallion import first_copies
+from wattlake.operators.medallion import as_readings, first_copies
 from wattlake.operators.ordered import group_sum, in_order, rank_all, running_sum
-from wattlake.operators.skew import Groups, find_groups, min_slice_rows
+from wattlake.operators.skew import Groups, find_groups, lookup_join, min_slice_rows
 from wattlake.operators.validation import ERROR_SEPARATOR
 from wattlake.schemas import READING_KEY
 from wattlake.sources.scratch import pin
@@ -101,8 +101,9 @@ def delay_profile(landed: DataFrame) -> DataFrame:
 
 def conflicting_resends(landed: DataFrame) -> DataFrame:
     """Readings that arrived in more than one version, with the first and the last of them."""
+    resent = landed.groupBy(*READING_KEY).agg((F.min("seq") < F.max("seq")).alias("is_resent")).filter("is_resent")
     versions = (
-        landed.dropna(subset=list(READING_KEY))
+        lookup_join(as_readings(landed), resent, READING_KEY, "left_semi")
         .groupBy(*READING_KEY, "building", "consumption_kwh")
         .agg(F.count_distinct("seq").alias("deliveries"), F.min("seq").alias("first"), F.max("seq").alias("last"))
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wattlake.operators.skew import Groups
 from wattlake.sources.scratch import Pinned, frame_of, pin
 
+Order = Sequence[str | Column]
+
 _SAMPLES_PER_CUT = 32
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -73,37 +75,40 @@ def group_sum(value: Column) -> Measure:
     )
 
 
-def in_order(rows: DataFrame | Pinned, groups: Groups, order: Sequence[str | Column], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taking each group's rows in ascending ``order``."""
+def in_order(rows: DataFrame | Pinned, groups: Groups, order: Order, **measures: Measure) -> DataFrame:
+    """Add one column per measure, taking each group's rows in ascending ``order``, whose first key is never null."""
     if not groups.hot:
         window = Window.partitionBy(*(groups.keys or [groups.key_hash()])).orderBy(*order)
         return frame_of(rows).withColumns({name: measure.within(window) for name, measure in measures.items()})
 
     stored = pin(rows).frame
     sliced = _with_slices(stored, groups, order)
-    slice_key = ["_group", "_slice"]
-    over_slices = Window.partitionBy("_group").orderBy("_slice")
+    slice_key = ["_hash", "_slice", *groups.keys]
     summaries = (
-        sliced.filter("_is_hot")
+        sliced.filter(F.col("_cuts").isNotNull())
         .groupBy(*slice_key)
         .agg(*(measure.summary(F.col("_position")).alias(name) for name, measure in measures.items()))
     )
-    carried = [measure.across(F.col(name), over_slices).alias(name) for name, measure in measures.items()]
-    carries = pin(summaries.select(*slice_key, F.struct(*carried).alias("_carried")))
+    over_slices = Window.partitionBy("_hash", *groups.keys).orderBy("_slice")
+    carried = F.struct(*(measure.across(F.col(name), over_slices).alias(name) for name, measure in measures.items()))
+    # Inside a struct, null keys match each other in the join below.
+    slice_id = F.struct(*slice_key).alias("_slice_id")
+    carries = pin(summaries.select(slice_id, carried.alias("_carried")))
 
     window = Window.partitionBy(*slice_key).orderBy(*order)
-    local = sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
-    return local.join(carries.for_join(), slice_key, "left").select(
+    within = [measure.within(window).alias(name) for name, measure in measures.items()]
+    local = sliced.select(*stored.columns, "_hash", "_slice", *within).select("*", slice_id)
+    return local.join(carries.for_join(), "_slice_id", "left").select(
         *stored.columns,
         *(measure.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, measure in measures.items()),
     )
 
 
-def _with_slices(rows: DataFrame, groups: Groups, order: Sequence[str | Column]) -> DataFrame:
+def _with_slices(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     """Number the slices of every hot group, with cuts placed by a sample. Other groups are one slice."""
-    position = F.struct(*((F.col(key) if isinstance(key, str) else key).alias(f"by{n}") for n, key in enumerate(order)))
-    group = F.struct(groups.key_hash().alias("_hash"), *groups.keys)
-    placed = rows.withColumns({"_position": position, "_group": group, "_hash": groups.key_hash()})
+    keys = [F.col(key) if isinstance(key, str) else key for key in order]
+    position = keys[0] if len(keys) == 1 else F.struct(*(key.alias(f"by{n}") for n, key in enumerate(keys)))
+    placed = rows.withColumns({"_position": position, "_hash": groups.key_hash()})
 
     step = min(_SAMPLES_PER_CUT, groups.slice_rows)
     sample = placed.filter(F.col("_hash").isin(list(groups.hot))).sample(step / groups.slice_rows, seed=2)
@@ -121,18 +126,18 @@ def _with_slices(rows: DataFrame, groups: Groups, order: Sequence[str | Column])
     return sliced.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
-def rank_all(rows: DataFrame | Pinned, groups: Groups, order: Sequence[str | Column], name: str) -> DataFrame:
+def rank_all(rows: DataFrame | Pinned, groups: Groups, order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1 in ascending ``order``."""
     return in_order(rows, groups, order, **{name: running_sum(F.lit(1))}).withColumn(name, F.col(name).cast("int"))
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, name: str) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """Keep and number the first ``k`` rows of each group. Spark cuts every group to ``k`` before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, rank).filter(F.col(name) <= k)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row of each group; nulls in the keys compare equal."""
     return top_k(rows, keys, order, 1, "_place").drop("_place")
 

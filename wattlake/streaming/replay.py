@@ -8,33 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlake.session import cores
 from wattlake.sources import files
 from wattlake.sources.scratch import scratch_path
 from wattlake.streaming.runner import Runner, await_all
 
 StreamJob = Callable[[DataFrame, Runner], Sequence[StreamingQuery]]
 
+_MIN_TASK_ROWS = 5_000
+_SPLIT_ROWS = 1_000_000
+
 
 def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> None:
     """Deliver rows to a streaming job in consecutive ranges of ``order``, a number or a time.
 
     The job is started for each delivery, drains it and stops, so every delivery after the first resumes from saved
-    progress. A delivery is written and read by many tasks.
+    progress.
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
-    position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    delivery = sum(((position > end).cast("int") for end in ends), F.lit(0))
-    if ends:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    else:
-        rows.write.parquet(f"{folder}/waiting/delivery=0")
-
+    _write_deliveries(rows, order, deliveries, f"{folder}/waiting")
     runner = Runner(f"{folder}/progress")
     for number in range(deliveries):
         waiting = f"{folder}/waiting/delivery={number}"
         if files.exists(spark, waiting):
             files.rename(spark, waiting, f"{folder}/inbox/{number}")
             await_all(job(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"), runner))
+
+
+def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str) -> None:
+    position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    total, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    if not total:
+        rows.write.parquet(f"{folder}/delivery=0")
+        return
+    # Stored rows tend to be in order already, so in a modest input a delivery would lie in one or two splits.
+    tasks = min(cores(rows.sparkSession), total // (deliveries * _MIN_TASK_ROWS))
+    dealt = rows.repartition(tasks) if tasks > 1 and total < tasks * deliveries * _SPLIT_ROWS else rows
+    delivery = sum((position > end).cast("int") for end in ends)
+    dealt.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
