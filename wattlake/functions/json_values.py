@@ -1,43 +1,104 @@
-"""Strict JSON parsing that keeps each field's JSON type, so that ``7`` and ``"7"`` stay different."""
+"""Strict JSON parsing that keeps each field's JSON type, so that ``7`` and ``"7"`` stay different.
+
+``parse_objects`` adds working columns to a frame, and the functions after it read fields out of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.times import ISO_FORMAT
+
+# Spark's names for the types of JSON values.
+STRING, NUMBER, INTEGER, ABSENT = "STRING", "DOUBLE", "BIGINT", "VOID"
+
+_PLAIN_VALUES = {STRING: r'"[^"\\\x00-\x1f]*+"', NUMBER: r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_SHAPE = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_SEAL = "_seal"
 
 
-def parse_sealed(text: Column, fields: Sequence[str]) -> Column:
-    """Parse the named fields of a JSON object into variants. Pass the result to ``sealed_object``.
+def to_json_text(record: Column) -> Column:
+    """A struct as JSON. Unlike Spark's default, this keeps null fields and the microseconds of times."""
+    return F.to_json(record, {"timestampFormat": ISO_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"})
+
 
-    Spark stops reading after the first JSON value and would accept ``{...} junk``. Parsing the text as the first
-    element of an array, followed by its own checksum, makes Spark read all of it.
+def parse_objects(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Parse a text that should be one JSON object. ``fields`` gives the wanted names in their usual order and type.
+
+    An object that holds just those fields, in that order and without escapes, is cut at its quotes, which takes a
+    fraction of the time. Every other text goes through Spark's JSON parser, with the same outcome.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    json, is_plain = F.col("_json"), F.col("_pieces").isNotNull()
+    members = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUES[kind]}' for name, kind in fields.items())
+    is_whole = F.expr("get(_parsed, 1)._seal") == _seal(json)
+
+    def per_field(if_plain: Mapping[str, str], if_parsed: str) -> Column:
+        plain = ", ".join(f"{if_plain[name]} AS `{name}`" for name in fields)
+        parsed = ", ".join(f"{if_parsed.format(f'get(_parsed, 0).`{name}`')} AS `{name}`" for name in fields)
+        has_object = is_whole & F.get("_parsed", 0).isNotNull()
+        return F.when(is_plain, F.expr(f"struct({plain})")).when(has_object, F.expr(f"struct({parsed})"))
+
+    usual_kinds = {name: f"'{kind}'" for name, kind in fields.items()}
+    return (
+        rows.withColumn("_json", text)
+        .withColumn("_pieces", F.when(json.rlike(rf"\A\{{{members}\}}\z"), F.split(json, '"')))
+        .withColumn("_parsed", F.when(~is_plain, _parse_sealed(json, fields)))
+        .withColumns(
+            {
+                "_kinds": per_field(usual_kinds, f"coalesce(schema_of_variant({{}}), '{ABSENT}')"),
+                "_texts": per_field(_plain_texts(fields), "try_cast({} AS string)"),
+            }
+        )
+    )
+
+
+def _seal(json: Column) -> Column:
+    return F.xxhash64(json).cast("string")
+
+
+def _parse_sealed(json: Column, fields: Mapping[str, str]) -> Column:
+    """Spark stops after the first value and would accept ``{...} junk``; a checksum behind the text makes it go on."""
+    sealed = F.concat(F.lit("["), json, F.lit(',{"_seal":'), _seal(json), F.lit("}]"))
     members = ", ".join(f"`{name}`: variant" for name in fields)
-    return F.from_json(sealed, f"array<struct<{members}, {_SEAL}: string>>", _STRICT)
+    return F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT)
+
+
+def _plain_texts(fields: Mapping[str, str]) -> dict[str, str]:
+    """SQL for each value among the pieces between the quotes of a plain object."""
+    texts, name_at = {}, 1
+    for name, kind in fields.items():
+        texts[name] = f"_pieces[{name_at + 2}]" if kind == STRING else f"btrim(_pieces[{name_at + 1}], ':, }}')"
+        name_at += 4 if kind == STRING else 2
+    return texts
+
+
+def is_object() -> Column:
+    """Whether the text was exactly one JSON object."""
+    return F.col("_kinds").isNotNull()
 
 
-def sealed_object(parsed: Column, text: Column) -> Column:
-    """The struct of fields from ``parse_sealed``, or null unless the text is exactly one JSON object."""
-    return F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(text).cast("string"), F.get(parsed, 0))
+def is_missing(name: str) -> Column:
+    """Whether a field is absent or a JSON null."""
+    return F.col(f"_kinds.{name}") == ABSENT
 
 
-def json_type(value: Column) -> Column:
-    """Spark's name for the type of a variant; ``VOID`` if the field is absent or a JSON null."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+def string_value(name: str) -> Column:
+    """A field that is a JSON string, else null."""
+    return F.when(F.col(f"_kinds.{name}") == STRING, F.col(f"_texts.{name}"))
 
 
-def is_number_type(type_name: Column) -> Column:
-    """Whether a ``json_type`` is one of those that JSON numbers are parsed into."""
-    return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")
+def integer_value(name: str) -> Column:
+    """A field that is a JSON integer of at most 64 bits, else null. Its usual type must not be ``NUMBER``."""
+    return F.when(F.col(f"_kinds.{name}") == INTEGER, F.col(f"_texts.{name}").try_cast("long"))
 
 
-def quoted_number(text: Column) -> Column:
-    """The value of a JSON number written as text. Null for ``'NaN'``, ``'1d'`` or ``' 1'``, which a cast accepts."""
-    return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
+def number_value(name: str, *, allow_quotes: bool = False) -> Column:
+    """A field that is a JSON number, else null. Even with quotes allowed, ``"NaN"``, ``"1d"`` and ``" 1"`` are none."""
+    kind, text = F.col(f"_kinds.{name}"), F.col(f"_texts.{name}")
+    is_number = kind.isin(NUMBER, INTEGER) | kind.startswith("DECIMAL")
+    if allow_quotes:
+        is_number |= (kind == STRING) & text.rlike(rf"\A{_PLAIN_VALUES[NUMBER]}\z")
+    return F.when(is_number, text.try_cast("double"))

@@ -40,8 +40,9 @@ def iso_micros(text: Column) -> Column:
     clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(has_offset, minutes * F.when(sign == "-", -MINUTE).otherwise(MINUTE)).otherwise(0)
-    micros = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp")) - offset
-    return F.when(text.rlike(_ISO_SHAPE), micros)
+    seconds = (F.substring(text, 1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
+    fraction = F.rpad(F.substring(clock, 21, 6), 6, "0").try_cast("long")
+    return F.when(text.rlike(_ISO_SHAPE), seconds * SECOND + fraction - offset)
 
 
 def epoch_micros(number: Column) -> Column:

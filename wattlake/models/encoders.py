@@ -1,4 +1,8 @@
-"""Turning text into vectors. An encoder is any function from a text column to a column of ``array<float>``."""
+"""Turning text into vectors.
+
+An encoder is any function from a text column to a column of ``array<float>``. Null texts, which stand for rows
+that need no vector, must not make it fail.
+"""
 
 from __future__ import annotations
 
@@ -30,14 +34,19 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]"
 
 
 def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
-    """Make an encoder of any model that maps a list of texts to a matrix. ``load`` runs once for each task."""
+    """Make an encoder of any model that maps a list of texts to a matrix.
+
+    ``load`` runs once for each task. The model sees each distinct text of a batch once, and never a null.
+    """
 
     def encode(text: Column) -> Column:
         @F.arrow_udf("array<float>")
         def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
             for texts in batches:
-                yield from_matrix(np.asarray(model(texts.fill_null("").to_pylist()), dtype=np.float32))
+                coded = texts.dictionary_encode()
+                vectors = model(coded.dictionary.to_pylist()) if len(coded.dictionary) else np.empty((0, 0))
+                yield from_matrix(np.asarray(vectors, dtype=np.float32)).take(coded.indices)
 
         return embedding(text)
 

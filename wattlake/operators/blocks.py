@@ -103,11 +103,16 @@ def _match_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return StructType().add("query", query).add("item", item).add("score", "double")
 
 
+def _in_id_order(items: pa.Table) -> pa.Table:
+    id_fields = items.select(["id"]).flatten()
+    order = pc.sort_indices(id_fields, [(name, "ascending") for name in id_fields.column_names])
+    return items if np.array_equal(order, np.arange(len(order))) else items.take(order)
+
+
 def _apply(kernel: Kernel, queries: pa.Table, items: pa.Table) -> pa.Table:
     asking = found = np.empty(0, dtype=np.int64)
     scores = np.empty(0)
     if queries.num_rows and items.num_rows:
-        id_fields = items.select(["id"]).flatten()
-        items = items.take(pc.sort_indices(id_fields, [(name, "ascending") for name in id_fields.column_names]))
+        items = _in_id_order(items)
         asking, found, scores = kernel(queries, items)
     return pa.table({"query": queries["id"].take(asking), "item": items["id"].take(found), "score": scores})

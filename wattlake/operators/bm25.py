@@ -1,24 +1,29 @@
-"""Keyword search by Okapi BM25 (Robertson and Zaragoza, 2009)."""
+"""Keyword search by Okapi BM25 (Robertson and Zaragoza, 2009).
+
+Nearly every chunk shares some common word with nearly every question, so a join on terms would put out a row for
+almost every pair. Instead, each task scores its own chunks and puts out only each question's best few.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import tokens
 from wattlake.operators.blocks import SCORE_DECIMALS, Kernel, Matches, comparable, scan_all
 from wattlake.operators.ordered import first_per_key, top_k
+from wattlake.operators.postings import CORPUS_TERM, POSTING_COLUMNS, KeywordIndex
 from wattlake.operators.skew import find_groups, salted_join
 from wattlake.sources.scratch import Pinned, pin
 
-# Every chunk has a posting for the empty term, which is never a token, so that the index also knows blank chunks.
-ROSTER = ""
+_TIE_WIDTH = 10.0**-SCORE_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -28,60 +33,19 @@ class Bm25:
     k1: float = 1.5
     b: float = 0.75
 
-    def saturation(self, tf, relative_length):
-        """What a term earns per unit of weight. Takes Spark columns or arrays alike."""
+    def saturation(self, tf: np.ndarray, relative_length: np.ndarray) -> np.ndarray:
+        """What a term earns per unit of weight."""
         return tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * relative_length))
 
 
-@dataclass(frozen=True)
-class KeywordIndex:
-    """The results of ``to_postings`` and ``weigh_terms`` for one set of chunks."""
-
-    postings: DataFrame
-    terms: DataFrame
+class _Term(NamedTuple):
+    """A question's term within a block: the positions of the chunks that hold it, ascending, and what it adds."""
 
+    holders: np.ndarray
+    points: np.ndarray
 
-def to_postings(chunks: DataFrame) -> DataFrame:
-    """How often each ``term`` occurs in each chunk, and the chunk's length in tokens.
 
-    Counts are the lengths of runs in a chunk's sorted tokens, so nothing is shuffled.
-    """
-    ordered, ends, end = F.col("ordered"), F.col("ends"), F.col("end")
-    run_ends = F.transform(ordered, lambda token, at: F.when(token == F.get(ordered, at + 1), -1).otherwise(at))
-    return (
-        chunks.select("chunk_id", F.sort_array(F.array_append(tokens(F.col("chunk_text")), ROSTER)).alias("ordered"))
-        .withColumn("ends", F.array_remove(run_ends, -1))
-        .select("*", F.posexplode_outer(ends).alias("run", "end"))
-        .select(
-            "chunk_id",
-            F.get(ordered, end).alias("term"),
-            (end - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(0))).cast("long").alias("tf"),
-            (F.size(ordered) - 1).cast("long").alias("chunk_length"),
-        )
-    )
-
-
-def weigh_terms(postings: DataFrame, floor_share: float = 0.25) -> DataFrame:
-    """Each term's document frequency and weight, beside the number and mean length of all chunks.
-
-    A term in over half of the chunks would weigh less than nothing, and gets ``floor_share`` of the mean weight.
-    """
-    term, df = F.col("term"), F.col("df")
-    corpus = Observation()
-    counted = postings.groupBy(term).agg(F.count("*").alias("df"), F.sum("tf").alias("uses"))
-    observed = counted.observe(corpus, F.max(F.when(term == ROSTER, df)).alias("chunks"), F.sum("uses").alias("tokens"))
-    frequencies = pin(observed.drop("uses")).frame.filter(term != ROSTER)
-    n_chunks, n_tokens = corpus.get["chunks"] or 0, corpus.get["tokens"] or 0
-
-    weight = F.log(n_chunks - df + 0.5) - F.log(df + 0.5)
-    floor = floor_share * frequencies.agg(F.avg(weight)).scalar()
-    return frequencies.select(
-        term,
-        df,
-        F.when(weight >= 0, weight).otherwise(floor).alias("idf"),
-        F.lit(n_chunks).cast("long").alias("n_chunks"),
-        F.lit(n_tokens / max(n_chunks, 1)).alias("avg_length"),
-    )
+_Picker = Callable[[list[_Term], pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def search(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -91,7 +55,7 @@ def search(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = B
 
 def search_grid(index: KeywordIndex, questions: DataFrame, settings: Sequence[Bm25], k: int = 5) -> DataFrame:
     """``search`` under several settings in one pass over the index. ``setting`` is the position in ``settings``."""
-    matches = _scan(index, questions, len(settings), _scoring_kernel(settings, k, by_document=False))
+    matches = _scan(index, questions, settings, lambda terms, chunks: _best_of_all(terms, chunks.num_rows, k))
     return _rank(matches, ["setting", "query_id"], k)
 
 
@@ -100,50 +64,24 @@ def search_documents(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25
 
     Chunk ids must be structs that start with a ``doc_id``.
     """
-    matches = _scan(index, questions, 1, _scoring_kernel([bm25], k, by_document=True))
+    matches = _scan(index, questions, [bm25], lambda terms, chunks: _best_of_documents(terms, chunks, k))
     return _rank(first_per_key(matches, ["query_id", "chunk_id.doc_id"], _best_first()), ["query_id"], k)
 
 
 def search_selectively(
-    index: KeywordIndex,
-    questions: DataFrame,
-    k: int = 5,
-    bm25: Bm25 = Bm25(),
-    rare_share: float = 0.05,
-    caution: float = 0.7,
+    index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = Bm25(), caution: float = 0.8
 ) -> DataFrame:
     """Nearly ``search``, scoring only chunks that hold a term able to lift them into the best ``k``.
 
-    Chunks with one of the question's rare terms are scored first, and the ``k``-th of them sets a bar. The commonest
-    terms are then skipped for as long as they cannot reach it together (MaxScore; Turtle and Flood, 1995), assuming
-    that they earn ``caution`` times the most they could. A caution of 1 is exact. Scores are always complete.
+    The weakest terms, which are the common words, bring in no chunk for as long as together they cannot reach what
+    ``k`` chunks earn from one other term (MaxScore; Turtle and Flood, 1995). They are assumed to add ``caution``
+    times the most they could, so a caution of 1 is exact. The scores of returned chunks are always complete.
     """
-    asked = _weigh_questions(index, questions)
-    terms = asked.frame.select("query_id", F.inline("terms"))
-    if not terms.filter(F.col("weight") < 0).isEmpty():
-        return search(index, questions, k, bm25)
-    profiles = pin(_chunk_profiles(index, asked)).frame
-    holders = profiles.select(F.col("id").alias("chunk_id"), F.explode("terms.term").alias("term"))
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        return _rank(_score_pairs(candidates, asked, profiles, bm25), ["query_id"], k)
-
-    def holding(chosen: DataFrame) -> DataFrame:
-        return _join_terms(holders, asked, chosen.select("query_id", "term"), "inner").select("query_id", "chunk_id")
 
-    is_rare = F.col("coverage") <= rare_share
-    lowest_ids = profiles.select("id").orderBy("id").limit(k).agg(F.collect_list("id")).scalar()
-    fillers = asked.frame.select("query_id", lowest_ids.alias("ids")).select("query_id", F.explode("ids"))
-    first = pin(best_of(holding(terms.filter(is_rare)).union(fillers))).frame
+    def pick(terms: list[_Term], chunks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _best_of_promising(terms, chunks.num_rows, k, caution)
 
-    commonest_first = Window.partitionBy("query_id").orderBy(F.desc("coverage"), "term")
-    needed = (
-        terms.filter(~is_rare)
-        .withColumn("reach", caution * (bm25.k1 + 1) * F.sum("weight").over(commonest_first))
-        .join(first.groupBy("query_id").agg(F.min("score").alias("bar")), "query_id")
-        .filter(F.col("reach") >= F.col("bar") - 10.0**-SCORE_DECIMALS)
-    )
-    return best_of(holding(needed).union(first.select("query_id", "chunk_id")))
+    return _rank(_scan(index, questions, [bm25], pick), ["query_id"], k)
 
 
 def _best_first() -> list:
@@ -155,102 +93,104 @@ def _rank(scored: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
 
 def _weigh_questions(index: KeywordIndex, questions: DataFrame) -> Pinned:
-    """One row for each non-null question, with those of its ``terms`` that the index knows."""
-    texts = questions.filter(F.col("question").isNotNull()).select("query_id", "question")
-    uses = pin(to_postings(texts.toDF("chunk_id", "chunk_text")).withColumnRenamed("chunk_id", "query_id"))
+    """One row for each non-null question, with those of its tokens that the index knows and their weights."""
+    # Every question asks for the corpus term, so that even a blank one survives the join.
+    asked_for = F.explode_outer(F.array_append(tokens(F.col("question")), CORPUS_TERM)).alias("term")
+    uses = pin(questions.filter(F.col("question").isNotNull()).select("query_id", asked_for))
     if uses.is_small:
-        known = index.terms.join(uses.for_join(), "term")
+        known = index.weights.join(uses.for_join(), "term")
     else:
-        known = salted_join(uses.frame, index.terms, find_groups(uses, ["term"]))
-    weighted = F.struct(
-        "term", (F.col("tf") * F.col("idf")).alias("weight"), (F.col("df") / F.col("n_chunks")).alias("coverage")
-    )
-    everyone = uses.frame.filter(F.col("term") == ROSTER).select("query_id")
-    return pin(
-        known.select("query_id", weighted.alias("weighted"), "avg_length")
-        .unionByName(everyone, allowMissingColumns=True)
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list("weighted")).alias("terms"), F.max("avg_length").alias("avg_length"))
-    )
-
-
-def _join_terms(postings: DataFrame, asked: Pinned, terms: DataFrame, how: str) -> DataFrame:
-    """Join postings to some of the terms of ``asked``. Common words are hot keys."""
-    if asked.is_small:
-        return postings.join(asked.for_join(terms), "term", how)
-    return salted_join(postings, terms, find_groups(postings, ["term"]), how)
-
-
-def _chunk_profiles(index: KeywordIndex, asked: Pinned) -> DataFrame:
-    """One row for each chunk, with its length and its postings for the terms that anyone asked about."""
-    wanted = asked.frame.select(F.explode(F.array_append("terms.term", ROSTER)).alias("term")).distinct()
-    return (
-        _join_terms(index.postings, asked, wanted, "left_semi")
-        .groupBy(F.col("chunk_id").alias("id"), "chunk_length")
-        .agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
-    )
-
-
-def _score_pairs(pairs: DataFrame, asked: Pinned, profiles: DataFrame, bm25: Bm25) -> DataFrame:
-    """The complete score of each distinct pair. One shuffle by chunk serves the whole computation."""
-    weights = asked.frame.select("query_id", "avg_length", F.inline("terms"))
-    earned = F.col("weight") * bm25.saturation(F.col("tf"), F.col("chunk_length") / F.col("avg_length"))
-    return (
-        pairs.repartition("chunk_id")
-        .distinct()
-        .join(profiles.withColumnRenamed("id", "chunk_id"), "chunk_id")
-        .select("query_id", "chunk_id", "chunk_length", F.inline("terms"))
-        .join(asked.for_join(weights), ["query_id", "term"], "left")
-        .groupBy("query_id", "chunk_id")
-        .agg(F.coalesce(F.sum(earned), F.lit(0.0)).alias("score"))
-    )
-
-
-def _scan(index: KeywordIndex, questions: DataFrame, settings: int, kernel: Kernel) -> DataFrame:
-    """Score in blocks: nearly every chunk shares some common word with nearly every question."""
+        known = salted_join(uses.frame, index.weights, find_groups(uses, ["term"]))
+    weighted = F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("uses")
+    return pin(known.groupBy("query_id", "avg_length").agg(weighted))
+
+
+def _scan(index: KeywordIndex, questions: DataFrame, settings: Sequence[Bm25], pick: _Picker) -> DataFrame:
     asked = _weigh_questions(index, questions)
-    trials = asked.frame.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(settings - 1))))
-    queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "terms", "avg_length")
-    matches = scan_all(asked.derive(queries, growth=settings), _chunk_profiles(index, asked), kernel)
+    trials = asked.frame.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+    queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "uses", "avg_length")
+    chunks = index.chunks.select(F.col("chunk_id").alias("id"), *POSTING_COLUMNS)
+    matches = scan_all(asked.derive(queries, growth=len(settings)), chunks, _scoring_kernel(settings, pick))
     return matches.select("query.*", F.col("item").alias("chunk_id"), "score")
 
 
-def _scoring_kernel(settings: Sequence[Bm25], k: int, by_document: bool) -> Kernel:
+def _scoring_kernel(settings: Sequence[Bm25], pick: _Picker) -> Kernel:
     def score(queries: pa.Table, chunks: pa.Table) -> Matches:
-        held = chunks["terms"].combine_chunks()
-        terms = held.flatten().field("term").dictionary_encode()
-        by_term = np.argsort(terms.indices.to_numpy(), kind="stable")
-        ends = np.cumsum(np.bincount(terms.indices.to_numpy())).tolist()
-        spans = dict(zip(terms.dictionary.to_pylist(), map(slice, [0, *ends], ends)))
-        holder = pc.list_parent_indices(held).to_numpy()[by_term]
-        tf = held.flatten().field("tf").to_numpy()[by_term]
-        relative_length = chunks["chunk_length"].to_numpy()[holder] / (pc.max(queries["avg_length"]).as_py() or 1)
-        earned = [bm25.saturation(np.maximum(tf, 1), relative_length) for bm25 in settings]
-        documents = pc.struct_field(chunks["id"], "doc_id").to_numpy() if by_document else None
+        wanted = pc.unique(pc.struct_field(pc.list_flatten(queries["uses"]), "term"))
+        spans, holders, tfs = _invert(chunks, wanted)
+        relative_length = chunks["chunk_length"].to_numpy()[holders] / (queries["avg_length"][0].as_py() or 1)
+        earned = [bm25.saturation(tfs, relative_length) for bm25 in settings]
 
         matches = []
-        for position, query in enumerate(queries.select(["setting", "terms"]).to_pylist()):
-            scores = np.zeros(chunks.num_rows)
-            competes = np.full(chunks.num_rows, not by_document)
-            for asked_for in query["terms"]:
-                if span := spans.get(asked_for["term"]):
-                    scores[holder[span]] += asked_for["weight"] * earned[query["setting"]][span]
-                    competes[holder[span]] = True
-            best = _best_documents(scores, competes, documents, k) if by_document else _best_chunks(scores, k)
-            matches.append((np.full(len(best), position), best, scores[best]))
+        for position, query in enumerate(queries.select(["setting", "uses"]).to_pylist()):
+            held = [(spans[use["term"]], use["idf"]) for use in query["uses"] if use["term"] in spans]
+            terms = [_Term(holders[span], idf * earned[query["setting"]][span]) for span, idf in held]
+            best, scores = pick(terms, chunks)
+            matches.append((np.full(len(best), position), best, scores))
         return tuple(np.concatenate(column) for column in zip(*matches))
 
     return score
 
 
-def _best_chunks(scores: np.ndarray, k: int) -> np.ndarray:
-    place = max(len(scores) - k, 0)
-    shortlist = np.flatnonzero(scores >= np.partition(scores, place)[place] - 10.0**-SCORE_DECIMALS)
+def _invert(chunks: pa.Table, wanted: pa.Array) -> tuple[dict[str, slice], np.ndarray, np.ndarray]:
+    """The postings of the wanted terms, grouped by term: where each term's lie, their chunks and their counts."""
+    terms = chunks["terms"].combine_chunks()
+    term_no = pc.index_in(terms.flatten(), wanted).fill_null(-1).to_numpy()
+    used = np.flatnonzero(term_no >= 0)
+    used = used[np.argsort(term_no[used], kind="stable")]
+    numbers, starts, sizes = np.unique(term_no[used], return_index=True, return_counts=True)
+    spans = dict(zip(wanted.take(numbers).to_pylist(), map(slice, starts, starts + sizes)))
+    return spans, pc.list_parent_indices(terms).to_numpy()[used], pc.list_flatten(chunks["tfs"]).to_numpy()[used]
+
+
+def _all_scores(terms: list[_Term], size: int) -> np.ndarray:
+    scores = np.zeros(size)
+    for term in terms:
+        scores[term.holders] += term.points
+    return scores
+
+
+def _kth_highest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if len(values) >= k else -np.inf
+
+
+def _top(scores: np.ndarray, k: int) -> np.ndarray:
+    shortlist = np.flatnonzero(scores >= _kth_highest(scores, k) - _TIE_WIDTH)
     return shortlist[np.argsort(-comparable(scores[shortlist]), kind="stable")[:k]]
 
 
-def _best_documents(scores: np.ndarray, competes: np.ndarray, documents: np.ndarray, k: int) -> np.ndarray:
-    contenders = np.flatnonzero(competes)
+def _best_of_all(terms: list[_Term], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    scores = _all_scores(terms, size)
+    best = _top(scores, k)
+    return best, scores[best]
+
+
+def _holders_of(terms: Sequence[_Term], size: int, also_first: int = 0) -> np.ndarray:
+    holds = np.arange(size) < also_first
+    for term in terms:
+        holds[term.holders] = True
+    return np.flatnonzero(holds)
+
+
+def _best_of_documents(terms: list[_Term], chunks: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    scores, contenders = _all_scores(terms, chunks.num_rows), _holders_of(terms, chunks.num_rows)
     ranked = contenders[np.argsort(-comparable(scores[contenders]), kind="stable")]
-    _, first_of_document = np.unique(documents[ranked], return_index=True)
-    return ranked[np.sort(first_of_document)[:k]]
+    _, first_of_document = np.unique(pc.struct_field(chunks["id"], "doc_id").to_numpy()[ranked], return_index=True)
+    best = ranked[np.sort(first_of_document)[:k]]
+    return best, scores[best]
+
+
+def _best_of_promising(terms: list[_Term], size: int, k: int, caution: float) -> tuple[np.ndarray, np.ndarray]:
+    if any(term.points[0] < 0 for term in terms):
+        return _best_of_all(terms, size, k)
+    bar = max((_kth_highest(term.points, k) for term in terms), default=0) - _TIE_WIDTH
+    weakest_first = sorted(terms, key=lambda term: term.points.max())
+    reach = caution * np.cumsum([term.points.max() for term in weakest_first])
+    candidates = _holders_of(weakest_first[np.searchsorted(reach, bar) :], size, also_first=k)
+
+    scores = np.zeros(len(candidates))
+    for term in terms:
+        at = np.searchsorted(term.holders, candidates).clip(max=len(term.holders) - 1)
+        scores += np.where(term.holders[at] == candidates, term.points[at], 0)
+    best = _top(scores, k)
+    return candidates[best], scores[best]

@@ -15,6 +15,7 @@ from wattlake.functions.text import PAGE_BREAK, digest
 from wattlake.operators.ordered import first_per_key
 
 CHUNK_KEY = ("doc_id", "page", "chunk_no")
+EDITION = ("doc_id", "file_path", "loaded_at")
 
 
 @dataclass(frozen=True)
@@ -76,15 +77,19 @@ def _page_texts() -> Column:
     return F.when(F.col("body") != "", F.split("body", PAGE_BREAK))
 
 
-def to_pages(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row for each ``page``, counted from 0, with its ``page_text``. Empty pages count."""
-    return documents.select("*", F.posexplode(_page_texts()).alias("page", "page_text")).drop("body")
+def cut_documents(documents: DataFrame, chunker: Chunker = Chunker(), *, keep_empty: bool = False) -> DataFrame:
+    """Replace ``body`` by one row for each ``page`` and ``chunk_no``, both counted from 0, with its ``chunk_text``.
+
+    With ``keep_empty``, a page without chunks and a document without pages each keep one row, filled with nulls.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    pages = documents.select("*", explode(_page_texts()).alias("page", "page_text")).drop("body")
+    return pages.select("*", explode(chunker(F.col("page_text"))).alias("chunk_no", "chunk_text")).drop("page_text")
 
 
-def chunk_pages(pages: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Replace ``page_text`` by one row for each ``chunk_no``, counted from 0, with its ``chunk_text``."""
-    chunks = F.posexplode(chunker(F.col("page_text"))).alias("chunk_no", "chunk_text")
-    return pages.select("*", chunks).drop("page_text")
+def with_chunk_ids(chunks: DataFrame) -> DataFrame:
+    """Add ``chunk_id``, the struct of document, page and position, which sorts in reading order."""
+    return chunks.withColumn("chunk_id", F.struct(*CHUNK_KEY))
 
 
 def corpus_counts(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -104,9 +109,17 @@ def corpus_counts(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFra
     )
 
 
-def current_editions(documents: DataFrame) -> DataFrame:
-    """The latest load of each file path, the higher document id among equals."""
-    return first_per_key(documents, ["file_path"], [F.desc("loaded_at"), F.desc("doc_id")])
+def edition_moves(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """The documents that must come (``is_incoming``) or go for each path to hold only its current edition.
+
+    That is its latest load, the higher document id among equals.
+    """
+    known = held.withColumn("is_held", F.lit(True)).unionByName(offered.withColumn("is_held", F.lit(False)))
+    current = first_per_key(known, ["file_path"], [F.desc("loaded_at"), F.desc("doc_id"), F.desc("is_held")])
+    # A held document that stays current is listed twice here, and every document that moves just once.
+    listed = current.select("doc_id", "is_held").union(held.select("doc_id", F.lit(True)))
+    moving = listed.groupBy("doc_id", (~F.col("is_held")).alias("is_incoming")).count().filter("count = 1")
+    return moving.drop("count")
 
 
 def edition_changes(

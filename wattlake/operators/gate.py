@@ -92,14 +92,14 @@ class QualityGate:
         """Check the schema and compute the table's ``report`` now, whatever the verdict. Warns about repeated ids."""
         self.check_schema(readings)
         report = pin(self.report(readings)).frame
-        found = report.first()
-        if found.duplicate_meter_ids:
-            log.warning("%d of %d rows repeat a meter id", found.duplicate_meter_ids, found.row_count)
+        _warn_about_repeats(report.first())
         return report
 
     def enforce(self, readings: DataFrame) -> Row:
         """Return the report of a table that passes; otherwise raise ``GateFailure``."""
-        report = self.inspect(readings).first()
+        self.check_schema(readings)
+        report = self.report(readings).first()
+        _warn_about_repeats(report)
         if report.verdict == PASSED:
             return report
         detail = {
@@ -132,3 +132,8 @@ class QualityGate:
             .otherwise(PASSED)
         )
         return totals.withColumns({"null_ratio": ratio, "verdict": verdict})
+
+
+def _warn_about_repeats(report: Row) -> None:
+    if report.duplicate_meter_ids:
+        log.warning("%d of %d rows repeat a meter id", report.duplicate_meter_ids, report.row_count)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.json_values import to_json_text
 from wattlake.functions.times import HOUR, SECOND, micros_between, utc_date
 from wattlake.operators.ordered import in_order, last_before, middle_values, next_value
 from wattlake.operators.skew import find_groups
@@ -16,11 +17,27 @@ START, COMPLETE, FAIL = "START", "COMPLETE", "FAIL"
 RUNNING, STALLED, UNFINISHED = "RUNNING", "STALLED", "UNFINISHED"
 RUN_KEY = ("job_namespace", "job_name", "run_id")
 
+# The public schema that exported events declare.
+RUN_EVENT_SCHEMA = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent"
+
 
 def _place_in(*event_types: str) -> Column:
     return F.array_position(F.lit(list(event_types)), F.col("event_type"))
 
 
+def as_run_events(events: DataFrame) -> DataFrame:
+    """Each event as an OpenLineage ``run_event`` in JSON, with a ``run_key`` that keeps a run's events together."""
+    document = F.struct(
+        F.col("event_type").alias("eventType"),
+        F.col("event_time").alias("eventTime"),
+        F.struct(F.col("run_id").alias("runId")).alias("run"),
+        F.struct(F.col("job_namespace").alias("namespace"), F.col("job_name").alias("name")).alias("job"),
+        "producer",
+        F.lit(RUN_EVENT_SCHEMA).alias("schemaURL"),
+    )
+    return events.select(F.concat_ws("/", *RUN_KEY).alias("run_key"), to_json_text(document).alias("run_event"))
+
+
 def run_milestones(events: DataFrame, *extra: Column) -> DataFrame:
     """For each run, its first start, its last end of either kind and its last event. Works on streams too."""
     time, kind = F.col("event_time"), F.col("event_type")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import jaccard, token_set
 from wattlake.operators.fusion import appearance, fetch_chunks
 from wattlake.operators.ordered import rank_all
-from wattlake.operators.skew import Groups, find_groups, lookup_join
-from wattlake.sources.scratch import Pinned
+from wattlake.operators.skew import Groups, find_groups, lookup_join, salted_join
+from wattlake.sources.scratch import Pinned, pin
+
+PairModel = Callable[[Sequence[tuple[str, str]]], Sequence[float]]
 
 
 class PairScorer(Protocol):
@@ -34,6 +39,25 @@ class TokenOverlap:
         return jaccard(question, chunk)
 
 
+@dataclass(frozen=True)
+class BatchScorer:
+    """A scorer around any model that maps a list of (question, chunk) texts to numbers. ``load`` runs once per task."""
+
+    load: Callable[[], PairModel]
+
+    def prepare(self, text: Column, embedding: Column) -> Column:
+        return F.coalesce(text, F.lit(""))
+
+    def score(self, question: Column, chunk: Column) -> Column:
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            model = self.load()
+            for questions, chunks in batches:
+                yield pa.array(model(list(zip(questions.to_pylist(), chunks.to_pylist())))).cast(pa.float64())
+
+        return scores(question, chunk)
+
+
 def with_sides(
     pairs: DataFrame | Pinned, questions: DataFrame, chunks: DataFrame, scorer: PairScorer, *carried: str
 ) -> DataFrame:
@@ -47,29 +71,30 @@ def with_sides(
     return lookup_join(fetched, questions.select("query_id", question_side), ["query_id"])
 
 
-def rerank(
-    candidates: DataFrame,
-    questions: DataFrame,
-    chunks: DataFrame,
-    searches: Groups,
-    incoming: str,
-    scorer: PairScorer = TokenOverlap(),
-    carried: tuple[str, ...] = (),
+def score_pairs(
+    pairs: DataFrame, questions: DataFrame, chunks: DataFrame, scorer: PairScorer, *carried: str
 ) -> DataFrame:
-    """Give every candidate a ``score`` and a ``new_rank`` in its search. Equals keep their ``incoming`` order."""
-    scored = (
-        with_sides(candidates, questions, chunks, scorer, *carried)
-        .withColumn("score", scorer.score(F.col("question_side"), F.col("chunk_side")))
-        .drop("question_side", "chunk_side")
-    )
+    """``with_sides``, with a ``score`` in place of the two sides."""
+    sides = with_sides(pairs, questions, chunks, scorer, *carried)
+    score = scorer.score(F.col("question_side"), F.col("chunk_side"))
+    return sides.withColumn("score", score).drop("question_side", "chunk_side")
+
+
+def reorder(scored: DataFrame, searches: Groups, incoming: str) -> DataFrame:
+    """Number each search's candidates by descending score as ``new_rank``. Equals keep their ``incoming`` order."""
     return rank_all(scored, searches, [F.col("score").isNull(), -F.col("score"), incoming], "new_rank")
 
 
 def rerank_hits(
     hits: DataFrame, questions: DataFrame, chunks: DataFrame, scorer: PairScorer = TokenOverlap()
 ) -> DataFrame:
-    """Rerank the distinct chunks that any retriever found in each logged search."""
-    searches = find_groups(hits, ["search_id", "query_id"])
-    candidates = hits.groupBy(*searches.keys, "chunk_id").agg(F.min(appearance()).alias("appearance"))
-    reranked = rerank(candidates, questions, chunks, searches, "appearance", scorer)
-    return reranked.select("search_id", "query_id", "chunk_id", "score", "new_rank")
+    """Rerank the distinct chunks that any retriever found in each logged search.
+
+    A popular question finds the same chunks again and again, so each pair is scored once for all its searches.
+    """
+    pair = ["query_id", "chunk_id"]
+    candidates = pin(hits.groupBy("search_id", *pair).agg(F.min(appearance()).alias("appearance")))
+    scores = score_pairs(candidates.frame.select(*pair).distinct(), questions, chunks, scorer)
+    scored = salted_join(candidates.frame, scores, find_groups(candidates, pair))
+    reranked = reorder(scored, find_groups(candidates, ["search_id", "query_id"]), "appearance")
+    return reranked.select("search_id", *pair, "score", "new_rank")

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.json_values import is_number_type, json_type, parse_sealed, quoted_number, sealed_object
+from wattlake.functions import json_values
 from wattlake.functions.text import utf8_text
-from wattlake.functions.times import ISO_FORMAT, epoch_micros, instant_of, iso_micros
+from wattlake.functions.times import epoch_micros, instant_of, iso_micros
 from wattlake.schemas import READING_COLUMNS
 
 # The JSON field behind each reading column.
@@ -23,19 +23,7 @@ JSON_FIELDS = {
 ERROR_SEPARATOR = ";"
 MALFORMED = "record:malformed"
 
-
-def _parse(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``_record``, null unless the text is one JSON object, with the ``_types`` and ``_strings`` of its fields."""
-    names = list(JSON_FIELDS.values())
-    record, types = F.col("_record"), F.col("_types")
-    strings = [F.when(types[name] == "STRING", record[name].try_cast("string")).alias(name) for name in names]
-    return (
-        rows.withColumn("_text", text)
-        .withColumn("_parsed", parse_sealed(F.col("_text"), names))
-        .withColumn("_record", sealed_object(F.col("_parsed"), F.col("_text")))
-        .withColumn("_types", F.struct(*(json_type(record[name]).alias(name) for name in names)))
-        .withColumn("_strings", F.struct(*strings))
-    )
+_USUAL_TYPES = dict.fromkeys(JSON_FIELDS.values(), json_values.STRING) | {"consumption_kwh": json_values.NUMBER}
 
 
 def _computed_once(rows: DataFrame, kept: Sequence[str], columns: dict[str, Column]) -> DataFrame:
@@ -49,30 +37,27 @@ def validate(feed: DataFrame, payload: str = "payload") -> DataFrame:
     Adds the four reading columns, each null if its field broke a rule, and ``errors``: the ``field:rule`` codes of
     all broken rules, empty for a valid record. Numbers in quotes and epoch times are coerced; nothing is trimmed.
     """
-    record, types, strings = F.col("_record"), F.col("_types"), F.col("_strings")
-    bare_kwh = F.when(is_number_type(types.consumption_kwh), record.consumption_kwh.try_cast("double"))
-    epoch = F.when(types.timestamp == "BIGINT", epoch_micros(record.timestamp.try_cast("long")))
-    coerced = _parse(feed, F.col(payload)).withColumns(
+    epoch = epoch_micros(json_values.integer_value("timestamp"))
+    coerced = json_values.parse_objects(feed, F.col(payload), _USUAL_TYPES).withColumns(
         {
-            "_kwh": bare_kwh.otherwise(quoted_number(strings.consumption_kwh)),
-            "_micros": epoch.otherwise(iso_micros(strings.timestamp)),
+            "_kwh": json_values.number_value("consumption_kwh", allow_quotes=True),
+            "_micros": F.coalesce(iso_micros(json_values.string_value("timestamp")), epoch),
         }
     )
-
-    kwh = F.col("_kwh")
+    meter, building, kwh = json_values.string_value("meter_id"), json_values.string_value("building"), F.col("_kwh")
     fields = {
-        "meter_id": (strings.meter_id, F.when(strings.meter_id == "", "empty")),
-        "building": (strings.building, F.when(strings.building == "", "empty")),
+        "meter_id": (meter, F.when(meter == "", "empty")),
+        "building": (building, F.when(building == "", "empty")),
         "consumption_kwh": (kwh, F.when(kwh <= 0, "not_positive")),
         "reading_ts": (instant_of(F.col("_micros")), F.lit(None)),
     }
     values, codes = {}, []
     for column, (value, broken_limit) in fields.items():
         name = JSON_FIELDS[column]
-        rule = F.when(types[name] == "VOID", "missing").when(value.isNull(), "type").otherwise(broken_limit)
+        rule = F.when(json_values.is_missing(name), "missing").when(value.isNull(), "type").otherwise(broken_limit)
         values[column] = F.when(broken_limit.isNull(), value)
         codes.append(F.concat(F.lit(f"{name}:"), rule))
-    errors = F.when(record.isNull(), MALFORMED).otherwise(F.concat_ws(ERROR_SEPARATOR, *codes))
+    errors = F.when(json_values.is_object(), F.concat_ws(ERROR_SEPARATOR, *codes)).otherwise(MALFORMED)
     return _computed_once(coerced, feed.columns, {**values, "errors": errors})
 
 
@@ -91,7 +76,7 @@ def dead_letters(validated: DataFrame, payload: str = "payload") -> DataFrame:
 def encode_messages(readings: DataFrame) -> DataFrame:
     """Valid readings as messages: the meter id as key and the reading as JSON, to the microsecond."""
     fields = F.struct(*(F.col(column).alias(name) for column, name in JSON_FIELDS.items()))
-    text = F.to_json(fields, {"timestampFormat": ISO_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"})
+    text = json_values.to_json_text(fields)
     # Spark writes infinity as a string. A number too large for a double reads back as infinity and stays a number.
     overflowing = F.replace(text, F.lit('"consumption_kwh":"Infinity"'), F.lit('"consumption_kwh":1e999'))
     return readings.select(
@@ -108,21 +93,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Adds ``meter_key``, the reading columns and a ``status``: ``undecodable`` unless the value is one JSON object in
     UTF-8, ``unfit`` unless all four fields are there with their types, else ``ok``. Only ``ok`` rows hold a reading.
     """
-    record, types, strings = F.col("_record"), F.col("_types"), F.col("_strings")
-    parsed = _parse(messages, utf8_text(F.col("msg_value"))).withColumns(
+    parsed = json_values.parse_objects(messages, utf8_text(F.col("msg_value")), _USUAL_TYPES).withColumns(
         {
-            "_kwh": F.when(is_number_type(types.consumption_kwh), record.consumption_kwh.try_cast("double")),
-            "_micros": iso_micros(strings.timestamp),
+            "_kwh": json_values.number_value("consumption_kwh"),
+            "_micros": iso_micros(json_values.string_value("timestamp")),
         }
     )
-    values = (strings.meter_id, strings.building, F.col("_kwh"), instant_of(F.col("_micros")))
+    names = map(json_values.string_value, ("meter_id", "building"))
+    values = (*names, F.col("_kwh"), instant_of(F.col("_micros")))
     fits = F.least(*(value.isNotNull() for value in values))
     return _computed_once(
         parsed,
         messages.columns,
         {
             "meter_key": utf8_text(F.col("msg_key")),
-            "status": F.when(record.isNull(), "undecodable").when(fits, "ok").otherwise("unfit"),
+            "status": F.when(fits, "ok").when(json_values.is_object(), "unfit").otherwise("undecodable"),
             **{column: F.when(fits, value) for column, value in zip(READING_COLUMNS, values)},
         },
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wattlake.models.encoders import Encoder
 from wattlake.operators import answers, bm25, dense
-from wattlake.operators.rerank import PairScorer, TokenOverlap, rerank
+from wattlake.operators.postings import KeywordIndex
+from wattlake.operators.rerank import PairScorer, TokenOverlap, reorder, score_pairs
 from wattlake.operators.skew import Groups
 from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.lake import Lake
@@ -29,14 +30,15 @@ class Retrieval(NamedTuple):
 
 @dataclass(frozen=True)
 class Answerer:
-    """Answers non-null questions from a store of chunks and its keyword index.
+    """Answers non-null questions from a store of chunks.
 
-    With an ``encoder``, questions are embedded by it; without one, they bring their own ``embedding``. Each
-    retriever and their fusion keep ``k`` chunks, of which the ``top_n`` best after reranking are cited.
+    Without the store's ``keywords``, every call indexes it anew. With an ``encoder``, questions are embedded by it;
+    without one, they bring their own ``embedding``. Each retriever and their fusion keep ``k`` chunks, of which the
+    ``top_n`` best after reranking are cited.
     """
 
     chunks: DataFrame
-    keywords: bm25.KeywordIndex
+    keywords: KeywordIndex | None = None
     encoder: Encoder | None = None
     scorer: PairScorer = TokenOverlap()
     k: int = 5
@@ -47,7 +49,7 @@ class Answerer:
     @classmethod
     def over(cls, index: DocumentIndex, **settings) -> Answerer:
         """An answerer on a saved document index, with the encoder of its chunks."""
-        return cls(index.chunks.read(), index.keywords.read(), index.encoder, **settings)
+        return cls(index.chunks(), index.keywords(), index.encoder, **settings)
 
     def retrieve(self, questions: DataFrame) -> Retrieval:
         """Run both retrievers side by side and fuse their lists."""
@@ -58,7 +60,7 @@ class Answerer:
             return hits.frame, answers.resolve_vector_hits(hits, self.chunks)
 
         def by_keyword() -> DataFrame:
-            return pin(bm25.search(self.keywords, asked, self.k)).frame
+            return pin(bm25.search(self.keywords or KeywordIndex.of(self.chunks), asked, self.k)).frame
 
         (vector, resolved), keyword = run_together(questions.sparkSession, by_vector, by_keyword)
         return Retrieval(vector, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
@@ -66,8 +68,8 @@ class Answerer:
     def rank(self, questions: DataFrame) -> DataFrame:
         """Each question's fused chunks with their page and text, numbered by the scorer in ``new_rank``."""
         candidates = self.retrieve(questions).fused.drop("score")
-        asked, carried = self._asked(questions), ("page", "chunk_text")
-        return rerank(candidates, asked, self.chunks, Groups(["query_id"]), "fused_rank", self.scorer, carried)
+        scored = score_pairs(candidates, self._asked(questions), self.chunks, self.scorer, "page", "chunk_text")
+        return reorder(scored, Groups(["query_id"]), "fused_rank")
 
     def sources(self, ranked: DataFrame) -> DataFrame:
         """The rows of ``rank`` that are cited, numbered in ``source_no``."""

@@ -7,6 +7,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,16 +33,27 @@ class AuditLog:
         self.namespace = namespace
         self.producer = producer
 
-    def run(self, job_name: str, stage: Callable[[], int]) -> int:
-        """Run a stage that returns its row count, under one run id. Its error is raised after FAIL is logged."""
+    def run[T](self, job_name: str, stage: Callable[[], T]) -> T:
+        """Run a stage under one run id. Its error is raised after FAIL is logged.
+
+        A stage that returns a whole number has it logged as its row count.
+        """
         run_id = self.emit(job_name, START)
         try:
-            row_count = stage()
+            result = stage()
         except BaseException:
             self.emit(job_name, FAIL, run_id)
             raise
-        self.emit(job_name, COMPLETE, run_id, row_count)
-        return row_count
+        self.emit(job_name, COMPLETE, run_id, result if type(result) is int else None)
+        return result
+
+    def tracked(self, job_name: str) -> Callable[[Callable], Callable]:
+        """A decorator that puts every call of a function through ``run``."""
+
+        def decorate(stage: Callable) -> Callable:
+            return wraps(stage)(lambda *args, **kwargs: self.run(job_name, lambda: stage(*args, **kwargs)))
+
+        return decorate
 
     def emit(self, job_name: str, event_type: str, run_id: str | None = None, row_count: int | None = None) -> str:
         """Log one event and return its run id. A failure to log is only a warning."""

@@ -10,8 +10,9 @@ from wattlake.operators.skew import lookup_join
 from wattlake.plans.lake import Lake
 from wattlake.plans.lakehouse import BY_READING, merge_into
 from wattlake.schemas import READING_COLUMNS
+from wattlake.sources.layouts import ByDay
 from wattlake.sources.scratch import pin
-from wattlake.sources.tables import Partitioning, Table
+from wattlake.sources.tables import Table
 
 
 class DailySilver:
@@ -22,7 +23,7 @@ class DailySilver:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.first_copies = Table(spark, path, Partitioning.by_day("reading_ts"))
+        self.first_copies = Table(spark, path, ByDay("reading_ts"))
 
     def add(self, landed: DataFrame) -> None:
         """Add a delivery, rewriting only the days on which its readings were measured."""

@@ -10,39 +10,41 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.text import digest
 from wattlake.models.encoders import Encoder, hashing_encoder
-from wattlake.operators.bm25 import KeywordIndex, to_postings, weigh_terms
-from wattlake.operators.chunking import CHUNK_KEY, Chunker, chunk_pages, current_editions, to_pages
+from wattlake.operators.chunking import EDITION, Chunker, cut_documents, edition_moves, with_chunk_ids
 from wattlake.operators.ordered import first_per_key
-from wattlake.operators.skew import find_groups, lookup_join, salted_join
+from wattlake.operators.postings import (
+    POSTING_COLUMNS,
+    KeywordIndex,
+    count_terms,
+    recount_terms,
+    weigh_terms,
+    with_postings,
+)
+from wattlake.operators.skew import lookup_join
 from wattlake.session import run_together
-from wattlake.sources.scratch import Pinned, pin
-from wattlake.sources.tables import Partitioning, Table
+from wattlake.sources.layouts import ByKey
+from wattlake.sources.scratch import pin
+from wattlake.sources.tables import Table, WriteId
 
 log = logging.getLogger(__name__)
 
-_EDITION = ("file_path", "doc_id", "loaded_at")
-
 
 class KeywordStore:
     """The saved postings and term weights of a set of chunks."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
-        self.postings = Table(spark, f"{path}/postings", partitioning)
-        self.terms = Table(spark, f"{path}/terms")
+    def __init__(self, spark: SparkSession, path: str):
+        self.postings = Table(spark, f"{path}/postings")
+        self.weights = Table(spark, f"{path}/weights")
 
     def build(self, chunks: DataFrame) -> KeywordIndex:
         """Replace the index by that of ``chunks``."""
-        self.postings.overwrite(to_postings(chunks))
-        return self.reweigh()
-
-    def reweigh(self) -> KeywordIndex:
-        """Bring term weights and corpus statistics in line with the saved postings."""
-        self.terms.overwrite(weigh_terms(self.postings.read()))
+        self.postings.overwrite(with_postings(chunks).select("chunk_id", *POSTING_COLUMNS))
+        self.weights.overwrite(weigh_terms(count_terms(self.postings.read())))
         return self.read()
 
     def read(self) -> KeywordIndex:
         """The index as it is now."""
-        return KeywordIndex(self.postings.read(), self.terms.read())
+        return KeywordIndex(self.postings.read(), self.weights.read())
 
 
 class IndexCounts(NamedTuple):
@@ -52,16 +54,12 @@ class IndexCounts(NamedTuple):
     chunks: int
 
 
-def identified_chunks(pages: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Chunks whose ``chunk_id`` is the struct of document, page and position, which sorts in reading order."""
-    return chunk_pages(pages, chunker).withColumn("chunk_id", F.struct(*CHUNK_KEY))
-
-
 class DocumentIndex:
-    """A searchable collection: its chunks with their vectors, their keyword index, and the editions it holds.
+    """A searchable collection of documents.
 
-    With ``buckets`` above 1, chunks and postings are divided by document and a refresh rewrites only the buckets
-    of the documents that come or go.
+    One table, ``entries``, holds every chunk with its vector and postings, and a row without a chunk for each empty
+    page and document. Editions, vectors and postings therefore always change together. The table is divided by
+    document into buckets of about ``bucket_chunks`` rows, and a refresh rewrites only those that lose a document.
     """
 
     def __init__(
@@ -70,76 +68,86 @@ class DocumentIndex:
         path: str,
         encoder: Encoder = hashing_encoder,
         chunker: Chunker = Chunker(),
-        buckets: int = 1,
+        bucket_chunks: int = 500_000,
     ):
         self.spark = spark
         self.encoder = encoder
         self.chunker = chunker
-        by_document = Partitioning.by_hash("chunk_id", buckets, field="doc_id")
-        self.chunks = Table(spark, f"{path}/chunks", by_document)
-        self.keywords = KeywordStore(spark, path, by_document)
-        self.editions = Table(spark, f"{path}/editions")
+        self.entries = Table(spark, f"{path}/entries", ByKey("doc_id", bucket_chunks))
+        self.weights = Table(spark, f"{path}/weights")
 
-    def build(self, documents: DataFrame) -> IndexCounts:
-        """Replace the index by one of all given documents, whatever their paths."""
-        pages = to_pages(documents.select("doc_id", "file_path", "body"))
+    def chunks(self) -> DataFrame:
+        """Every chunk with its ``chunk_id``, source, page, text, vector and postings."""
+        return _chunks_among(self.entries.read())
+
+    def editions(self) -> DataFrame:
+        """The path, id and load time of every indexed document, with or without chunks."""
+        return self.entries.read().filter("coalesce(page, 0) = 0 AND coalesce(chunk_no, 0) = 0").select(*EDITION)
 
-        def index_chunks() -> int:
-            stored = self.chunks.overwrite(self._embed(identified_chunks(pages, self.chunker)))
-            self.keywords.build(self.chunks.read())
-            return stored
+    def keywords(self) -> KeywordIndex:
+        """The keyword index of ``chunks``."""
+        return KeywordIndex(self.chunks(), self.weights.read())
 
-        counts = IndexCounts(*run_together(self.spark, pages.count, index_chunks))
-        self.editions.overwrite(documents.select(*_EDITION))
+    def counts(self) -> IndexCounts:
+        """How many pages and chunks are indexed."""
+        opens_page = F.col("page").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0)
+        return IndexCounts(*self.entries.read().agg(F.count_if(opens_page), F.count("chunk_no")).first())
+
+    def build(self, documents: DataFrame) -> IndexCounts:
+        """Replace the index by one of all given documents, whatever their paths, in one pass without a shuffle."""
+        self.entries.overwrite(self._cut(documents).withColumn("embedding", self.encoder(F.col("chunk_text"))))
+        counts, _ = run_together(self.spark, self.counts, lambda: self._save_weights(count_terms(self.chunks())))
         log.info("indexed %d pages as %d chunks", *counts)
         return counts
 
     def refresh(self, documents: DataFrame) -> None:
         """Take in new files and editions, leaving each path with the chunks of its current edition only.
 
-        Only text that the outgoing editions lack is embedded, and only incoming text is tokenized. Editions are
-        recorded last, so a refresh that broke off can be run again; one that finished changes nothing if repeated.
+        Only incoming text is tokenized, and only text that the outgoing editions lack is embedded. A refresh that
+        broke off is made good by the next, and one that finished changes nothing if repeated.
         """
-        offered = documents.select(*_EDITION)
-        if not self.editions.exists():
-            self.build(lookup_join(documents, current_editions(offered).select("doc_id"), ["doc_id"], "left_semi"))
+        offered = documents.select(*EDITION)
+        if not self.entries.exists():
+            self.build(lookup_join(documents, edition_moves(offered.limit(0), offered), ["doc_id"], "left_semi"))
             return
-        held = self.editions.read()
-        current = pin(current_editions(held.unionByName(offered))).frame
-        is_incoming = F.lit(True).alias("is_incoming")
-        incoming = current.join(held, "doc_id", "left_anti").select("doc_id", is_incoming)
-        moving = pin(incoming.union(held.join(current, "doc_id", "left_anti").select("doc_id", ~is_incoming)))
-        if not moving.rows:
+        if not self.weights.has_applied(self._entries_version()):
+            self._save_weights(count_terms(self.chunks()))
+        moves = pin(edition_moves(self.editions(), offered))
+        if not moves.rows:
             return
 
-        arriving = lookup_join(documents, moving, ["doc_id"]).filter("is_incoming")
-        fresh = pin(identified_chunks(to_pages(arriving.select("doc_id", "file_path", "body")), self.chunker))
-        embedded = self._reuse_or_embed(fresh, lookup_join(self.chunks.read(), moving, ["doc_id"], "left_semi"))
+        incoming = moves.derive(moves.frame.filter("is_incoming").select("doc_id"))
+        outgoing = moves.derive(moves.frame.filter("NOT is_incoming").select("doc_id"))
+        leaving = pin(lookup_join(self.entries.read(outgoing.frame), outgoing, ["doc_id"], "left_semi")).frame
+        fresh = self._cut(lookup_join(documents, incoming, ["doc_id"], "left_semi"))
+        arriving = pin(self._reuse_or_embed(fresh, leaving)).frame
 
-        def update_keywords() -> None:
-            _swap_documents(self.keywords.postings, moving, to_postings(fresh.frame))
-            self.keywords.reweigh()
+        def swap(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, outgoing, ["doc_id"], "left_anti").unionByName(arriving)
 
-        run_together(self.spark, lambda: _swap_documents(self.chunks, moving, embedded), update_keywords)
-        self.editions.overwrite(current)
+        counts = recount_terms(self.weights.read(), _chunks_among(arriving), _chunks_among(leaving))
+        weights, _ = run_together(
+            self.spark, lambda: weigh_terms(counts), lambda: self.entries.rewrite(swap, outgoing.frame)
+        )
+        self.weights.overwrite(weights, self._entries_version())
 
-    def _embed(self, chunks: DataFrame) -> DataFrame:
-        return chunks.withColumn("embedding", self.encoder(F.col("chunk_text")))
+    def _cut(self, documents: DataFrame) -> DataFrame:
+        return with_postings(cut_documents(documents.select(*EDITION, "body"), self.chunker, keep_empty=True))
 
-    def _reuse_or_embed(self, fresh: Pinned, outgoing: DataFrame) -> DataFrame:
-        content = digest(F.col("chunk_text")).alias("content")
-        known = first_per_key(outgoing.select(content, "doc_id", "embedding"), ["content"], ["doc_id"]).drop("doc_id")
-        keyed = fresh.derive(fresh.frame.select("*", content))
-        texts = find_groups(keyed, ["content"])
-        unknown = salted_join(keyed.frame, known.select("content"), texts, "left_anti")
-        return salted_join(keyed.frame, known, texts).unionByName(self._embed(unknown)).drop("content")
+    def _reuse_or_embed(self, fresh: DataFrame, leaving: DataFrame) -> DataFrame:
+        content, known = digest(F.col("chunk_text")).alias("content"), F.col("embedding")
+        vectors = first_per_key(leaving.select(content, "doc_id", known), ["content"], ["doc_id"]).drop("doc_id")
+        matched = lookup_join(fresh.select("*", content), vectors, ["content"], "left").drop("content")
+        new_text = F.when(known.isNull(), F.col("chunk_text"))
+        return matched.withColumn("embedding", F.coalesce(known, self.encoder(new_text)))
 
+    def _entries_version(self) -> WriteId:
+        """Marks weights as those of the entries as they are now."""
+        return WriteId("entries", self.entries.version)
 
-def _swap_documents(table: Table, moving: Pinned, incoming: DataFrame) -> None:
-    """Remove all rows of the moving documents from a table keyed by chunk, and add the incoming ones."""
+    def _save_weights(self, counts: DataFrame) -> None:
+        self.weights.overwrite(weigh_terms(counts), self._entries_version())
 
-    def swap(stored: DataFrame) -> DataFrame:
-        staying = lookup_join(stored.withColumn("doc_id", F.col("chunk_id.doc_id")), moving, ["doc_id"], "left_anti")
-        return staying.select(*stored.columns).unionByName(incoming)
 
-    table.rewrite(swap, moving.frame.select(F.struct("doc_id").alias("chunk_id")))
+def _chunks_among(entries: DataFrame) -> DataFrame:
+    return with_chunk_ids(entries.filter(F.col("chunk_no").isNotNull()))

@@ -14,7 +14,8 @@ from wattlake.operators.recovery import recover_buildings
 from wattlake.plans.lake import Lake
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.scratch import Pinned, cached, pin
-from wattlake.sources.tables import Table, WriteId
+from wattlake.sources.tables import WriteId
+from wattlake.sources.topics import Destination
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,12 @@ class IngestCounts(NamedTuple):
     rejected: int
 
 
-def ingest(feed: DataFrame, messages: Table, dead_letters: Table, write_id: WriteId | None = None) -> IngestCounts:
+def ingest(
+    feed: DataFrame, messages: Destination, dead_letters: Destination, write_id: WriteId | None = None
+) -> IngestCounts:
     """Validate raw records once and append each to exactly one destination: as a keyed message or a dead letter."""
-    with cached(validation.validate(feed.select("seq", "payload"))) as validated:
+    judged = validation.validate(feed.select("seq", "payload"))
+    with cached(judged.withColumn("payload", F.when(F.col("errors") != "", F.col("payload")))) as validated:
         counts = IngestCounts(
             messages.append(validation.encode_messages(validation.accepted(validated)), write_id),
             dead_letters.append(validation.dead_letters(validated), write_id),

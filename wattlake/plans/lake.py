@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wattlake.sources.layouts import ByDay, ByKey, Layout
 from wattlake.sources.scratch import scratch_path
-from wattlake.sources.tables import Partitioning, Table
+from wattlake.sources.tables import Table
 
 
 class Lake:
-    """The standard tables, each in a folder of its name under ``root``. Any of them can be replaced by assignment.
+    """The standard tables, each in a folder of its name under ``root``. Any of them can be replaced by assignment."""
 
-    With ``meter_buckets`` above 1, silver is divided by meter and a merge rewrites only the buckets it touches.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, meter_buckets: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.messages = self.table("messages")
@@ -25,10 +23,12 @@ class Lake:
         self.incomplete_corrections = self.table("incomplete_corrections")
         self.quarantine = self.table("quarantine")
         self.bronze = self.table("bronze")
-        self.silver = self.table("silver", Partitioning.by_hash("meter_id", meter_buckets))
+        self.silver = self.table("silver", ByKey("meter_id"))
+        self.timely_readings = self.table("timely_readings")
+        self.late_readings = self.table("late_readings")
         self.gold = self.table("gold")
         self.stale_buildings = self.table("stale_buildings")
-        self.hourly = self.table("hourly", Partitioning.by_day("hour_start"))
+        self.hourly = self.table("hourly", ByDay("hour_start"))
         self.rankings = self.table("rankings")
         self.answers = self.table("answers")
 
@@ -41,6 +41,6 @@ class Lake:
         """A location inside the lake."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table inside the lake."""
-        return Table(self.spark, self.path(name), partitioning)
+        return Table(self.spark, self.path(name), layout)

@@ -52,17 +52,16 @@ def build_silver(bronze: DataFrame, silver: Table) -> int:
 
 
 def build_silver_from_messages(
-    messages: DataFrame, lake: Lake, before_publishing: Callable[[], None] = lambda: None
+    messages: DataFrame, lake: Lake, check: Callable[[DataFrame], object] | None = None
 ) -> int:
     """Decode a topic into bronze, setting aside messages that do not fit, and overwrite silver.
 
-    ``before_publishing`` runs once the new files are written; by raising, it leaves silver as it was.
+    ``check`` sees the new rows once they are written; by raising, it leaves silver as it was.
     """
-    with cached(validation.decode_messages(messages)) as decoded:
+    only_if_unfit = {name: F.when(F.col("status") != "ok", F.col(name)) for name in ("msg_key", "msg_value")}
+    with cached(validation.decode_messages(messages).withColumns(only_if_unfit).drop("meter_key")) as decoded:
         unfit = lake.unfit_messages.overwrite(validation.unfit_messages(decoded))
-        draft = lake.silver.draft(medallion.to_silver(validation.fit_readings(decoded)))
-    before_publishing()
-    stored = lake.silver.publish(draft)
+        stored = lake.silver.overwrite(medallion.to_silver(validation.fit_readings(decoded)), check=check)
     verify_schema_enforcement(lake.silver)
     log.info("silver holds %d readings; %d messages were set aside", stored, unfit)
     return stored
@@ -113,7 +112,7 @@ def merge_into(
     previous: Mapping[str, str] | None = None,
     write_id: WriteId | None = None,
 ) -> int:
-    """Upsert changes into a stored table, all at once or not at all, rewriting only the partitions they can touch.
+    """Upsert changes into a stored table, all at once or not at all, rewriting only the parts they can touch.
 
     Of several changes to one key the last applies; without ``latest_wins`` they raise ``AmbiguousMerge`` instead.
     A table that has a ``change_type`` column, or columns named by ``previous``, gets them filled.

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 
 from wattlake.errors import MissingInput, RunStopped
 from wattlake.operators.gate import QualityGate
+from wattlake.operators.rerank import PairScorer, TokenOverlap
 from wattlake.plans import lakehouse
 from wattlake.plans.answering import answer_from_documents
 from wattlake.plans.audit import AuditLog
+from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.ingest import ingest
 from wattlake.plans.lake import Lake
 from wattlake.session import run_together
@@ -42,6 +44,8 @@ class StagedRun:
     documents: DataFrame | None = None
     questions: DataFrame | None = None
     gate: QualityGate = field(default_factory=QualityGate)
+    index: DocumentIndex | None = None
+    scorer: PairScorer = TokenOverlap()
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
     namespace: str = "default"
     should_stop: Callable[[str], bool] | None = None
@@ -95,8 +99,9 @@ class StagedRun:
         return sum(ingest(self._input("feed"), self.lake.messages, self.lake.dead_letters, write_id))
 
     def _bronze_silver(self) -> int:
-        messages = self.lake.messages.read()
-        return lakehouse.build_silver_from_messages(messages, self.lake, lambda: self._stop_if_asked("bronze_silver"))
+        return lakehouse.build_silver_from_messages(
+            self.lake.messages.read(), self.lake, check=lambda _: self._stop_if_asked("bronze_silver")
+        )
 
     def _corrections(self) -> int:
         return lakehouse.apply_corrections(self._input("corrections"), self.lake)
@@ -108,4 +113,5 @@ class StagedRun:
         return lakehouse.build_gold(self.lake.silver, self.lake.gold)
 
     def _rag(self) -> int:
-        return answer_from_documents(self._input("documents"), self._input("questions"), self.lake)
+        documents, questions = self._input("documents"), self._input("questions")
+        return answer_from_documents(documents, questions, self.lake, self.index, scorer=self.scorer)

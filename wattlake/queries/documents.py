@@ -7,9 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.models.pretrained import encoder_named
 from wattlake.operators import bm25, chunking
+from wattlake.operators.frames import union_all
+from wattlake.operators.postings import KeywordIndex
 from wattlake.plans.answering import answer_from_documents
-from wattlake.plans.indexing import DocumentIndex, KeywordStore, identified_chunks
+from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.lake import Lake
 from wattlake.queries.lakehouse import DEFAULT_CUTOFF
 from wattlake.sources.datasets import read_dataset
@@ -22,7 +25,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page cut into overlapping chunks at natural boundaries."""
-    return chunking.chunk_pages(chunking.to_pages(_documents(spark, data_dir).select("doc_id", "body")))
+    return chunking.cut_documents(_documents(spark, data_dir).select("doc_id", "body"))
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,18 @@ def index_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save chunks, vectors and a keyword index of all documents, and read the vector store back."""
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     index.build(_documents(spark, data_dir))
-    return index.chunks.read().select(*chunking.CHUNK_KEY, "file_path", "chunk_text", "embedding")
+    return index.chunks().select(*chunking.CHUNK_KEY, "file_path", "chunk_text", "embedding")
+
+
+def embed_with_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Save a vector from the named model for every chunk and non-null question. ``kind`` tells the two apart."""
+    chunks = chunk_documents(spark, data_dir).withColumnRenamed("chunk_text", "text")
+    questions = read_dataset(spark, data_dir, "user_questions").select("query_id", F.col("question").alias("text"))
+    kinds = {"chunk": chunks, "question": questions.dropna()}
+    texts = union_all(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items())
+    vectors = Lake.in_scratch(spark).table("vectors")
+    vectors.overwrite(texts.withColumn("embedding", encoder_named(spark, model)(F.col("text"))))
+    return vectors.read()
 
 
 def refresh_document_index(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -42,15 +56,14 @@ def refresh_document_index(spark: SparkSession, data_dir: str, cutoff: datetime
     documents = _documents(spark, data_dir)
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     index.refresh(documents.filter(F.col("loaded_at") < cutoff))
-    editions_before, chunks_before = index.editions.read(), index.chunks.read()
+    editions_before, chunks_before = index.editions(), index.chunks()
     index.refresh(documents.filter(F.col("loaded_at") >= cutoff))
-    return chunking.edition_changes(editions_before, chunks_before, index.editions.read(), index.chunks.read())
+    return chunking.edition_changes(editions_before, chunks_before, index.editions(), index.chunks())
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five best documents by keyword, with the chunk that matches best."""
-    chunks = identified_chunks(chunking.to_pages(_documents(spark, data_dir).select("doc_id", "body")))
-    keywords = KeywordStore(spark, scratch_path(spark, "keywords")).build(chunks)
+    keywords = KeywordIndex.of(chunking.with_chunk_ids(chunk_documents(spark, data_dir)))
     hits = bm25.search_documents(keywords, read_dataset(spark, data_dir, "user_questions"))
     return hits.select("query_id", "hit_rank", "chunk_id.*", "score")
 

@@ -44,17 +44,20 @@ def _passes_gate(chain: Callable[..., None], *arguments) -> bool:
     return True
 
 
+def _gold_if_passed(chain: Callable[[], None], lake: Lake) -> DataFrame:
+    return lake.gold.read() if _passes_gate(chain) else medallion.to_gold(lake.silver.read()).limit(0)
+
+
 def trusted_building_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much energy each building used, counting only feed records that are valid, new and past the gate."""
     run = _feed_run(spark, data_dir)
-    run.run_readings()
-    return run.lake.gold.read()
+    return _gold_if_passed(run.run_readings, run.lake)
 
 
 def gated_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold from the scheduled chain, which also stores answers; no rows if the gate blocks both."""
     run = _answering_run(spark, data_dir)
-    return run.lake.gold.read() if _passes_gate(run.run_gated) else medallion.to_gold(run.lake.silver.read()).limit(0)
+    return _gold_if_passed(run.run_gated, run.lake)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def resume_stopped_job(spark: SparkSession, data_dir: str, stop_at: str = "bronz
         replace(run, should_stop=lambda stage: stage == stop_at).run_readings()
     restarted = replace(run, lake=Lake(spark, run.lake.root))
     lake = restarted.lake
-    gold = lake.gold.read() if _passes_gate(restarted.run_readings) else medallion.to_gold(lake.silver.read()).limit(0)
+    gold = _gold_if_passed(restarted.run_readings, lake)
     outputs = {
         "messages": validation.decode_messages(lake.messages.read()).select("consumption_kwh"),
         "dead_letters": lake.dead_letters.read().select(F.lit(None).cast("double")),
@@ -100,6 +103,11 @@ def audited_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("job_namespace", "job_name", "event_type", "row_count", "run_id", "event_time")
 
 
+def export_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct lineage event in the JSON form that lineage catalogues take."""
+    return lineage.as_run_events(read_dataset(spark, data_dir, "lineage_events").distinct())
+
+
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row for every logged run."""
     return lineage.run_status(read_dataset(spark, data_dir, "lineage_events"))

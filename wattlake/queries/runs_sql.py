@@ -12,6 +12,8 @@ from wattlake.queries.shared_sql import (
 
 GATED_STAGES_JOB_SQL = f"WITH {FEED_SILVER} SELECT {GOLD_COLUMNS} FROM silver GROUP BY building"
 
+TRUSTED_BUILDING_TOTALS_SQL = GATED_STAGES_JOB_SQL
+
 END_TO_END_JOB_SQL = f"""
 WITH {FEED_SILVER}, {merged(("meter_id",), IS_COMPLETE)},
 gate AS (SELECT {GATE_MEASURES}, {GATE_VERDICT} FROM merged)

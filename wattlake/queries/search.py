@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.models.kmeans import fit_clusters
+from wattlake.models.pretrained import scorer_named
 from wattlake.operators import answers, bm25, dense, evaluation, fusion, rerank
 from wattlake.operators.frames import union_all
 from wattlake.operators.ordered import rank_all
+from wattlake.operators.postings import KeywordIndex
 from wattlake.operators.skew import Groups
 from wattlake.plans.answering import Answerer, store_answers
 from wattlake.plans.indexing import KeywordStore
@@ -37,24 +39,27 @@ def _relevant(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.relevant_pairs(read_dataset(spark, data_dir, "relevance_labels"), _chunks(spark, data_dir))
 
 
-def _keywords(spark: SparkSession, data_dir: str) -> bm25.KeywordIndex:
-    store = KeywordStore(spark, scratch_path(spark, "keywords"))
-    return store.build(read_dataset(spark, data_dir, "stored_chunks", spread=True))
+def _chunks_to_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "stored_chunks", spread=True)
 
 
-def store_answerer(spark: SparkSession, data_dir: str) -> Answerer:
-    """An answerer on the stored chunks, with their keyword index built and saved."""
-    return Answerer(_chunks(spark, data_dir), _keywords(spark, data_dir))
+def _keywords(spark: SparkSession, data_dir: str) -> KeywordIndex:
+    return KeywordIndex.of(_chunks_to_tokenize(spark, data_dir))
+
+
+def saved_keywords(spark: SparkSession, data_dir: str) -> KeywordIndex:
+    """The keyword index of the stored chunks, built and saved."""
+    return KeywordStore(spark, scratch_path(spark, "keywords")).build(_chunks_to_tokenize(spark, data_dir))
 
 
 def bm25_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved keyword index: how often each token occurs in each chunk."""
-    return _keywords(spark, data_dir).postings.filter(F.col("term") != bm25.ROSTER)
+    return saved_keywords(spark, data_dir).postings
 
 
 def bm25_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved document frequency and weight of each token."""
-    return _keywords(spark, data_dir).terms
+    return saved_keywords(spark, data_dir).terms
 
 
 def bm25_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +116,10 @@ def fuse_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.fuse_rankings(_hits(spark, data_dir))
 
 
-def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged search's candidates, reordered by their token overlap with the question."""
-    return rerank.rerank_hits(_hits(spark, data_dir), _questions(spark, data_dir), _chunks(spark, data_dir))
+def rerank_candidates(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each logged search's candidates, reordered by the named model or else by token overlap with the question."""
+    scorer = scorer_named(spark, model)
+    return rerank.rerank_hits(_hits(spark, data_dir), _questions(spark, data_dir), _chunks(spark, data_dir), scorer)
 
 
 def cited_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def cited_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five best chunks by vector and keyword together."""
-    answerer = store_answerer(spark, data_dir)
+    answerer = Answerer(_chunks(spark, data_dir))
     fused = answerer.retrieve(_questions(spark, data_dir)).fused
     fetched = fusion.fetch_chunks(fused, answerer.chunks, "page", "chunk_text")
     return fetched.select(*fused.columns, "page", "chunk_text")
@@ -132,14 +138,14 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, rerank and store a cited answer to every question."""
     lake = Lake.in_scratch(spark)
-    store_answers(store_answerer(spark, data_dir), _questions(spark, data_dir), lake)
+    store_answers(Answerer(_chunks(spark, data_dir)), _questions(spark, data_dir), lake)
     return lake.answers.read()
 
 
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword, vector and hybrid search against the human grades, question by question."""
     questions = _questions(spark, data_dir)
-    found = store_answerer(spark, data_dir).retrieve(questions)
+    found = Answerer(_chunks(spark, data_dir)).retrieve(questions)
     hybrid = found.fused.withColumnRenamed("fused_rank", "hit_rank")
     lists = {"bm25": found.keyword, "dense": found.vector, "hybrid": hybrid}
     hits = union_all(

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import medallion
+from wattlake.plans.answering import Answerer
 from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.ingest import routed_records
 from wattlake.plans.lake import Lake
-from wattlake.queries.search import store_answerer
+from wattlake.queries.search import saved_keywords
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.datasets import read_dataset
 from wattlake.sources.scratch import scratch_path
+from wattlake.sources.tables import Table
 from wattlake.streaming import documents, monitors, readings
 from wattlake.streaming.replay import replay
 
@@ -33,12 +35,23 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
-def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timely readings, each once, from a stream that remembers only six hours."""
+def _timely_and_late(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     lake = Lake.in_scratch(spark)
-    timely = lake.table("timely_readings")
-    job = partial(readings.stream_bounded_dedup, timely=timely, late=lake.table("late_readings"))
+    job = partial(readings.stream_bounded_dedup, timely=lake.timely_readings, late=lake.late_readings)
     replay(read_dataset(spark, data_dir, "meter_readings"), "ingested_at", job)
+    return lake.timely_readings, lake.late_readings
+
+
+def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timely readings, each once, from a stream that remembers only six hours."""
+    timely, _ = _timely_and_late(spark, data_dir)
+    return timely.read()
+
+
+def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading once: those that the six-hour stream took, and those that a batch job added after it."""
+    timely, late = _timely_and_late(spark, data_dir)
+    readings.backfill_late(timely, late)
     return timely.read()
 
 
@@ -91,12 +104,13 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     arriving = read_dataset(spark, data_dir, "guide_docs", spread=True)
     replay(arriving, "doc_id", partial(documents.stream_index, index=index))
-    return index.chunks.read().select("file_path", "page", "chunk_no", "doc_id", "chunk_text")
+    return index.chunks().select("file_path", "page", "chunk_no", "doc_id", "chunk_text")
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to questions that were taken as they arrived."""
     answers = Lake.in_scratch(spark).answers
-    job = partial(documents.stream_answers, answerer=store_answerer(spark, data_dir), answers=answers)
+    answerer = Answerer(read_dataset(spark, data_dir, "stored_chunks"), saved_keywords(spark, data_dir))
+    job = partial(documents.stream_answers, answerer=answerer, answers=answers)
     replay(read_dataset(spark, data_dir, "user_questions"), "query_id", job)
     return answers.read()

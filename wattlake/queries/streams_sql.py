@@ -19,6 +19,11 @@ SELECT seq, {READING} FROM meter_readings WHERE epoch_us(ingested_at) - epoch_us
 QUALIFY row_number() OVER (PARTITION BY meter_id, reading_ts ORDER BY ingested_at, seq) = 1
 """
 
+BACKFILL_LATE_READINGS_SQL = f"""
+SELECT seq, {READING} FROM meter_readings
+QUALIFY row_number() OVER (PARTITION BY meter_id, reading_ts ORDER BY ingested_at, seq) = 1
+"""
+
 STREAM_UPSERT_SQL = f"WITH {SILVER}, {merged(('meter_id',))} SELECT {READING}, correction_seq FROM merged"
 
 STREAM_HOURLY_CONSUMPTION_SQL = f"""

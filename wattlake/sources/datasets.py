@@ -11,7 +11,7 @@ from wattlake.sources import files
 
 # Below the first size a task is not worth starting; above the second, file splits keep a core busy by themselves.
 _MIN_TASK_BYTES = 128 * 1024
-_SPLIT_BYTES = 16 * 1024 * 1024
+_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_input(
@@ -20,7 +20,7 @@ def read_input(
     """Read a file or folder with a fixed schema.
 
     ``spread`` is for callers that do costly work on every row, such as parsing or chunking: an input too small to
-    be split over all cores is dealt out to them. A large input is never shuffled.
+    be split over all cores is dealt out to them by its first column, its id. A large input is never shuffled.
     """
     if not files.exists(spark, path):
         raise MissingInput(f"there is no input at {path}")
@@ -29,7 +29,7 @@ def read_input(
         size = files.size_in_bytes(spark, path)
         tasks = min(cores(spark), size // _MIN_TASK_BYTES)
         if tasks > 1 and size < tasks * _SPLIT_BYTES:
-            return rows.repartition(tasks)
+            return rows.repartition(tasks, rows.columns[0])
     return rows
 
 

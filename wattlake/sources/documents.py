@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import logging
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -34,6 +36,20 @@ def python_extractor(read_pages: Callable[[bytes], Sequence[str] | None]) -> Ext
     return extract
 
 
+def _read_pdf(content: bytes) -> list[str] | None:
+    from pypdf import PdfReader
+
+    try:
+        return [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+    except Exception as problem:
+        logging.getLogger("wattlake").warning("could not read a PDF file: %s", problem)
+        return None
+
+
+pdf_text = python_extractor(_read_pdf)
+"""The text of each page of a PDF file. Needs ``pypdf`` on the executors; a damaged file does not stop the scan."""
+
+
 def scan_files(spark: SparkSession, folder: str, extractor: Extractor = plain_text, pattern: str = "*") -> DataFrame:
     """One row for each matching file under a folder, with its ``pages``, which are null if it could not be read.
 

@@ -10,18 +10,19 @@ A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` te
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.errors import MissingInput, SchemaConflict
-from wattlake.functions.times import utc_date
 from wattlake.sources import files
+from wattlake.sources.layouts import Layout
 
 
 class WriteId(NamedTuple):
@@ -32,50 +33,25 @@ class WriteId(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """How a table's rows are divided into folders, by the value of one column."""
-
-    name: str
-    column: str
-    label: Callable[[Column], Column]
-
-    @classmethod
-    def by_day(cls, column: str) -> Partitioning:
-        """One folder for each UTC date, and one for rows without a time."""
-        return cls(f"{column}_day", column, lambda time: F.coalesce(utc_date(time).cast("string"), F.lit("none")))
-
-    @classmethod
-    def by_hash(cls, column: str, buckets: int, field: str | None = None) -> Partitioning | None:
-        """A fixed number of folders, by a column or one ``field`` of it. A single bucket is no partitioning at all."""
-
-        def bucket(value: Column) -> Column:
-            return F.pmod(F.xxhash64(value[field] if field else value), F.lit(buckets))
-
-        return cls(f"{field or column}_of_{buckets}", column, bucket) if buckets > 1 else None
+class _Version:
+    """``folders`` maps each folder to about how many rows it holds, and ``writers`` each writer to its last number."""
 
-    def folders_of(self, rows: DataFrame) -> set[str]:
-        """The folder names that rows belong in; never more than there are dates or buckets."""
-        labels = rows.select(self.label(F.col(self.column))).distinct().collect()
-        return {f"{self.name}={label}" for (label,) in labels}
+    number: int = 0
+    schema: dict | None = None
+    folders: dict[str, int] = field(default_factory=dict)
+    writers: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def rows(self) -> int:
+        return sum(self.folders.values())
 
-@dataclass(frozen=True)
-class Draft:
-    """Files that are written but not yet part of their table."""
 
+class _Written(NamedTuple):
     schema: StructType
     folders: list[str]
     rows: int
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    writers: dict[str, int] = field(default_factory=dict)
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows in a table's columns, matching by name. A missing column becomes null.
 
@@ -96,10 +72,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Table:
     """A table at a path. Writing methods return how many rows they wrote."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitioning = partitioning
+        self.layout = layout
         self._known: _Version | None = None
 
     @property
@@ -107,10 +83,6 @@ class Table:
         """How many changes the table has seen."""
         return self._current().number
 
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return self.version > 0
-
     @property
     def schema(self) -> StructType:
         """The columns that appends must fit."""
@@ -119,6 +91,14 @@ class Table:
             raise MissingInput(f"there is no table at {self.path}")
         return StructType.fromJson(stored)
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self.version > 0
+
+    def has_applied(self, write_id: WriteId | None) -> bool:
+        """Whether the named write is already part of the table."""
+        return write_id is not None and self._current().writers.get(write_id.writer, -1) >= write_id.number
+
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
@@ -128,24 +108,33 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._current().folders}
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path, "data-") if name not in used]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned frame."""
-        return self._scan(self._current().folders)
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the parts that the rows of ``touching`` belong in.
 
-    def has_applied(self, write_id: WriteId | None) -> bool:
-        """Whether the named write is already part of the table."""
-        return write_id is not None and self._current().writers.get(write_id.writer, -1) >= write_id.number
+        Later changes do not affect the returned frame.
+        """
+        folders = self._current().folders
+        return self._scan(folders.keys() - self._untouched(folders, touching))
 
-    def overwrite(self, rows: DataFrame, write_id: WriteId | None = None) -> int:
-        """Replace the content and the schema."""
-        return 0 if self.has_applied(write_id) else self.publish(self.draft(rows), write_id=write_id)
+    def overwrite(
+        self, rows: DataFrame, write_id: WriteId | None = None, check: Callable[[DataFrame], object] | None = None
+    ) -> int:
+        """Replace the content and the schema. ``check`` sees the written rows first and may refuse them by raising."""
+        if self.has_applied(write_id):
+            return 0
+        base = self._current()
+        written = self._write(rows, base.rows)
+        if check:
+            check(self._scan(written.folders, rows.schema))
+        return self._publish(base, written, {}, write_id)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> int:
         """Add rows that fit the schema, or raise ``SchemaConflict`` and add none. The first write sets the schema."""
         if self.has_applied(write_id):
             return 0
-        fitted = conform(rows, self.schema) if self.exists() else rows
-        return self.publish(self.draft(fitted), self._current().folders, write_id)
+        base = self._current()
+        written = self._write(conform(rows, self.schema) if base.number else rows)
+        return self._publish(base, written, base.folders, write_id)
 
     def rewrite(
         self,
@@ -153,57 +142,61 @@ class Table:
         touching: DataFrame | None = None,
         write_id: WriteId | None = None,
     ) -> int:
-        """Replace stored rows by ``change(stored rows)``.
-
-        If ``touching`` has the partition column, only the partitions that its rows belong in are read and written.
-        """
+        """Replace the rows of ``read(touching)`` by what ``change`` makes of them, leaving all other parts alone."""
         if self.has_applied(write_id):
             return 0
-        folders = self._current().folders
-        kept = self._untouched(folders, touching)
-        changed = change(self._scan(sorted(set(folders) - set(kept))))
-        return self.publish(self.draft(conform(changed, self.schema)), kept, write_id)
+        base = self._current()
+        kept = self._untouched(base.folders, touching)
+        changed = change(self._scan(base.folders.keys() - kept))
+        return self._publish(base, self._write(conform(changed, self.schema), base.rows), kept, write_id)
+
+    def compact(self) -> int:
+        """Pack the many small folders that frequent appends leave behind."""
+        return self.rewrite(lambda stored: stored)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self.publish(Draft(self.schema, [], 0))
+        self._publish(self._current(), _Written(self.schema, [], 0), {}, None)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def _write(self, rows: DataFrame, table_rows: int = 0) -> _Written:
         """Write rows where no reader finds them until they are published."""
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        written = Observation()
-        count = F.count("*").alias("rows")
-        if self.partitioning is None:
+        written, count = Observation(), F.count("*").alias("rows")
+        label = self.layout.label(table_rows) if self.layout else None
+        if label is None:
             rows.observe(written, count).write.parquet(target)
-            return Draft(rows.schema, [folder], written.get["rows"])
-        name = self.partitioning.name
-        labelled = rows.withColumn(name, self.partitioning.label(F.col(self.partitioning.column)))
-        # Rebalancing packs small partitions into few files and splits a crowded one over many tasks.
-        labelled.hint("rebalance", name).observe(written, count).write.partitionBy(name).parquet(target)
-        parts = files.list_names(self.spark, target, f"{name}=")
-        return Draft(rows.schema, [f"{folder}/{part}" for part in parts], written.get["rows"])
-
-    def publish(self, draft: Draft, kept: Sequence[str] = (), write_id: WriteId | None = None) -> int:
-        """Make a draft, together with the ``kept`` folders, the table's content."""
-        current = self._current()
-        writers = current.writers | ({write_id.writer: write_id.number} if write_id else {})
-        version = _Version(current.number + 1, draft.schema.jsonValue(), [*kept, *draft.folders], writers)
+            return _Written(rows.schema, [folder], written.get["rows"])
+        part = self._part_column()
+        # Rebalancing packs small parts into few files and splits a crowded one over many tasks.
+        balanced = rows.withColumn(part, label).hint("rebalance", part)
+        balanced.observe(written, count).write.partitionBy(part).parquet(target)
+        parts = files.list_names(self.spark, target, f"{part}=")
+        return _Written(rows.schema, [f"{folder}/{name}" for name in parts], written.get["rows"])
+
+    def _publish(self, base: _Version, written: _Written, kept: dict[str, int], write_id: WriteId | None) -> int:
+        """Fails if another writer has changed the table since ``base``."""
+        added = {folder: math.ceil(written.rows / len(written.folders)) for folder in written.folders if written.rows}
+        writers = base.writers | ({write_id.writer: write_id.number} if write_id else {})
+        version = _Version(base.number + 1, written.schema.jsonValue(), kept | added, writers)
         files.create_file(self.spark, self._version_path(version.number), json.dumps(asdict(version)).encode())
         self._known = version
-        return draft.rows
-
-    def _untouched(self, folders: Sequence[str], touching: DataFrame | None) -> list[str]:
-        if self.partitioning is None or touching is None or self.partitioning.column not in touching.columns:
-            return []
-        touched = self.partitioning.folders_of(touching)
-        parts = {folder: folder.partition("/")[2] for folder in folders}
-        # A folder written under another partitioning may hold any row, so it always counts as touched.
-        prefix = f"{self.partitioning.name}="
-        return [folder for folder, part in parts.items() if part.startswith(prefix) and part not in touched]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return written.rows
+
+    def _part_column(self) -> str:
+        return f"{self.layout.column}_part"
+
+    def _untouched(self, folders: dict[str, int], touching: DataFrame | None) -> dict[str, int]:
+        """A folder that was not written under this layout may hold any row, so it always counts as touched."""
+        if touching is None or not self.layout or self.layout.column not in touching.columns:
+            return {}
+        labels = {folder: folder.partition(f"/{self._part_column()}=")[2] for folder in folders}
+        touched = self.layout.labels_of(touching) if any(labels.values()) else set()
+        return {folder: folders[folder] for folder, label in labels.items() if label and label not in touched}
+
+    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in sorted(folders))
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/v{number:010d}.json"

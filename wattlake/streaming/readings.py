@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.functions.times import HOUR, micros_between
 from wattlake.operators import medallion, rules, validation
+from wattlake.operators.ordered import first_per_key
 from wattlake.plans.ingest import ingest
 from wattlake.plans.lake import Lake
 from wattlake.plans.lakehouse import merge_into
@@ -61,6 +62,18 @@ def stream_bounded_dedup(
     ]
 
 
+def backfill_late(timely: Table, late: Table) -> int:
+    """Add the readings that ``stream_bounded_dedup`` diverted and that have no timely copy. Returns their number.
+
+    Run it while the stream is stopped. Running it again adds nothing.
+    """
+    diverted = late.read()
+    # Inside a struct, null ids and times match each other.
+    key = F.struct(*READING_KEY).alias("key")
+    firsts = first_per_key(diverted, READING_KEY, ["ingested_at", "seq"]).select("*", key)
+    return timely.append(medallion.as_readings(firsts.join(timely.read(diverted).select(key), "key", "left_anti")))
+
+
 def stream_upsert(corrections: DataFrame, runner: Runner, silver: Table) -> list[StreamingQuery]:
     """Merge live corrections into silver by meter. A ``correction_seq`` column, if silver has one, is kept current."""
 
@@ -73,7 +86,7 @@ def stream_upsert(corrections: DataFrame, runner: Runner, silver: Table) -> list
 def _accumulate(
     table: Table, roll_up: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
 ) -> BatchWriter:
-    """Add the roll-up of each batch of new readings to the partitions of a stored roll-up that it touches."""
+    """Add the roll-up of each batch of new readings to the parts of a stored roll-up that it touches."""
 
     def add(batch: DataFrame, write_id: WriteId) -> None:
         with cached(roll_up(batch)) as added:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.session import cores
+from wattlake.session import cores, shuffle_width
 from wattlake.sources import files
 from wattlake.sources.scratch import scratch_path
 from wattlake.streaming.runner import Runner, await_all
@@ -17,6 +17,7 @@ StreamJob = Callable[[DataFrame, Runner], Sequence[StreamingQuery]]
 
 _MIN_TASK_ROWS = 5_000
 _SPLIT_ROWS = 1_000_000
+_MIN_STATE_ROWS = 25_000
 
 
 def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> None:
@@ -27,8 +28,8 @@ def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) ->
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
-    _write_deliveries(rows, order, deliveries, f"{folder}/waiting")
-    runner = Runner(f"{folder}/progress")
+    total = _write_deliveries(rows, order, deliveries, f"{folder}/waiting")
+    runner = Runner(f"{folder}/progress", state_partitions=min(shuffle_width(spark), 1 + total // _MIN_STATE_ROWS))
     for number in range(deliveries):
         waiting = f"{folder}/waiting/delivery={number}"
         if files.exists(spark, waiting):
@@ -36,15 +37,17 @@ def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) ->
             await_all(job(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"), runner))
 
 
-def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str) -> None:
+def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str) -> int:
     position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     total, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
     if not total:
         rows.write.parquet(f"{folder}/delivery=0")
-        return
+        return 0
     # Stored rows tend to be in order already, so in a modest input a delivery would lie in one or two splits.
     tasks = min(cores(rows.sparkSession), total // (deliveries * _MIN_TASK_ROWS))
-    dealt = rows.repartition(tasks) if tasks > 1 and total < tasks * deliveries * _SPLIT_ROWS else rows
+    is_modest = tasks > 1 and total < tasks * deliveries * _SPLIT_ROWS
+    dealt = rows.repartition(tasks, rows.columns[0]) if is_modest else rows
     delivery = sum((position > end).cast("int") for end in ends)
     dealt.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    return total

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlake.session import temporary_settings
 from wattlake.sources.tables import WriteId
 
 BatchWriter = Callable[[DataFrame, WriteId], object]
@@ -29,10 +29,12 @@ class Runner:
     """Starts queries that keep their progress under ``checkpoints``.
 
     With an ``interval`` such as ``"1 minute"`` they run until stopped. Without one they drain what is there and end.
+    ``state_partitions`` divides the state of a new aggregating query; by default the session's shuffle width does.
     """
 
     checkpoints: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start or resume the query ``name``. A retried batch reaches ``write`` under the same id as before."""
@@ -45,7 +47,11 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-        with _defaults(spark, STATE_SETTINGS):
+        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions and mode == "update":
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A starting query copies the session's settings, so they need to hold only for this moment.
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.checkpoints}/{name}").start()
 
 
@@ -57,16 +63,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
