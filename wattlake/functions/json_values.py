@@ -17,7 +17,7 @@ from wattlake.functions.times import ISO_FORMAT
 STRING, NUMBER, INTEGER, ABSENT = "STRING", "DOUBLE", "BIGINT", "VOID"
 
 _PLAIN_VALUES = {STRING: r'"[^"\\\x00-\x1f]*+"', NUMBER: r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"}
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def to_json_text(record: Column) -> Column:
@@ -33,12 +33,12 @@ def parse_objects(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> D
     """
     json, is_plain = F.col("_json"), F.col("_pieces").isNotNull()
     members = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUES[kind]}' for name, kind in fields.items())
-    is_whole = F.expr("get(_parsed, 1)._seal") == _seal(json)
+    is_whole = F.col("_parsed.damage").isNull() & (F.get("_parsed.items", 1)["_seal"] == _seal(json))
+    has_object = is_whole & F.get("_parsed.items", 0).isNotNull()
 
     def per_field(if_plain: Mapping[str, str], if_parsed: str) -> Column:
         plain = ", ".join(f"{if_plain[name]} AS `{name}`" for name in fields)
-        parsed = ", ".join(f"{if_parsed.format(f'get(_parsed, 0).`{name}`')} AS `{name}`" for name in fields)
-        has_object = is_whole & F.get("_parsed", 0).isNotNull()
+        parsed = ", ".join(f"{if_parsed.format(f'get(_parsed.items, 0).`{name}`')} AS `{name}`" for name in fields)
         return F.when(is_plain, F.expr(f"struct({plain})")).when(has_object, F.expr(f"struct({parsed})"))
 
     usual_kinds = {name: f"'{kind}'" for name, kind in fields.items()}
@@ -61,9 +61,9 @@ def _seal(json: Column) -> Column:
 
 def _parse_sealed(json: Column, fields: Mapping[str, str]) -> Column:
     """Spark stops after the first value and would accept ``{...} junk``; a checksum behind the text makes it go on."""
-    sealed = F.concat(F.lit("["), json, F.lit(',{"_seal":'), _seal(json), F.lit("}]"))
+    sealed = F.concat(F.lit('{"items":['), json, F.lit(',{"_seal":'), _seal(json), F.lit("}]}"))
     members = ", ".join(f"`{name}`: variant" for name in fields)
-    return F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT)
+    return F.from_json(sealed, f"items array<struct<{members}, _seal: string>>, damage string", _STRICT)
 
 
 def _plain_texts(fields: Mapping[str, str]) -> dict[str, str]:

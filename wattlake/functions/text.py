@@ -29,8 +29,8 @@ def token_set(text: Column) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """Elements in both of two sets over elements in either; 0 if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
+    """Elements in both of two sets over elements in either; 0 if both are empty. Fastest with the smaller first."""
+    shared = F.size(F.array_intersect(right, left))
     return share(shared, F.size(left) + F.size(right) - shared)
 
 

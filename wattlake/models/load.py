@@ -129,9 +129,9 @@ def flag_anomalies(readings: DataFrame, usual_consumption: DataFrame, factor: fl
 
 def load_profiles(readings: DataFrame) -> DataFrame:
     """For meters seen in all four six-hour blocks, the mean reading of each block as a share of the four."""
-    block = F.floor(hour_of_day(F.col("reading_ts")) / 6)
+    block, kwh = F.floor(hour_of_day(F.col("reading_ts")) / 6), F.col("consumption_kwh")
     means = readings.groupBy("meter_id").agg(
-        *(F.avg(F.when(block == number, F.col("consumption_kwh"))).alias(name) for number, name in enumerate(DAY_BLOCKS))
+        *(F.avg(F.when(block == number, kwh)).alias(name) for number, name in enumerate(DAY_BLOCKS))
     )
     whole_day = sum(F.col(name) for name in DAY_BLOCKS)
     return means.dropna().select("meter_id", *((F.col(name) / whole_day).alias(name) for name in DAY_BLOCKS))

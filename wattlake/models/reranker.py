@@ -27,7 +27,7 @@ _FEATURE_COUNT = 6 + len(_COSINE_KNOTS)
 
 def _features(question: Column, chunk: Column) -> Column:
     cosine = packed_cosine(question.direction, chunk.direction)
-    shared = F.length(F.array_join(F.array_intersect(question.tokens, chunk.tokens), ""))
+    shared = F.length(F.array_join(F.array_intersect(chunk.tokens, question.tokens), ""))
     coverage = share(shared, F.length(F.array_join(question.tokens, "")))
     unembedded = cosine.isNull().cast("double")
     return F.array(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import SECOND, micros_between, utc_date
 from wattlake.operators.medallion import to_hourly
-from wattlake.operators.ordered import in_order, middle_values, next_value, running_sum
-from wattlake.operators.skew import find_groups, lookup_join, salted_join
-from wattlake.sources.scratch import pin
+from wattlake.operators.ordered import cut_into_slices, in_order, middle_values, next_value, running_sum
+from wattlake.operators.skew import Groups, find_groups, lookup_join
+from wattlake.sources.scratch import Pinned, pin
 
 
 def reading_day() -> Column:
@@ -46,13 +46,13 @@ def peak_hours(readings: DataFrame) -> DataFrame:
         .groupBy("building")
         .agg(F.min(ranked).alias("peak"), F.count("*").alias("active_hours"), F.avg("total_kwh").alias("mean_hour_kwh"))
     )
-    peak = F.col("peak")
-    return buildings.select(
-        "building", peak.hour_start.alias("peak_hour"), peak.total_kwh.alias("peak_kwh"), "active_hours", "mean_hour_kwh"
-    )
+    peak = [F.col("peak.hour_start").alias("peak_hour"), F.col("peak.total_kwh").alias("peak_kwh")]
+    return buildings.select("building", *peak, "active_hours", "mean_hour_kwh")
 
 
-def consumption_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 1000) -> DataFrame:
+def consumption_quantiles(
+    readings: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 1000
+) -> DataFrame:
     """Approximate quantiles of each building's readings, off by at most ``1 / accuracy`` of its rows in rank."""
     estimates = F.percentile_approx("consumption_kwh", [percent / 100 for percent in percents], accuracy)
     buildings = readings.groupBy("building").agg(F.count("*").alias("readings"), estimates.alias("estimates"))
@@ -66,33 +66,51 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     meters = find_groups(times, ["meter_id"])
     neighbours = in_order(times, meters, ["gap_start"], gap_end=next_value(F.col("gap_start")))
     steps = neighbours.withColumn("micros", micros_between(F.col("gap_start"), F.col("gap_end"))).dropna()
-    return (
-        salted_join(steps, middle_values(steps, meters, "micros"), meters)
-        .filter(F.col("micros") > factor * F.col("lower_middle"))
-        .select(
-            "meter_id",
-            "gap_start",
-            "gap_end",
-            (F.col("lower_middle") / SECOND).alias("usual_seconds"),
-            (F.col("micros") / SECOND).alias("gap_seconds"),
-        )
+    if meters.hot:
+        steps = pin(steps).frame
+        judged = lookup_join(steps, middle_values(steps, meters, "micros"), ["meter_id"])
+    else:
+        judged = steps.join(middle_values(steps, meters, "micros"), "meter_id")
+    return judged.filter(F.col("micros") > factor * F.col("lower_middle")).select(
+        "meter_id",
+        "gap_start",
+        "gap_end",
+        (F.col("lower_middle") / SECOND).alias("usual_seconds"),
+        (F.col("micros") / SECOND).alias("gap_seconds"),
     )
 
 
 def building_history(readings: DataFrame) -> DataFrame:
     """The spells that each meter spent in one building, numbered in time, each ending where the next begins."""
-    stored = pin(readings.select("meter_id", "building", "consumption_kwh", "reading_ts"))
-    meters = find_groups(stored, ["meter_id"])
-    ahead = in_order(stored, meters, ["reading_ts"], after=next_value(F.struct("building", "reading_ts")))
-    moves = ahead.withColumn(
-        "moved_at", F.when(F.col("after.building") != F.col("building"), F.col("after.reading_ts"))
-    ).drop("after")
+    single = readings.select("meter_id", "building", "reading_ts", F.lit(1), "consumption_kwh")
+    stays = pin(single.toDF("meter_id", "building", "valid_from", "readings", "total_kwh"))
+    meters = find_groups(stays, ["meter_id"])
+    if meters.hot:
+        stays = pin(_join_up_within_slices(stays, meters))
+        meters = find_groups(stays, ["meter_id"])
+
+    ahead = in_order(stays, meters, ["valid_from"], after=next_value(F.struct("building", "valid_from")))
+    moved_at = F.when(F.col("after.building") != F.col("building"), F.col("after.valid_from"))
+    moves = ahead.withColumn("moved_at", moved_at).drop("after")
     ends_spell = F.col("moved_at").isNotNull().cast("int")
-    numbered = in_order(moves, meters, ["reading_ts"], spells_ended=running_sum(ends_spell))
+    numbered = in_order(moves, meters, ["valid_from"], spells_ended=running_sum(ends_spell))
     spell_no = (F.col("spells_ended") - ends_spell + 1).cast("int").alias("spell_no")
-    return numbered.groupBy("meter_id", spell_no, "building").agg(
-        F.min("reading_ts").alias("valid_from"),
-        F.max("moved_at").alias("valid_to"),
-        F.count("*").alias("readings"),
-        F.sum("consumption_kwh").alias("total_kwh"),
+    start, *sums = _stay_totals()
+    return numbered.groupBy("meter_id", spell_no, "building").agg(start, F.max("moved_at").alias("valid_to"), *sums)
+
+
+def _stay_totals() -> list[Column]:
+    return [F.min("valid_from").alias("valid_from"), *(F.sum(name).alias(name) for name in ("readings", "total_kwh"))]
+
+
+def _join_up_within_slices(stays: Pinned, meters: Groups) -> DataFrame:
+    """Merge neighbouring stays in one building without looking across slices, which leaves a hot meter few rows."""
+    window = Window.partitionBy("meter_id", "slice_no").orderBy("valid_from")
+    return (
+        cut_into_slices(stays, meters, ["valid_from"], "slice_no")
+        .withColumn("moved", F.col("building") != F.lag("building").over(window))
+        .withColumn("moves", F.count_if("moved").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("meter_id", "slice_no", "moves", "building")
+        .agg(*_stay_totals())
+        .drop("slice_no", "moves")
     )

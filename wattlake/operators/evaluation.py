@@ -38,7 +38,8 @@ def list_quality(
     )
     best_grades = top_k(relevant, ["query_id"], [F.desc("grade")], k, "place")
     possible = best_grades.groupBy("query_id").agg(_gain("place").alias("best_gain"))
-    lists = questions.filter(F.col("question").isNotNull()).select("query_id", F.explode(F.lit(list(variants))).alias(by))
+    every_variant = F.explode(F.lit(list(variants))).alias(by)
+    lists = questions.filter(F.col("question").isNotNull()).select("query_id", every_variant)
     return (
         lists.join(achieved, ["query_id", by], "left")
         .join(possible, "query_id", "left")

@@ -97,7 +97,8 @@ def stage_health(pairs: DataFrame) -> DataFrame:
     keys = ["job_name", "start_day"]
     outcome = F.col("outcome")
     micros = F.when(outcome == COMPLETE, micros_between(F.col("started_at"), F.col("ended_at")))
-    runs = pin(pairs.select("job_name", utc_date(F.col("started_at")).alias("start_day"), outcome, micros.alias("took")))
+    day = utc_date(F.col("started_at")).alias("start_day")
+    runs = pin(pairs.select("job_name", day, outcome, micros.alias("took")))
     counts = runs.frame.groupBy(*keys).agg(
         F.count_if(outcome == COMPLETE).alias("completed"),
         F.count_if(outcome == FAIL).alias("failed"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattlake.operators.skew import Groups
+from wattlake.operators.skew import Groups, find_groups
 from wattlake.sources.scratch import Pinned, frame_of, pin
 
 Order = Sequence[str | Column]
@@ -126,6 +126,13 @@ def _with_slices(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     return sliced.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
+def cut_into_slices(rows: Pinned, groups: Groups, order: Order, name: str) -> DataFrame:
+    """Add a column that numbers consecutive slices of each group's ``order``, each small enough for one task."""
+    if not groups.hot:
+        return rows.frame.withColumn(name, F.lit(0))
+    return _with_slices(rows.frame, groups, order).select(*rows.frame.columns, F.col("_slice").alias(name))
+
+
 def rank_all(rows: DataFrame | Pinned, groups: Groups, order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1 in ascending ``order``."""
     return in_order(rows, groups, order, **{name: running_sum(F.lit(1))}).withColumn(name, F.col(name).cast("int"))
@@ -145,6 +152,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def middle_values(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
     """The exact ``lower_middle`` and ``upper_middle`` of each group's non-null values; equal for an odd count."""
     histogram = rows.filter(F.col(value).isNotNull()).groupBy(*groups.keys, value).agg(F.count("*").alias("_n"))
+    if groups.hot:
+        histogram = pin(histogram)
+        groups = find_groups(histogram, groups.keys)
     counted = in_order(histogram, groups, [value], _so_far=running_sum(F.col("_n")), _all=group_sum(F.col("_n")))
     excess = 2 * F.col("_so_far") - F.col("_all")
     return counted.groupBy(*groups.keys).agg(

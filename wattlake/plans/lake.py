@@ -29,6 +29,9 @@ class Lake:
         self.gold = self.table("gold")
         self.stale_buildings = self.table("stale_buildings")
         self.hourly = self.table("hourly", ByDay("hour_start"))
+        self.gate_verdicts = self.table("gate_verdicts")
+        self.meter_status = self.table("meter_status")
+        self.run_status = self.table("run_status")
         self.rankings = self.table("rankings")
         self.answers = self.table("answers")
 

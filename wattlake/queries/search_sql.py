@@ -40,7 +40,8 @@ matched AS (
 ),
 keyword_hits AS (
   SELECT k1, b, query_id, chunk_id, coalesce(earned, 0) AS score,
-    CAST(row_number() OVER (PARTITION BY k1, b, query_id ORDER BY round(score, 6) DESC, chunk_id) AS INTEGER) AS hit_rank
+    CAST(row_number() OVER (PARTITION BY k1, b, query_id ORDER BY round(score, 6) DESC, chunk_id) AS INTEGER)
+      AS hit_rank
   FROM (SELECT k1, b, query_id, chunk_id FROM settings, asked, stored_chunks)
     LEFT JOIN matched USING (k1, b, query_id, chunk_id)
   QUALIFY hit_rank <= 5

@@ -16,7 +16,6 @@ from wattlake.queries.search import saved_keywords
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.datasets import read_dataset
 from wattlake.sources.scratch import scratch_path
-from wattlake.sources.tables import Table
 from wattlake.streaming import documents, monitors, readings
 from wattlake.streaming.replay import replay
 
@@ -35,24 +34,23 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
-def _timely_and_late(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
+def _deduplicated_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.in_scratch(spark)
-    job = partial(readings.stream_bounded_dedup, timely=lake.timely_readings, late=lake.late_readings)
-    replay(read_dataset(spark, data_dir, "meter_readings"), "ingested_at", job)
-    return lake.timely_readings, lake.late_readings
+    landed = read_dataset(spark, data_dir, "meter_readings")
+    replay(landed, "ingested_at", partial(readings.stream_bounded_dedup, lake=lake))
+    return lake
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely readings, each once, from a stream that remembers only six hours."""
-    timely, _ = _timely_and_late(spark, data_dir)
-    return timely.read()
+    return _deduplicated_lake(spark, data_dir).timely_readings.read()
 
 
 def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading once: those that the six-hour stream took, and those that a batch job added after it."""
-    timely, late = _timely_and_late(spark, data_dir)
-    readings.backfill_late(timely, late)
-    return timely.read()
+    lake = _deduplicated_lake(spark, data_dir)
+    readings.backfill_late(lake)
+    return lake.timely_readings.read()
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,21 +78,21 @@ def stream_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every sliding hour of landing readings."""
-    monitor = monitors.GateMonitor(Lake.in_scratch(spark).table("gate_verdicts"))
+    monitor = monitors.GateMonitor(Lake.in_scratch(spark).gate_verdicts)
     replay(read_dataset(spark, data_dir, "meter_readings"), "ingested_at", monitor.start)
     return monitor.read()
 
 
 def stream_meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's newest reading, and whether it has fallen silent."""
-    monitor = monitors.MeterMonitor(Lake.in_scratch(spark).table("meter_status"))
+    monitor = monitors.MeterMonitor(Lake.in_scratch(spark).meter_status)
     replay(read_dataset(spark, data_dir, "meter_readings"), "seq", monitor.start)
     return monitor.read()
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status of every run."""
-    monitor = monitors.RunMonitor(Lake.in_scratch(spark).table("run_status"))
+    monitor = monitors.RunMonitor(Lake.in_scratch(spark).run_status)
     replay(read_dataset(spark, data_dir, "lineage_events"), "event_time", monitor.start)
     return monitor.read()
 

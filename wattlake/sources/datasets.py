@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattlake.errors import MissingInput
 from wattlake.schemas import DATASETS
 from wattlake.session import cores
 from wattlake.sources import files
 
+_PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
 # Below the first size a task is not worth starting; above the second, file splits keep a core busy by themselves.
 _MIN_TASK_BYTES = 128 * 1024
 _SPLIT_BYTES = 4 * 1024 * 1024
@@ -17,13 +20,15 @@ _SPLIT_BYTES = 4 * 1024 * 1024
 def read_input(
     spark: SparkSession, path: str, schema: str, *, file_format: str = "parquet", spread: bool = False
 ) -> DataFrame:
-    """Read a file or folder with a fixed schema.
+    """Read a file, a folder, or a table of a format such as Delta, with a fixed schema.
 
     ``spread`` is for callers that do costly work on every row, such as parsing or chunking: an input too small to
     be split over all cores is dealt out to them by its first column, its id. A large input is never shuffled.
     """
     if not files.exists(spark, path):
         raise MissingInput(f"there is no input at {path}")
+    if file_format not in _PLAIN_FILE_FORMATS:
+        return spark.read.format(file_format).load(path).to(StructType.fromDDL(schema))
     rows = spark.read.format(file_format).schema(schema).load(path)
     if spread:
         size = files.size_in_bytes(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.json_values import to_json_text
+from wattlake.sources.layouts import Layout
 from wattlake.sources.tables import Table, WriteId
 
 URL_SCHEME = "kafka://"
@@ -69,10 +70,10 @@ class Topic:
 Destination = Table | Topic
 
 
-def open_destination(spark: SparkSession, location: str) -> Destination:
+def open_destination(spark: SparkSession, location: str, layout: Layout | None = None) -> Destination:
     """The topic at ``kafka://SERVERS/NAME``, or the table at any other location."""
     if not location.startswith(URL_SCHEME):
-        return Table(spark, location)
+        return Table(spark, location, layout)
     servers, _, name = location.removeprefix(URL_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"a topic is written as {URL_SCHEME}SERVERS/NAME, not as {location}")

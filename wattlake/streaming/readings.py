@@ -44,9 +44,7 @@ def stream_silver(messages: DataFrame, runner: Runner, lake: Lake) -> list[Strea
     ]
 
 
-def stream_bounded_dedup(
-    landed: DataFrame, runner: Runner, timely: Table, late: Table, hours: int = 6
-) -> list[StreamingQuery]:
+def stream_bounded_dedup(landed: DataFrame, runner: Runner, lake: Lake, hours: int = 6) -> list[StreamingQuery]:
     """Deduplicate readings that arrive within ``hours`` of their own time, and divert all others for a backfill.
 
     A reading is forgotten once no timely copy of it can come. The stream must be in order of ``ingested_at``.
@@ -57,17 +55,17 @@ def stream_bounded_dedup(
     past = rows.filter(delay.between(0, hours * HOUR)).withWatermark("reading_ts", f"{hours} hours 1 second")
     firsts = first_arrivals(past.union(rows.filter(delay < 0)), READING_KEY, ["ingested_at", "seq"])
     return [
-        runner.start("timely", medallion.as_readings(firsts), timely.append, "update"),
-        runner.start("late", landed.filter(delay.isNull() | (delay > hours * HOUR)), late.append),
+        runner.start("timely", medallion.as_readings(firsts), lake.timely_readings.append, "update"),
+        runner.start("late", landed.filter(delay.isNull() | (delay > hours * HOUR)), lake.late_readings.append),
     ]
 
 
-def backfill_late(timely: Table, late: Table) -> int:
+def backfill_late(lake: Lake) -> int:
     """Add the readings that ``stream_bounded_dedup`` diverted and that have no timely copy. Returns their number.
 
     Run it while the stream is stopped. Running it again adds nothing.
     """
-    diverted = late.read()
+    timely, diverted = lake.timely_readings, lake.late_readings.read()
     # Inside a struct, null ids and times match each other.
     key = F.struct(*READING_KEY).alias("key")
     firsts = first_per_key(diverted, READING_KEY, ["ingested_at", "seq"]).select("*", key)
@@ -88,12 +86,11 @@ def _accumulate(
 ) -> BatchWriter:
     """Add the roll-up of each batch of new readings to the parts of a stored roll-up that it touches."""
 
-    def add(batch: DataFrame, write_id: WriteId) -> None:
+    def add(batch: DataFrame, write_id: WriteId) -> int:
         with cached(roll_up(batch)) as added:
             if table.exists():
-                table.rewrite(lambda stored: combine(stored.unionByName(added)), added, write_id)
-            else:
-                table.overwrite(added, write_id)
+                return table.rewrite(lambda stored: combine(stored.unionByName(added)), added, write_id)
+            return table.overwrite(added, write_id)
 
     return add
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,7 @@ from wattlake.streaming.runner import Runner, await_all
 
 StreamJob = Callable[[DataFrame, Runner], Sequence[StreamingQuery]]
 
-_MIN_TASK_ROWS = 5_000
-_SPLIT_ROWS = 1_000_000
+_MIN_FILE_ROWS = 5_000
 _MIN_STATE_ROWS = 25_000
 
 
@@ -44,10 +44,8 @@ def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str)
     if not total:
         rows.write.parquet(f"{folder}/delivery=0")
         return 0
-    # Stored rows tend to be in order already, so in a modest input a delivery would lie in one or two splits.
-    tasks = min(cores(rows.sparkSession), total // (deliveries * _MIN_TASK_ROWS))
-    is_modest = tasks > 1 and total < tasks * deliveries * _SPLIT_ROWS
-    dealt = rows.repartition(tasks, rows.columns[0]) if is_modest else rows
-    delivery = sum((position > end).cast("int") for end in ends)
-    dealt.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    # Stored rows tend to be in order already, so a delivery would otherwise be too few files to keep all cores busy.
+    file_rows = max(_MIN_FILE_ROWS, math.ceil(1.1 * total / (deliveries * cores(rows.sparkSession))))
+    numbered = rows.withColumn("delivery", sum((position > end).cast("int") for end in ends))
+    numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(folder)
     return total

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.session import temporary_settings
 from wattlake.sources.tables import WriteId
 
-BatchWriter = Callable[[DataFrame, WriteId], object]
+BatchWriter = Callable[[DataFrame, WriteId], int | None]
+"""Stores a batch. The writer of an aggregating query returns how many rows it wrote."""
 
 # State that remembers every reading outgrows any heap, so it goes to RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -23,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -43,16 +47,22 @@ class Runner:
         def write_batch(batch: DataFrame, batch_no: int) -> None:
             # The query id lives and dies with the checkpoint, just as the batch numbers do.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, WriteId(f"{name}-{query_id}", batch_no))
+            written = write(batch, WriteId(f"{name}-{query_id}", batch_no))
+            if mode == "update" and not written:
+                # A retried batch may be stored already, but Spark saves its state only when it is computed.
+                batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
+        # A starting query copies the session's settings, so they need to hold only for this moment.
+        with _starting, temporary_settings(spark, self._settings(spark, mode)):
+            return writer.option("checkpointLocation", f"{self.checkpoints}/{name}").start()
+
+    def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
         settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         if self.state_partitions and mode == "update":
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A starting query copies the session's settings, so they need to hold only for this moment.
-        with temporary_settings(spark, settings):
-            return writer.option("checkpointLocation", f"{self.checkpoints}/{name}").start()
+        return settings
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -40,13 +40,12 @@ class KeyedTable:
     keys: Sequence[str]
     compact_every: int = 50
 
-    def update(self, changes: DataFrame, write_id: WriteId) -> None:
+    def update(self, changes: DataFrame, write_id: WriteId) -> int:
         """Store one batch of changed rows."""
         stamped = changes.withColumn("_revision", F.lit(self.table.version))
         if self.table.exists() and self.table.version % self.compact_every == 0:
-            self.table.rewrite(lambda stored: self._latest(stored.unionByName(stamped)), write_id=write_id)
-        else:
-            self.table.append(stamped, write_id)
+            return self.table.rewrite(lambda stored: self._latest(stored.unionByName(stamped)), write_id=write_id)
+        return self.table.append(stamped, write_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
