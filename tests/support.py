@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -59,6 +62,18 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict[Callable, Future]:
+    """Run queries side by side. Each future holds one query's rows as an Arrow table, or its error."""
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -83,9 +98,10 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[tuple]) -> None:
     """The rows are the same in any order, with doubles equal up to the order of summation."""
-    found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
+    found = sorted(tuples(actual), key=_sort_key)
+    wanted = sorted(tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left!r:.600} is not {right!r:.600}"
     assert len(found) == len(wanted), f"{len(found)} rows where {len(wanted)} were expected"
