@@ -8,7 +8,7 @@ from wattlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, which must not show in any result."""
+    """A session in an awkward time zone, which must not show in any result. A failed task is tried once more."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,7 +5,6 @@ import pytest
 from tests.support import assert_matches_sql
 from wattlake import cli
 from wattlake.queries import ingestion_sql, lakehouse_sql, runs_sql, streams_sql
-from wattlake.streaming.monitors import MeterMonitor
 
 
 @pytest.fixture
@@ -48,11 +47,12 @@ def test_asking_a_folder_of_files(run, tmp_path, capsys):
     assert "[Source 1 | page 1]\nBleed the boiler in autumn." in capsys.readouterr().out
 
 
-def test_draining_a_stream(run, lake, odd_dir, tmp_path):
+def test_draining_a_stream(spark, run, odd_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_dir}/meter_readings.parquet", tmp_path / "inbox")
     assert run("stream meters --lake {lake} --source {tmp}/inbox") == 0
-    assert_matches_sql(MeterMonitor(lake.meter_status).read(), odd_dir, streams_sql.STREAM_METER_STATUS_SQL)
+    assert run("status meters --lake {lake} --output {tmp}/status") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "status")), odd_dir, streams_sql.STREAM_METER_STATUS_SQL)
 
 
 def test_queries_by_name(spark, run, odd_dir, tmp_path):

@@ -62,7 +62,7 @@ def test_failing_deliveries_are_quarantined_whole(spark, lake):
     assert_rows(lake.silver.read().select("seq"), [(3,)])
 
 
-def test_an_increment_rewrites_only_its_days_and_can_be_repeated(spark, lake):
+def test_an_increment_rewrites_only_days_with_displaced_copies_and_can_be_repeated(spark, lake):
     def landed(*rows):
         return frame(spark, LANDED_READING, [(seq, 0, "A", "Hall", kwh, time, at(days=9)) for seq, kwh, time in rows])
 
@@ -70,7 +70,7 @@ def test_an_increment_rewrites_only_its_days_and_can_be_repeated(spark, lake):
     silver.add(landed((2, 1.0, at()), (3, -1.0, at(24)), (4, 1.0, at(26))))
     first_day = {folder for folder in silver.first_copies.folders() if folder.endswith("2026-03-02")}
     for _ in range(2):
-        silver.add(landed((5, 2.0, at(24)), (6, 3.0, at(25)), (1, 4.0, at(26))))
+        silver.add(landed((5, 2.0, at(24)), (6, 3.0, at(1)), (1, 4.0, at(26))))
         assert_rows(silver.read().select("seq"), [(1,), (2,), (6,)])
     assert first_day and first_day < set(silver.first_copies.folders())
 

@@ -18,7 +18,8 @@ from wattlake.sources.datasets import read_dataset
 def test_encoders_pass_over_null_texts(spark):
     texts = frame(spark, "text string", [("Pump",), (None,), ("pump",), ("",)]).repartition(4)
     vectors = dict(tuples(texts.select("text", hashing_encoder(F.col("text")))))
-    assert vectors[None] is None and vectors["Pump"] == vectors["pump"] and np.linalg.norm(vectors[""]) == 1
+    assert vectors[None] is None and np.linalg.norm(vectors[""]) == pytest.approx(1)
+    assert vectors["Pump"] != vectors["pump"] and np.dot(vectors["Pump"], vectors["pump"]) > 0.99
 
 
 def test_a_saved_encoder_is_found_by_name(spark, tmp_path):

@@ -96,3 +96,10 @@ def test_crowded_cells_are_divided_and_still_searched_well(spark, lake):
     results = index.search(asked), dense.nearest_chunks(asked, stored, size=4)
     found, true = (set(tuples(result.select("query_id", "chunk_id"))) for result in results)
     assert len(found) == 150 and len(found & true) >= 135
+
+
+def test_near_copies_do_not_end_up_in_one_cell(spark, lake):
+    vectors = [[1.0, 1e-12 * number] for number in range(200)] + [[-1.0, 0.0]]
+    index = VectorIndex(spark, lake.path("vectors"), size=2, cell_size=10).build(chunks(spark, [""] * 201, vectors))
+    assert index.members.read().groupBy("cell").count().agg(F.max("count")).first()[0] <= 40
+    assert_rows(index.related().groupBy(F.round("distance", 6)).count(), [(0.0, 1000), (4.0, 5)])

@@ -9,9 +9,10 @@ from tests.support import assert_rows, at, frame
 from wattlake.errors import MissingInput
 from wattlake.plans import ingest
 from wattlake.schemas import FEED_RECORD
-from wattlake.sources import documents
+from wattlake.session import run_together
+from wattlake.sources import documents, files
 from wattlake.sources.datasets import read_dataset, read_input
-from wattlake.sources.scratch import CHECKPOINT_SETTING, pin
+from wattlake.sources.scratch import CHECKPOINT_SETTING, pin, scratch_block
 from wattlake.sources.topics import Topic, open_destination
 
 
@@ -34,6 +35,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert written and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in written)
 
 
+def test_a_scratch_block_frees_only_its_own_results(spark):
+    outer = pin(spark.range(3)).frame
+    with scratch_block(spark):
+        (inner,) = run_together(spark, lambda: pin(outer).frame.inputFiles()[0])
+        assert files.exists(spark, inner)
+    assert not files.exists(spark, inner) and outer.count() == 3
+
+
 def test_text_files_become_pages_unchanged(spark, tmp_path):
     (tmp_path / "inner").mkdir()
     (tmp_path / "inner" / "-7.txt").write_bytes(" a\r\n😀\f\fb\f".encode())

@@ -2,6 +2,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_rows, at, frame
 from wattlake.errors import GateFailure, MissingInput, RunStopped
@@ -46,6 +47,18 @@ def test_a_crash_between_the_two_outputs_of_ingest_doubles_nothing(spark, lake,
     assert lake.messages.read().count() == lake.dead_letters.read().count() == 1
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(spark, lake):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+
+    flaky = feed(spark, *["Hall"] * 9, None).repartition(3, "seq").mapInArrow(lose_first_attempt, FEED_RECORD)
+    assert lake.bronze.overwrite(flaky) == lake.bronze.read().count() == 10
+    assert ingest.ingest(flaky, lake.messages, lake.dead_letters) == (9, 1)
+    assert_rows(lake.messages.read().select("seq"), zip(range(9)))
+
+
 def test_a_failed_gate_blocks_gold_and_answers(spark, lake):
     lake.gold.overwrite(spark.range(1))
     run = StagedRun(lake, feed(spark, "Hall"), gate=QualityGate(min_rows=2))

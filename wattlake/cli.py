@@ -36,6 +36,11 @@ log = logging.getLogger("wattlake")
 _EXTRACTORS = {"txt": documents.plain_text, "pdf": documents.pdf_text}
 _MERGE_KEYS = {"meter": lakehouse.BY_METER, "reading": lakehouse.BY_READING}
 _CHAINS = {"readings": StagedRun.run_readings, "gated": StagedRun.run_gated, "end-to-end": StagedRun.run_end_to_end}
+_MONITORS = {
+    "gate": lambda lake: monitors.GateMonitor(lake.gate_verdicts),
+    "meters": lambda lake: monitors.MeterMonitor(lake.meter_status),
+    "runs": lambda lake: monitors.RunMonitor(lake.run_status),
+}
 
 # For each streaming job, the schema of its source and how to set it up.
 _STREAMS = {
@@ -45,9 +50,9 @@ _STREAMS = {
     "upsert": (schemas.CORRECTION, lambda args, lake: partial(readings.stream_upsert, silver=lake.silver)),
     "gold": (schemas.FEED_RECORD, lambda args, lake: partial(readings.stream_gold, lake=lake)),
     "hourly": (schemas.MESSAGE, lambda args, lake: partial(readings.stream_hourly, lake=lake)),
-    "gate": (schemas.LANDED_READING, lambda args, lake: monitors.GateMonitor(lake.gate_verdicts).start),
-    "meters": (schemas.LANDED_READING, lambda args, lake: monitors.MeterMonitor(lake.meter_status).start),
-    "runs": (schemas.LINEAGE_EVENT, lambda args, lake: monitors.RunMonitor(lake.run_status).start),
+    "gate": (schemas.LANDED_READING, lambda args, lake: _MONITORS["gate"](lake).start),
+    "meters": (schemas.LANDED_READING, lambda args, lake: _MONITORS["meters"](lake).start),
+    "runs": (schemas.LINEAGE_EVENT, lambda args, lake: _MONITORS["runs"](lake).start),
     "index": (schemas.DOCUMENT, lambda args, lake: partial(document_streams.stream_index, index=_index(args))),
     "answers": (
         schemas.QUESTION,
@@ -86,6 +91,7 @@ _OPTIONS = {
     "--output-format": {"default": "parquet", "help": "any format that the session can write, such as delta"},
     "part": {"choices": [*_CHAINS, *STAGES], "help": "a whole chain or a single stage"},
     "job": {"choices": _STREAMS},
+    "monitor": {"choices": _MONITORS},
     "table": {"help": "the path of a table"},
     "name": {"help": "a function of wattlake.queries, such as consumption.reading_gaps"},
     "data_dir": {"help": "a folder that holds each dataset as NAME.parquet"},
@@ -289,6 +295,12 @@ def _run_stream(args: Namespace) -> None:
     await_all(set_up(args, lake)(stream, Runner(lake.path(f"progress/{args.job}"), args.interval)))
 
 
+@_command("status", ["monitor", "--lake"], _OUTPUT)
+def _run_status(args: Namespace) -> None:
+    """Show what a monitoring stream has found so far."""
+    _put_out(args, _MONITORS[args.monitor](_lake(args)).read())
+
+
 @_command("backfill", ["--lake"])
 def _run_backfill(args: Namespace) -> None:
     """Add the late readings that the dedup stream diverted."""

@@ -30,6 +30,7 @@ Encoder = Callable[[Column], Column]
 BatchModel = Callable[[Sequence[str]], np.ndarray]
 
 _FULL_WEIGHT_LENGTH = 8
+_EXACT_TEXT_WEIGHT = 0.125
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]"
 
 
@@ -56,22 +57,29 @@ def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
 def hashed_vectors(texts: Sequence[str], size: int = EMBEDDING_SIZE) -> np.ndarray:
     """Unit vectors by signed feature hashing of words (Weinberger et al., 2009).
 
-    Short words, which are mostly function words, weigh less. A text without words lies on the first axis.
+    Short words, which are mostly function words, weigh less. The exact text is a faint feature of its own, which
+    tells apart texts of the same words and gives a direction to those without any.
     """
     split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
     uses = split.flatten().dictionary_encode()
     words = [word.strip(string.punctuation) or word for word in uses.dictionary.to_pylist()]
-    digests = b"".join(hashlib.blake2b(word.encode(), digest_size=8).digest() for word in words)
-    hashes = np.frombuffer(digests, dtype="<u4").reshape(-1, 2).astype(np.int64)
-    weights = np.array([min(len(word), _FULL_WEIGHT_LENGTH) for word in words])[:, None] * (hashes % 2 * 2.0 - 1)
+    axes, signs = _hashed_axes(words, size, count=2)
+    weights = np.array([min(len(word), _FULL_WEIGHT_LENGTH) for word in words], dtype=float)[:, None] * signs
 
     used = uses.indices.to_numpy()
-    cells = pc.list_parent_indices(split).to_numpy()[:, None] * size + (hashes // 2 % size)[used]
+    cells = pc.list_parent_indices(split).to_numpy()[:, None] * size + axes[used]
     vectors = np.bincount(cells.ravel(), weights[used].ravel(), len(texts) * size).reshape(-1, size)
-    vectors[~vectors.any(axis=1), 0] = 1
+    own_axes, own_signs = _hashed_axes(texts, size, count=3)
+    vectors[np.arange(len(texts))[:, None], own_axes] += _EXACT_TEXT_WEIGHT * own_signs
     return unit_rows(vectors)
 
 
+def _hashed_axes(features: Sequence[str], size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    digests = b"".join(hashlib.blake2b(feature.encode(), digest_size=4 * count).digest() for feature in features)
+    hashes = np.frombuffer(digests, dtype="<u4").reshape(-1, count).astype(np.int64)
+    return hashes // 2 % size, hashes % 2 * 2 - 1
+
+
 hashing_encoder = batch_encoder(lambda: hashed_vectors)
 """The default encoder. It needs no model files and no training, and finds shared words rather than shared meaning."""
 
@@ -122,11 +130,13 @@ class LearnedEncoder:
         return cls(vocabulary, idf[:, None] * np.linalg.solve(gram + ridge * np.eye(len(vocabulary)), moments))
 
     def __call__(self, text: Column) -> Column:
+        vocabulary, vectors = self.vocabulary, self.vectors
+
         @F.arrow_udf("array<float>")
         def embedding(texts: pa.Array) -> pa.Array:
             # Each text is summed on its own, so that its vector does not depend on the rest of its batch.
-            counts = _word_counts(texts, self.vocabulary)
-            sums = [(row[row > 0, None] * self.vectors[row > 0]).sum(axis=0) for row in counts]
+            counts = _word_counts(texts, vocabulary)
+            sums = [(row[row > 0, None] * vectors[row > 0]).sum(axis=0) for row in counts]
             return from_matrix(unit_rows(np.array(sums)).astype(np.float32))
 
         return embedding(words(text))

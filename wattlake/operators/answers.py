@@ -31,9 +31,9 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
-def resolve_vector_hits(vector_hits: DataFrame | Pinned, chunks: DataFrame) -> DataFrame:
+def resolve_vector_hits(vector_hits: DataFrame | Pinned, contents: DataFrame) -> DataFrame:
     """A question's vector hits as fusion takes them: without textless chunks, and with copies of a text as one id."""
-    resolved = resolve_by_content(vector_hits, chunks, ["query_id"])
+    resolved = resolve_by_content(vector_hits, contents, ["query_id"])
     return resolved.select("query_id", "resolved_rank", "resolved_chunk_id").toDF("query_id", "hit_rank", "chunk_id")
 
 

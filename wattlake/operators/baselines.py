@@ -17,6 +17,10 @@ from wattlake.operators.skew import lookup_join, min_slice_rows
 from wattlake.sources.scratch import Pinned, pin
 
 _SLACK = 1e-9
+
+# A value and its count take 16 bytes, so about this many weigh as much as an ordinary row.
+_VALUES_PER_ROW = 8
+
 _BASELINE = "meter_id string, rounds int, kept long, removed long, mean_kwh double, min_kwh double, max_kwh double"
 
 
@@ -27,7 +31,7 @@ def meter_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     minimum and maximum of those kept.
     """
     values = pin(readings.groupBy("meter_id", F.col("consumption_kwh").alias("kwh")).agg(F.count("*").alias("n")))
-    limit = min_slice_rows(readings.sparkSession)
+    limit = _VALUES_PER_ROW * min_slice_rows(readings.sparkSession)
     crowded = pin(values.frame.groupBy("meter_id").count().filter(F.col("count") > limit).select("meter_id"))
     if not crowded.rows:
         return _clip_within_tasks(values.frame, deviations)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import PAGE_BREAK, digest
+from wattlake.functions.text import PAGE_BREAK
 from wattlake.operators.ordered import first_per_key
 
 CHUNK_KEY = ("doc_id", "page", "chunk_no")
@@ -128,7 +128,7 @@ def edition_changes(
     """For each path, whether it was added, replaced or kept between two states of an index, and its chunk counts."""
 
     def texts(chunks: DataFrame, is_after: bool) -> DataFrame:
-        return chunks.select("file_path", digest(F.col("chunk_text")).alias("content"), F.lit(is_after).alias("now"))
+        return chunks.select("file_path", "content", F.lit(is_after).alias("now"))
 
     counts = (
         texts(chunks_before, False)

@@ -14,8 +14,9 @@ from wattlake.operators.ordered import top_k
 from wattlake.schemas import EMBEDDING_SIZE
 from wattlake.sources.scratch import pin
 
-_MATRIX_CELLS = 2_000_000
-_RELATIVE_ERROR = 1e-12
+_MATRIX_CELLS = 1_000_000
+_RELATIVE_ERROR = 1e-13
+_HARMLESS_ERROR = 1e-11
 
 
 def usable_vectors(rows: DataFrame, id_column: str, size: int = EMBEDDING_SIZE) -> DataFrame:
@@ -39,16 +40,32 @@ def nearest_kernel(k: int) -> Kernel:
 
 
 def _nearest_rows(asked: np.ndarray, stored: np.ndarray, k: int) -> Matches:
-    """A matrix product shortlists all that could be among the nearest; only those are measured term by term."""
-    rough = squared_distances(asked, stored)
-    cut = np.partition(rough, k - 1, axis=1)[:, k - 1]
-    margin = 10.0**-SCORE_DECIMALS + _RELATIVE_ERROR * (squared_norms(asked) + np.abs(cut))
-    asking, found = np.nonzero(rough <= (cut + margin)[:, None])
+    """Rank by one matrix product, and measure only the ``k`` chosen items of each query term by term."""
+    ranks = comparable(_reliable_distances(asked, stored, k))
+    cut = _kth_lowest(ranks, k)
+    nearer, tied = ranks < cut, ranks == cut
+    places_left = k - nearer.sum(axis=1, keepdims=True)
+    asking, found = np.nonzero(nearer | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left)))
+    return asking, found, _measure(asked, asking, stored, found)
+
+
+def _reliable_distances(asked: np.ndarray, stored: np.ndarray, k: int) -> np.ndarray:
+    """The product blurs small distances between long vectors; there, all contenders are measured again."""
+    distances = squared_distances(asked, stored)
+    error = _RELATIVE_ERROR * squared_norms(asked)[:, None]
+    if error.max() > _HARMLESS_ERROR:
+        asking, found = np.nonzero(distances <= _kth_lowest(distances, k) + 2 * error + 10.0**-SCORE_DECIMALS)
+        distances[asking, found] = _measure(asked, asking, stored, found)
+    return distances
+
+
+def _kth_lowest(values: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(values, k - 1, axis=1)[:, [k - 1]]
+
+
+def _measure(asked: np.ndarray, asking: np.ndarray, stored: np.ndarray, found: np.ndarray) -> np.ndarray:
     pieces = np.array_split(np.arange(len(asking)), len(asking) * asked.shape[1] // _MATRIX_CELLS + 1)
-    distances = np.concatenate([squared_norms(asked[asking[piece]] - stored[found[piece]]) for piece in pieces])
-    ranked = np.lexsort((found, comparable(distances), asking))
-    best = ranked[np.arange(len(ranked)) - np.searchsorted(asking, asking) < k]
-    return asking[best], found[best], distances[best]
+    return np.concatenate([squared_norms(asked[asking[piece]] - stored[found[piece]]) for piece in pieces])
 
 
 def rank_by_distance(hits: DataFrame, asker: str, found: str, k: int) -> DataFrame:

@@ -56,17 +56,20 @@ def fetch_chunks(hits: DataFrame | Pinned, chunks: DataFrame, *columns: str | Co
     return salted_join(hits.frame, chunks.select("chunk_id", *columns), find_groups(hits, ["chunk_id"]))
 
 
-def resolve_by_content(hits: DataFrame | Pinned, chunks: DataFrame, list_key: Sequence[str]) -> DataFrame:
+def content_digests(chunks: DataFrame) -> DataFrame:
+    """Each chunk's id with the digest ``content`` of its text, computed once."""
+    return pin(chunks.select("chunk_id", digest(F.col("chunk_text")).alias("content"))).frame
+
+
+def resolve_by_content(hits: DataFrame | Pinned, contents: DataFrame, list_key: Sequence[str]) -> DataFrame:
     """Let chunks of identical text count as one: the last of them, as ``resolved_chunk_id``.
 
-    Hits without a stored text drop out, and ``resolved_rank`` numbers the rest of each list from 1.
+    ``contents`` has the columns of ``content_digests``. Hits without a stored text drop out, and ``resolved_rank``
+    numbers the rest of each list from 1.
     """
     hits = pin(hits)
-    texts = chunks.filter(F.col("chunk_text").isNotNull())
-    content = digest(F.col("chunk_text")).alias("content")
-    found = pin(fetch_chunks(hits, texts, content))
-
-    copies = texts.select("chunk_id", content)
+    copies = contents.select("chunk_id", "content").dropna()
+    found = pin(fetch_chunks(hits, copies, "content"))
     if found.is_small:
         copies = copies.join(found.for_join(found.frame.select("content")), "content", "left_semi")
     last_copies = copies.groupBy("content").agg(F.max("chunk_id").alias("resolved_chunk_id"))

@@ -23,6 +23,11 @@ def prefilter(readings: DataFrame) -> DataFrame:
     return readings.filter(rules.PREFILTER.passes())
 
 
+def reading_key() -> Column:
+    """Meter and time as one column, in which nulls match each other in a join."""
+    return F.struct(*READING_KEY).alias("reading_key")
+
+
 def first_copies(readings: DataFrame) -> DataFrame:
     """The first row to arrive for each meter and time. Nulls compare equal."""
     return first_per_key(readings, READING_KEY, ["seq"])

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import tokens
+from wattlake.functions.text import digest, tokens
 from wattlake.sources.scratch import pin
 
 POSTING_COLUMNS = ("chunk_length", "terms", "tfs")
+INDEX_COLUMNS = ("chunk_id", "content", *POSTING_COLUMNS)
 
 # The empty term is never a token. It is counted for every chunk, so its row holds the totals of the whole corpus.
 CORPUS_TERM = ""
@@ -22,7 +23,7 @@ CORPUS_TERM = ""
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """Chunks with a ``chunk_id`` and the columns of ``with_postings``, and the result of ``weigh_terms`` for them."""
+    """Chunks with at least the ``INDEX_COLUMNS``, and the result of ``weigh_terms`` for them."""
 
     chunks: DataFrame
     weights: DataFrame
@@ -30,7 +31,7 @@ class KeywordIndex:
     @classmethod
     def of(cls, chunks: DataFrame) -> KeywordIndex:
         """An index of chunks for use within this application, without saving it."""
-        indexed = pin(with_postings(chunks).select("chunk_id", *POSTING_COLUMNS)).frame
+        indexed = pin(with_postings(chunks).select(*INDEX_COLUMNS)).frame
         return cls(indexed, weigh_terms(count_terms(indexed)))
 
     @property
@@ -45,18 +46,20 @@ class KeywordIndex:
         return placed.select("chunk_id", "term", F.get("tfs", "place").cast("long").alias("tf"), "chunk_length")
 
 
-def with_postings(rows: DataFrame, text: str = "chunk_text") -> DataFrame:
-    """Add a text's number of tokens as ``chunk_length``, its distinct ``terms`` and their counts ``tfs``.
+def with_postings(chunks: DataFrame) -> DataFrame:
+    """Add a chunk's number of tokens as ``chunk_length``, its distinct ``terms`` and their counts ``tfs``.
 
-    The counts are the lengths of the runs in its sorted tokens.
+    The counts are the lengths of the runs in its sorted tokens. The digest ``content`` lets searches recognise
+    copies of a chunk without reading any text.
     """
     ordered, ends = F.col("_ordered"), F.col("_ends")
     run_ends = F.transform(ordered, lambda token, at: F.when(token == F.get(ordered, at + 1), -1).otherwise(at))
     return (
-        rows.withColumn("_ordered", F.sort_array(tokens(F.col(text))))
+        chunks.withColumn("_ordered", F.sort_array(tokens(F.col("chunk_text"))))
         .withColumn("_ends", F.array_remove(run_ends, -1))
         .select(
-            *rows.columns,
+            *chunks.columns,
+            digest(F.col("chunk_text")).alias("content"),
             F.size(ordered).cast("long").alias("chunk_length"),
             F.transform(ends, lambda end: F.get(ordered, end)).alias("terms"),
             F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("tfs"),

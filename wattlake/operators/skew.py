@@ -67,23 +67,29 @@ def find_groups(rows: DataFrame | Pinned, keys: Sequence[str]) -> Groups:
     return Groups(keys, hot, slice_rows)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame | Pinned, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
     """Join rows to a lookup that has few rows per key, dealing the rows of each hot key out over several tasks.
 
     Only the lookup rows of hot keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if not groups.hot:
-        return rows.join(lookup, list(groups.keys), how)
+        return frame_of(rows).join(lookup, list(groups.keys), how)
     by_fan_out = defaultdict(list)
     for key, slices in groups.hot.items():
         by_fan_out[1 << (slices - 1).bit_length()].append(key)
     fan_out = F.coalesce(*(F.when(groups.key_hash().isin(keys), n) for n, keys in by_fan_out.items()), F.lit(1))
-    # The salt depends on the row alone, so a task that is run again sends every row the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), fan_out))
+    salted = frame_of(rows).withColumn("_salt", F.pmod(F.hash(*_repeatable_columns(rows)), fan_out))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
 
 
+def _repeatable_columns(rows: DataFrame | Pinned) -> list[str]:
+    """A task that is run again must send every row the same way, and a recomputed sum may differ in its last bit."""
+    if isinstance(rows, Pinned):
+        return rows.frame.columns
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind] or rows.columns
+
+
 def lookup_join(
     rows: DataFrame | Pinned, lookup: DataFrame | Pinned, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -91,4 +97,4 @@ def lookup_join(
     lookup = pin(lookup)
     if lookup.is_small:
         return frame_of(rows).join(lookup.for_join(), list(keys), how)
-    return salted_join(frame_of(rows), lookup.frame, find_groups(rows, keys), how)
+    return salted_join(rows, lookup.frame, find_groups(rows, keys), how)

@@ -53,17 +53,18 @@ class Answerer:
 
     def retrieve(self, questions: DataFrame) -> Retrieval:
         """Run both retrievers side by side and fuse their lists."""
-        asked = self._asked(questions)
-
-        def by_vector() -> tuple[DataFrame, DataFrame]:
-            hits = pin(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size))
-            return hits.frame, answers.resolve_vector_hits(hits, self.chunks)
-
-        def by_keyword() -> DataFrame:
-            return pin(bm25.search(self.keywords or KeywordIndex.of(self.chunks), asked, self.k)).frame
-
-        (vector, resolved), keyword = run_together(questions.sparkSession, by_vector, by_keyword)
-        return Retrieval(vector, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
+        spark, asked = questions.sparkSession, self._asked(questions)
+        vector, keywords = run_together(
+            spark,
+            lambda: pin(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size)),
+            lambda: self.keywords or KeywordIndex.of(self.chunks),
+        )
+        resolved, keyword = run_together(
+            spark,
+            lambda: answers.resolve_vector_hits(vector, keywords.chunks),
+            lambda: pin(bm25.search(keywords, asked, self.k)).frame,
+        )
+        return Retrieval(vector.frame, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
 
     def rank(self, questions: DataFrame) -> DataFrame:
         """Each question's fused chunks with their page and text, numbered by the scorer in ``new_rank``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.operators import medallion, merge, rules
 from wattlake.operators.skew import lookup_join
 from wattlake.plans.lake import Lake
-from wattlake.plans.lakehouse import BY_READING, merge_into
+from wattlake.plans.lakehouse import BY_READING, apply_changes
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.layouts import ByDay
 from wattlake.sources.scratch import pin
@@ -26,12 +26,21 @@ class DailySilver:
         self.first_copies = Table(spark, path, ByDay("reading_ts"))
 
     def add(self, landed: DataFrame) -> None:
-        """Add a delivery, rewriting only the days on which its readings were measured."""
-        delivery = landed.select("seq", *READING_COLUMNS, "ingested_at")
-        if self.first_copies.exists():
-            self.first_copies.rewrite(lambda stored: medallion.first_copies(stored.unionByName(delivery)), delivery)
-        else:
-            self.first_copies.overwrite(medallion.first_copies(delivery))
+        """Add the new readings of a delivery, comparing it only with the keys of the days on which it was measured.
+
+        A stored day is rewritten only in the rare case that the delivery holds an earlier copy of one of its readings.
+        """
+        table = self.first_copies
+        offered = medallion.first_copies(landed.select("seq", *READING_COLUMNS, "ingested_at"))
+        if not table.exists():
+            table.overwrite(offered)
+            return
+        stored = table.read(landed).select(medallion.reading_key(), F.col("seq").alias("stored_seq"))
+        compared = offered.select("*", medallion.reading_key()).join(stored, "reading_key", "left")
+        winners = pin(compared.filter("stored_seq IS NULL OR seq < stored_seq").drop("reading_key")).frame
+        displaced = winners.filter("stored_seq IS NOT NULL").select(F.col("stored_seq").alias("seq"), "reading_ts")
+        added = winners.drop("stored_seq")
+        table.rewrite(lambda days: days.join(displaced.select("seq"), "seq", "left_anti").unionByName(added), displaced)
 
     def read(self) -> DataFrame:
         """Silver over everything added so far, with the time at which each reading arrived."""
@@ -45,9 +54,10 @@ def correct_and_refresh_gold(corrections: DataFrame, lake: Lake) -> DataFrame:
     changes and forgotten after gold has, so a run that breaks off in between is made good by the next.
     """
     source = pin(merge.latest_changes(medallion.as_readings(corrections), BY_READING))
-    before = lookup_join(lake.silver.read(), source.frame.select(*BY_READING).dropna(), BY_READING, "left_semi")
+    keys = source.derive(source.frame.select(*BY_READING).dropna())
+    before = lookup_join(lake.silver.read(keys.frame), keys, BY_READING, "left_semi")
     lake.stale_buildings.append(before.select("building").union(source.frame.select("building")).distinct())
-    merge_into(lake.silver, source.frame, BY_READING)
+    apply_changes(lake.silver, source, BY_READING)
 
     # Inside a struct, the null building matches itself in a join.
     place = F.struct("building").alias("place")

@@ -8,12 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import digest
 from wattlake.models.encoders import Encoder, hashing_encoder
 from wattlake.operators.chunking import EDITION, Chunker, cut_documents, edition_moves, with_chunk_ids
 from wattlake.operators.ordered import first_per_key
 from wattlake.operators.postings import (
-    POSTING_COLUMNS,
+    INDEX_COLUMNS,
     KeywordIndex,
     count_terms,
     recount_terms,
@@ -38,7 +37,7 @@ class KeywordStore:
 
     def build(self, chunks: DataFrame) -> KeywordIndex:
         """Replace the index by that of ``chunks``."""
-        self.postings.overwrite(with_postings(chunks).select("chunk_id", *POSTING_COLUMNS))
+        self.postings.overwrite(with_postings(chunks).select(*INDEX_COLUMNS))
         self.weights.overwrite(weigh_terms(count_terms(self.postings.read())))
         return self.read()
 
@@ -135,11 +134,10 @@ class DocumentIndex:
         return with_postings(cut_documents(documents.select(*EDITION, "body"), self.chunker, keep_empty=True))
 
     def _reuse_or_embed(self, fresh: DataFrame, leaving: DataFrame) -> DataFrame:
-        content, known = digest(F.col("chunk_text")).alias("content"), F.col("embedding")
-        vectors = first_per_key(leaving.select(content, "doc_id", known), ["content"], ["doc_id"]).drop("doc_id")
-        matched = lookup_join(fresh.select("*", content), vectors, ["content"], "left").drop("content")
-        new_text = F.when(known.isNull(), F.col("chunk_text"))
-        return matched.withColumn("embedding", F.coalesce(known, self.encoder(new_text)))
+        known = F.col("embedding")
+        vectors = first_per_key(leaving, ["content"], ["doc_id"]).select("content", known)
+        embedded = F.coalesce(known, self.encoder(F.when(known.isNull(), F.col("chunk_text"))))
+        return lookup_join(fresh, vectors, ["content"], "left").withColumn("embedding", embedded)
 
     def _entries_version(self) -> WriteId:
         """Marks weights as those of the entries as they are now."""

@@ -122,6 +122,17 @@ def merge_into(
     source = pin(merge.latest_changes(changes, keys) if latest_wins else changes)
     if not latest_wins:
         _refuse_ambiguity(table, source, keys)
+    return apply_changes(table, source, keys, previous, write_id)
+
+
+def apply_changes(
+    table: Table,
+    source: Pinned,
+    keys: Sequence[str],
+    previous: Mapping[str, str] | None = None,
+    write_id: WriteId | None = None,
+) -> int:
+    """``merge_into`` for changes that are known not to be ambiguous."""
 
     def merged(stored: DataFrame) -> DataFrame:
         return merge.upsert(stored, source, keys, previous=previous).select(*stored.columns)

@@ -24,8 +24,6 @@ from wattlake.sources.tables import WriteId
 
 log = logging.getLogger(__name__)
 
-STAGES = ("ingestion", "bronze_silver", "corrections", "quality_gate", "gold", "rag")
-
 
 @dataclass(frozen=True)
 class StagedRun:
@@ -63,9 +61,9 @@ class StagedRun:
         if files.exists(self.lake.spark, marker):
             log.info("run %s has already finished %s", self.key, stage)
             return
-        self.audit.run(stage, getattr(self, f"_{stage}"))
+        self.audit.run(stage, lambda: STAGES[stage](self))
         files.create_file(self.lake.spark, marker, b"")
-        self._stop_if_asked(stage)
+        self.stop_if_asked(stage)
 
     def run_readings(self) -> None:
         """Ingest, build silver, and publish gold only if silver passes the gate."""
@@ -80,38 +78,43 @@ class StagedRun:
         """Everything, corrections included. Gold is published before the gate, which guards only the answers."""
         self._run_in_turn("ingestion", "bronze_silver", "corrections", "gold", "quality_gate", "rag")
 
+    def stop_if_asked(self, stage: str) -> None:
+        """End the run here if ``should_stop`` says so."""
+        if self.should_stop and self.should_stop(stage):
+            raise RunStopped(f"run {self.key} was stopped at {stage}")
+
     def _run_in_turn(self, *stages: str) -> None:
         for stage in stages:
             self.run_stage(stage)
 
-    def _stop_if_asked(self, stage: str) -> None:
-        if self.should_stop and self.should_stop(stage):
-            raise RunStopped(f"run {self.key} was stopped at {stage}")
 
-    def _input(self, name: str) -> DataFrame:
-        rows = getattr(self, name)
-        if rows is None:
-            raise MissingInput(f"this stage needs the input '{name}'")
-        return rows
+def _required(rows: DataFrame | None, name: str) -> DataFrame:
+    if rows is None:
+        raise MissingInput(f"this stage needs the input '{name}'")
+    return rows
+
+
+def _ingest(run: StagedRun) -> int:
+    feed = _required(run.feed, "feed")
+    return sum(ingest(feed, run.lake.messages, run.lake.dead_letters, WriteId(f"run-{run.key}")))
 
-    def _ingestion(self) -> int:
-        write_id = WriteId(f"run-{self.key}")
-        return sum(ingest(self._input("feed"), self.lake.messages, self.lake.dead_letters, write_id))
 
-    def _bronze_silver(self) -> int:
-        return lakehouse.build_silver_from_messages(
-            self.lake.messages.read(), self.lake, check=lambda _: self._stop_if_asked("bronze_silver")
-        )
+def _build_silver(run: StagedRun) -> int:
+    messages = run.lake.messages.read()
+    return lakehouse.build_silver_from_messages(messages, run.lake, lambda _: run.stop_if_asked("bronze_silver"))
 
-    def _corrections(self) -> int:
-        return lakehouse.apply_corrections(self._input("corrections"), self.lake)
 
-    def _quality_gate(self) -> int:
-        return self.gate.enforce(self.lake.silver.read()).row_count
+def _answer(run: StagedRun) -> int:
+    documents, questions = _required(run.documents, "documents"), _required(run.questions, "questions")
+    return answer_from_documents(documents, questions, run.lake, run.index, scorer=run.scorer)
 
-    def _gold(self) -> int:
-        return lakehouse.build_gold(self.lake.silver, self.lake.gold)
 
-    def _rag(self) -> int:
-        documents, questions = self._input("documents"), self._input("questions")
-        return answer_from_documents(documents, questions, self.lake, self.index, scorer=self.scorer)
+# Each stage under its name in the audit log. It returns how many rows it wrote or checked.
+STAGES: dict[str, Callable[[StagedRun], int]] = {
+    "ingestion": _ingest,
+    "bronze_silver": _build_silver,
+    "corrections": lambda run: lakehouse.apply_corrections(_required(run.corrections, "corrections"), run.lake),
+    "quality_gate": lambda run: run.gate.enforce(run.lake.silver.read()).row_count,
+    "gold": lambda run: lakehouse.build_gold(run.lake.silver, run.lake.gold),
+    "rag": _answer,
+}

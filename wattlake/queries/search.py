@@ -108,7 +108,8 @@ def vector_index_cells(spark: SparkSession, data_dir: str, cells: int = 16) -> D
 def resolve_hits_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged hits with identical chunks counted as one and unknown chunks dropped."""
     hits = _hits(spark, data_dir).select("search_id", "retriever_no", "hit_rank", "chunk_id").distinct()
-    return fusion.resolve_by_content(hits, _chunks(spark, data_dir), ["search_id", "retriever_no"])
+    contents = fusion.content_digests(_chunks(spark, data_dir))
+    return fusion.resolve_by_content(hits, contents, ["search_id", "retriever_no"])
 
 
 def fuse_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,3 +82,14 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(located)
     system.deleteOnExit(located)
     return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new, unique folder, which is removed again at the end of the block."""
+    path = f"{parent}/passing-{uuid.uuid4().hex}"
+    system, located = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(located, True)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -25,23 +25,39 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD = 8
 _run_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return Path(tempfile.gettempdir()).as_uri()
     raise MissingInput(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = files.create_temporary_folder(spark, shared)
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts until the application ends, or the enclosing ``scratch_block``."""
+    return f"{_block_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used within a block at its end, so that a job that runs for months leaves none behind."""
+    with files.passing_folder(spark, _run_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -30,7 +30,7 @@ class GateMonitor:
             "window", F.window("ingested_at", self.length, self.slide)
         )
         judged = self.gate.verdicts(windowed, ["window"]).select(F.col("window.start").alias("window_start"), "*")
-        return [runner.start("gate_monitor", judged.drop("window"), self.verdicts.update, "update")]
+        return self.verdicts.follow("gate_monitor", judged.drop("window"), runner)
 
     def read(self) -> DataFrame:
         """The latest verdict of every window that has rows."""
@@ -45,7 +45,7 @@ class MeterMonitor:
 
     def start(self, landed: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Follow a stream in any order, with one state entry for each meter."""
-        return [runner.start("meter_monitor", activity.latest_readings(landed), self.latest.update, "update")]
+        return self.latest.follow("meter_monitor", activity.latest_readings(landed), runner)
 
     def read(self) -> DataFrame:
         """The status of every meter. ``silent`` is worked out here, as it changes without any word from the meter."""
@@ -60,7 +60,7 @@ class RunMonitor:
 
     def start(self, events: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Follow lineage events in any order. An end counts however early or late it comes."""
-        return [runner.start("run_monitor", lineage.run_milestones(events), self.milestones.update, "update")]
+        return self.milestones.follow("run_monitor", lineage.run_milestones(events), runner)
 
     def read(self) -> DataFrame:
         """The status of every run, with those that never ended marked as stalled."""

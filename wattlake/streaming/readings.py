@@ -39,7 +39,7 @@ def stream_silver(messages: DataFrame, runner: Runner, lake: Lake) -> list[Strea
     """Append each reading of a live topic to silver once, setting aside messages that do not fit."""
     decoded = validation.decode_messages(messages)
     return [
-        runner.start("silver", _new_silver(validation.fit_readings(decoded)), lake.silver.append, "update"),
+        runner.follow("silver", _new_silver(validation.fit_readings(decoded)), lake.silver),
         runner.start("unfit_messages", validation.unfit_messages(decoded), lake.unfit_messages.append),
     ]
 
@@ -55,7 +55,7 @@ def stream_bounded_dedup(landed: DataFrame, runner: Runner, lake: Lake, hours: i
     past = rows.filter(delay.between(0, hours * HOUR)).withWatermark("reading_ts", f"{hours} hours 1 second")
     firsts = first_arrivals(past.union(rows.filter(delay < 0)), READING_KEY, ["ingested_at", "seq"])
     return [
-        runner.start("timely", medallion.as_readings(firsts), lake.timely_readings.append, "update"),
+        runner.follow("timely", medallion.as_readings(firsts), lake.timely_readings),
         runner.start("late", landed.filter(delay.isNull() | (delay > hours * HOUR)), lake.late_readings.append),
     ]
 
@@ -66,10 +66,9 @@ def backfill_late(lake: Lake) -> int:
     Run it while the stream is stopped. Running it again adds nothing.
     """
     timely, diverted = lake.timely_readings, lake.late_readings.read()
-    # Inside a struct, null ids and times match each other.
-    key = F.struct(*READING_KEY).alias("key")
-    firsts = first_per_key(diverted, READING_KEY, ["ingested_at", "seq"]).select("*", key)
-    return timely.append(medallion.as_readings(firsts.join(timely.read(diverted).select(key), "key", "left_anti")))
+    firsts = first_per_key(diverted, READING_KEY, ["ingested_at", "seq"]).select("*", medallion.reading_key())
+    stored = timely.read(diverted).select(medallion.reading_key())
+    return timely.append(medallion.as_readings(firsts.join(stored, "reading_key", "left_anti")))
 
 
 def stream_upsert(corrections: DataFrame, runner: Runner, silver: Table) -> list[StreamingQuery]:
@@ -100,7 +99,7 @@ def stream_gold(feed: DataFrame, runner: Runner, lake: Lake) -> list[StreamingQu
     validated = validation.validate(feed)
     add_to_gold = _accumulate(lake.gold, medallion.to_gold, medallion.combine_gold)
     return [
-        runner.start("gold", _new_silver(validation.accepted(validated)), add_to_gold, "update"),
+        runner.follow("gold", _new_silver(validation.accepted(validated)), lake.gold, add_to_gold),
         runner.start("dead_letters", validation.dead_letters(validated), lake.dead_letters.append),
     ]
 
@@ -109,4 +108,4 @@ def stream_hourly(messages: DataFrame, runner: Runner, lake: Lake) -> list[Strea
     """Keep each building's hourly consumption current. A late reading rewrites only the day it belongs to."""
     readings = _new_silver(validation.fit_readings(validation.decode_messages(messages)))
     add_to_hours = _accumulate(lake.hourly, medallion.to_hourly, medallion.combine_hourly)
-    return [runner.start("hourly", readings, add_to_hours, "update")]
+    return [runner.follow("hourly", readings, lake.hourly, add_to_hours)]

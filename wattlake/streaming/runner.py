@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.session import temporary_settings
-from wattlake.sources.tables import WriteId
+from wattlake.sources.scratch import scratch_block
+from wattlake.sources.tables import Table, WriteId
 
-BatchWriter = Callable[[DataFrame, WriteId], int | None]
-"""Stores a batch. The writer of an aggregating query returns how many rows it wrote."""
+BatchWriter = Callable[[DataFrame, WriteId], object]
 
 # State that remembers every reading outgrows any heap, so it goes to RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -25,7 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-_starting = threading.Lock()
+_starting = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -47,20 +47,32 @@ class Runner:
         def write_batch(batch: DataFrame, batch_no: int) -> None:
             # The query id lives and dies with the checkpoint, just as the batch numbers do.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            written = write(batch, WriteId(f"{name}-{query_id}", batch_no))
-            if mode == "update" and not written:
-                # A retried batch may be stored already, but Spark saves its state only when it is computed.
-                batch.write.format("noop").mode("append").save()
+            with scratch_block(spark):
+                write(batch, WriteId(f"{name}-{query_id}", batch_no))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-        # A starting query copies the session's settings, so they need to hold only for this moment.
-        with _starting, temporary_settings(spark, self._settings(spark, mode)):
+        with _starting:
             return writer.option("checkpointLocation", f"{self.checkpoints}/{name}").start()
 
-    def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
+    def follow(self, name: str, aggregate: DataFrame, table: Table, write: BatchWriter | None = None) -> StreamingQuery:
+        """``start`` for a stream with state, whose updates are appended to ``table`` or put there by ``write``."""
+        spark = aggregate.sparkSession
+
+        def write_once(updates: DataFrame, write_id: WriteId) -> None:
+            if table.has_applied(write_id):
+                # The rows of this retried batch are stored already, but Spark saves its state only if it is computed.
+                updates.write.format("noop").mode("append").save()
+            else:
+                (write or table.append)(updates, write_id)
+
+        # A starting query copies the session's settings, so they need to hold only for this moment.
+        with _starting, temporary_settings(spark, self._state_settings(spark)):
+            return self.start(name, aggregate, write_once, "update")
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
         settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        if self.state_partitions and mode == "update":
+        if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 

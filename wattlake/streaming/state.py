@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators.ordered import first_per_key
 from wattlake.sources.tables import Table, WriteId
+from wattlake.streaming.runner import Runner
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,6 +42,10 @@ class KeyedTable:
     keys: Sequence[str]
     compact_every: int = 50
 
+    def follow(self, name: str, aggregate: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        """Start or resume the query that keeps the table current."""
+        return [runner.follow(name, aggregate, self.table, self.update)]
+
     def update(self, changes: DataFrame, write_id: WriteId) -> int:
         """Store one batch of changed rows."""
         stamped = changes.withColumn("_revision", F.lit(self.table.version))
