@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from wattlake import cli
-from wattlake.queries import ingestion_sql, lakehouse_sql, runs_sql, streams_sql
+from wattlake.queries import ingestion_sql, lakehouse_sql, quality_sql, runs_sql, streams_sql
 
 
 @pytest.fixture
@@ -18,6 +18,7 @@ def test_reading_jobs_one_by_one(spark, run, odd_dir, tmp_path):
     assert run("ingest --feed {data}/reading_feed.parquet --messages {tmp}/topic --dead-letters {tmp}/rejects") == 0
     assert run("consume --messages {tmp}/topic --max-messages 4") == 0
     assert run("silver --lake {lake} --messages {tmp}/topic") == 0
+    assert run("append --lake {lake} --readings {data}/reading_corrections.parquet") == 1
     assert run("gate --lake {lake}") == 0
     assert run("gate --lake {lake} --min-rows 1000") == 1
     assert run("merge --lake {lake} --corrections {data}/reading_corrections.parquet --refuse-ambiguous") == 1
@@ -32,6 +33,11 @@ def test_lakehouse(run, lake, odd_dir):
     assert_matches_sql(lake.gold.read(), odd_dir, lakehouse_sql.LAKEHOUSE_JOB_SQL)
 
 
+def test_promote(run, lake, odd_dir):
+    assert run("promote --lake {lake} --readings {data}/meter_readings.parquet") == 0
+    assert_matches_sql(lake.gold.read(), odd_dir, quality_sql.PROMOTE_PASSING_BATCHES_SQL)
+
+
 def test_a_chain_takes_up_after_a_single_stage_and_fails_with_the_gate(run, lake):
     assert run("run ingestion --lake {lake} --key monday --feed {data}/reading_feed.parquet") == 0
     corrections = "--corrections {data}/reading_corrections.parquet"
@@ -50,7 +56,7 @@ def test_asking_a_folder_of_files(run, tmp_path, capsys):
 def test_draining_a_stream(spark, run, odd_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_dir}/meter_readings.parquet", tmp_path / "inbox")
-    assert run("stream meters --lake {lake} --source {tmp}/inbox") == 0
+    assert run("stream meters --lake {lake} --source {tmp}/inbox --batch-size 1") == 0
     assert run("status meters --lake {lake} --output {tmp}/status") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "status")), odd_dir, streams_sql.STREAM_METER_STATUS_SQL)
 

@@ -26,6 +26,14 @@ def test_a_correction_overwrites_every_reading_of_its_meter(spark, lake):
     )
 
 
+def test_a_strict_bronze_load_parses_times_and_raises_on_a_null(spark):
+    schema = "seq long, meter_id string, building string, consumption_kwh double, timestamp string, note string"
+    rows = [(1, "", "Hall", -8.0, "2026-03-02T00:00:00.000001", "x"), (2, "A", None, 1.0, "2026-03-02T00:00:00", "")]
+    assert_rows(medallion.to_bronze(frame(spark, schema, rows[:1]), "timestamp"), [(1, "", "Hall", -8.0, at(micros=1))])
+    with pytest.raises(Exception, match="reading 2 is incomplete"):
+        medallion.to_bronze(frame(spark, schema, rows), "timestamp").count()
+
+
 def test_a_bad_first_copy_shuts_out_good_ones(spark):
     rows = [("A", "Hall", -1.0, at()), ("A", "Hall", 2.0, at()), ("", "", 3.0, None), ("", "", 4.0, None)]
     assert_rows(medallion.to_silver(readings(spark, *rows)), [(2, "", "", 3.0, None)])

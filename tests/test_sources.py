@@ -108,7 +108,7 @@ def test_topics_stand_in_for_tables(spark, topic_at, tmp_path):
     feed = frame(spark, FEED_RECORD, [(1, at(), good), (2, at(), "[]"), (3, at(), good)]).coalesce(1)
     assert ingest.ingest(feed, topic_at(tmp_path / "readings"), topic_at(tmp_path / "rejects")) == (2, 1)
     consumed = ingest.consume(topic_at(tmp_path / "readings").read())
-    assert_rows(consumed.frame, [(seq, "M1", "ok", "M1", "Hall", 2.0, at(1)) for seq in (1, 65_537)])
+    assert_rows(consumed, [(seq, "M1", "ok", "M1", "Hall", 2.0, at(1)) for seq in (1, 65_537)])
     letter = json.loads((tmp_path / "rejects").read_text())
     assert list(letter) == ["value"] and list(json.loads(letter["value"])) == ["seq", "data", "error", "failed_at"]
 

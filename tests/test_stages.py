@@ -79,7 +79,7 @@ def test_recovered_readings_are_published_but_never_donate(spark, lake):
     assert_rows(ingest.replay_dead_letters(lake).select("seq", "donor_seq"), [(0, None), (2, 1)])
     ingest.ingest(feed(spark, None, first_seq=3), lake.messages, lake.dead_letters)
     assert_rows(ingest.replay_dead_letters(lake).select("seq", "donor_seq"), [(0, None), (3, 1)])
-    assert_rows(ingest.consume(lake.messages.read()).frame.select("seq", "building"), [(n, "Hall") for n in (1, 2, 3)])
+    assert_rows(ingest.consume(lake.messages.read()).select("seq", "building"), [(n, "Hall") for n in (1, 2, 3)])
     assert_rows(lake.dead_letters.read().select("seq"), [(0,)])
 
 

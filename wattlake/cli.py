@@ -25,8 +25,9 @@ from wattlake.plans.stages import STAGES, StagedRun
 from wattlake.session import build_session
 from wattlake.sources import documents
 from wattlake.sources.datasets import read_input
-from wattlake.sources.tables import Table
-from wattlake.sources.topics import Topic, open_destination
+from wattlake.sources.scratch import pin
+from wattlake.sources.tables import Table, conform
+from wattlake.sources.topics import URL_SCHEME, Topic, open_destination
 from wattlake.streaming import documents as document_streams
 from wattlake.streaming import monitors, readings
 from wattlake.streaming.runner import Runner, await_all
@@ -86,6 +87,7 @@ _OPTIONS = {
     "--key": {"help": "names the run; under the same key, finished stages are skipped"},
     "--namespace": {"default": StagedRun.namespace, "help": "the installation's name in the audit log"},
     "--source": {"help": "a folder that files arrive in, or kafka://SERVERS/NAME for jobs that read messages"},
+    "--batch-size": {"type": int, "help": "the most files, or messages of a topic, in one batch"},
     "--interval": {"help": "run until stopped with a batch every so often, such as '1 minute'; else drain and end"},
     "--output": {"help": "a new folder for the result, which is otherwise shown"},
     "--output-format": {"default": "parquet", "help": "any format that the session can write, such as delta"},
@@ -96,6 +98,8 @@ _OPTIONS = {
     "name": {"help": "a function of wattlake.queries, such as consumption.reading_gaps"},
     "data_dir": {"help": "a folder that holds each dataset as NAME.parquet"},
 }
+_RUN = ("--feed", "--corrections", "--documents", "--questions", "--key", "--namespace")
+_TOPICS = ("--messages", "--dead-letters")
 _TABLES = ("--silver", "--gold")
 _GATE = ("--max-null-ratio", "--min-rows")
 _INDEX = ("--files", "--chunk-size", "--chunk-overlap", "--encoder")
@@ -178,7 +182,7 @@ def _put_out(args: Namespace, rows: DataFrame) -> None:
         rows.show()
 
 
-@_command("ingest", ["--feed", "--messages", "--dead-letters"])
+@_command("ingest", ["--feed", *_TOPICS])
 def _run_ingest(args: Namespace) -> None:
     """Validate raw records, publish the valid ones as messages and dead-letter the rest."""
     destinations = (open_destination(args.spark, location) for location in (args.messages, args.dead_letters))
@@ -188,7 +192,10 @@ def _run_ingest(args: Namespace) -> None:
 @_command("consume", ["--messages"], ["--max-messages", *_OUTPUT])
 def _run_consume(args: Namespace) -> None:
     """Replay the readings topic from its start and decode every message."""
-    _put_out(args, ingest.consume(_read(args, args.messages, schemas.MESSAGE), args.max_messages).frame)
+    messages = _read(args, args.messages, schemas.MESSAGE)
+    # A live topic may grow between counting and decoding, so it is read only once.
+    fixed = pin(messages).frame if args.messages.startswith(URL_SCHEME) else messages
+    _put_out(args, ingest.consume(fixed, args.max_messages))
 
 
 @_command("replay-dead-letters", ["--lake"])
@@ -203,6 +210,14 @@ def _run_silver(args: Namespace) -> None:
     lakehouse.build_silver_from_messages(_read(args, args.messages, schemas.MESSAGE), _lake(args))
 
 
+@_command("append", ["--lake", "--readings"], ["--silver"])
+def _run_append(args: Namespace) -> None:
+    """Append rows to stored silver as they are, or fail if a column is mistyped or extra."""
+    silver = _lake(args).silver
+    offered = conform(args.spark.read.format(args.format).load(args.readings), silver.schema)
+    log.info("appended %d rows", silver.append(offered))
+
+
 @_command("merge", ["--lake", "--corrections"], ["--silver", "--by", "--refuse-ambiguous"])
 def _run_merge(args: Namespace) -> None:
     """Merge corrections into stored silver."""
@@ -259,12 +274,7 @@ def _run_answer(args: Namespace) -> None:
         print(*(row.answer for row in lake.answers.read().orderBy("query_id").take(len(args.ask))), sep="\n")
 
 
-@_command(
-    "run",
-    ["part", "--lake"],
-    ["--feed", "--corrections", "--documents", "--questions", "--key", "--namespace", "--messages", "--dead-letters"]
-    + ["--scorer", *_TABLES, *_GATE, *_INDEX],
-)
+@_command("run", ["part", "--lake"], [*_RUN, "--scorer", *_TOPICS, *_TABLES, *_GATE, *_INDEX])
 def _run_stages(args: Namespace) -> None:
     """Run a chain of audited, resumable stages, or one of its stages."""
     run = StagedRun(
@@ -285,13 +295,15 @@ def _run_stages(args: Namespace) -> None:
         run.run_stage(args.part)
 
 
-@_command("stream", ["job", "--lake", "--source"], ["--interval", "--messages", "--dead-letters", "--scorer", *_INDEX])
+@_command("stream", ["job", "--lake", "--source"], ["--interval", "--batch-size", "--scorer", *_TOPICS, *_INDEX])
 def _run_stream(args: Namespace) -> None:
     """Start or resume a streaming job, with its progress kept in the lake."""
     schema, set_up = _STREAMS[args.job]
     source, lake = open_destination(args.spark, args.source), _lake(args)
     reader = args.spark.readStream.format(args.format).schema(schema)
-    stream = source.stream() if isinstance(source, Topic) else reader.load(args.source)
+    if args.batch_size:
+        reader = reader.option("maxFilesPerTrigger", args.batch_size)
+    stream = source.stream(args.batch_size) if isinstance(source, Topic) else reader.load(args.source)
     await_all(set_up(args, lake)(stream, Runner(lake.path(f"progress/{args.job}"), args.interval)))
 
 

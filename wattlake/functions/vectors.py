@@ -42,28 +42,28 @@ def cosine(left: Column, right: Column) -> Column:
 
 
 def packed_direction(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
-    """A vector scaled to length 1 as raw floats, which are cheap to copy into many pairs. Null without a direction."""
+    """A vector's direction at one byte for each number, which is cheap to copy into many pairs. Null without one."""
 
     @F.arrow_udf("binary")
     def pack(vectors: pa.Array) -> pa.Array:
-        present = vectors.drop_null()
-        rows = iter(unit_rows(to_matrix(present)).astype("<f4") if len(present) else ())
+        matrix = vectors.flatten().to_numpy().reshape(-1, size)
+        rows = iter(np.rint(127 * (matrix / np.abs(matrix).max(axis=1, keepdims=True))).astype(np.int8))
         return pa.array([next(rows).tobytes() if valid else None for valid in vectors.is_valid().tolist()], pa.binary())
 
     return pack(F.when(has_direction(vector, size), vector))
 
 
 def packed_cosine(left: Column, right: Column, size: int = EMBEDDING_SIZE) -> Column:
-    """The cosine between two ``packed_direction`` values; null if either is. Far faster than ``cosine`` in bulk."""
+    """The cosine between two ``packed_direction`` values, to about three decimals; null if either is."""
 
     @F.arrow_udf("double")
-    def products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        packed = (b"".join(side.fill_null(bytes(4 * size)).tolist()) for side in (lefts, rights))
-        sides = (np.frombuffer(content, "<f4").reshape(-1, size) for content in packed)
-        missing = pc.or_(lefts.is_null(), rights.is_null()).to_numpy(zero_copy_only=False)
-        return pa.array(np.einsum("ij,ij->i", *sides, dtype=np.float64), mask=missing)
+    def cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        packed = (b"".join(side.fill_null(b"\x01" * size).tolist()) for side in (lefts, rights))
+        first, second = (np.frombuffer(content, np.int8).reshape(-1, size).astype(np.float32) for content in packed)
+        values = np.einsum("ij,ij->i", first, second) / np.sqrt(squared_norms(first) * squared_norms(second))
+        return pc.if_else(pc.and_(lefts.is_valid(), rights.is_valid()), values.astype(np.float64), None)
 
-    return products(left, right)
+    return cosines(left, right)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -25,10 +25,13 @@ _COSINE_KNOTS = (-1.0, 0.15, 0.3, 0.45, 0.6)
 _FEATURE_COUNT = 6 + len(_COSINE_KNOTS)
 
 
+def _letters(tokens: Column) -> Column:
+    return F.length(F.array_join(tokens, ""))
+
+
 def _features(question: Column, chunk: Column) -> Column:
     cosine = packed_cosine(question.direction, chunk.direction)
-    shared = F.length(F.array_join(F.array_intersect(chunk.tokens, question.tokens), ""))
-    coverage = share(shared, F.length(F.array_join(question.tokens, "")))
+    coverage = share(_letters(F.array_intersect(chunk.tokens, question.tokens)), question.letters)
     unembedded = cosine.isNull().cast("double")
     return F.array(
         F.lit(1.0),
@@ -48,7 +51,8 @@ class LearnedScorer:
     weights: Sequence[float] = ()
 
     def prepare(self, text: Column, embedding: Column) -> Column:
-        return F.struct(token_set(text).alias("tokens"), packed_direction(embedding).alias("direction"))
+        tokens, direction = token_set(text), packed_direction(embedding)
+        return F.struct(tokens.alias("tokens"), _letters(tokens).alias("letters"), direction.alias("direction"))
 
     def score(self, question: Column, chunk: Column) -> Column:
         return dot(_features(question, chunk), F.lit(list(self.weights)))

@@ -11,7 +11,7 @@ from wattlake.operators.frames import union_all
 from wattlake.operators.fusion import fetch_chunks, fused_order, fused_scores, resolve_by_content
 from wattlake.operators.ordered import top_k
 from wattlake.operators.skew import Groups, find_groups, lookup_join, salted_join
-from wattlake.sources.scratch import Pinned
+from wattlake.sources.scratch import Rows
 
 # The wording of a quoted source and of the answer around the quotes.
 SOURCE_TEMPLATE = "[Source {number} | page {page}]\n{text}"
@@ -31,7 +31,7 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
-def resolve_vector_hits(vector_hits: DataFrame | Pinned, contents: DataFrame) -> DataFrame:
+def resolve_vector_hits(vector_hits: Rows, contents: DataFrame) -> DataFrame:
     """A question's vector hits as fusion takes them: without textless chunks, and with copies of a text as one id."""
     resolved = resolve_by_content(vector_hits, contents, ["query_id"])
     return resolved.select("query_id", "resolved_rank", "resolved_chunk_id").toDF("query_id", "hit_rank", "chunk_id")

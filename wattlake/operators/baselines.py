@@ -1,7 +1,9 @@
 """Each meter's normal range, found by removing outliers until none is left.
 
-Readings are first reduced to a count for each distinct value. A meter with a checked, small number of values is
-finished inside one task. A meter with more stays spread over the cluster and costs one aggregation per removal.
+A meter with a checked, small number of readings is finished inside one task. A crowded meter's readings stay spread
+over the cluster, and the task sees only the moments of a bounded number of bins. It removes whole bins for as long
+as that is exact. Once a cut runs through a bin, another pass applies that cut and bins what is left anew, with a
+bin of its own for each of the outermost values, where the next cuts will fall.
 """
 
 from __future__ import annotations
@@ -13,15 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.numbers import share
+from wattlake.operators.frames import union_all
 from wattlake.operators.skew import lookup_join, min_slice_rows
 from wattlake.sources.scratch import Pinned, pin
 
 _SLACK = 1e-9
 
-# A value and its count take 16 bytes, so about this many weigh as much as an ordinary row.
-_VALUES_PER_ROW = 8
+# About this many bare numbers weigh as much as an ordinary row.
+_VALUES_PER_ROW = 4
 
-_BASELINE = "meter_id string, rounds int, kept long, removed long, mean_kwh double, min_kwh double, max_kwh double"
+# A meter that is not finished yet still has to lose the values that lie further than ``reach`` from its mean.
+# Few enough of its values lie outside ``core_low`` and ``core_high`` to be listed one by one.
+_STATE = (
+    "meter_id string, rounds int, kept long, removed long, mean_kwh double, min_kwh double, max_kwh double, "
+    "reach double, core_low double, core_high double"
+)
 
 
 def meter_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -30,87 +39,109 @@ def meter_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     Returns how many ``rounds`` removed something, how many values were ``kept`` and ``removed``, and the mean,
     minimum and maximum of those kept.
     """
-    values = pin(readings.groupBy("meter_id", F.col("consumption_kwh").alias("kwh")).agg(F.count("*").alias("n")))
+    values = pin(readings.select("meter_id", F.col("consumption_kwh").alias("kwh")))
     limit = _VALUES_PER_ROW * min_slice_rows(readings.sparkSession)
-    crowded = pin(values.frame.groupBy("meter_id").count().filter(F.col("count") > limit).select("meter_id"))
-    if not crowded.rows:
-        return _clip_within_tasks(values.frame, deviations)
-    few = lookup_join(values, crowded, ["meter_id"], "left_anti")
-    many = pin(lookup_join(values, crowded, ["meter_id"], "left_semi"))
-    return _clip_within_tasks(few, deviations).unionByName(_clip_across_tasks(many, deviations))
+    crowded = pin(_unclipped(values.frame).filter(F.col("kept") > limit))
+    few = lookup_join(values, crowded, ["meter_id"], "left_anti") if crowded.rows else values.frame
+    listed = few.groupBy("meter_id").agg(
+        F.lit(0).alias("rounds"), F.count("*").alias("readings"), F.collect_list("kwh").alias("bins")
+    )
+    finished = [_clip(listed, deviations, limit)]
+    if crowded.rows:
+        values = pin(lookup_join(values, crowded, ["meter_id"], "left_semi"))
+    while crowded.rows:
+        state = pin(_clip(_bin_remaining(values, crowded, limit), deviations, limit)).frame
+        finished.append(state.filter(F.col("reach").isNull()))
+        crowded = pin(state.filter(F.col("reach").isNotNull()))
+    return union_all(finished).drop("reach", "core_low", "core_high")
+
+
+def _unclipped(values: DataFrame) -> DataFrame:
+    return values.groupBy("meter_id").agg(
+        F.lit(0).alias("rounds"),
+        F.count("*").alias("kept"),
+        F.lit(0).alias("removed"),
+        F.avg("kwh").alias("mean_kwh"),
+        F.min("kwh").alias("min_kwh"),
+        F.max("kwh").alias("max_kwh"),
+        F.lit(np.inf).alias("reach"),
+        F.min("kwh").alias("core_low"),
+        F.max("kwh").alias("core_high"),
+    )
 
 
-def _clip_within_tasks(values: DataFrame, deviations: float) -> DataFrame:
+def _bin_remaining(values: Pinned, state: Pinned, bins: int) -> DataFrame:
+    kwh, low, high = F.col("kwh"), F.col("min_kwh"), F.col("max_kwh")
+    readings = (F.col("kept") + F.col("removed")).alias("readings")
+    outer_value = F.when(~kwh.between(F.col("core_low"), F.col("core_high")), kwh)
+    return (
+        lookup_join(values, state, ["meter_id"])
+        .filter(kwh.between(low, high) & (F.abs(kwh - F.col("mean_kwh")) <= F.col("reach")))
+        .groupBy("meter_id", "rounds", readings, F.floor(bins * share(kwh - low, high - low)), outer_value)
+        .agg(F.struct(F.count("*"), F.avg(kwh), F.var_pop(kwh), F.min(kwh), F.max(kwh)).alias("bin"))
+        .groupBy("meter_id", "rounds", "readings")
+        .agg(F.collect_list("bin").alias("bins"))
+    )
+
+
+def _clip(meters: DataFrame, deviations: float, limit: int) -> DataFrame:
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_clip_batch(batch, deviations) for batch in batches if batch.num_rows)
+        return (_clip_batch(batch, deviations, limit) for batch in batches if batch.num_rows)
+
+    return meters.mapInArrow(clip, _STATE)
+
 
-    histograms = values.groupBy("meter_id").agg(F.sort_array(F.collect_list(F.struct("kwh", "n"))).alias("values"))
-    return histograms.mapInArrow(clip, _BASELINE)
+def _moments(bins: pa.Array) -> list[np.ndarray]:
+    """Count, mean, variance, minimum and maximum of each bin. A bare number is a bin of its own."""
+    if pa.types.is_struct(bins.type):
+        return [column.to_numpy() for column in bins.flatten()]
+    kwh = bins.to_numpy()
+    return [np.ones(len(kwh), dtype=np.int64), kwh, np.zeros(len(kwh)), kwh, kwh]
 
 
-def _clip_batch(batch: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
+def _core_start(lows: np.ndarray, counts: np.ndarray, limit: int) -> float:
+    """The highest start of a bin that has at most ``limit`` values below it."""
+    order = np.argsort(lows)
+    return lows[order][np.cumsum(counts[order]) - counts[order] <= limit][-1]
+
+
+def _clip_batch(batch: pa.RecordBatch, deviations: float, limit: int) -> pa.RecordBatch:
     """Clip all meters of a batch side by side."""
-    sizes = batch["values"].value_lengths().to_numpy()
+    sizes = batch["bins"].value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    kwh, counts = (column.to_numpy() for column in batch["values"].flatten().flatten())
-    weights = counts.copy()
-    removals = np.zeros(len(sizes), dtype=np.int32)
+    counts, centres, variances, lows, highs = _moments(batch["bins"].flatten())
+    removals = batch["rounds"].to_numpy()
     while True:
-        kept = np.add.reduceat(weights, starts)
-        mean = np.add.reduceat(weights * kwh, starts) / kept
-        distance = np.where(weights > 0, np.abs(kwh - np.repeat(mean, sizes)), 0)
-        reach = deviations * np.sqrt(np.add.reduceat(weights * distance**2, starts) / kept) + _SLACK
-        outlying = distance > np.repeat(reach, sizes)
-        if not outlying.any():
+        kept = np.add.reduceat(counts, starts)
+        mean = np.add.reduceat(counts * centres, starts) / kept
+        means, remaining = np.repeat(mean, sizes), counts > 0
+        squares = counts * np.where(remaining, variances + (centres - means) ** 2, 0)
+        reach = deviations * np.sqrt(np.add.reduceat(squares, starts) / kept) + _SLACK
+        reaches = np.repeat(reach, sizes)
+        outlying = remaining & (np.maximum(highs - means, means - lows) > reaches)
+        is_stuck = np.logical_or.reduceat(outlying & (np.maximum(lows - means, means - highs) <= reaches), starts)
+        leaving = outlying & ~np.repeat(is_stuck, sizes)
+        if not leaving.any():
             break
-        removals += np.logical_or.reduceat(outlying, starts)
-        weights[outlying] = 0
+        removals = removals + np.logical_or.reduceat(leaving, starts)
+        counts = np.where(leaving, 0, counts)
+
+    core_low, core_high = np.zeros((2, len(sizes)))
+    for meter in np.flatnonzero(is_stuck):
+        own = slice(starts[meter], starts[meter] + sizes[meter])
+        core_low[meter] = _core_start(lows[own], counts[own], limit)
+        core_high[meter] = -_core_start(-highs[own], counts[own], limit)
     return pa.record_batch(
         {
             "meter_id": batch["meter_id"],
-            "rounds": removals,
+            "rounds": removals + is_stuck,
             "kept": kept,
-            "removed": np.add.reduceat(counts, starts) - kept,
+            "removed": batch["readings"].to_numpy() - kept,
             "mean_kwh": mean,
-            "min_kwh": np.minimum.reduceat(np.where(weights > 0, kwh, np.inf), starts),
-            "max_kwh": np.maximum.reduceat(np.where(weights > 0, kwh, -np.inf), starts),
+            "min_kwh": np.minimum.reduceat(np.where(remaining, lows, np.inf), starts),
+            "max_kwh": np.maximum.reduceat(np.where(remaining, highs, -np.inf), starts),
+            "reach": pa.array(reach, mask=~is_stuck),
+            "core_low": core_low,
+            "core_high": core_high,
         }
     )
-
-
-def _clip_across_tasks(values: Pinned, deviations: float) -> DataFrame:
-    """What is kept is always an interval, so one row for each meter carries the state from pass to pass."""
-    kwh, n, mean = F.col("kwh"), F.col("n"), F.col("mean_kwh")
-    extremes = [F.min(kwh).alias("min_kwh"), F.max(kwh).alias("max_kwh")]
-    state = pin(
-        values.frame.groupBy("meter_id").agg(
-            F.lit(0).alias("rounds"),
-            F.sum(n).alias("kept"),
-            F.lit(0).cast("long").alias("removed"),
-            (F.sum(n * kwh) / F.sum(n)).alias("mean_kwh"),
-            *extremes,
-            F.lit(np.inf).alias("reach"),
-        )
-    )
-    # Moments are taken about the previous mean, which keeps the variance free of cancellation.
-    drift = F.sum(n * (kwh - mean)) / F.sum(n)
-    variance = F.greatest(F.sum(n * (kwh - mean) ** 2) / F.sum(n) - drift**2, F.lit(0.0))
-    dropped = F.max("kept") - F.sum(n)
-    stays = kwh.between(F.col("min_kwh"), F.col("max_kwh")) & (F.abs(kwh - mean) <= F.col("reach"))
-    has_outlier = F.greatest(F.col("max_kwh") - mean, mean - F.col("min_kwh")) > F.col("reach")
-    while True:
-        state = pin(
-            lookup_join(values, state, ["meter_id"])
-            .filter(stays)
-            .groupBy("meter_id")
-            .agg(
-                (F.max("rounds") + (dropped > 0).cast("int")).alias("rounds"),
-                F.sum(n).alias("kept"),
-                (F.max("removed") + dropped).alias("removed"),
-                (F.sum(n * kwh) / F.sum(n)).alias("mean_kwh"),
-                *extremes,
-                (deviations * F.sqrt(variance) + _SLACK).alias("reach"),
-            )
-        )
-        if state.frame.filter(has_outlier).isEmpty():
-            return state.frame.drop("reach")

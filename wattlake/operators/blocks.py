@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.operators.skew import lookup_join, min_slice_rows
-from wattlake.sources.scratch import Pinned, frame_of, pin
+from wattlake.sources.scratch import Pinned, Rows, frame_of, pin
 
 # Scores are compared at this many decimals, so that the order of floating-point sums cannot change a ranking.
 SCORE_DECIMALS = 6
@@ -54,7 +54,7 @@ def scan_all(queries: Pinned, items: DataFrame, kernel: Kernel) -> DataFrame:
     return items.mapInArrow(scan, _match_schema(queries.frame, items))
 
 
-def scan_cells(visitors: DataFrame, items: DataFrame | Pinned, kernel: Kernel) -> DataFrame:
+def scan_cells(visitors: DataFrame, items: Rows, kernel: Kernel) -> DataFrame:
     """Let queries, with one row for each ``cell`` they visit, meet the items of that cell. Returns as ``scan_all``.
 
     Items that were measured small are broadcast. Otherwise the items of one cell must fit in a task, while its

@@ -21,10 +21,13 @@ from wattlake.operators.blocks import SCORE_DECIMALS, Kernel, Matches, comparabl
 from wattlake.operators.ordered import first_per_key, top_k
 from wattlake.operators.postings import CORPUS_TERM, POSTING_COLUMNS, KeywordIndex
 from wattlake.operators.skew import find_groups, salted_join
-from wattlake.sources.scratch import Pinned, pin
+from wattlake.sources.scratch import Pinned, Rows, pin
 
 _TIE_WIDTH = 10.0**-SCORE_DECIMALS
 
+# Even one-letter tokens, each in a row of its own, take at most so many times the bytes of their text.
+_TOKEN_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -48,18 +51,18 @@ class _Term(NamedTuple):
 _Picker = Callable[[list[_Term], pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def search(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
+def search(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
     """Each non-null question's ``k`` best chunks. All chunks compete, so those scoring 0 fill a short list."""
     return search_grid(index, questions, [bm25], k).drop("setting")
 
 
-def search_grid(index: KeywordIndex, questions: DataFrame, settings: Sequence[Bm25], k: int = 5) -> DataFrame:
+def search_grid(index: KeywordIndex, questions: Rows, settings: Sequence[Bm25], k: int = 5) -> DataFrame:
     """``search`` under several settings in one pass over the index. ``setting`` is the position in ``settings``."""
     matches = _scan(index, questions, settings, lambda terms, chunks: _best_of_all(terms, chunks.num_rows, k))
     return _rank(matches, ["setting", "query_id"], k)
 
 
-def search_documents(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
+def search_documents(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
     """Each question's ``k`` best documents, each with its best chunk. Only chunks that share a token compete.
 
     Chunk ids must be structs that start with a ``doc_id``.
@@ -69,7 +72,7 @@ def search_documents(index: KeywordIndex, questions: DataFrame, k: int = 5, bm25
 
 
 def search_selectively(
-    index: KeywordIndex, questions: DataFrame, k: int = 5, bm25: Bm25 = Bm25(), caution: float = 0.8
+    index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25(), caution: float = 0.8
 ) -> DataFrame:
     """Nearly ``search``, scoring only chunks that hold a term able to lift them into the best ``k``.
 
@@ -92,20 +95,21 @@ def _rank(scored: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     return top_k(scored, keys, _best_first(), k, "hit_rank").select(*keys, "hit_rank", "chunk_id", "score")
 
 
-def _weigh_questions(index: KeywordIndex, questions: DataFrame) -> Pinned:
+def _weigh_questions(index: KeywordIndex, questions: Rows) -> Pinned:
     """One row for each non-null question, with those of its tokens that the index knows and their weights."""
     # Every question asks for the corpus term, so that even a blank one survives the join.
     asked_for = F.explode_outer(F.array_append(tokens(F.col("question")), CORPUS_TERM)).alias("term")
-    uses = pin(questions.filter(F.col("question").isNotNull()).select("query_id", asked_for))
+    asked = pin(questions, "query_id", "question")
+    uses = asked.derive(asked.frame.dropna(subset="question").select("query_id", asked_for), _TOKEN_GROWTH)
     if uses.is_small:
         known = index.weights.join(uses.for_join(), "term")
     else:
-        known = salted_join(uses.frame, index.weights, find_groups(uses, ["term"]))
+        known = salted_join(uses, index.weights, find_groups(uses, ["term"]))
     weighted = F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("uses")
-    return pin(known.groupBy("query_id", "avg_length").agg(weighted))
+    return uses.derive(known.groupBy("query_id", "avg_length").agg(weighted), growth=2)
 
 
-def _scan(index: KeywordIndex, questions: DataFrame, settings: Sequence[Bm25], pick: _Picker) -> DataFrame:
+def _scan(index: KeywordIndex, questions: Rows, settings: Sequence[Bm25], pick: _Picker) -> DataFrame:
     asked = _weigh_questions(index, questions)
     trials = asked.frame.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
     queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "uses", "avg_length")

@@ -12,7 +12,7 @@ from wattlake.functions.vectors import is_usable, is_zero, squared_distances, sq
 from wattlake.operators.blocks import SCORE_DECIMALS, Kernel, Matches, comparable, scan_all
 from wattlake.operators.ordered import top_k
 from wattlake.schemas import EMBEDDING_SIZE
-from wattlake.sources.scratch import pin
+from wattlake.sources.scratch import Rows, pin
 
 _MATRIX_CELLS = 1_000_000
 _RELATIVE_ERROR = 1e-13
@@ -74,9 +74,10 @@ def rank_by_distance(hits: DataFrame, asker: str, found: str, k: int) -> DataFra
     return ranked.select(asker, "hit_rank", found, "distance")
 
 
-def nearest_chunks(questions: DataFrame, chunks: DataFrame, k: int = 5, size: int = EMBEDDING_SIZE) -> DataFrame:
+def nearest_chunks(questions: Rows, chunks: DataFrame, k: int = 5, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Each question's ``k`` nearest chunks, in one pass over the store. Unusable vectors take no part."""
-    asked = pin(usable_vectors(questions, "query_id", size))
+    questions = pin(questions, "query_id", "embedding")
+    asked = questions.derive(usable_vectors(questions.frame, "query_id", size))
     matches = scan_all(asked, usable_vectors(chunks, "chunk_id", size), nearest_kernel(k))
     return rank_by_distance(matches.toDF("query_id", "chunk_id", "distance"), "query_id", "chunk_id", k)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import digest
 from wattlake.operators.ordered import rank_all
 from wattlake.operators.skew import Groups, find_groups, salted_join
-from wattlake.sources.scratch import Pinned, pin
+from wattlake.sources.scratch import Rows, pin
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 RANK_CONSTANT = 60
@@ -45,7 +45,7 @@ def fuse_rankings(hits: DataFrame, search: str = "search_id", constant: int = RA
     return rank_all(fused_scores(hits, searches, constant), searches, fused_order(), "fused_rank").drop("appearance")
 
 
-def fetch_chunks(hits: DataFrame | Pinned, chunks: DataFrame, *columns: str | Column) -> DataFrame:
+def fetch_chunks(hits: Rows, chunks: DataFrame, *columns: str | Column) -> DataFrame:
     """Add ``columns`` of each hit's chunk and drop hits without one. They are computed once for each chunk.
 
     While the hits measure small, the store is only filtered by them and never shuffled.
@@ -61,7 +61,7 @@ def content_digests(chunks: DataFrame) -> DataFrame:
     return pin(chunks.select("chunk_id", digest(F.col("chunk_text")).alias("content"))).frame
 
 
-def resolve_by_content(hits: DataFrame | Pinned, contents: DataFrame, list_key: Sequence[str]) -> DataFrame:
+def resolve_by_content(hits: Rows, contents: DataFrame, list_key: Sequence[str]) -> DataFrame:
     """Let chunks of identical text count as one: the last of them, as ``resolved_chunk_id``.
 
     ``contents`` has the columns of ``content_digests``. Hits without a stored text drop out, and ``resolved_rank``

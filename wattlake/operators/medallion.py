@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattlake.functions.times import hour_start
+from wattlake.functions.times import hour_start, instant_of, iso_micros
 from wattlake.operators import rules
 from wattlake.operators.ordered import first_per_key
-from wattlake.schemas import READING_COLUMNS, READING_KEY
+from wattlake.schemas import READING, READING_COLUMNS, READING_KEY
 
 
 def as_readings(rows: DataFrame) -> DataFrame:
@@ -18,6 +19,17 @@ def as_readings(rows: DataFrame) -> DataFrame:
     return rows.select("seq", *READING_COLUMNS)
 
 
+def to_bronze(records: DataFrame, time: str = "reading_ts") -> DataFrame:
+    """Records under the fixed reading schema, for loads that should fail rather than set anything aside.
+
+    Column ``time`` holds timestamps or ISO 8601 text. Computing the result raises on a null or an unreadable time.
+    """
+    measured = instant_of(iso_micros(F.col(time))) if dict(records.dtypes)[time] == "string" else F.col(time)
+    typed = records.withColumn("reading_ts", measured).to(StructType.fromDDL(f"seq bigint, {READING}"))
+    complaint = F.format_string("reading %d is incomplete", "seq")
+    return typed.filter(F.assert_true(rules.BRONZE.passes(), complaint).isNull())
+
+
 def prefilter(readings: DataFrame) -> DataFrame:
     """Silently drop readings without a meter id or a positive value, for loads that bypass the dead letters."""
     return readings.filter(rules.PREFILTER.passes())

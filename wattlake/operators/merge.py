@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.ordered import first_per_key
 from wattlake.operators.skew import find_groups, salted_join
-from wattlake.sources.scratch import Pinned, pin
+from wattlake.sources.scratch import Rows, pin
 
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
@@ -38,7 +38,7 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str], o
 
 def upsert(
     target: DataFrame,
-    source: DataFrame | Pinned,
+    source: Rows,
     keys: Sequence[str],
     *,
     keep: Sequence[str] = ("seq",),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattlake.operators.skew import Groups, find_groups
-from wattlake.sources.scratch import Pinned, frame_of, pin
+from wattlake.sources.scratch import Pinned, Rows, frame_of, pin
 
 Order = Sequence[str | Column]
 
@@ -75,7 +75,7 @@ def group_sum(value: Column) -> Measure:
     )
 
 
-def in_order(rows: DataFrame | Pinned, groups: Groups, order: Order, **measures: Measure) -> DataFrame:
+def in_order(rows: Rows, groups: Groups, order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, taking each group's rows in ascending ``order``, whose first key is never null."""
     if not groups.hot:
         window = Window.partitionBy(*(groups.keys or [groups.key_hash()])).orderBy(*order)
@@ -133,7 +133,7 @@ def cut_into_slices(rows: Pinned, groups: Groups, order: Order, name: str) -> Da
     return _with_slices(rows.frame, groups, order).select(*rows.frame.columns, F.col("_slice").alias(name))
 
 
-def rank_all(rows: DataFrame | Pinned, groups: Groups, order: Order, name: str) -> DataFrame:
+def rank_all(rows: Rows, groups: Groups, order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1 in ascending ``order``."""
     return in_order(rows, groups, order, **{name: running_sum(F.lit(1))}).withColumn(name, F.col(name).cast("int"))
 

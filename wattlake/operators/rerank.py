@@ -14,7 +14,7 @@ from wattlake.functions.text import jaccard, token_set
 from wattlake.operators.fusion import appearance, fetch_chunks
 from wattlake.operators.ordered import rank_all
 from wattlake.operators.skew import Groups, find_groups, lookup_join, salted_join
-from wattlake.sources.scratch import Pinned, pin
+from wattlake.sources.scratch import Rows, pin
 
 PairModel = Callable[[Sequence[tuple[str, str]]], Sequence[float]]
 
@@ -59,7 +59,7 @@ class BatchScorer:
 
 
 def with_sides(
-    pairs: DataFrame | Pinned, questions: DataFrame, chunks: DataFrame, scorer: PairScorer, *carried: str
+    pairs: Rows, questions: DataFrame, chunks: DataFrame, scorer: PairScorer, *carried: str
 ) -> DataFrame:
     """Add the prepared ``question_side`` and ``chunk_side`` and any ``carried`` columns of the chunk.
 

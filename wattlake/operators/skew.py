@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.session import shuffle_width
-from wattlake.sources.scratch import Pinned, frame_of, pin
+from wattlake.sources.scratch import Pinned, Rows, frame_of, pin
 
 SLICE_SETTING = "spark.wattlake.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -46,7 +46,7 @@ class Groups:
         return rows if self.hot else rows.repartition(*self.keys)
 
 
-def find_groups(rows: DataFrame | Pinned, keys: Sequence[str]) -> Groups:
+def find_groups(rows: Rows, keys: Sequence[str]) -> Groups:
     """Estimate from a sample which groups exceed a fair share of a shuffle.
 
     The estimate only steers how work is divided and never changes a result. A share is a fixed fraction of all rows,
@@ -67,7 +67,7 @@ def find_groups(rows: DataFrame | Pinned, keys: Sequence[str]) -> Groups:
     return Groups(keys, hot, slice_rows)
 
 
-def salted_join(rows: DataFrame | Pinned, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
+def salted_join(rows: Rows, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
     """Join rows to a lookup that has few rows per key, dealing the rows of each hot key out over several tasks.
 
     Only the lookup rows of hot keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -83,7 +83,7 @@ def salted_join(rows: DataFrame | Pinned, lookup: DataFrame, groups: Groups, how
     return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
 
 
-def _repeatable_columns(rows: DataFrame | Pinned) -> list[str]:
+def _repeatable_columns(rows: Rows) -> list[str]:
     """A task that is run again must send every row the same way, and a recomputed sum may differ in its last bit."""
     if isinstance(rows, Pinned):
         return rows.frame.columns
@@ -91,7 +91,7 @@ def _repeatable_columns(rows: DataFrame | Pinned) -> list[str]:
 
 
 def lookup_join(
-    rows: DataFrame | Pinned, lookup: DataFrame | Pinned, keys: Sequence[str], how: str = "inner"
+    rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a lookup: by broadcast if the lookup measures small enough, otherwise by a salted shuffle."""
     lookup = pin(lookup)

@@ -17,7 +17,7 @@ from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.lake import Lake
 from wattlake.schemas import EMBEDDING_SIZE
 from wattlake.session import run_together
-from wattlake.sources.scratch import pin
+from wattlake.sources.scratch import Pinned, pin
 
 
 class Retrieval(NamedTuple):
@@ -53,23 +53,13 @@ class Answerer:
 
     def retrieve(self, questions: DataFrame) -> Retrieval:
         """Run both retrievers side by side and fuse their lists."""
-        spark, asked = questions.sparkSession, self._asked(questions)
-        vector, keywords = run_together(
-            spark,
-            lambda: pin(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size)),
-            lambda: self.keywords or KeywordIndex.of(self.chunks),
-        )
-        resolved, keyword = run_together(
-            spark,
-            lambda: answers.resolve_vector_hits(vector, keywords.chunks),
-            lambda: pin(bm25.search(keywords, asked, self.k)).frame,
-        )
-        return Retrieval(vector.frame, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
+        return self._retrieve(self._asked(questions))
 
     def rank(self, questions: DataFrame) -> DataFrame:
         """Each question's fused chunks with their page and text, numbered by the scorer in ``new_rank``."""
-        candidates = self.retrieve(questions).fused.drop("score")
-        scored = score_pairs(candidates, self._asked(questions), self.chunks, self.scorer, "page", "chunk_text")
+        asked = self._asked(questions)
+        candidates = self._retrieve(asked).fused.drop("score")
+        scored = score_pairs(candidates, asked.frame, self.chunks, self.scorer, "page", "chunk_text")
         return reorder(scored, Groups(["query_id"]), "fused_rank")
 
     def sources(self, ranked: DataFrame) -> DataFrame:
@@ -84,9 +74,23 @@ class Answerer:
         written = answers.write_answers(asked, quotes, Groups(["query_id"]), self.template)
         return written.select("query_id", "source_chunk_ids", "answer")
 
-    def _asked(self, questions: DataFrame) -> DataFrame:
+    def _asked(self, questions: DataFrame) -> Pinned:
         asked = questions.filter(F.col("question").isNotNull())
-        return asked if self.encoder is None else asked.withColumn("embedding", self.encoder(F.col("question")))
+        return pin(asked if self.encoder is None else asked.withColumn("embedding", self.encoder(F.col("question"))))
+
+    def _retrieve(self, asked: Pinned) -> Retrieval:
+        spark = asked.frame.sparkSession
+        vector, keywords = run_together(
+            spark,
+            lambda: pin(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size)),
+            lambda: self.keywords or KeywordIndex.of(self.chunks),
+        )
+        resolved, keyword = run_together(
+            spark,
+            lambda: answers.resolve_vector_hits(vector, keywords.chunks),
+            lambda: pin(bm25.search(keywords, asked, self.k)).frame,
+        )
+        return Retrieval(vector.frame, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
 
 
 def store_answers(answerer: Answerer, questions: DataFrame, lake: Lake) -> int:

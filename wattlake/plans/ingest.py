@@ -13,7 +13,7 @@ from wattlake.operators.intake import first_messages
 from wattlake.operators.recovery import recover_buildings
 from wattlake.plans.lake import Lake
 from wattlake.schemas import READING_COLUMNS
-from wattlake.sources.scratch import Pinned, cached, pin
+from wattlake.sources.scratch import cached, pin
 from wattlake.sources.tables import WriteId
 from wattlake.sources.topics import Destination
 
@@ -41,12 +41,11 @@ def ingest(
     return counts
 
 
-def consume(messages: DataFrame, max_messages: int | None = None) -> Pinned:
-    """Decode a topic from its earliest message to its end, or to ``max_messages``. ``rows`` is the number consumed."""
+def consume(messages: DataFrame, max_messages: int | None = None) -> DataFrame:
+    """Decode a topic from its earliest message to its end, or to ``max_messages``, and log how many those are."""
     wanted = first_messages(messages, max_messages) if max_messages else messages
-    decoded = pin(validation.decode_messages(wanted).select("seq", "meter_key", "status", *READING_COLUMNS))
-    log.info("consumed %d messages", decoded.rows)
-    return decoded
+    log.info("consuming %d messages", wanted.count())
+    return validation.decode_messages(wanted).select("seq", "meter_key", "status", *READING_COLUMNS)
 
 
 def routed_records(messages: DataFrame, dead_letters: DataFrame) -> DataFrame:

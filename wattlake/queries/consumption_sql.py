@@ -45,7 +45,7 @@ moves AS (
   FROM clean
 ),
 spells AS (
-  SELECT *, CAST(count(*) FILTER (has_moved) OVER (PARTITION BY meter_id ORDER BY reading_ts) AS INTEGER) AS spell_no
+  SELECT *, CAST(sum(has_moved::INTEGER) OVER (PARTITION BY meter_id ORDER BY reading_ts) AS INTEGER) AS spell_no
   FROM moves
 )
 SELECT meter_id, spell_no, building, min(reading_ts) AS valid_from,

@@ -34,7 +34,7 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic and decode every message."""
-    return ingest.consume(read_dataset(spark, data_dir, "reading_messages", spread=True)).frame
+    return ingest.consume(read_dataset(spark, data_dir, "reading_messages", spread=True))
 
 
 def first_messages(spark: SparkSession, data_dir: str, max_messages: int | None = 4) -> DataFrame:

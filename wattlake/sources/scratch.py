@@ -79,8 +79,12 @@ class Pinned:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
     def derive(self, frame: DataFrame, growth: int = 1) -> Pinned:
-        """A cheap transformation of the result that is known to be at most about ``growth`` times its size."""
-        return Pinned(frame, self.rows * growth, self.bytes * growth)
+        """A transformation of the result that is known to be at most ``growth`` times its size.
+
+        One that may have outgrown a broadcast is pinned in its turn, to learn its true size.
+        """
+        bounded = Pinned(frame, self.rows * growth, self.bytes * growth)
+        return bounded if growth == 1 or bounded.is_small else pin(frame)
 
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The result, or a ``part`` no larger than it, marked for broadcast only if the measured size allows."""
@@ -88,10 +92,14 @@ class Pinned:
         return F.broadcast(side) if self.is_small else side
 
 
-def pin(rows: DataFrame | Pinned) -> Pinned:
-    """Compute a result once, cutting its lineage, and measure it on the way."""
+Rows = DataFrame | Pinned
+
+
+def pin(rows: Rows, *needed: str) -> Pinned:
+    """Compute a result, or at least its ``needed`` columns, once. This cuts its lineage and measures it."""
     if isinstance(rows, Pinned):
         return rows
+    rows = rows.select(*needed) if needed else rows
     spark = rows.sparkSession
     path = scratch_path(spark, "pinned")
     row_bytes = reduce(add, (_bytes_in_memory(rows[field.name], field.dataType) for field in rows.schema))
@@ -111,7 +119,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def frame_of(rows: DataFrame | Pinned) -> DataFrame:
+def frame_of(rows: Rows) -> DataFrame:
     """The DataFrame of a result that may or may not be pinned."""
     return rows.frame if isinstance(rows, Pinned) else rows
 

@@ -35,9 +35,10 @@ class Topic:
         """All messages from the earliest to the latest."""
         return self._load(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on, as a stream."""
-        return self._load(self.spark.readStream)
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """All messages from the earliest on, as a stream with at most ``batch_size`` of them in a batch."""
+        reader = self.spark.readStream
+        return self._load(reader.option("maxOffsetsPerTrigger", batch_size) if batch_size else reader)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> int:
         """Publish messages as they are, and any other rows as JSON without a key. Returns their number.
