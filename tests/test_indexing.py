@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, tuples
+from tests.support import assert_rows, at, frame
 from wattlake.operators.postings import KeywordIndex
 from wattlake.plans.indexing import DocumentIndex
 from wattlake.schemas import DOCUMENT
@@ -17,37 +17,57 @@ def stamping(stamp: float):
 
 
 def assert_is_current(index: DocumentIndex) -> None:
-    assert_rows(index.chunks().select("doc_id", "chunk_text"), CURRENT)
-    assert_rows(index.editions().select("doc_id"), [(2,), (3,), (4,), (6,)])
-    afresh = KeywordIndex.of(index.chunks().select("chunk_id", "chunk_text"))
-    assert_rows(index.keywords().terms, tuples(afresh.terms))
-    assert_rows(index.keywords().postings, tuples(afresh.postings))
+    view = index.read()
+    assert_rows(view.chunks.select("doc_id", "chunk_text"), CURRENT)
+    assert_rows(view.editions.select("doc_id"), [(2,), (3,), (4,), (6,)])
+    afresh = KeywordIndex.of(view.chunks.select("chunk_id", "chunk_text"))
+    assert_rows(view.keywords.terms, afresh.terms)
+    assert_rows(view.keywords.postings, afresh.postings)
 
 
 def test_building_again_replaces_the_index(spark, lake):
     index = DocumentIndex(spark, lake.path("index"))
     index.build(frame(spark, DOCUMENT, FIRST + SECOND))
     assert index.build(frame(spark, DOCUMENT, FIRST)) == (4, 3)
-    assert index.chunks().count() == index.keywords().terms.first().n_chunks == 3
+    assert index.read().chunks.count() == index.read().keywords.terms.first().n_chunks == 3
 
 
-def test_refresh_embeds_only_new_text_and_can_be_repeated(spark, lake):
+@pytest.mark.parametrize("purge_share, purges", [(0.1, True), (0.9, False)])
+def test_refresh_embeds_only_new_text_and_can_be_repeated(spark, lake, purge_share, purges):
     DocumentIndex(spark, lake.path("index"), stamping(1)).refresh(frame(spark, DOCUMENT, FIRST))
-    index = DocumentIndex(spark, lake.path("index"), stamping(2), bucket_chunks=1)
-    index.entries.compact()
-    folders = set(index.entries.folders())
+    index = DocumentIndex(spark, lake.path("index"), stamping(2), purge_share=purge_share)
+    (first_folder,) = index.entries.folders()
     index.refresh(frame(spark, DOCUMENT, SECOND))
     assert_is_current(index)
-    assert_rows(index.chunks().filter("embedding[0] = 2").select("chunk_text"), [("tariff",), ("pump pump",)])
-    assert len(folders - set(index.entries.folders())) == 1
+    assert_rows(index.read().chunks.filter("embedding[0] = 2").select("chunk_text"), [("tariff",), ("pump pump",)])
+    assert (first_folder not in index.entries.folders()) == purges
+    assert index.entries.read().filter("doc_id = 1").isEmpty() == purges
 
     version = index.entries.version
     index.refresh(frame(spark, DOCUMENT, FIRST + SECOND))
     assert index.entries.version == version
 
 
+def test_retired_rows_add_up_to_a_purge(spark, lake):
+    index = DocumentIndex(spark, lake.path("index"), stamping(1), purge_share=0.25)
+    index.refresh(frame(spark, DOCUMENT, FIRST))
+    sizes = []
+    for edition in (7, 8):
+        index.refresh(frame(spark, DOCUMENT, [(edition, "b", at(edition), "solar")]))
+        sizes.append(index.entries.read().count())
+    assert sizes == [7, 5]
+
+
+def test_a_new_edition_may_keep_the_id_of_the_old_one(spark, lake):
+    index = DocumentIndex(spark, lake.path("index"), stamping(1), purge_share=1)
+    for hour, body in enumerate(["old", "new"]):
+        index.refresh(frame(spark, DOCUMENT, [(7, "7.txt", at(hour), body)]))
+    assert_rows(index.read().chunks.select("chunk_text"), [("new",)])
+    assert_rows(index.read().keywords.terms.select("term", "df"), [("new", 1)])
+
+
 def test_a_refresh_that_broke_off_is_made_good(spark, lake, monkeypatch):
-    index = DocumentIndex(spark, lake.path("index"), stamping(1))
+    index = DocumentIndex(spark, lake.path("index"), stamping(1), purge_share=1)
     index.refresh(frame(spark, DOCUMENT, FIRST))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(index.weights, "overwrite", None)

@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,27 +31,22 @@ def parse_objects(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> D
     An object that holds just those fields, in that order and without escapes, is cut at its quotes, which takes a
     fraction of the time. Every other text goes through Spark's JSON parser, with the same outcome.
     """
-    json, is_plain = F.col("_json"), F.col("_pieces").isNotNull()
+    json, pieces, record = F.col("_json"), F.col("_pieces"), F.get("_parsed.items", 0)
     members = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUES[kind]}' for name, kind in fields.items())
     is_whole = F.col("_parsed.damage").isNull() & (F.get("_parsed.items", 1)["_seal"] == _seal(json))
-    has_object = is_whole & F.get("_parsed.items", 0).isNotNull()
 
-    def per_field(if_plain: Mapping[str, str], if_parsed: str) -> Column:
-        plain = ", ".join(f"{if_plain[name]} AS `{name}`" for name in fields)
-        parsed = ", ".join(f"{if_parsed.format(f'get(_parsed.items, 0).`{name}`')} AS `{name}`" for name in fields)
-        return F.when(is_plain, F.expr(f"struct({plain})")).when(has_object, F.expr(f"struct({parsed})"))
+    def per_field(if_plain: Iterable[Column], if_parsed: Callable[[Column], Column]) -> Column:
+        plain = F.struct(*(value.alias(name) for name, value in zip(fields, if_plain)))
+        parsed = F.struct(*(if_parsed(record[name]).alias(name) for name in fields))
+        return F.when(pieces.isNotNull(), plain).when(is_whole & record.isNotNull(), parsed)
 
-    usual_kinds = {name: f"'{kind}'" for name, kind in fields.items()}
+    kinds = per_field(map(F.lit, fields.values()), lambda value: F.coalesce(F.schema_of_variant(value), F.lit(ABSENT)))
+    texts = per_field(_plain_texts(pieces, fields), lambda value: value.try_cast("string"))
     return (
         rows.withColumn("_json", text)
         .withColumn("_pieces", F.when(json.rlike(rf"\A\{{{members}\}}\z"), F.split(json, '"')))
-        .withColumn("_parsed", F.when(~is_plain, _parse_sealed(json, fields)))
-        .withColumns(
-            {
-                "_kinds": per_field(usual_kinds, f"coalesce(schema_of_variant({{}}), '{ABSENT}')"),
-                "_texts": per_field(_plain_texts(fields), "try_cast({} AS string)"),
-            }
-        )
+        .withColumn("_parsed", F.when(pieces.isNull(), _parse_sealed(json, fields)))
+        .withColumns({"_kinds": kinds, "_texts": texts})
     )
 
 
@@ -66,13 +61,12 @@ def _parse_sealed(json: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(sealed, f"items array<struct<{members}, _seal: string>>, damage string", _STRICT)
 
 
-def _plain_texts(fields: Mapping[str, str]) -> dict[str, str]:
-    """SQL for each value among the pieces between the quotes of a plain object."""
-    texts, name_at = {}, 1
-    for name, kind in fields.items():
-        texts[name] = f"_pieces[{name_at + 2}]" if kind == STRING else f"btrim(_pieces[{name_at + 1}], ':, }}')"
+def _plain_texts(pieces: Column, fields: Mapping[str, str]) -> Iterator[Column]:
+    """Each field's value among the pieces between the quotes of a plain object."""
+    name_at = 1
+    for kind in fields.values():
+        yield pieces[name_at + 2] if kind == STRING else F.btrim(pieces[name_at + 1], F.lit(":, }"))
         name_at += 4 if kind == STRING else 2
-    return texts
 
 
 def is_object() -> Column:

@@ -109,17 +109,19 @@ def corpus_counts(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFra
     )
 
 
-def edition_moves(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The documents that must come (``is_incoming``) or go for each path to hold only its current edition.
+def current_editions(documents: DataFrame, *tie_breaks: Column) -> DataFrame:
+    """The latest load of each file path, the higher document id among equals."""
+    return first_per_key(documents, ["file_path"], [F.desc("loaded_at"), F.desc("doc_id"), *tie_breaks])
 
-    That is its latest load, the higher document id among equals.
-    """
+
+def edition_moves(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each document id that ``comes``, ``goes`` or both, for every path to hold only its current edition."""
     known = held.withColumn("is_held", F.lit(True)).unionByName(offered.withColumn("is_held", F.lit(False)))
-    current = first_per_key(known, ["file_path"], [F.desc("loaded_at"), F.desc("doc_id"), F.desc("is_held")])
-    # A held document that stays current is listed twice here, and every document that moves just once.
+    current = current_editions(known, F.desc("is_held"))
+    # A held document that stays current is listed twice here, and one that goes just once.
     listed = current.select("doc_id", "is_held").union(held.select("doc_id", F.lit(True)))
-    moving = listed.groupBy("doc_id", (~F.col("is_held")).alias("is_incoming")).count().filter("count = 1")
-    return moving.drop("count")
+    comes, goes = F.bool_or(~F.col("is_held")).alias("comes"), (F.count_if("is_held") == 1).alias("goes")
+    return listed.groupBy("doc_id").agg(comes, goes).filter("comes OR goes")
 
 
 def edition_changes(

@@ -18,6 +18,7 @@ DEFAULT_SLICE_ROWS = 50_000
 
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 200
+_MAX_LISTED_IDS = 10_000
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -98,3 +99,14 @@ def lookup_join(
     if lookup.is_small:
         return frame_of(rows).join(lookup.for_join(), list(keys), how)
     return salted_join(rows, lookup.frame, find_groups(rows, keys), how)
+
+
+def keep_ids(rows: DataFrame, wanted: Pinned, column: str) -> DataFrame:
+    """The rows whose whole-number id is among those ``wanted``.
+
+    A short list of ids becomes a filter, with which a scan can skip the row groups that hold none of them.
+    """
+    if not wanted.is_small or wanted.rows > _MAX_LISTED_IDS:
+        return lookup_join(rows, wanted.derive(wanted.frame.select(column).distinct()), [column], "left_semi")
+    ids = {f"{number}L" for (number,) in wanted.frame.select(column).dropna().collect()}
+    return rows.filter(f"{column} IN ({', '.join(sorted(ids))})" if ids else "false")

@@ -49,7 +49,8 @@ class Answerer:
     @classmethod
     def over(cls, index: DocumentIndex, **settings) -> Answerer:
         """An answerer on a saved document index, with the encoder of its chunks."""
-        return cls(index.chunks(), index.keywords(), index.encoder, **settings)
+        view = index.read()
+        return cls(view.chunks, view.keywords, index.encoder, **settings)
 
     def retrieve(self, questions: DataFrame) -> Retrieval:
         """Run both retrievers side by side and fuse their lists."""

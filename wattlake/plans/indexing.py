@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.models.encoders import Encoder, hashing_encoder
-from wattlake.operators.chunking import EDITION, Chunker, cut_documents, edition_moves, with_chunk_ids
+from wattlake.operators.chunking import EDITION, Chunker, current_editions, cut_documents, edition_moves, with_chunk_ids
+from wattlake.operators.frames import union_all
 from wattlake.operators.ordered import first_per_key
 from wattlake.operators.postings import (
     INDEX_COLUMNS,
@@ -19,14 +20,16 @@ from wattlake.operators.postings import (
     weigh_terms,
     with_postings,
 )
-from wattlake.operators.skew import lookup_join
+from wattlake.operators.skew import keep_ids, lookup_join
 from wattlake.session import run_together
-from wattlake.sources.layouts import ByKey
 from wattlake.sources.scratch import pin
 from wattlake.sources.tables import Table, WriteId
 
 log = logging.getLogger(__name__)
 
+# Marks the versions of an index's entries that were written whole, and so hold nothing retired.
+_WHOLE = "whole"
+
 
 class KeywordStore:
     """The saved postings and term weights of a set of chunks."""
@@ -53,12 +56,32 @@ class IndexCounts(NamedTuple):
     chunks: int
 
 
+class IndexView(NamedTuple):
+    """An index at one moment.
+
+    ``chunks`` has each chunk's ``chunk_id``, source, page, text, vector and postings. ``editions`` has the id, path
+    and load time of every document, with or without chunks.
+    """
+
+    chunks: DataFrame
+    editions: DataFrame
+    weights: DataFrame
+
+    @property
+    def keywords(self) -> KeywordIndex:
+        """The keyword index of the chunks."""
+        return KeywordIndex(self.chunks, self.weights)
+
+
 class DocumentIndex:
     """A searchable collection of documents.
 
     One table, ``entries``, holds every chunk with its vector and postings, and a row without a chunk for each empty
-    page and document. Editions, vectors and postings therefore always change together. The table is divided by
-    document into buckets of about ``bucket_chunks`` rows, and a refresh rewrites only those that lose a document.
+    page and document. Editions, vectors and postings therefore always change together.
+
+    Replaced editions lie all over that table, so a refresh does not rewrite it. It appends the new entries and, for
+    each outgoing document, a note of its ``retired_rows`` that hides it from all readers. Once more than
+    ``purge_share`` of the rows are retired, the refresh writes the table anew without them.
     """
 
     def __init__(
@@ -67,68 +90,74 @@ class DocumentIndex:
         path: str,
         encoder: Encoder = hashing_encoder,
         chunker: Chunker = Chunker(),
-        bucket_chunks: int = 500_000,
+        purge_share: float = 0.1,
     ):
         self.spark = spark
         self.encoder = encoder
         self.chunker = chunker
-        self.entries = Table(spark, f"{path}/entries", ByKey("doc_id", bucket_chunks))
+        self.purge_share = purge_share
+        self.entries = Table(spark, f"{path}/entries")
         self.weights = Table(spark, f"{path}/weights")
 
-    def chunks(self) -> DataFrame:
-        """Every chunk with its ``chunk_id``, source, page, text, vector and postings."""
-        return _chunks_among(self.entries.read())
-
-    def editions(self) -> DataFrame:
-        """The path, id and load time of every indexed document, with or without chunks."""
-        return self.entries.read().filter("coalesce(page, 0) = 0 AND coalesce(chunk_no, 0) = 0").select(*EDITION)
-
-    def keywords(self) -> KeywordIndex:
-        """The keyword index of ``chunks``."""
-        return KeywordIndex(self.chunks(), self.weights.read())
-
-    def counts(self) -> IndexCounts:
-        """How many pages and chunks are indexed."""
-        opens_page = F.col("page").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0)
-        return IndexCounts(*self.entries.read().agg(F.count_if(opens_page), F.count("chunk_no")).first())
+    def read(self) -> IndexView:
+        """The index as it is now. Later changes do not affect it."""
+        live, _ = self._live()
+        return IndexView(_chunks_among(live), _editions_among(live), self.weights.read())
 
     def build(self, documents: DataFrame) -> IndexCounts:
         """Replace the index by one of all given documents, whatever their paths, in one pass without a shuffle."""
-        self.entries.overwrite(self._cut(documents).withColumn("embedding", self.encoder(F.col("chunk_text"))))
-        counts, _ = run_together(self.spark, self.counts, lambda: self._save_weights(count_terms(self.chunks())))
+        self._store_whole(self._cut(documents).withColumn("embedding", self.encoder(F.col("chunk_text"))))
+        stored = self.entries.read()
+        counts, _ = run_together(self.spark, lambda: _count(stored), lambda: self._reweigh(stored))
         log.info("indexed %d pages as %d chunks", *counts)
         return counts
 
     def refresh(self, documents: DataFrame) -> None:
-        """Take in new files and editions, leaving each path with the chunks of its current edition only.
+        """Take in new files and editions, leaving each of their paths with the chunks of its current edition only.
 
         Only incoming text is tokenized, and only text that the outgoing editions lack is embedded. A refresh that
         broke off is made good by the next, and one that finished changes nothing if repeated.
         """
-        offered = documents.select(*EDITION)
+        offered = pin(current_editions(documents.select(*EDITION)))
         if not self.entries.exists():
-            self.build(lookup_join(documents, edition_moves(offered.limit(0), offered), ["doc_id"], "left_semi"))
+            self.build(lookup_join(documents, offered, ["doc_id"], "left_semi"))
             return
+        live, retired = self._live()
         if not self.weights.has_applied(self._entries_version()):
-            self._save_weights(count_terms(self.chunks()))
-        moves = pin(edition_moves(self.editions(), offered))
+            self._reweigh(live)
+        held = lookup_join(_editions_among(live), offered, ["file_path"], "left_semi")
+        moves = pin(edition_moves(held, offered.frame))
         if not moves.rows:
             return
 
-        incoming = moves.derive(moves.frame.filter("is_incoming").select("doc_id"))
-        outgoing = moves.derive(moves.frame.filter("NOT is_incoming").select("doc_id"))
-        leaving = pin(lookup_join(self.entries.read(outgoing.frame), outgoing, ["doc_id"], "left_semi")).frame
+        incoming = moves.derive(moves.frame.filter("comes").select("doc_id"))
+        outgoing = moves.derive(moves.frame.filter("goes").select("doc_id"))
+        leaving = pin(keep_ids(self.entries.read(), outgoing, "doc_id"))
         fresh = self._cut(lookup_join(documents, incoming, ["doc_id"], "left_semi"))
-        arriving = pin(self._reuse_or_embed(fresh, leaving)).frame
-
-        def swap(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, outgoing, ["doc_id"], "left_anti").unionByName(arriving)
-
-        counts = recount_terms(self.weights.read(), _chunks_among(arriving), _chunks_among(leaving))
-        weights, _ = run_together(
-            self.spark, lambda: weigh_terms(counts), lambda: self.entries.rewrite(swap, outgoing.frame)
-        )
-        self.weights.overwrite(weights, self._entries_version())
+        arriving = self._reuse_or_embed(fresh, leaving.frame)
+        # A note would also hide a new edition that has the id of the old one.
+        reuses_ids = not moves.frame.filter("comes AND goes").isEmpty()
+        if reuses_ids or retired + leaving.rows > self.purge_share * self.entries.size:
+            self._store_whole(union_all([lookup_join(live, outgoing, ["doc_id"], "left_anti"), arriving]))
+        else:
+            notes = leaving.frame.groupBy("doc_id").agg(F.count("*").alias("retired_rows"))
+            self.entries.append(union_all([arriving, notes]))
+
+        arrived = keep_ids(self.entries.read(), incoming, "doc_id")
+        self._save_weights(recount_terms(self.weights.read(), _chunks_among(arrived), _chunks_among(leaving.frame)))
+
+    def _live(self) -> tuple[DataFrame, int]:
+        """The entries that are not retired, and how many are."""
+        stored, is_note = self.entries.read(), F.col("retired_rows").isNotNull()
+        if self.entries.has_applied(WriteId(_WHOLE, self.entries.version)):
+            return stored, 0
+        total = Observation()
+        notes = pin(stored.filter(is_note).observe(total, F.sum("retired_rows").alias("rows")), "doc_id")
+        return lookup_join(stored, notes, ["doc_id"], "left_anti"), total.get["rows"] or 0
+
+    def _store_whole(self, entries: DataFrame) -> None:
+        unretired = entries.withColumn("retired_rows", F.lit(None).cast("long"))
+        self.entries.overwrite(unretired, WriteId(_WHOLE, self.entries.version + 1))
 
     def _cut(self, documents: DataFrame) -> DataFrame:
         return with_postings(cut_documents(documents.select(*EDITION, "body"), self.chunker, keep_empty=True))
@@ -143,9 +172,21 @@ class DocumentIndex:
         """Marks weights as those of the entries as they are now."""
         return WriteId("entries", self.entries.version)
 
+    def _reweigh(self, entries: DataFrame) -> None:
+        self._save_weights(count_terms(_chunks_among(entries)))
+
     def _save_weights(self, counts: DataFrame) -> None:
         self.weights.overwrite(weigh_terms(counts), self._entries_version())
 
 
+def _count(entries: DataFrame) -> IndexCounts:
+    opens_page = F.col("page").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0)
+    return IndexCounts(*entries.agg(F.count_if(opens_page), F.count("chunk_no")).first())
+
+
+def _editions_among(entries: DataFrame) -> DataFrame:
+    return entries.filter("coalesce(page, 0) = 0 AND coalesce(chunk_no, 0) = 0").select(*EDITION)
+
+
 def _chunks_among(entries: DataFrame) -> DataFrame:
-    return with_chunk_ids(entries.filter(F.col("chunk_no").isNotNull()))
+    return with_chunk_ids(entries.filter(F.col("chunk_no").isNotNull()).drop("retired_rows"))

@@ -37,7 +37,7 @@ def index_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save chunks, vectors and a keyword index of all documents, and read the vector store back."""
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     index.build(_documents(spark, data_dir))
-    return index.chunks().select(*chunking.CHUNK_KEY, "file_path", "chunk_text", "embedding")
+    return index.read().chunks.select(*chunking.CHUNK_KEY, "file_path", "chunk_text", "embedding")
 
 
 def embed_with_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -56,9 +56,10 @@ def refresh_document_index(spark: SparkSession, data_dir: str, cutoff: datetime
     documents = _documents(spark, data_dir)
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     index.refresh(documents.filter(F.col("loaded_at") < cutoff))
-    editions_before, chunks_before = index.editions(), index.chunks()
+    before = index.read()
     index.refresh(documents.filter(F.col("loaded_at") >= cutoff))
-    return chunking.edition_changes(editions_before, chunks_before, index.editions(), index.chunks())
+    after = index.read()
+    return chunking.edition_changes(before.editions, before.chunks, after.editions, after.chunks)
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     index = DocumentIndex(spark, scratch_path(spark, "index"))
     arriving = read_dataset(spark, data_dir, "guide_docs", spread=True)
     replay(arriving, "doc_id", partial(documents.stream_index, index=index))
-    return index.chunks().select("file_path", "page", "chunk_no", "doc_id", "chunk_text")
+    return index.read().chunks.select("file_path", "page", "chunk_no", "doc_id", "chunk_text")
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ class Table:
         """How many changes the table has seen."""
         return self._current().number
 
+    @property
+    def size(self) -> int:
+        """About how many rows the table holds, known without reading it."""
+        return self._current().rows
+
     @property
     def schema(self) -> StructType:
         """The columns that appends must fit."""
