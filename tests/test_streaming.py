@@ -12,7 +12,7 @@ from wattlake.schemas import CORRECTION, FEED_RECORD, LANDED_READING, MESSAGE, R
 from wattlake.sources.tables import WriteId
 from wattlake.streaming import readings
 from wattlake.streaming.runner import Runner, await_all
-from wattlake.streaming.state import KeyedTable
+from wattlake.streaming.state import KeyedTable, SeenReadings
 
 
 class CrashingRunner(Runner):
@@ -92,12 +92,24 @@ def test_bounded_dedup_forgets_old_readings_and_ignores_clocks_set_ahead(lake, d
     deliver(job, LANDED_READING, landed((1, 0, 0), (2, 5000, 1), (3, 14, 14), (4, 20, 20)))
     timely, _ = deliver(job, LANDED_READING, landed((5, 14, 20), (6, 0, 20), (7, 13, 20)))
     assert timely.lastProgress.stateOperators[0].numRowsRemoved == 1
-    deliver(job, LANDED_READING, landed((8, 15, 21), (9, 5000, 21)))
+    deliver(job, LANDED_READING, landed((8, 15, 21), (9, 5000, 21)), crash=True)
+    deliver(job, LANDED_READING, landed((10, 15, 21)))
     assert_rows(lake.timely_readings.read().select("seq"), [(1,), (2,), (3,), (4,), (8,)])
     assert_rows(lake.late_readings.read().select("seq"), [(6,), (7,)])
     assert [readings.backfill_late(lake) for _ in range(2)] == [1, 0]
 
 
+def test_readings_count_as_seen_only_after_their_batch_succeeded(spark, lake):
+    seen = SeenReadings(spark, lake.path("seen"), compact_every=2)
+    for number in range(3):
+        batch = frame(spark, f"seq long, {READING}", [(seq, "M1", "Hall", 1.0, at(seq)) for seq in range(number + 1)])
+        with pytest.raises(ConnectionError), seen.admit(batch, WriteId("stream", number)):
+            raise ConnectionError("made-up crash")
+        with seen.admit(batch, WriteId("stream", number)) as unseen:
+            assert_rows(unseen.select("seq"), [(number,)])
+    assert len(seen.table.folders()) == 2
+
+
 def test_a_keyed_table_drops_superseded_rows_now_and_then(spark, lake):
     keyed = KeyedTable(lake.table("latest"), ["key"], compact_every=2)
     for number, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("a", 3)]]):

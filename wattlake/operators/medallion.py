@@ -12,6 +12,7 @@ from wattlake.functions.times import hour_start, instant_of, iso_micros
 from wattlake.operators import rules
 from wattlake.operators.ordered import first_per_key
 from wattlake.schemas import READING, READING_COLUMNS, READING_KEY
+from wattlake.sources.scratch import Pinned
 
 
 def as_readings(rows: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def prefilter(readings: DataFrame) -> DataFrame:
     return readings.filter(rules.PREFILTER.passes())
 
 
-def reading_key() -> Column:
+def _reading_key() -> Column:
     """Meter and time as one column, in which nulls match each other in a join."""
     return F.struct(*READING_KEY).alias("reading_key")
 
@@ -45,6 +46,18 @@ def first_copies(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, READING_KEY, ["seq"])
 
 
+def with_stored_seq(offered: Pinned, stored: DataFrame) -> DataFrame:
+    """Add to each offered reading the ``stored_seq`` of its stored copy, if any. Both sides hold each reading once.
+
+    While the offered readings measure small, the stored ones are only filtered by them and never shuffled.
+    """
+    known = stored.select(_reading_key(), F.col("seq").alias("stored_seq"))
+    if offered.is_small:
+        known = known.join(offered.for_join(offered.frame.select(_reading_key())), "reading_key", "left_semi")
+    keyed = offered.frame.select("*", _reading_key())
+    return keyed.join(offered.for_join(known), "reading_key", "left").drop("reading_key")
+
+
 def count_copies(readings: DataFrame) -> DataFrame:
     """``first_copies``, with the number of rows that each stands for in ``copies``."""
     return readings.groupBy(*READING_KEY).agg(

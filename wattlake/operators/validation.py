@@ -61,6 +61,12 @@ def validate(feed: DataFrame, payload: str = "payload") -> DataFrame:
     return _computed_once(coerced, feed.columns, {**values, "errors": errors})
 
 
+def for_routing(validated: DataFrame, payload: str = "payload") -> DataFrame:
+    """Only what ``accepted`` and ``dead_letters`` need of ``validate``, which is much less to cache for both."""
+    if_rejected = F.when(F.col("errors") != "", F.col(payload)).alias(payload)
+    return validated.select("seq", *READING_COLUMNS, "errors", if_rejected)
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The valid records of ``validate`` as readings."""
     return validated.filter(F.col("errors") == "").select("seq", *READING_COLUMNS)
@@ -113,6 +119,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def for_sorting_out(decoded: DataFrame) -> DataFrame:
+    """Only what ``fit_readings`` and ``unfit_messages`` need of ``decode_messages``."""
+    if_unfit = {name: F.when(F.col("status") != "ok", F.col(name)) for name in ("msg_key", "msg_value")}
+    return decoded.withColumns(if_unfit).drop("meter_key")
+
+
 def fit_readings(decoded: DataFrame) -> DataFrame:
     """The ``ok`` rows of ``decode_messages`` as readings."""
     return decoded.filter(F.col("status") == "ok").select("seq", *READING_COLUMNS)

@@ -35,9 +35,9 @@ class DailySilver:
         if not table.exists():
             table.overwrite(offered)
             return
-        stored = table.read(landed).select(medallion.reading_key(), F.col("seq").alias("stored_seq"))
-        compared = offered.select("*", medallion.reading_key()).join(stored, "reading_key", "left")
-        winners = pin(compared.filter("stored_seq IS NULL OR seq < stored_seq").drop("reading_key")).frame
+        firsts = pin(offered)
+        compared = medallion.with_stored_seq(firsts, table.read(firsts.frame))
+        winners = pin(compared.filter("stored_seq IS NULL OR seq < stored_seq")).frame
         displaced = winners.filter("stored_seq IS NOT NULL").select(F.col("stored_seq").alias("seq"), "reading_ts")
         added = winners.drop("stored_seq")
         table.rewrite(lambda days: days.join(displaced.select("seq"), "seq", "left_anti").unionByName(added), displaced)

@@ -31,8 +31,7 @@ def ingest(
     feed: DataFrame, messages: Destination, dead_letters: Destination, write_id: WriteId | None = None
 ) -> IngestCounts:
     """Validate raw records once and append each to exactly one destination: as a keyed message or a dead letter."""
-    judged = validation.validate(feed.select("seq", "payload"))
-    with cached(judged.withColumn("payload", F.when(F.col("errors") != "", F.col("payload")))) as validated:
+    with cached(validation.for_routing(validation.validate(feed))) as validated:
         counts = IngestCounts(
             messages.append(validation.encode_messages(validation.accepted(validated)), write_id),
             dead_letters.append(validation.dead_letters(validated), write_id),

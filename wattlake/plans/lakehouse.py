@@ -58,8 +58,7 @@ def build_silver_from_messages(
 
     ``check`` sees the new rows once they are written; by raising, it leaves silver as it was.
     """
-    only_if_unfit = {name: F.when(F.col("status") != "ok", F.col(name)) for name in ("msg_key", "msg_value")}
-    with cached(validation.decode_messages(messages).withColumns(only_if_unfit).drop("meter_key")) as decoded:
+    with cached(validation.for_sorting_out(validation.decode_messages(messages))) as decoded:
         unfit = lake.unfit_messages.overwrite(validation.unfit_messages(decoded))
         stored = lake.silver.overwrite(medallion.to_silver(validation.fit_readings(decoded)), check=check)
     verify_schema_enforcement(lake.silver)

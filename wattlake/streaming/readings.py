@@ -1,4 +1,8 @@
-"""Keeping the reading tables current from live streams. Every job returns the queries it started."""
+"""Keeping the reading tables current from live streams. Every job returns the queries it started.
+
+A job adds to what its tables hold and knows only the readings of its own checkpoint. To replay a source from its
+start under a new checkpoint, clear those tables first.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +19,10 @@ from wattlake.plans.ingest import ingest
 from wattlake.plans.lake import Lake
 from wattlake.plans.lakehouse import merge_into
 from wattlake.schemas import READING_COLUMNS, READING_KEY
-from wattlake.sources.scratch import cached
+from wattlake.sources.scratch import cached, pin
 from wattlake.sources.tables import Table, WriteId
 from wattlake.streaming.runner import BatchWriter, Runner
-from wattlake.streaming.state import first_arrivals
+from wattlake.streaming.state import SeenReadings, first_arrivals
 
 
 def stream_ingest(feed: DataFrame, runner: Runner, lake: Lake) -> list[StreamingQuery]:
@@ -30,18 +34,27 @@ def stream_ingest(feed: DataFrame, runner: Runner, lake: Lake) -> list[Streaming
     return [runner.start("ingest", feed, route)]
 
 
-def _new_silver(readings: DataFrame) -> DataFrame:
-    """No watermark: a copy is recognised however late it comes, at the price of one state entry for each reading."""
-    return first_arrivals(readings, READING_KEY, ["seq"]).filter(rules.SILVER.passes())
+def _new_silver_only(name: str, runner: Runner, lake: Lake, write: BatchWriter) -> BatchWriter:
+    """Pass on the readings of a batch that belong in silver and that the query ``name`` has not met before."""
+    seen = SeenReadings(lake.spark, f"{runner.checkpoints}/{name}-seen")
+
+    def write_new(readings: DataFrame, write_id: WriteId) -> None:
+        with seen.admit(readings, write_id) as unseen:
+            write(unseen.filter(rules.SILVER.passes()), write_id)
+
+    return write_new
 
 
 def stream_silver(messages: DataFrame, runner: Runner, lake: Lake) -> list[StreamingQuery]:
     """Append each reading of a live topic to silver once, setting aside messages that do not fit."""
-    decoded = validation.decode_messages(messages)
-    return [
-        runner.follow("silver", _new_silver(validation.fit_readings(decoded)), lake.silver),
-        runner.start("unfit_messages", validation.unfit_messages(decoded), lake.unfit_messages.append),
-    ]
+    add_to_silver = _new_silver_only("silver", runner, lake, lake.silver.append)
+
+    def sort_out(batch: DataFrame, write_id: WriteId) -> None:
+        with cached(batch) as decoded:
+            lake.unfit_messages.append(validation.unfit_messages(decoded), write_id)
+            add_to_silver(validation.fit_readings(decoded), write_id)
+
+    return [runner.start("silver", validation.for_sorting_out(validation.decode_messages(messages)), sort_out)]
 
 
 def stream_bounded_dedup(landed: DataFrame, runner: Runner, lake: Lake, hours: int = 6) -> list[StreamingQuery]:
@@ -66,9 +79,9 @@ def backfill_late(lake: Lake) -> int:
     Run it while the stream is stopped. Running it again adds nothing.
     """
     timely, diverted = lake.timely_readings, lake.late_readings.read()
-    firsts = first_per_key(diverted, READING_KEY, ["ingested_at", "seq"]).select("*", medallion.reading_key())
-    stored = timely.read(diverted).select(medallion.reading_key())
-    return timely.append(medallion.as_readings(firsts.join(stored, "reading_key", "left_anti")))
+    firsts = pin(medallion.as_readings(first_per_key(diverted, READING_KEY, ["ingested_at", "seq"])))
+    compared = medallion.with_stored_seq(firsts, timely.read())
+    return timely.append(compared.filter(F.col("stored_seq").isNull()).drop("stored_seq"))
 
 
 def stream_upsert(corrections: DataFrame, runner: Runner, silver: Table) -> list[StreamingQuery]:
@@ -86,26 +99,29 @@ def _accumulate(
     """Add the roll-up of each batch of new readings to the parts of a stored roll-up that it touches."""
 
     def add(batch: DataFrame, write_id: WriteId) -> int:
-        with cached(roll_up(batch)) as added:
-            if table.exists():
-                return table.rewrite(lambda stored: combine(stored.unionByName(added)), added, write_id)
-            return table.overwrite(added, write_id)
+        added = roll_up(batch)
+        if table.exists():
+            return table.rewrite(lambda stored: combine(stored.unionByName(added)), added, write_id)
+        return table.overwrite(added, write_id)
 
     return add
 
 
 def stream_gold(feed: DataFrame, runner: Runner, lake: Lake) -> list[StreamingQuery]:
     """Keep gold current from the raw feed, counting each valid reading once and dead-lettering the rejects."""
-    validated = validation.validate(feed)
-    add_to_gold = _accumulate(lake.gold, medallion.to_gold, medallion.combine_gold)
-    return [
-        runner.follow("gold", _new_silver(validation.accepted(validated)), lake.gold, add_to_gold),
-        runner.start("dead_letters", validation.dead_letters(validated), lake.dead_letters.append),
-    ]
+    add_to_totals = _accumulate(lake.gold, medallion.to_gold, medallion.combine_gold)
+    add_to_gold = _new_silver_only("gold", runner, lake, add_to_totals)
+
+    def route(batch: DataFrame, write_id: WriteId) -> None:
+        with cached(batch) as validated:
+            lake.dead_letters.append(validation.dead_letters(validated), write_id)
+            add_to_gold(validation.accepted(validated), write_id)
+
+    return [runner.start("gold", validation.for_routing(validation.validate(feed)), route)]
 
 
 def stream_hourly(messages: DataFrame, runner: Runner, lake: Lake) -> list[StreamingQuery]:
     """Keep each building's hourly consumption current. A late reading rewrites only the day it belongs to."""
-    readings = _new_silver(validation.fit_readings(validation.decode_messages(messages)))
+    readings = validation.fit_readings(validation.decode_messages(messages))
     add_to_hours = _accumulate(lake.hourly, medallion.to_hourly, medallion.combine_hourly)
-    return [runner.follow("hourly", readings, lake.hourly, add_to_hours)]
+    return [runner.start("hourly", readings, _new_silver_only("hourly", runner, lake, add_to_hours))]

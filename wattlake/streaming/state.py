@@ -1,15 +1,20 @@
-"""Stateful building blocks: first arrivals, and tables that follow an updating aggregate."""
+"""What streams remember: first arrivals in Spark's state or in a table, and the updates of an aggregate."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlake.operators.medallion import first_copies, with_stored_seq
 from wattlake.operators.ordered import first_per_key
+from wattlake.schemas import READING_KEY
+from wattlake.sources.layouts import ByDay
+from wattlake.sources.scratch import cached, pin
 from wattlake.sources.tables import Table, WriteId
 from wattlake.streaming.runner import Runner
 
@@ -30,6 +35,38 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     return seen.filter("is_new").select(*keys, "first.*").select(*stream.columns)
 
 
+class SeenReadings:
+    """The key of every reading that a stream has met, so that a copy is recognised however late it comes.
+
+    As Spark state, these keys would grow on the executors for ever. Here they lie in a table divided by day, and a
+    batch reads only the days on which it was measured. Every ``compact_every`` batches those days are packed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
+        self.table = Table(spark, path, ByDay("reading_ts"))
+        self.compact_every = compact_every
+
+    @contextmanager
+    def admit(self, readings: DataFrame, write_id: WriteId) -> Iterator[DataFrame]:
+        """Give a block the first copies of a batch's unseen readings, which count as seen once it has succeeded."""
+        firsts = pin(first_copies(readings))
+        if not self.table.exists():
+            yield firsts.frame
+            self._remember(firsts.frame, write_id)
+            return
+        compared = with_stored_seq(firsts, self.table.read(firsts.frame))
+        with cached(compared.filter(F.col("stored_seq").isNull()).drop("stored_seq")) as unseen:
+            yield unseen
+            self._remember(unseen, write_id)
+
+    def _remember(self, unseen: DataFrame, write_id: WriteId) -> None:
+        keys = unseen.select("seq", *READING_KEY)
+        if (self.table.version + 1) % self.compact_every == 0 and self.table.exists():
+            self.table.rewrite(lambda stored: stored.unionByName(keys), keys, write_id)
+        else:
+            self.table.append(keys, write_id)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of the latest row for each key, fed by an aggregate in update mode.
