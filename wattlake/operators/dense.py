@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,29 +26,45 @@ def usable_vectors(rows: DataFrame, id_column: str, size: int = EMBEDDING_SIZE)
     return rows.filter(is_usable(F.col("embedding"), size)).select(F.col(id_column).alias("id"), "embedding")
 
 
-def nearest_kernel(k: int) -> Kernel:
-    """Finds each query's ``k`` nearest items, the lower id among equals."""
+def nearest_kernel(k: int, exact: bool = True) -> Kernel:
+    """Finds each query's ``k`` nearest items by matrix products, and measures only those term by term.
+
+    If ``exact``, the lower id wins among equals. Otherwise near ties fall either way, in about half the time.
+    """
 
     def nearest(queries: pa.Table, items: pa.Table) -> Matches:
         asked, stored = to_matrix(queries["embedding"]), to_matrix(items["embedding"])
+        choose = (_choose_exactly if exact else _choose_roughly)(stored, min(k, len(stored)))
         step = max(1, _MATRIX_CELLS // len(stored))
-        parts = []
-        for first in range(0, len(asked), step):
-            asking, found, distances = _nearest_rows(asked[first : first + step], stored, min(k, len(stored)))
-            parts.append((asking + first, found, distances))
-        return tuple(np.concatenate(column) for column in zip(*parts))
+        chosen = np.vstack([choose(asked[first : first + step]) for first in range(0, len(asked), step)])
+        asking, found = np.repeat(np.arange(len(asked)), chosen.shape[1]), chosen.ravel()
+        return asking, found, _measure(asked, asking, stored, found)
 
     return nearest
 
 
-def _nearest_rows(asked: np.ndarray, stored: np.ndarray, k: int) -> Matches:
-    """Rank by one matrix product, and measure only the ``k`` chosen items of each query term by term."""
-    ranks = comparable(_reliable_distances(asked, stored, k))
-    cut = _kth_lowest(ranks, k)
-    nearer, tied = ranks < cut, ranks == cut
-    places_left = k - nearer.sum(axis=1, keepdims=True)
-    asking, found = np.nonzero(nearer | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left)))
-    return asking, found, _measure(asked, asking, stored, found)
+def _choose_exactly(stored: np.ndarray, k: int) -> Callable[[np.ndarray], np.ndarray]:
+    def choose(asked: np.ndarray) -> np.ndarray:
+        ranks = comparable(_reliable_distances(asked, stored, k))
+        cut = _kth_lowest(ranks, k)
+        nearer, tied = ranks < cut, ranks == cut
+        places_left = k - nearer.sum(axis=1, keepdims=True)
+        chosen = nearer | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
+        return np.flatnonzero(chosen).reshape(-1, k) % len(stored)
+
+    return choose
+
+
+def _choose_roughly(stored: np.ndarray, k: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Single precision is enough once the vectors are moved to the middle of the items."""
+    middle = stored.mean(axis=0)
+    near = (stored - middle).astype(np.float32)
+
+    def choose(asked: np.ndarray) -> np.ndarray:
+        distances = squared_distances((asked - middle).astype(np.float32), near)
+        return np.argpartition(distances, k - 1, axis=1)[:, :k].copy()
+
+    return choose
 
 
 def _reliable_distances(asked: np.ndarray, stored: np.ndarray, k: int) -> np.ndarray:
