@@ -77,7 +77,8 @@ def test_gold_does_not_depend_on_the_answers(spark, lake):
 def test_recovered_readings_are_published_but_never_donate(spark, lake):
     assert ingest.ingest(feed(spark, "", "Hall", 7), lake.messages, lake.dead_letters) == (1, 2)
     assert_rows(ingest.replay_dead_letters(lake).select("seq", "donor_seq"), [(0, None), (2, 1)])
-    ingest.ingest(feed(spark, None, first_seq=3), lake.messages, lake.dead_letters)
+    for _ in range(2):
+        ingest.ingest(feed(spark, None, first_seq=3), lake.messages, lake.dead_letters)
     assert_rows(ingest.replay_dead_letters(lake).select("seq", "donor_seq"), [(0, None), (3, 1)])
     assert_rows(ingest.consume(lake.messages.read()).select("seq", "building"), [(n, "Hall") for n in (1, 2, 3)])
     assert_rows(lake.dead_letters.read().select("seq"), [(0,)])

@@ -56,6 +56,12 @@ def test_repeated_write_does_nothing(spark, table):
     assert [Table(spark, table.path).append(rows, write_id) for write_id in writes] == [1, 1, 0, 0, 1]
 
 
+def test_a_reopened_table_finds_its_latest_version(spark, table):
+    for _ in range(11):
+        table.clear()
+    assert Table(spark, table.path).version == 12
+
+
 def test_writer_that_was_overtaken_fails(spark, table):
     def overtaken(stored):
         Table(spark, table.path).append(frame(spark, SCHEMA, [(2, "two")]))

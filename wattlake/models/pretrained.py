@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from wattlake.errors import MissingInput
+from wattlake.errors import MissingInput, WattlakeError
 from wattlake.functions.vectors import unit_rows
 from wattlake.models.encoders import BatchModel, Encoder, LearnedEncoder, batch_encoder, hashing_encoder
 from wattlake.models.reranker import LearnedScorer
@@ -25,6 +24,7 @@ from wattlake.sources import files
 
 NETWORK_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
 
+_MAX_FILE_BYTES = 512 * 1024 * 1024
 _WINDOWS_PER_CALL = 32
 
 
@@ -66,13 +66,18 @@ class Network:
             yield np.array(owners), mask, self.run({"input_ids": ids, "token_type_ids": types, "attention_mask": mask})
 
 
+def _read_model_file(spark: SparkSession, path: str) -> bytes:
+    if not files.exists(spark, path):
+        raise MissingInput(f"there is no model file at {path}")
+    if files.size_in_bytes(spark, path) > _MAX_FILE_BYTES:
+        raise WattlakeError(f"{path} is too large to broadcast; let the executors load the model by name instead")
+    return files.read_bytes(spark, path)
+
+
 def _ship(spark: SparkSession, folder: str, window: int) -> Callable[[], Network]:
-    """Send a model's folder to the executors, and return what opens it there."""
-    folder = folder.rstrip("/")
-    for name in (NETWORK_FILE, TOKENIZER_FILE):
-        if not files.exists(spark, f"{folder}/{name}"):
-            raise MissingInput(f"there is no {name} in {folder}")
-    spark.sparkContext.addFile(folder, recursive=True)
+    """Send a model's files to the executors, and return what opens them there."""
+    contents = {name: _read_model_file(spark, f"{folder}/{name}") for name in (NETWORK_FILE, TOKENIZER_FILE)}
+    shared = spark.sparkContext.broadcast(contents)
 
     def open_network() -> Network:
         # Spark already runs one task on each core.
@@ -80,13 +85,12 @@ def _ship(spark: SparkSession, folder: str, window: int) -> Callable[[], Network
         import onnxruntime
         from tokenizers import Tokenizer
 
-        local = SparkFiles.get(folder.rpartition("/")[2])
-        tokenizer = Tokenizer.from_file(f"{local}/{TOKENIZER_FILE}")
+        tokenizer = Tokenizer.from_buffer(shared.value[TOKENIZER_FILE])
         tokenizer.no_padding()
         tokenizer.enable_truncation(window)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-        session = onnxruntime.InferenceSession(f"{local}/{NETWORK_FILE}", options)
+        session = onnxruntime.InferenceSession(shared.value[NETWORK_FILE], options)
         wanted = [declared.name for declared in session.get_inputs()]
         return Network(tokenizer, lambda arrays: session.run(None, {name: arrays[name] for name in wanted})[0])
 

@@ -14,10 +14,11 @@ from wattlake.sources.scratch import pin
 def recover_buildings(dead_letters: DataFrame, valid_readings: DataFrame) -> DataFrame:
     """Give dead letters that lack only a usable building the one of their meter's previous valid reading.
 
-    Returns every dead letter with its ``errors`` and whether it was ``recovered``. If so, the row also has the
-    ``donor_seq`` and the complete reading.
+    Returns every dead letter once, with its ``errors`` and whether it was ``recovered``. If so, the row also has
+    the ``donor_seq`` and the complete reading.
     """
-    letters = pin(validate(dead_letters.select("seq", "data"), "data").drop("data", "building")).frame
+    judged = validate(dead_letters.select("seq", "data"), "data").drop("data", "building")
+    letters = pin(judged.distinct()).frame
     lacks_building = F.col("errors").startswith("building:") & ~F.col("errors").contains(ERROR_SEPARATOR)
     wanted = letters.filter(lacks_building).select("meter_id", "seq")
     donors = valid_readings.select("meter_id", "seq", F.struct("seq", "building").alias("offer"))

@@ -26,21 +26,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
-def count_matches(spark: SparkSession, folder: str, prefix: str) -> int:
-    """How many entries of a folder have a name that starts with ``prefix``."""
-    return len(_entries(spark, folder, prefix))
-
-
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that start with ``prefix``, sorted."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, prefix))
+    return [entry.getPath().getName() for entry in _sorted_entries(spark, folder, prefix)]
+
+
+def last_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The last of ``list_names``, without fetching the others."""
+    entries = _sorted_entries(spark, folder, prefix)
+    return entries[-1].getPath().getName() if entries else None
 
 
-def _entries(spark: SparkSession, folder: str, prefix: str):
-    system, located = _locate(spark, folder)
-    if not system.exists(located):
-        return []
-    return system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*"))
+def _sorted_entries(spark: SparkSession, folder: str, prefix: str):
+    system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return system.globStatus(pattern) or []
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

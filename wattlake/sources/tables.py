@@ -208,7 +208,7 @@ class Table:
 
     def _current(self) -> _Version:
         if self._known is None or files.exists(self.spark, self._version_path(self._known.number + 1)):
-            latest = files.count_matches(self.spark, f"{self.path}/_versions", "v")
-            stored = json.loads(files.read_bytes(self.spark, self._version_path(latest))) if latest else {}
+            latest = files.last_name(self.spark, f"{self.path}/_versions", "v")
+            stored = json.loads(files.read_bytes(self.spark, f"{self.path}/_versions/{latest}")) if latest else {}
             self._known = _Version(**stored)
         return self._known
