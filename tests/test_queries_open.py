@@ -227,7 +227,8 @@ def test_vector_cells_have_settled(trial):
 
 
 def test_load_profiles_have_settled(trial):
-    means = ", ".join(f"avg(consumption_kwh) FILTER (epoch(reading_ts)::BIGINT // 21600 % 4 = {n})" for n in range(4))
+    block = "epoch_us(reading_ts) // 21600000000 % 4"
+    means = ", ".join(f"avg(consumption_kwh) FILTER ({block} = {number})" for number in range(4))
     all_meters = trial.sql(f"WITH {CLEAN} SELECT meter_id, {means} FROM clean GROUP BY 1")
     meters = [row for row in all_meters if None not in row]
     found = trial.table(learning.load_profile_clusters)
