@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -99,9 +99,18 @@ def pin(rows: Rows, *needed: str) -> Pinned:
     """Compute a result, or at least its ``needed`` columns, once. This cuts its lineage and measures it."""
     if isinstance(rows, Pinned):
         return rows
-    rows = rows.select(*needed) if needed else rows
-    spark = rows.sparkSession
+    return _write_measured(rows.select(*needed) if needed else rows, scratch_path(rows.sparkSession, "pinned"))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> Pinned:
+    """Pin the result of a computation, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, "pinned")
+    with scratch_block(spark):
+        return _write_measured(compute(), path)
+
+
+def _write_measured(rows: DataFrame, path: str) -> Pinned:
+    spark = rows.sparkSession
     row_bytes = reduce(add, (_bytes_in_memory(rows[field.name], field.dataType) for field in rows.schema))
     size = Observation()
     rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes + _WORD).alias("bytes")).write.parquet(path)
