@@ -17,7 +17,10 @@ _ITEMS_PER_ROW = 200
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Run a generator over each task's rows, which come and go as tuples. Arrays of numbers are NumPy arrays."""
+    """Run a generator over each task's rows, which come and go as tuples.
+
+    Arrays of whole numbers are NumPy arrays, so they must hold no nulls.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _to_batches(transform(_to_rows(batches)), arrow_schema), schema)
 
@@ -29,9 +32,9 @@ def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _to_values(column: pa.Array) -> list:
-    if not pa.types.is_list(column.type):
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
         return column.to_pylist()
-    numbers = column.values.to_numpy(zero_copy_only=False)
+    numbers = column.values.to_numpy()
     return [numbers[start:end] for start, end in pairwise(column.offsets.to_pylist())]
 
 

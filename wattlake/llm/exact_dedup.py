@@ -25,6 +25,7 @@ from wattlake.sources.scratch import pin
 
 # Four bytes of length, eight of hash and four of salt.
 _SUBTREE_BYTES = 16
+# Each id is wrapped in a struct because it may be null.
 _MEMBERS = "members array<struct<id: bigint>>"
 
 
