@@ -129,7 +129,7 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
 
 def _date(value: Column, cipher: Cipher, order: str) -> Column:
     """``order`` is that of year, month and day. A day gets the same pseudonym in every order."""
-    parts = F.split(value, r"\D").cast("array<int>")
+    parts = words(value, r"\d+").cast("array<int>")
     day = F.format_string("%04d-%02d-%02d", *(parts[order.index(unit)] for unit in "ymd")).try_cast("date")
     rank = F.datediff(day, F.lit(_FIRST_DAY))
 
