@@ -1,7 +1,7 @@
 """Finding licence notices through a positional index of their rarest words.
 
-Each template is indexed by the words that are rarest in the corpus, with their offsets. Such a word in a document
-votes for the place where the template would start. Where enough votes agree, the key phrases are verified.
+Each template is indexed by the mandatory words that are rarest in the corpus, with their offsets. Such a word in a
+document votes for the place where the template would start. Where all its words agree, the key phrases are verified.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from wattlake.llm.rows import annotate
 
 # In lower-cased text: a run of digits, letters and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANCHORS_PER_PHRASE = 2
+_ANCHORS = 2
 # How many words a key phrase may stand outside the template's span, to allow for inserted words.
 _SLACK = 4
 
@@ -69,20 +69,21 @@ def _inverse_document_frequencies(docs: DataFrame, found: Column, vocabulary: se
 
 
 def _index(template: Template, rarity: Mapping[str, float]) -> tuple[dict[int, str], dict]:
-    """A template's anchor words by offset, and what is needed to verify it. Any one key phrase makes a quorum."""
+    """The rarest words of a template's rarest key phrase, by their offsets, and what is needed to verify it."""
     spelled = _words_of(template.text)
     phrases = [_words_of(phrase) for phrase in template.key_phrases] or [spelled]
-    anchors = {}
-    for phrase in phrases:
+
+    def rarest_words(phrase: list[str]) -> dict[int, str]:
         start = next((at for at in range(len(spelled)) if spelled[at : at + len(phrase)] == phrase), None)
         if start is None or not phrase:
             raise ValueError(f"a key phrase of {template.label} has no words or is not part of its text")
-        offsets = sorted(range(start, start + len(phrase)), key=lambda offset: -rarity[spelled[offset]])
-        anchors |= {offset: spelled[offset] for offset in offsets[:_ANCHORS_PER_PHRASE]}
+        return dict(sorted(enumerate(phrase, start), key=lambda placed: -rarity[placed[1]])[:_ANCHORS])
+
+    anchors = max(map(rarest_words, phrases), key=lambda chosen: sum(map(rarity.get, chosen.values())))
     total = sum(rarity[word] for word in spelled)
     return anchors, {
         "label": template.label,
-        "quorum": min(_ANCHORS_PER_PHRASE, *map(len, phrases)),
+        "quorum": len(anchors),
         "slack": _SLACK if template.key_phrases else 0,
         "phrases": [f" {' '.join(phrase)} " for phrase in phrases],
         "terms": [{"word": word, "weight": rarity[word] / total} for word in spelled],
