@@ -1,23 +1,14 @@
-"""Stand-in model files for the two queries that need pretrained weights, which this machine does not have.
-
-Word vectors are learned from ``stored_chunks`` with Spark and written as one-layer ONNX networks with the inputs and
-outputs of a BERT export. The library then loads and runs them exactly as it would a published model.
-"""
+"""Made-up model files for tests: one-layer ONNX networks with the inputs and outputs of a BERT export."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from wattlake.models.encoders import LearnedEncoder
 from wattlake.models.pretrained import NETWORK_FILE, TOKENIZER_FILE
-from wattlake.queries import documents, search
-from wattlake.sources import files
-from wattlake.sources.datasets import read_dataset
-from wattlake.sources.scratch import scratch_path
 
 _SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 _FLOAT, _INT64 = 1, 7
@@ -85,33 +76,18 @@ def pair_network(vectors: np.ndarray) -> bytes:
     return _network(vectors, ["input_ids", "attention_mask", "token_type_ids"], nodes)
 
 
-def write_model(spark: SparkSession, learned: LearnedEncoder, network) -> str:
-    """Write a model folder to shared scratch space and return its path."""
-    numbers = {token: number for number, token in enumerate([*_SPECIAL_TOKENS, *learned.vocabulary])}
+def write_model(folder: Path, vocabulary: Sequence[str], vectors: np.ndarray, network) -> str:
+    """Write a model folder and return its path."""
+    numbers = {token: number for number, token in enumerate([*_SPECIAL_TOKENS, *vocabulary])}
     tokenizer = Tokenizer(models.WordLevel(numbers, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     marks = [(token, numbers[token]) for token in ("[CLS]", "[SEP]")]
     tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A [SEP]", "[CLS] $A [SEP] $B:1 [SEP]:1", marks)
-    special = np.zeros((len(_SPECIAL_TOKENS), learned.vectors.shape[1]))
+    special = np.zeros((len(_SPECIAL_TOKENS), vectors.shape[1]))
     special[numbers["[SEP]"], 0] = 1e-3
 
-    folder = scratch_path(spark, "model")
-    files.create_file(spark, f"{folder}/{TOKENIZER_FILE}", tokenizer.to_str().encode())
-    files.create_file(spark, f"{folder}/{NETWORK_FILE}", network(np.vstack([special, learned.vectors])))
-    return folder
-
-
-def _stand_in(spark: SparkSession, sf_dir: str, network) -> str:
-    learned = LearnedEncoder.fit(read_dataset(spark, sf_dir, "stored_chunks", spread=True))
-    return write_model(spark, learned, network)
-
-
-def neural_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Embed and save all chunks and questions with the stand-in sentence encoder."""
-    return documents.embed_with_model(spark, sf_dir, _stand_in(spark, sf_dir, sentence_network))
-
-
-def neural_rerank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rerank the candidates of every logged search with the stand-in cross-encoder."""
-    return search.rerank_candidates(spark, sf_dir, _stand_in(spark, sf_dir, pair_network))
+    folder.mkdir()
+    (folder / TOKENIZER_FILE).write_text(tokenizer.to_str())
+    (folder / NETWORK_FILE).write_bytes(network(np.vstack([special, vectors])))
+    return str(folder)

@@ -33,6 +33,32 @@ def test_lakehouse(run, lake, odd_dir):
     assert_matches_sql(lake.gold.read(), odd_dir, lakehouse_sql.LAKEHOUSE_JOB_SQL)
 
 
+def test_lakehouse_in_a_standard_format(spark, run, odd_dir, tmp_path):
+    inputs = "--readings {data}/meter_readings.parquet --corrections {data}/reading_corrections.parquet"
+    assert run("lakehouse --lake {lake} --table-format orc --gold {tmp}/totals " + inputs) == 0
+    assert_matches_sql(spark.read.orc(str(tmp_path / "totals")), odd_dir, lakehouse_sql.LAKEHOUSE_JOB_SQL)
+
+
+def test_loading_bronze_twice_leaves_each_record_once(spark, run, lake, odd_dir):
+    for _ in range(2):
+        assert run("bronze --lake {lake} --feed {data}/reading_feed.parquet") == 0
+    assert lake.bronze.size + lake.misfit_records.size == spark.read.parquet(f"{odd_dir}/reading_feed.parquet").count()
+
+
+def test_live_lakehouse(run, lake, odd_dir, tmp_path):
+    for name in ("reading_feed", "reading_corrections"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path / name)
+    assert run("live --lake {lake} --feed {tmp}/reading_feed --corrections {tmp}/reading_corrections --free-after 1") == 0
+    assert_matches_sql(lake.gold.read(), odd_dir, streams_sql.LIVE_LAKEHOUSE_JOB_SQL)
+
+
+def test_answering_from_a_reembedded_store_with_other_settings(run, lake):
+    assert run("reembed --chunks {data}/stored_chunks.parquet --store {tmp}/store") == 0
+    assert run("answer --lake {lake} --store {tmp}/store --ask pump --k 8 --top-n 7 --fusion-constant 1") == 0
+    assert len(lake.answers.read().first().source_chunk_ids) == 7
+
+
 def test_promote(run, lake, odd_dir):
     assert run("promote --lake {lake} --readings {data}/meter_readings.parquet") == 0
     assert_matches_sql(lake.gold.read(), odd_dir, quality_sql.PROMOTE_PASSING_BATCHES_SQL)
@@ -43,6 +69,8 @@ def test_a_chain_takes_up_after_a_single_stage_and_fails_with_the_gate(run, lake
     corrections = "--corrections {data}/reading_corrections.parquet"
     assert run("run end-to-end --lake {lake} --key monday --min-rows 1000 " + corrections) == 1
     assert lake.messages.version == 1 and lake.gold.exists() and not lake.answers.exists()
+    assert run("publish-audit --audit {lake}/audit --destination {lake}/published") == 0
+    assert lake.table("published").size == 10
 
 
 def test_asking_a_folder_of_files(run, tmp_path, capsys):

@@ -2,9 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame
+from wattlake.errors import IndexMismatch
+from wattlake.models.encoders import NamedEncoder
+from wattlake.operators.chunking import Chunker
 from wattlake.operators.postings import KeywordIndex
+from wattlake.plans.answering import Answerer
 from wattlake.plans.indexing import DocumentIndex
-from wattlake.schemas import DOCUMENT
+from wattlake.plans.vector_store import VectorStore
+from wattlake.schemas import DOCUMENT, STORED_CHUNK
 
 FIRST = [(1, "a", at(1), "pump valve\f\fboiler"), (2, "b", at(1), "solar pump"), (3, "c", at(5), None)]
 SECOND = [(4, "a", at(2), "tariff\fpump valve"), (5, "c", at(2), "an older edition"), (6, "d", at(2), "pump pump")]
@@ -13,7 +18,7 @@ CURRENT = [(2, "solar pump"), (4, "tariff"), (4, "pump valve"), (6, "pump pump")
 
 def stamping(stamp: float):
     """An encoder that shows which run embedded a text."""
-    return lambda text: F.when(text.isNotNull(), F.array(F.lit(stamp).cast("float")))
+    return NamedEncoder("stamping", lambda text: F.when(text.isNotNull(), F.array(F.lit(stamp).cast("float"))))
 
 
 def assert_is_current(index: DocumentIndex) -> None:
@@ -74,3 +79,25 @@ def test_a_refresh_that_broke_off_is_made_good(spark, lake, monkeypatch):
         index.refresh(frame(spark, DOCUMENT, SECOND))
     index.refresh(frame(spark, DOCUMENT, SECOND))
     assert_is_current(index)
+
+
+def test_another_encoder_or_chunker_is_refused(spark, lake):
+    path, second = lake.path("index"), frame(spark, DOCUMENT, SECOND)
+    DocumentIndex(spark, path, stamping(1).encode).build(frame(spark, DOCUMENT, FIRST))
+    with pytest.raises(IndexMismatch, match="encoder"):
+        Answerer.over(DocumentIndex(spark, path))
+    with pytest.raises(IndexMismatch, match="encoder"):
+        DocumentIndex(spark, path, stamping(2).encode).refresh(second)
+    with_other_chunker = DocumentIndex(spark, path, stamping(1).encode, Chunker(200))
+    Answerer.over(with_other_chunker)
+    with pytest.raises(IndexMismatch, match="chunker"):
+        with_other_chunker.refresh(second)
+
+
+def test_a_store_is_bound_to_its_encoder(spark, lake):
+    chunks = frame(spark, STORED_CHUNK, [(1, "guide", 0, "pump", None)])
+    VectorStore(spark, lake.path("store"), stamping(1)).rebuild_from(chunks)
+    other = VectorStore(spark, lake.path("store"))
+    for use in (other.answerer, lambda: other.add(chunks)):
+        with pytest.raises(IndexMismatch, match="stamping"):
+            use()

@@ -53,7 +53,8 @@ def test_only_matched_repeats_make_a_merge_ambiguous(spark, lake):
         lakehouse.merge_into(lake.silver, readings(spark, *[("A", "Hall", 2.0, at())] * 2), latest_wins=False)
     assert_rows(refusal.value.conflicts, [("A", 2, 1, 0, 1)])
     assert lake.silver.version == 1
-    assert lakehouse.merge_into(lake.silver, readings(spark, *[("B", "Hall", 2.0, at())] * 2), latest_wins=False) == 3
+    assert lakehouse.merge_into(lake.silver, readings(spark, *[("B", "Hall", 2.0, at())] * 2), latest_wins=False) == 2
+    assert lake.silver.read().count() == 3
 
 
 def test_offers_go_on_after_a_refusal(spark, lake):
@@ -83,6 +84,13 @@ def test_an_increment_rewrites_only_days_with_displaced_copies_and_can_be_repeat
     assert first_day and first_day < set(silver.first_copies.folders())
 
 
+def test_an_earlier_copy_displaces_no_other_reading_of_the_same_seq(spark, lake):
+    silver = DailySilver(spark, lake.path("daily"))
+    for rows in ([(5, "A")], [(5, "B")], [(1, "A")]):
+        silver.add(frame(spark, LANDED_READING, [(seq, 0, meter, "Hall", 1.0, at(), at()) for seq, meter in rows]))
+    assert_rows(silver.read().select("seq", "meter_id"), [(1, "A"), (5, "B")])
+
+
 def test_a_gold_refresh_that_broke_off_is_made_good(spark, lake, monkeypatch):
     lakehouse.build_silver(readings(spark, ("A", "Old", 1.0, at()), ("B", "Other", 2.0, at())), lake.silver)
     lakehouse.build_gold(lake.silver, lake.gold)

@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, tuples
-from wattlake.errors import MissingInput
+from wattlake.errors import MissingInput, NotConverged
 from wattlake.models import load, pretrained
 from wattlake.models.encoders import LearnedEncoder, hashing_encoder
 from wattlake.models.kmeans import fit_clusters
 from wattlake.models.reranker import train_scorer
 from wattlake.operators.rerank import rerank_hits
 from wattlake.queries.consumption import clean_readings
+from wattlake.schemas import READING
 from wattlake.sources.datasets import read_dataset
 
 
@@ -24,13 +25,22 @@ def test_encoders_pass_over_null_texts(spark):
 
 def test_a_saved_encoder_is_found_by_name(spark, tmp_path):
     path = str(tmp_path / "encoder.npz")
-    LearnedEncoder(["pump", "倉庫"], np.array([[3.0, 0.0], [0.0, 2.0]])).save(spark, path)
+    LearnedEncoder(["pump", "倉庫"], np.array([[3.0, 0.0], [0.0, 2.0], [0.0, 0.0]])).save(spark, path)
     vector = spark.range(1).select(pretrained.encoder_named(spark, path)(F.lit("Pump? 倉庫 倉庫 other"))).first()[0]
     assert vector == pytest.approx([0.6, 0.8])
     with pytest.raises(MissingInput, match="model.onnx"):
         pretrained.encoder_named(spark, str(tmp_path))
 
 
+def test_rare_and_unseen_words_count_in_a_learned_encoder(spark):
+    rows = [(f"the of rare{number}", np.eye(8)[number].tolist()) for number in range(8)] * 20
+    encoder = LearnedEncoder.fit(frame(spark, "chunk_text string, embedding array<float>", rows), own_features=2, size=8)
+    texts = frame(spark, "text string", zip([*(f"rare{number}" for number in range(8)), "unseen", "unheard"]))
+    vectors = np.array([vector for (vector,) in tuples(texts.select(encoder(F.col("text"))))])
+    assert sorted(encoder.vocabulary) == ["of", "the"] and list(vectors[:8].argmax(axis=1)) == list(range(8))
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1) and len(np.unique(vectors, axis=0)) == 10
+
+
 def test_a_question_is_scored_without_its_own_grades(spark, odd_dir, tmp_path):
     names = ("relevance_labels", "retriever_hits", "user_questions", "stored_chunks")
     labels, hits, *sides = (read_dataset(spark, odd_dir, name) for name in names)
@@ -54,6 +64,17 @@ def test_a_forecast_ignores_readings_from_the_cutoff_on(spark, odd_dir):
     assert_rows(with_future, tuples(without))
 
 
+def test_readings_of_any_age_inform_a_forecast(spark):
+    last_friday, old_sunday = ("M1", "Hall", 5.0, at(days=-3)), ("M1", "Hall", 2.0, at(days=-701))
+    forecast = load.forecast_buildings(frame(spark, READING, [last_friday, old_sunday]), at().date())
+    assert_rows(forecast.groupBy("forecast_kwh").count(), [(5.0, 5), (2.0, 2)])
+
+
+def test_unsettled_clusters_are_never_returned(spark):
+    with pytest.raises(NotConverged):
+        fit_clusters(spark.range(99), F.array(F.col("id").cast("double")), k=3, max_passes=1)
+
+
 def test_rare_vectors_get_clusters_of_their_own(spark):
     rows = spark.range(20_000).select(F.array(F.least("id", F.lit(3)).cast("double")).alias("point"))
     assert sorted(fit_clusters(rows, F.col("point"), k=5).centres.ravel()) == [0, 1, 2, 3]
@@ -80,6 +101,17 @@ def test_a_network_scores_a_pair_by_its_best_window(tokenizer):
     assert list(network.score([("pump", "a b c d e valve"), ("a b c valve", "a b valve"), ("a", "b")])) == [3, 4, 0]
 
 
+def test_onnx_models_read_past_their_window(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    models = pytest.importorskip("tests.onnx_models")
+    words = ["pump", "valve"], np.array([[0, 1.0, 0], [0, 0, 1.0]])
+    encoder = pretrained.encoder_named(spark, models.write_model(tmp_path / "one", *words, models.sentence_network))
+    scorer = pretrained.scorer_named(spark, models.write_model(tmp_path / "two", *words, models.pair_network))
+    texts = frame(spark, "text string", [("Pump " * 900 + "valve " * 1200,)])
+    vector, score = texts.select(encoder(F.col("text")), scorer.score(F.lit("valve"), F.col("text"))).first()
+    assert vector == pytest.approx([0, 0.6, 0.8], abs=1e-4) and score == pytest.approx(1)
+
+
 def test_published_models_read_whole_texts(spark, tmp_path):
     # A made-up stand-in for the package, whose models notice only a word near the start of their input.
     package = """

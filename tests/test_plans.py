@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import physical_plan
 from wattlake.operators import medallion, merge, validation
-from wattlake.operators.postings import with_postings
+from wattlake.operators.postings import invert
 from wattlake.queries import documents, ingestion, quality, search
+from wattlake.session import temporary_settings
 from wattlake.sources.datasets import read_dataset
 
 
@@ -41,12 +42,19 @@ def test_null_ratios_take_one_scan(spark, odd_dir):
 
 
 def test_chunking_and_postings_need_no_shuffle(spark, odd_dir):
-    plan = physical_plan(with_postings(documents.chunk_documents(spark, odd_dir)))
+    plan = physical_plan(invert(documents.chunk_documents(spark, odd_dir)))
     assert shuffles(plan) == 0 and plan.count("ArrowEvalPython") == plan.count("sort_array") == 1
 
 
-@pytest.mark.parametrize("query", [search.bm25_top_k, search.approx_bm25_top_k, search.dense_top_k])
-def test_a_search_shuffles_only_its_best_hits(spark, odd_dir, query):
-    plan = physical_plan(query(spark, odd_dir))
+def test_a_vector_search_shuffles_only_its_best_hits(spark, odd_dir):
+    plan = physical_plan(search.dense_top_k(spark, odd_dir))
     assert shuffles(plan) == 1 and re.search(r"WindowGroupLimit .* Partial", plan)
     assert "Join" not in plan and "chunk_text" not in plan
+
+
+def test_a_keyword_search_reads_only_its_terms_and_shuffles_no_pairs(spark, odd_dir):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = physical_plan(search.bm25_top_k(spark, odd_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*In\(term", plan)
+    assert shuffles(plan) == 2 and re.search(r"WindowGroupLimit .* Partial", plan)
+    assert "Join" not in plan and "chunk_text" not in plan

@@ -28,6 +28,7 @@ QUERIES = (
     documents.search_documents,
     search.approx_bm25_top_k,
     search.vector_index_cells,
+    search.reembed_store_job,
     consumption.approx_active_meters,
     consumption.approx_consumption_quantiles,
     learning.consumption_anomalies,
@@ -36,6 +37,7 @@ QUERIES = (
     learning.train_reranker,
     learning.train_text_encoder,
     runs.audited_stages,
+    runs.publish_audit_log_job,
     runs.export_run_events,
 )
 
@@ -340,3 +342,28 @@ def test_exported_events_hold_everything_that_was_logged(trial):
         for e in exported
     ]
     assert sorted(read_back) == sorted({tuple(row.values()) for row in trial.given("lineage_events")})
+
+
+def test_each_audit_event_is_published_once_by_the_export_after_its_run(trial):
+    key = ["job_namespace", "job_name", "event_type"]
+    assert_rows(trial.table(runs.publish_audit_log_job).select(key), tuples(trial.table(runs.audited_stages).select(key)))
+    for row in trial.rows(runs.publish_audit_log_job):
+        message = json.loads(row["event_json"])
+        assert row["export_no"] == {"screened": 1, "unscreened": 2}[row["job_namespace"]]
+        assert (row["run_id"], row["event_time"]) == (message["run"]["runId"], datetime.fromisoformat(message["eventTime"]))
+
+
+def test_a_reembedded_store_holds_each_chunk_once_with_a_telling_vector(trial):
+    copies = defaultdict(list)
+    for row in trial.given("stored_chunks"):
+        if (row["chunk_text"] or "").split():
+            copies[row["source_path"], row["page"], row["chunk_text"]].append(row["chunk_id"])
+    store = trial.table(search.reembed_store_job)
+    assert_rows(store.drop_columns("embedding"), [(max(ids), *content, len(ids)) for content, ids in copies.items()])
+
+    vectors, sources = np.array(store["embedding"].to_pylist()), np.array(store["source_path"].to_pylist())
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-4)
+    assert len(np.unique(vectors, axis=0)) == len({text for _, _, text in copies})
+    if trial.has_patterns:
+        cosines, same_source = vectors @ vectors.T, sources[:, None] == sources
+        assert cosines[same_source & ~np.eye(len(sources), dtype=bool)].mean() > cosines[~same_source].mean() + 0.02

@@ -8,9 +8,11 @@ from tests.support import assert_rows, frame, tuples
 from wattlake.functions.text import tokens
 from wattlake.operators import answers, bm25, dense, fusion, rerank
 from wattlake.operators.postings import KeywordIndex
+from wattlake.plans import vector_index
 from wattlake.plans.vector_index import VectorIndex
 from wattlake.schemas import QUESTION, RETRIEVER_HIT, STORED_CHUNK
 from wattlake.session import temporary_settings
+from wattlake.sources.scratch import BROADCAST_SETTING
 
 
 def chunks(spark, texts, vectors=None):
@@ -53,13 +55,32 @@ def test_negative_weights_rank_matching_chunks_last(spark, search):
     assert_rows(search(index, questions(spark, ["the"]), 2).select("hit_rank", "chunk_id"), [(1, 5), (2, 0)])
 
 
-def test_full_caution_and_small_blocks_change_no_hit(spark):
+def test_nominating_by_all_terms_and_small_blocks_change_no_hit(spark):
     random = Random(1)
     index = KeywordIndex.of(chunks(spark, [odd_rows.prose(random, random.randrange(12)) for _ in range(400)]))
     asked = questions(spark, [odd_rows.prose(random, 4) for _ in range(30)])
     exact = tuples(bm25.search(index, asked))
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert_rows(bm25.search_selectively(index, asked, caution=1), exact)
+        assert_rows(bm25.search_selectively(index, asked, rare_share=1, depth=1), exact)
+
+
+def test_selective_search_reads_common_words_only_for_its_candidates(spark, monkeypatch):
+    index = KeywordIndex.of(chunks(spark, [f"the of and word{number % 100}" for number in range(1000)]))
+    scanned, postings_for = [], bm25._postings_for
+    monkeypatch.setattr(bm25, "_postings_for", lambda *given: scanned.append(postings_for(*given)) or scanned[-1])
+    asked = questions(spark, ["the word7 and word8"])
+    assert_rows(bm25.search_selectively(index, asked), bm25.search(index, asked))
+    nominating, _, exact = (postings.count() for postings, _ in scanned)
+    assert (nominating, exact) == (20, 2020)
+
+
+def test_questions_above_the_broadcast_limit_find_the_same_hits_in_blocks(spark):
+    random = Random(3)
+    vectors = [[random.random(), random.random()] for _ in range(90)]
+    stored, asked = chunks(spark, [""] * 50, vectors[:50]), questions(spark, [""] * 40, vectors[50:])
+    at_once = tuples(dense.nearest_chunks(asked, stored, size=2))
+    with temporary_settings(spark, {BROADCAST_SETTING: "800"}):
+        assert_rows(dense.nearest_chunks(asked, stored, size=2), at_once)
 
 
 def test_nearby_long_vectors_are_told_apart(either):
@@ -98,6 +119,13 @@ def test_crowded_cells_are_divided_and_still_searched_well(spark, lake):
     assert len(found) == 150 and len(found & true) >= 135
 
 
+def test_the_trial_of_recall_widens_until_every_neighbour_is_reached(spark, lake, monkeypatch):
+    monkeypatch.setattr(vector_index, "_FIRST_TRIAL_PROBES", 2)
+    stored = chunks(spark, [""] * 60, [[float(number)] for number in range(60)])
+    index = VectorIndex(spark, lake.path("vectors"), size=1, cell_size=5).build(stored)
+    assert index.trials.read().count() == 60 * 20 and index.probes_for(1.0, 20) > 2
+
+
 def test_near_copies_do_not_end_up_in_one_cell(spark, lake):
     vectors = [[1.0, 1e-12 * number] for number in range(200)] + [[-1.0, 0.0]]
     index = VectorIndex(spark, lake.path("vectors"), size=2, cell_size=10).build(chunks(spark, [""] * 201, vectors))

@@ -1,4 +1,5 @@
 import json
+import os
 import textwrap
 from pathlib import Path
 
@@ -6,8 +7,9 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tests.support import assert_rows, at, frame
-from wattlake.errors import MissingInput
+from wattlake.errors import AmbiguousInput, MissingInput
 from wattlake.plans import ingest
+from wattlake.plans.indexing import DocumentIndex
 from wattlake.schemas import FEED_RECORD
 from wattlake.session import run_together
 from wattlake.sources import documents, files
@@ -46,10 +48,25 @@ def test_a_scratch_block_frees_only_its_own_results(spark):
 def test_text_files_become_pages_unchanged(spark, tmp_path):
     (tmp_path / "inner").mkdir()
     (tmp_path / "inner" / "-7.txt").write_bytes(" a\r\n😀\f\fb\f".encode())
-    pages = documents.as_pages(documents.scan_files(spark, str(tmp_path))).drop("file_path")
+    pages = documents.as_pages(documents.scan_files(spark, str(tmp_path), numbered=True)).drop("file_path")
     assert_rows(pages, [(-7, 0, " a\r\n😀", 5), (-7, 1, "", 0), (-7, 2, "b", 1), (-7, 3, "", 0)])
 
 
+def test_files_of_one_name_stay_apart_through_a_refresh(spark, lake, tmp_path):
+    folder, index = tmp_path / "files", DocumentIndex(spark, lake.path("index"))
+    for subject in ("boilers", "payroll"):
+        (folder / subject).mkdir(parents=True)
+        (folder / subject / "2024.txt").write_text(subject)
+        os.utime(folder / subject / "2024.txt", (1000, 1000))
+    index.refresh(documents.as_documents(documents.scan_files(spark, str(folder))))
+    assert index.read().chunks.select("chunk_id").distinct().count() == 2
+    (folder / "boilers" / "2024.txt").write_text("new boilers")
+    index.refresh(documents.as_documents(documents.scan_files(spark, str(folder))))
+    assert_rows(index.read().chunks.select("chunk_text"), [("new boilers",), ("payroll",)])
+    with pytest.raises(AmbiguousInput, match="same number"):
+        documents.scan_files(spark, str(folder), numbered=True)
+
+
 def test_a_damaged_pdf_does_not_stop_the_scan(spark, tmp_path):
     # A made-up stand-in for the PDF package, and made-up files that only it can read.
     package = """
@@ -64,7 +81,7 @@ def test_a_damaged_pdf_does_not_stop_the_scan(spark, tmp_path):
     spark.sparkContext.addPyFile(str(tmp_path / "pypdf.py"))
     (tmp_path / "1.pdf").write_bytes(b"first\fpage|second")
     (tmp_path / "2.pdf").write_bytes(b"\xff")
-    scanned = documents.scan_files(spark, str(tmp_path), documents.pdf_text, "*.pdf")
+    scanned = documents.scan_files(spark, str(tmp_path), documents.pdf_text, "*.pdf", numbered=True)
     assert_rows(documents.as_documents(scanned).select("doc_id", "body"), [(1, "first\npage\fsecond"), (2, None)])
 
 

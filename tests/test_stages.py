@@ -10,7 +10,7 @@ from wattlake.operators.gate import QualityGate
 from wattlake.plans import ingest
 from wattlake.plans.audit import AuditLog
 from wattlake.plans.stages import StagedRun
-from wattlake.schemas import FEED_RECORD
+from wattlake.schemas import CORRECTION, DOCUMENT, FEED_RECORD, QUESTION
 
 
 def feed(spark, *buildings, first_seq=0):
@@ -45,6 +45,8 @@ def test_a_crash_between_the_two_outputs_of_ingest_doubles_nothing(spark, lake,
         run.run_stage("ingestion")
     run.run_stage("ingestion")
     assert lake.messages.read().count() == lake.dead_letters.read().count() == 1
+    assert_rows(run.audit.read().select("row_count").dropna(), [(2,)])
+    assert_rows(lake.messages.read().select("broker_ts"), lake.dead_letters.read().select("failed_at"))
 
 
 def test_lost_tasks_change_neither_rows_nor_counts(spark, lake):
@@ -68,6 +70,15 @@ def test_a_failed_gate_blocks_gold_and_answers(spark, lake):
     assert_rows(ends(run), [("ingestion", "COMPLETE"), ("bronze_silver", "COMPLETE"), ("quality_gate", "FAIL")])
 
 
+@pytest.mark.parametrize("chain", [StagedRun.run_gated, StagedRun.run_end_to_end])
+def test_a_passed_gate_lets_both_chains_write_answers(spark, lake, chain):
+    documents = frame(spark, DOCUMENT, [(1, "guide", at(), "Bleed the boiler.\fFace south.")])
+    questions = frame(spark, QUESTION, [(1, "boiler.", None)])
+    chain(StagedRun(lake, feed(spark, "Hall"), frame(spark, CORRECTION, []), documents, questions, search={"top_n": 1}))
+    (answer,) = lake.answers.read().collect()
+    assert "Bleed the boiler." in answer.answer and len(answer.source_chunk_ids) == lake.gold.read().count() == 1
+
+
 def test_gold_does_not_depend_on_the_answers(spark, lake):
     with pytest.raises(MissingInput, match="documents"):
         StagedRun(lake, feed(spark, "Hall")).run_gated()
@@ -84,6 +95,25 @@ def test_recovered_readings_are_published_but_never_donate(spark, lake):
     assert_rows(lake.dead_letters.read().select("seq"), [(0,)])
 
 
+def test_feeds_that_share_a_seq_recover_only_their_own_letters(spark, lake):
+    negative = json.dumps({"meter_id": "Z", "building": "Shed", "consumption_kwh": -4, "timestamp": 1})
+    other = frame(spark, FEED_RECORD, [(1, at(), negative)])
+    for load in (feed(spark, "Hall", None), other, feed(spark, "Annex", "Annex")):
+        ingest.ingest(load, lake.messages, lake.dead_letters)
+    outcomes = ingest.replay_dead_letters(lake).select("seq", "recovered", "building")
+    assert_rows(outcomes, [(1, True, "Hall"), (1, False, None)])
+    assert_rows(lake.dead_letters.read().select("data"), [(negative,)])
+    assert_rows(ingest.consume(lake.messages.read()).groupBy("status").count(), [("ok", 4)])
+
+
+def test_a_failure_to_publish_fails_no_stage_and_is_caught_up(spark, lake, monkeypatch):
+    audit, published = AuditLog(spark, lake.path("audit")), lake.table("published")
+    with monkeypatch.context() as patch, audit.publishing_to(published):
+        patch.setattr(published, "append", None)
+        audit.run("stage", lambda: 5)
+    assert [audit.publish(published) for _ in range(2)] == [2, 0]
+
+
 def test_a_tracked_function_logs_its_outcome(spark, lake):
     audit = AuditLog(spark, lake.path("audit"))
     divide = audit.tracked("divide")(lambda number, by: number // by)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_rows, at, frame
-from wattlake.schemas import CORRECTION, FEED_RECORD, LANDED_READING, MESSAGE, READING
+from wattlake.schemas import CORRECTION, FEED_RECORD, LANDED_READING, LINEAGE_EVENT, MESSAGE, READING
 from wattlake.sources.tables import WriteId
-from wattlake.streaming import readings
+from wattlake.streaming import monitors, readings
+from wattlake.streaming.lakehouse import LiveLakehouse
 from wattlake.streaming.runner import Runner, await_all
 from wattlake.streaming.state import KeyedTable, SeenReadings
 
@@ -84,6 +85,54 @@ def test_a_retried_merge_inserts_nothing_twice(spark, lake, deliver):
     assert_rows(lake.silver.read().select("seq", "building"), [(1, "Annex"), (7, "Hall")])
 
 
+def test_silver_and_its_corrections_stream_side_by_side(spark, lake, tmp_path):
+    def source(name, schema, rows):
+        (tmp_path / name).mkdir()
+        for number, row in enumerate(rows):
+            pq.write_table(arrow_table(schema, [row]), tmp_path / name / f"{number}.parquet")
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / name))
+
+    lake.silver.overwrite(frame(spark, f"seq long, {READING}", [(n, f"old {n}", "Hall", 1.0, at()) for n in range(15)]))
+    messages = source("topic", MESSAGE, [(n, None, payload(1, n).encode(), at()) for n in range(3)])
+    corrections = source("fixes", CORRECTION, [(n, at(), f"old {n}", "Annex", 2.0, at()) for n in range(5)])
+    runner = Runner(str(tmp_path / "progress"))
+    await_all(readings.stream_silver(messages, runner, lake) + readings.stream_upsert(corrections, runner, lake.silver))
+    assert_rows(lake.silver.read().groupBy("building").count(), [("Hall", 13), ("Annex", 5)])
+
+
+def test_a_correction_that_ran_ahead_of_the_feed_still_applies_after_retries(spark, lake, deliver, tmp_path):
+    fixes = [(1, at(5), "M1", "Annex", 9.0, at()), (2, at(5), "M1", None, 1.0, at())]
+    frame(spark, CORRECTION, fixes).write.parquet(str(tmp_path / "fixes"))
+    corrections = spark.readStream.schema(CORRECTION).parquet(str(tmp_path / "fixes"))
+
+    def job(feed, runner):
+        return LiveLakehouse(lake).start(feed, corrections, runner)
+
+    def gold():
+        return lake.gold.read().select("building", "total_readings", "total_consumption", "corrected_readings")
+
+    deliver(job, FEED_RECORD, [(1, at(6), payload(1, 0))], crash=True)
+    assert_rows(gold(), [("Hall", 1, 1.0, 0), ("Annex", 1, 9.0, 1)])
+    deliver(job, FEED_RECORD, [(2, at(4), payload(2, 1)), (3, at(5), payload(3, 2)), (4, at(4), payload(4, 0))])
+    assert_rows(gold(), [("Hall", 1, 1.0, 0), ("Annex", 2, 18.0, 2)])
+    assert lake.incomplete_corrections.read().count() == 1
+
+
+def test_the_gate_monitor_counts_a_row_that_is_five_hours_behind(lake, deliver):
+    monitor = monitors.GateMonitor(lake.gate_verdicts)
+    for seq, hour in enumerate([5, 5, 0]):
+        deliver(monitor.start, LANDED_READING, [(seq, 0, "M1", "Hall", 1.0, at(), at(hour))], crash=seq == 1)
+    assert_rows(monitor.read().groupBy("row_count").count(), [(1, 4), (2, 4)])
+
+
+def test_the_run_monitor_keeps_no_state_on_the_executors(lake, deliver):
+    monitor = monitors.RunMonitor(lake.run_status)
+    deliver(monitor.start, LINEAGE_EVENT, [("run", "FAIL", at(2), "site", "gold", "tool")])
+    (query,) = deliver(monitor.start, LINEAGE_EVENT, [("run", "START", at(1), "site", "gold", "tool")])
+    assert not query.lastProgress.stateOperators
+    assert_rows(monitor.read(), [("site", "gold", "run", at(1), at(2), "FAIL")])
+
+
 def test_bounded_dedup_forgets_old_readings_and_ignores_clocks_set_ahead(lake, deliver):
     def landed(*rows):
         return [(seq, 0, "M1", "Hall", 1.0, at(measured), at(arrived)) for seq, measured, arrived in rows]
@@ -100,14 +149,15 @@ def test_bounded_dedup_forgets_old_readings_and_ignores_clocks_set_ahead(lake, d
 
 
 def test_readings_count_as_seen_only_after_their_batch_succeeded(spark, lake):
-    seen = SeenReadings(spark, lake.path("seen"), compact_every=2)
+    seen = SeenReadings(spark, lake.path("seen"))
+    seen.table.max_folders = 2
     for number in range(3):
         batch = frame(spark, f"seq long, {READING}", [(seq, "M1", "Hall", 1.0, at(seq)) for seq in range(number + 1)])
         with pytest.raises(ConnectionError), seen.admit(batch, WriteId("stream", number)):
             raise ConnectionError("made-up crash")
         with seen.admit(batch, WriteId("stream", number)) as unseen:
             assert_rows(unseen.select("seq"), [(number,)])
-    assert len(seen.table.folders()) == 2
+    assert len(seen.table.folders()) == 1
 
 
 def test_a_keyed_table_drops_superseded_rows_now_and_then(spark, lake):

@@ -1,9 +1,14 @@
+from datetime import timedelta
+
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame
 from wattlake.errors import MissingInput, SchemaConflict
-from wattlake.sources.layouts import ByDay, ByKey
+from wattlake.session import run_together
+from wattlake.sources.layouts import ByDay
+from wattlake.sources.standard_tables import StandardTable
 from wattlake.sources.tables import Table, WriteId
 
 SCHEMA = "id long, name string"
@@ -50,10 +55,11 @@ def test_failed_write_leaves_the_table_as_it_was(table):
     assert_rows(table.read(), [(1, "one")])
 
 
-def test_repeated_write_does_nothing(spark, table):
+def test_repeated_write_adds_nothing_and_reports_its_first_count(spark, table):
     rows = frame(spark, SCHEMA, [(2, "two")])
     writes = [WriteId("a", 0), WriteId("a", 1), WriteId("a", 0), WriteId("a", 1), WriteId("b", 0)]
-    assert [Table(spark, table.path).append(rows, write_id) for write_id in writes] == [1, 1, 0, 0, 1]
+    assert [Table(spark, table.path).append(rows, write_id) for write_id in writes] == [1, 1, 0, 1, 1]
+    assert table.read().count() == 4
 
 
 def test_a_reopened_table_finds_its_latest_version(spark, table):
@@ -79,18 +85,32 @@ def test_rewrite_reads_only_touched_days(spark, lake):
     assert_rows(days.read(), [(at(24),)])
 
 
-def test_buckets_multiply_with_the_table_and_are_still_found(spark, lake):
-    keyed = lake.table("keyed", ByKey("id", bucket_rows=25))
-    keyed.overwrite(spark.range(90))
-    keyed.compact()
-    assert len(keyed.folders()) == 4
-    keyed.append(spark.range(90, 190))
-    for gone in (7, 100, 8):
-        before = set(keyed.folders())
-        keyed.rewrite(lambda stored: stored.filter(F.col("id") != gone), spark.range(gone, gone + 1))
-        assert len(before - set(keyed.folders())) <= 2
-    assert any(folder.endswith("_of_8") for folder in keyed.folders())
-    assert_rows(keyed.read(), [(number,) for number in range(190) if number not in (7, 8, 100)])
+def test_appends_can_run_side_by_side(spark, table):
+    rows = frame(spark, SCHEMA, [(2, "two")])
+    run_together(spark, *[lambda: Table(spark, table.path).append(rows)] * 6)
+    assert table.read().count() == 7
+
+
+def test_a_hundred_batches_leave_few_folders_and_free_only_their_own(spark, table):
+    foreign = table.folders()
+    streamed = Table(spark, table.path, free_after=timedelta(0))
+    for number in range(100):
+        streamed.append(spark.range(number + 2, number + 3, numPartitions=1), WriteId("stream", number))
+    assert len(streamed.folders()) <= streamed.max_folders and streamed.unused_folders() == foreign
+    assert_rows(streamed.read().select("id"), zip(range(1, 102)))
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_standard_table_is_readable_by_its_path_alone(spark, lake, table_format):
+    table = StandardTable(spark, lake.path("plain"), table_format)
+    for _ in range(2):
+        table.overwrite(frame(spark, SCHEMA, [(1, "one")]))
+        table.append(frame(spark, "id long", [(2,)]))
+        table.rewrite(lambda stored: stored.withColumn("id", -F.col("id")))
+    with pytest.raises(Exception, match="lost a task"):
+        table.rewrite(lambda stored: stored.filter(F.raise_error(F.lit("lost a task")).isNull()))
+    assert_rows(pyarrow.dataset.dataset(table.path, format=table_format).to_table(), [(-1, "one"), (-2, None)])
+    assert len(table.unused_folders()) >= 3
 
 
 def test_times_of_any_year_can_be_stored(spark, lake):

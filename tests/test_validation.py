@@ -12,12 +12,15 @@ from wattlake.operators import validation
 from wattlake.operators.intake import first_messages
 from wattlake.schemas import READING, READING_COLUMNS
 from wattlake.session import temporary_settings
+from wattlake.sources.topics import ARRIVAL_ORDER
 
 GOOD = {"meter_id": '"M1"', "building": '"Hall"', "consumption_kwh": "1.5", "timestamp": '"2026-03-02T10:00:00"'}
 VALUES = [
     *'null true [] {} {"a":1} 7 0 -0.0 -8 1.0 1e2 1E-400 1e999 -1e999 0.1234567890123456789012345 01 +1 .5 1.'.split(),
     *"NaN Infinity 'x' 1772445600 1772445600123 20000000000 20000000001 -5 1772445600.5 253402300800000".split(),
     *["9" * 19, "9" * 45, '"a\tb"', r'"\x"', r'"1"', r'"a\"b\\"', '"é😀"', '": "', '"}"'],
+    *['{"a":1,"a":2}', '[{"a":[],"a":{}}, "]"]', "[1,]", "[1 2]", '{"a":[}]}', "[[1][2]]", "{[]:1}", '["\\x"]'],
+    *["[" * 1100 + "]" * 1100, "[" * 1100 + "]" * 1099],
     *map(json.dumps, ["", " ", "7", "18.5", "-2", "1e3", "1,5", " 1", "1d", "NaN", "Infinity", "+1", "0x10", "٣"]),
     *map(json.dumps, ["2026", "2026-03-02", "2026-03-02T10:00", "2026-3-2T10:00:00", "2026-02-29T10:00:00"]),
     *map(json.dumps, ["0000-01-01T00:00:00", "1582-10-10T00:00:00", "1969-12-31T23:59:59.5", "2026-03-08 02:30:00"]),
@@ -88,7 +91,12 @@ def test_dead_letters_keep_the_payload_and_list_every_fault(spark):
     assert letter["error"] == "meter_id:empty;building:missing;consumption_kwh:not_positive;timestamp:type"
 
 
-@pytest.mark.parametrize("limit, count", [(4, 4), (0, 120), (None, 120), (500, 120)])
+@pytest.mark.parametrize("limit, count", [(4, 4), (0, 120), (None, 120), (50, 50), (500, 120)])
 def test_first_messages(either, limit, count):
     messages = frame(either, "seq long", [(seq // 2,) for seq in reversed(range(120))])
     assert_rows(first_messages(messages, limit), [(number + 1, number // 2) for number in range(count)])
+
+
+def test_first_messages_of_a_partitioned_topic_go_by_their_time(spark):
+    messages = frame(spark, "seq long, broker_ts timestamp", [(1, at(3)), (2, at(1)), (3, at(2))])
+    assert_rows(first_messages(messages, 2, ARRIVAL_ORDER).select("message_no", "seq"), [(1, 2), (2, 3)])

@@ -6,6 +6,7 @@ import importlib
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,17 +20,22 @@ from wattlake.operators.gate import QualityGate
 from wattlake.operators.medallion import as_readings
 from wattlake.plans import ingest, lakehouse
 from wattlake.plans.answering import Answerer, store_answers
+from wattlake.plans.audit import AuditLog
 from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.lake import Lake
+from wattlake.plans.merged_table import MergedTable
 from wattlake.plans.stages import STAGES, StagedRun
+from wattlake.plans.vector_store import VectorStore
 from wattlake.session import build_session
 from wattlake.sources import documents
 from wattlake.sources.datasets import read_input
 from wattlake.sources.scratch import pin
+from wattlake.sources.standard_tables import FORMATS
 from wattlake.sources.tables import Table, conform
-from wattlake.sources.topics import URL_SCHEME, Topic, open_destination
+from wattlake.sources.topics import ARRIVAL_ORDER, URL_SCHEME, Topic, open_destination
 from wattlake.streaming import documents as document_streams
 from wattlake.streaming import monitors, readings
+from wattlake.streaming.lakehouse import LiveLakehouse
 from wattlake.streaming.runner import Runner, await_all
 
 log = logging.getLogger("wattlake")
@@ -68,8 +74,12 @@ _OPTIONS = {
     "--corrections": {"help": "changes to merge into silver"},
     "--messages": {"help": "the readings topic: a path, or kafka://SERVERS/NAME"},
     "--dead-letters": {"help": "where rejected records go: a path, or kafka://SERVERS/NAME"},
+    "--bronze": {"help": "another place for the bronze table than the lake"},
     "--silver": {"help": "another place for the silver table than the lake"},
     "--gold": {"help": "another place for the gold table than the lake"},
+    "--table-format": {"choices": FORMATS, "help": "keep silver and gold in this format, for other tools to read"},
+    "--audit": {"help": "the folder of an audit log, such as LAKE/audit"},
+    "--destination": {"help": "where lineage events are published: a path, or kafka://SERVERS/NAME"},
     "--max-messages": {"type": int, "help": "stop after so many messages"},
     "--by": {"choices": _MERGE_KEYS, "default": "meter", "help": "what a correction must share with a stored row"},
     "--refuse-ambiguous": {"action": "store_true", "help": "fail if several corrections match one row"},
@@ -81,6 +91,11 @@ _OPTIONS = {
     "--chunk-overlap": {"type": int, "default": Chunker.overlap, "help": "the most that repeat the chunk before"},
     "--encoder": {"help": "a saved .npz encoder, an ONNX folder or a model name; the same for indexing and asking"},
     "--scorer": {"help": "a saved .json scorer, an ONNX folder or a model name"},
+    "--k": {"type": int, "default": Answerer.k, "help": "how many chunks each retriever and their fusion keep"},
+    "--top-n": {"type": int, "default": Answerer.top_n, "help": "how many chunks an answer cites"},
+    "--fusion-constant": {"type": int, "default": Answerer.fusion_constant, "help": "damps the top ranks in fusion"},
+    "--chunks": {"help": "the chunks of an existing vector store"},
+    "--store": {"help": "the place of a vector store that is bound to its encoder"},
     "--refresh": {"action": "store_true", "help": "update the index with new editions instead of replacing it"},
     "--questions": {"help": "a dataset of questions"},
     "--ask": {"action": "append", "help": "a question whose answer is printed; may be repeated"},
@@ -89,6 +104,7 @@ _OPTIONS = {
     "--source": {"help": "a folder that files arrive in, or kafka://SERVERS/NAME for jobs that read messages"},
     "--batch-size": {"type": int, "help": "the most files, or messages of a topic, in one batch"},
     "--interval": {"help": "run until stopped with a batch every so often, such as '1 minute'; else drain and end"},
+    "--free-after": {"type": float, "help": "remove what this run wrote once it has been replaced for so many hours"},
     "--output": {"help": "a new folder for the result, which is otherwise shown"},
     "--output-format": {"default": "parquet", "help": "any format that the session can write, such as delta"},
     "part": {"choices": [*_CHAINS, *STAGES], "help": "a whole chain or a single stage"},
@@ -100,7 +116,10 @@ _OPTIONS = {
 }
 _RUN = ("--feed", "--corrections", "--documents", "--questions", "--key", "--namespace")
 _TOPICS = ("--messages", "--dead-letters")
-_TABLES = ("--silver", "--gold")
+_SILVER = ("--silver", "--table-format")
+_TABLES = (*_SILVER, "--gold")
+_SEARCH = ("--scorer", "--k", "--top-n", "--fusion-constant")
+_STREAM = ("--interval", "--batch-size", "--free-after")
 _GATE = ("--max-null-ratio", "--min-rows")
 _INDEX = ("--files", "--chunk-size", "--chunk-overlap", "--encoder")
 _OUTPUT = ("--output", "--output-format")
@@ -142,11 +161,21 @@ def _read(args: Namespace, location: str | None, schema: str) -> DataFrame | Non
     if location is None:
         return None
     source = open_destination(args.spark, location)
-    if isinstance(source, Topic) or source.exists():
+    if isinstance(source, Topic):
         return source.read()
+    if source.exists():
+        return MergedTable(args.spark, location).read()
     return read_input(args.spark, location, schema, file_format=args.format, spread=True)
 
 
+def _read_stream(args: Namespace, location: str, schema: str) -> DataFrame:
+    source = open_destination(args.spark, location)
+    if isinstance(source, Topic):
+        return source.stream(args.batch_size)
+    reader = args.spark.readStream.format(args.format).schema(schema)
+    return (reader.option("maxFilesPerTrigger", args.batch_size) if args.batch_size else reader).load(location)
+
+
 def _documents(args: Namespace) -> DataFrame | None:
     if not (args.documents and args.files):
         return _read(args, args.documents, schemas.DOCUMENT)
@@ -155,10 +184,13 @@ def _documents(args: Namespace) -> DataFrame | None:
 
 
 def _lake(args: Namespace) -> Lake:
-    lake = Lake(args.spark, args.lake)
-    for name in ("messages", "dead_letters", "silver", "gold"):
-        if location := getattr(args, name, None):
-            setattr(lake, name, open_destination(args.spark, location, getattr(lake, name).layout))
+    given = vars(args).get
+    free_after = None if given("free_after") is None else timedelta(hours=args.free_after)
+    places = {name: given(name) for name in ("silver", "gold", "table_format")}
+    lake = Lake(args.spark, args.lake, **places, free_after=free_after)
+    for name in ("messages", "dead_letters"):
+        if given(name):
+            setattr(lake, name, open_destination(args.spark, given(name)))
     return lake
 
 
@@ -171,8 +203,18 @@ def _index(args: Namespace) -> DocumentIndex:
     return DocumentIndex(args.spark, _lake(args).path("index"), encoder, chunker)
 
 
+def _store(args: Namespace) -> VectorStore:
+    return VectorStore(args.spark, args.store, encoder_named(args.spark, args.encoder))
+
+
+def _search_settings(args: Namespace) -> dict:
+    scorer = scorer_named(args.spark, args.scorer)
+    return {"scorer": scorer, "k": args.k, "top_n": args.top_n, "fusion_constant": args.fusion_constant}
+
+
 def _answerer(args: Namespace) -> Answerer:
-    return Answerer.over(_index(args), scorer=scorer_named(args.spark, args.scorer))
+    settings = _search_settings(args)
+    return _store(args).answerer(**settings) if vars(args).get("store") else Answerer.over(_index(args), **settings)
 
 
 def _put_out(args: Namespace, rows: DataFrame) -> None:
@@ -193,9 +235,11 @@ def _run_ingest(args: Namespace) -> None:
 def _run_consume(args: Namespace) -> None:
     """Replay the readings topic from its start and decode every message."""
     messages = _read(args, args.messages, schemas.MESSAGE)
-    # A live topic may grow between counting and decoding, so it is read only once.
-    fixed = pin(messages).frame if args.messages.startswith(URL_SCHEME) else messages
-    _put_out(args, ingest.consume(fixed, args.max_messages))
+    if args.messages.startswith(URL_SCHEME):
+        # A live topic may grow between counting and decoding, so it is read only once.
+        _put_out(args, ingest.consume(pin(messages).frame, args.max_messages, ARRIVAL_ORDER))
+    else:
+        _put_out(args, ingest.consume(messages, args.max_messages))
 
 
 @_command("replay-dead-letters", ["--lake"])
@@ -204,13 +248,21 @@ def _run_replay(args: Namespace) -> None:
     ingest.replay_dead_letters(_lake(args))
 
 
-@_command("silver", ["--lake", "--messages"], ["--silver"])
+@_command("bronze", ["--lake", "--feed"], ["--bronze"])
+def _run_bronze(args: Namespace) -> None:
+    """Load raw records with ISO text times straight into bronze, setting aside those that do not fit its schema."""
+    lake = _lake(args)
+    bronze = Table(args.spark, args.bronze) if args.bronze else lake.bronze
+    lakehouse.load_records(_read(args, args.feed, schemas.FEED_RECORD), bronze, lake.misfit_records)
+
+
+@_command("silver", ["--lake", "--messages"], _SILVER)
 def _run_silver(args: Namespace) -> None:
     """Rebuild silver from the readings topic."""
     lakehouse.build_silver_from_messages(_read(args, args.messages, schemas.MESSAGE), _lake(args))
 
 
-@_command("append", ["--lake", "--readings"], ["--silver"])
+@_command("append", ["--lake", "--readings"], _SILVER)
 def _run_append(args: Namespace) -> None:
     """Append rows to stored silver as they are, or fail if a column is mistyped or extra."""
     silver = _lake(args).silver
@@ -218,14 +270,20 @@ def _run_append(args: Namespace) -> None:
     log.info("appended %d rows", silver.append(offered))
 
 
-@_command("merge", ["--lake", "--corrections"], ["--silver", "--by", "--refuse-ambiguous"])
+@_command("merge", ["--lake", "--corrections"], [*_SILVER, "--by", "--refuse-ambiguous"])
 def _run_merge(args: Namespace) -> None:
     """Merge corrections into stored silver."""
     corrections = as_readings(_read(args, args.corrections, schemas.CORRECTION))
     lakehouse.merge_into(_lake(args).silver, corrections, _MERGE_KEYS[args.by], latest_wins=not args.refuse_ambiguous)
 
 
-@_command("gate", ["--lake"], ["--silver", *_GATE])
+@_command("fold", ["--lake"], ["--silver"])
+def _run_fold(args: Namespace) -> None:
+    """Write silver anew with the corrections that its readers have had to apply so far."""
+    log.info("rewrote %d rows", _lake(args).silver.fold())
+
+
+@_command("gate", ["--lake"], [*_SILVER, *_GATE])
 def _run_gate(args: Namespace) -> None:
     """Check stored silver, and fail unless it passes."""
     log.info("the gate passed: %s", _gate(args).enforce(_lake(args).silver.read()).asDict())
@@ -257,9 +315,15 @@ def _run_index(args: Namespace) -> None:
     (DocumentIndex.refresh if args.refresh else DocumentIndex.build)(_index(args), _documents(args))
 
 
-@_command("answer", ["--lake"], ["--questions", "--ask", "--documents", "--scorer", *_INDEX])
+@_command("reembed", ["--chunks", "--store"], ["--encoder"])
+def _run_reembed(args: Namespace) -> None:
+    """Move a vector store to another encoder, without the chunks that repeated indexing doubled."""
+    log.info("the store holds %d chunks", _store(args).rebuild_from(_read(args, args.chunks, schemas.STORED_CHUNK)))
+
+
+@_command("answer", ["--lake"], ["--questions", "--ask", "--documents", "--store", *_SEARCH, *_INDEX])
 def _run_answer(args: Namespace) -> None:
-    """Store cited answers from the lake's index, which is rebuilt first if documents are given."""
+    """Store cited answers from a store or the lake's index, which is rebuilt first if documents are given."""
     if args.ask:
         questions = args.spark.range(1).select(F.posexplode(F.lit(args.ask)).alias("query_id", "question"))
     elif args.questions:
@@ -274,7 +338,7 @@ def _run_answer(args: Namespace) -> None:
         print(*(row.answer for row in lake.answers.read().orderBy("query_id").take(len(args.ask))), sep="\n")
 
 
-@_command("run", ["part", "--lake"], [*_RUN, "--scorer", *_TOPICS, *_TABLES, *_GATE, *_INDEX])
+@_command("run", ["part", "--lake"], [*_RUN, *_SEARCH, *_TOPICS, *_TABLES, *_GATE, *_INDEX])
 def _run_stages(args: Namespace) -> None:
     """Run a chain of audited, resumable stages, or one of its stages."""
     run = StagedRun(
@@ -285,7 +349,7 @@ def _run_stages(args: Namespace) -> None:
         questions=_read(args, args.questions, schemas.QUESTION),
         gate=_gate(args),
         index=_index(args),
-        scorer=scorer_named(args.spark, args.scorer),
+        search=_search_settings(args),
         namespace=args.namespace,
         **({"key": args.key} if args.key else {}),
     )
@@ -295,16 +359,27 @@ def _run_stages(args: Namespace) -> None:
         run.run_stage(args.part)
 
 
-@_command("stream", ["job", "--lake", "--source"], ["--interval", "--batch-size", "--scorer", *_TOPICS, *_INDEX])
+@_command("publish-audit", ["--audit", "--destination"])
+def _run_publish_audit(args: Namespace) -> None:
+    """Publish the events of an audit log that are not published yet, for a lineage catalogue."""
+    published = AuditLog(args.spark, args.audit).publish(open_destination(args.spark, args.destination))
+    log.info("published %d events", published)
+
+
+@_command("stream", ["job", "--lake", "--source"], [*_STREAM, *_SEARCH, *_TOPICS, *_INDEX])
 def _run_stream(args: Namespace) -> None:
     """Start or resume a streaming job, with its progress kept in the lake."""
-    schema, set_up = _STREAMS[args.job]
-    source, lake = open_destination(args.spark, args.source), _lake(args)
-    reader = args.spark.readStream.format(args.format).schema(schema)
-    if args.batch_size:
-        reader = reader.option("maxFilesPerTrigger", args.batch_size)
-    stream = source.stream(args.batch_size) if isinstance(source, Topic) else reader.load(args.source)
-    await_all(set_up(args, lake)(stream, Runner(lake.path(f"progress/{args.job}"), args.interval)))
+    (schema, set_up), lake = _STREAMS[args.job], _lake(args)
+    runner = Runner(lake.path(f"progress/{args.job}"), args.interval)
+    await_all(set_up(args, lake)(_read_stream(args, args.source, schema), runner))
+
+
+@_command("live", ["--lake", "--feed", "--corrections"], ["--silver", "--gold", *_STREAM])
+def _run_live(args: Namespace) -> None:
+    """Keep silver and gold current from folders in which raw records and corrections arrive side by side."""
+    lake, feed = _lake(args), _read_stream(args, args.feed, schemas.FEED_RECORD)
+    corrections = _read_stream(args, args.corrections, schemas.CORRECTION)
+    await_all(LiveLakehouse(lake).start(feed, corrections, Runner(lake.path("progress/live"), args.interval)))
 
 
 @_command("status", ["monitor", "--lake"], _OUTPUT)
@@ -322,7 +397,7 @@ def _run_backfill(args: Namespace) -> None:
 @_command("export", ["table"], _OUTPUT)
 def _run_export(args: Namespace) -> None:
     """Show a table, or copy its current rows for other tools."""
-    _put_out(args, Table(args.spark, args.table).read())
+    _put_out(args, MergedTable(args.spark, args.table).read())
 
 
 @_command("query", ["name", "data_dir"], _OUTPUT)

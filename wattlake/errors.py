@@ -15,6 +15,18 @@ class MissingInput(WattlakeError):
     """A dataset, table or model that a job needs does not exist."""
 
 
+class AmbiguousInput(WattlakeError):
+    """Different inputs would get the same id."""
+
+
+class IndexMismatch(WattlakeError):
+    """An index or store was to be used with another encoder or chunker than the one that made it."""
+
+
+class NotConverged(WattlakeError):
+    """A model was still changing when its allowed passes had run out."""
+
+
 class SchemaConflict(WattlakeError):
     """Rows were offered to a table whose schema they do not fit. ``conflicts`` explains each offending column."""
 

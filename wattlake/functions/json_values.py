@@ -19,6 +19,17 @@ STRING, NUMBER, INTEGER, ABSENT = "STRING", "DOUBLE", "BIGINT", "VOID"
 _PLAIN_VALUES = {STRING: r'"[^"\\\x00-\x1f]*+"', NUMBER: r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# The grammar of JSON values that hold no object or array.
+_SPACE = r"[ \t\r\n]*+"
+_ANY_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_SPACE}(?:{_ANY_STRING}|{_PLAIN_VALUES[NUMBER]}|true|false|null){_SPACE}"
+_MEMBER = rf"{_SPACE}{_ANY_STRING}{_SPACE}:{_SCALAR}"
+_INNERMOST = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
+# From the end of the previous match, or from inside the outermost object, over whole strings to the next of them.
+_NEXT_INNERMOST = (
+    rf'\G((?:\A{_SPACE}\{{)?+(?:[^"\[{{]++|{_ANY_STRING}|(?!{_INNERMOST})[\[{{])*+)(?:{_INNERMOST})'
+)
+
 
 def to_json_text(record: Column) -> Column:
     """A struct as JSON. Unlike Spark's default, this keeps null fields and the microseconds of times."""
@@ -33,7 +44,7 @@ def parse_objects(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> D
     """
     json, pieces, record = F.col("_json"), F.col("_pieces"), F.get("_parsed.items", 0)
     members = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUES[kind]}' for name, kind in fields.items())
-    is_whole = F.col("_parsed.damage").isNull() & (F.get("_parsed.items", 1)["_seal"] == _seal(json))
+    is_whole = F.col("_parsed.damage").isNull() & (F.get("_parsed.items", 1)["_seal"] == _seal(F.col("_flat")))
 
     def per_field(if_plain: Iterable[Column], if_parsed: Callable[[Column], Column]) -> Column:
         plain = F.struct(*(value.alias(name) for name, value in zip(fields, if_plain)))
@@ -45,11 +56,28 @@ def parse_objects(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> D
     return (
         rows.withColumn("_json", text)
         .withColumn("_pieces", F.when(json.rlike(rf"\A\{{{members}\}}\z"), F.split(json, '"')))
-        .withColumn("_parsed", F.when(pieces.isNull(), _parse_sealed(json, fields)))
+        .withColumn("_flat", F.when(pieces.isNull(), _without_nesting(json)))
+        .withColumn("_parsed", F.when(pieces.isNull(), _parse_sealed(F.col("_flat"), fields)))
         .withColumns({"_kinds": kinds, "_texts": texts})
     )
 
 
+def _without_nesting(json: Column) -> Column:
+    """Replace each well-formed inner object or array by ``true``, from the inside out. Anything malformed stays.
+
+    No wanted field may be nested, and Spark's parser would refuse repeated names or great depth in one that is.
+    """
+    openings = F.regexp_count(json, F.lit(r"[\[{]"))
+
+    def peel(state: Column, _: Column) -> Column:
+        peeled = F.regexp_replace(state.text, _NEXT_INNERMOST, "$1 true ")
+        following = F.struct(peeled.alias("text"), state.text.alias("before"))
+        return F.when(state.text == state.before, state).otherwise(following)
+
+    start = F.struct(json.alias("text"), F.lit("").alias("before"))
+    return F.when(openings > 1, F.aggregate(F.sequence(F.lit(2), openings), start, peel).text).otherwise(json)
+
+
 def _seal(json: Column) -> Column:
     return F.xxhash64(json).cast("string")
 

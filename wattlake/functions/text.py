@@ -23,6 +23,11 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(lower_case(F.coalesce(text, F.lit(""))), _WHITE_SPACE), "")
 
 
+def has_token(text: Column) -> Column:
+    """Whether a text holds anything but white space."""
+    return text.rlike(f"[^{_WHITE_SPACE}]")
+
+
 def token_set(text: Column) -> Column:
     """The distinct tokens of a text."""
     return F.array_distinct(tokens(text))

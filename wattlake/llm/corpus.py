@@ -37,8 +37,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_quality_rules(docs: DataFrame, labels: DataFrame) -> QualityRules:
     """Quality rules whose trusted text is all documents that are labelled as good and not as toxic."""
     good = labels.filter((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
-    trusted = lookup_join(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi")
-    return QualityRules(LikelihoodRatio.fit(docs, trusted))
+    raw = docs.select("doc_id", "text", F.lit(True).alias("raw"))
+    flagged = lookup_join(raw, good.withColumn("trusted", F.lit(True)), ["doc_id"], "left")
+    return QualityRules(LikelihoodRatio.fit(flagged))
 
 
 def standard_mix(docs: DataFrame) -> Mix:

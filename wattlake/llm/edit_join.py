@@ -24,8 +24,10 @@ from wattlake.operators.frames import union_all
 from wattlake.operators.skew import lookup_join
 from wattlake.sources.scratch import pin
 
-# A bucket is crowded if a line would be compared with more partners than this.
-_MAX_PARTNERS = 32
+# A line is verified against a block of about this many partners at once. A segment that more lines share is crowded.
+_BLOCK_LINES = 32
+# Splitting a crowd further has its price too, so it stops at buckets of this many blocks.
+_MAX_BLOCKS = 16
 _LISTED_CHARACTERS = 400
 _BLOCKS_PER_SPLIT = 4
 # Dealing into blocks saves no pair by itself but always ends. Another way must leave less than this share of its pairs.
@@ -97,28 +99,41 @@ def _near_repeats(entries: DataFrame, lines: DataFrame, max_edits: int) -> Itera
         entries.groupBy("bucket")
         .agg(F.count("*").alias("entries"), F.count_if("indexed").alias("partners"))
         .filter((F.col("entries") > 1) & (F.col("partners") > 0))
-        .select("bucket", (F.col("partners") > _MAX_PARTNERS).alias("crowded"))
+        .drop("entries")
     )
     hits = pin(lookup_join(entries, buckets, ["bucket"]))
     if not hits.rows:
         return
-    suspects = pin(hits.frame.groupBy("place").agg(F.max("crowded").alias("crowded")))
+    is_crowded = F.col("partners") > _BLOCK_LINES
+    suspects = pin(hits.frame.groupBy("place").agg(F.max(is_crowded).alias("in_crowd")))
     texts = pin(lines.join(suspects.for_join(), "place").distinct()).frame
+    calm = hits.frame.filter(~is_crowded)
+    yield _verified(calm, calm.filter("indexed"), texts, max_edits)
+    if not suspects.frame.filter("in_crowd").isEmpty():
+        yield from _search_crowd(texts.filter("in_crowd"), max_edits)
 
-    calm = hits.frame.filter(~F.col("crowded"))
-    pairs = calm.join(calm.filter("indexed").select("bucket", F.col("place").alias("partner")), "bucket")
-    ordered = pairs.select(F.greatest("place", "partner").alias("place"), F.least("place", "partner").alias("partner"))
-    yield _verified(ordered, texts, max_edits)
-    if not suspects.frame.filter("crowded").isEmpty():
-        yield from _search_crowd(texts.filter("crowded"), max_edits)
 
+def _verified(probes: DataFrame, indexed: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The later place of the neighbours that meet in a ``bucket``, which has so many indexed ``partners``.
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The places that have an earlier ``partner`` within the distance."""
-    partners = texts.select(F.col("place").alias("partner"), F.col("line").alias("partner_line"))
-    distance = bounded_edit_distance(F.col("line"), F.col("partner_line"), max_edits)
-    candidates = pairs.filter(F.col("partner") < F.col("place")).select("place", "partner").distinct()
-    return candidates.join(partners, "partner").join(texts, "place").filter(distance.isNotNull()).select("place")
+    A probing line travels once to each block of its bucket, so no pair becomes a row.
+    """
+    place, line, n_blocks = F.col("place"), F.col("line"), F.ceil(F.col("partners") / _BLOCK_LINES)
+    blocks = (
+        indexed.join(texts, "place")
+        .groupBy("bucket", F.pmod(F.hash(place), n_blocks).alias("block"))
+        .agg(F.collect_list(F.struct(place, line)).alias("others"))
+    )
+    visits = probes.join(texts, "place").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+
+    def is_close(other: Column) -> Column:
+        return bounded_edit_distance(line, other.line, max_edits).isNotNull()
+
+    follows = F.exists("others", lambda other: (other.place < place) & is_close(other))
+    # A shorter line need not have probed for this one, so it is settled from here.
+    shorter = F.filter("others", lambda other: (other.place > place) & (F.length(other.line) < F.length(line)))
+    later = F.array_compact(F.array_append(F.filter(shorter, is_close).place, F.when(follows, place)))
+    return visits.join(blocks, ["bucket", "block"]).select(F.explode(later).alias("place"))
 
 
 def _search_crowd(texts: DataFrame, max_edits: int) -> Iterator[DataFrame]:
@@ -128,20 +143,17 @@ def _search_crowd(texts: DataFrame, max_edits: int) -> Iterator[DataFrame]:
     Its ``rest`` is its line without what the whole bucket has in common.
     """
     alphabet = _commonest_characters(texts)
-    members = texts.withColumns(
-        {"parent": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True), "length": F.length("line")}
-    ).withColumnRenamed("line", "rest")
+    start = {"parent": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True), "rest": F.col("line")}
+    members = texts.withColumns(start)
     for level in count():
         options = _by_character_class(alphabet, max_edits, level)
         if level:
             options += _by_segment(max_edits) + _by_block(level)
         placed = pin(_split(members, options)).frame
 
-        partners = placed.filter(F.col("indexed") & (~F.col("crowded") | (F.col("place") == F.col("earliest"))))
-        partners = partners.select("bucket", F.col("place").alias("partner"), F.col("length").alias("partner_length"))
-        pairs = placed.filter("probing").join(partners, "bucket")
-        pairs = pairs.filter(F.abs(F.col("length") - F.col("partner_length")) <= max_edits)
-        settled = pin(_verified(pairs, texts, max_edits).distinct())
+        # In a crowded bucket only the earliest line is tried, which settles at once a crowd of true neighbours.
+        tried = placed.filter(F.col("indexed") & (~F.col("crowded") | (F.col("place") == F.col("earliest"))))
+        settled = pin(_verified(placed.filter("probing"), tried, texts, max_edits).distinct())
         yield settled.frame
 
         crowded = placed.filter("crowded")
@@ -160,7 +172,6 @@ def _split(members: DataFrame, options: list[Column]) -> DataFrame:
         option.way.alias("way"),
         F.xxhash64("parent", option.way, option.key).alias("bucket"),
         "place",
-        "length",
         "probing",
         (F.col("indexed") & option.indexed).alias("indexed"),
         F.overlay("rest", F.lit(""), option.start, option.size).alias("rest"),
@@ -180,7 +191,9 @@ def _split(members: DataFrame, options: list[Column]) -> DataFrame:
     costs = buckets.groupBy("parent", "way").agg(F.sum(pairs).alias("pairs"))
     best = costs.groupBy("parent").agg(F.min_by("way", F.struct("pairs", "way")).alias("way"))
     chosen = buckets.filter(holds_pair).join(best, ["parent", "way"])
-    chosen = chosen.select("bucket", "earliest", (F.least("partners", "probes") > _MAX_PARTNERS).alias("crowded"))
+    crowded = F.least("partners", "probes") > _MAX_BLOCKS * _BLOCK_LINES
+    partners = F.when(crowded, 1).otherwise(F.col("partners"))
+    chosen = chosen.select("bucket", "earliest", crowded.alias("crowded"), partners.alias("partners"))
     placed = lookup_join(entries.drop("parent", "way"), chosen, ["bucket"])
     return placed.withColumn("rest", F.when(F.col("crowded"), F.col("rest")))
 
@@ -240,6 +253,6 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
     shared = ends.withColumns({end: common_prefix_length(F.col(end).low, F.col(end).high) for end in ("head", "tail")})
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
     stripped = lookup_join(members, shared, ["bucket"]).withColumns({"parent": F.col("bucket"), "rest": middle})
-    return stripped.groupBy("parent", "place", "length", "rest").agg(
+    return stripped.groupBy("parent", "place", "rest").agg(
         F.max("indexed").alias("indexed"), F.max("probing").alias("probing")
     )

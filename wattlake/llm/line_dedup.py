@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.columns import WORD, fields, indexes, let
+from wattlake.llm.columns import WORD, indexes, let
 from wattlake.llm.edit_distance import MAX_EDITS
 from wattlake.llm.edit_join import later_repeats
 from wattlake.llm.rows import document_key, pack, unpack
@@ -37,7 +37,8 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 10, mi
         places = later_repeats(lines, max_edits, min_fuzzy_length).select("place.*")
         return places.groupBy("document").agg(F.collect_set("number").alias("removed"))
 
-    marked = pack(docs, document=document_key()).join(distil(docs.sparkSession, removals).for_join(), "document", "left")
+    decisions = distil(docs.sparkSession, removals)
+    marked = pack(docs, document=document_key()).join(decisions.for_join(), "document", "left")
     text, removed = F.col("row.text"), F.col("removed")
     results = {
         "text": F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -57,11 +58,27 @@ class MinHasher:
                 return distance
         return self.radius
 
-    @property
+    @cached_property
     def masks(self) -> list[int]:
         """For each way to place the allowed errors in a chunk, the bits of the symbols that must then agree."""
         agreeing = combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)
-        return [sum(((1 << self.bits) - 1) << (symbol * self.bits) for symbol in symbols) for symbols in agreeing]
+        return [self._bits_of(symbols) for symbols in agreeing]
+
+    @cached_property
+    def parts(self) -> list[int]:
+        """The bits of each part of a chunk that is cut into one part more than it may have errors."""
+        count = self.chunk_errors + 1
+        return [self._bits_of(range(first, self.chunk_symbols, count)) for first in range(count)]
+
+    def part_under(self, mask: int) -> int:
+        """The number of the first part that a mask leaves whole."""
+        return next(number for number, part in enumerate(self.parts) if mask & part == part)
+
+    def first_shared_parts(self, signatures: np.ndarray, signature: np.ndarray) -> np.ndarray:
+        """The part, counted over all chunks, under the first key that each of many signatures shares with one."""
+        shares_key = (signatures ^ signature)[..., None] & self.masks == 0
+        chunk, mask = np.divmod(shares_key.reshape(-1, self.chunks * len(self.masks)).argmax(axis=1), len(self.masks))
+        return chunk * len(self.parts) + np.take([self.part_under(bits) for bits in self.masks], mask)
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the distinct shingles of UTF-8 text. Fewer words than a shingle has make one."""
@@ -94,6 +111,9 @@ class MinHasher:
         """Whether sets of ``sizes`` that have ``shared`` shingles in common with one of ``size`` reach the threshold."""
         return 100 * shared >= self.min_percent * (sizes + size - shared)
 
+    def _bits_of(self, symbols: Iterable[int]) -> int:
+        return sum(((1 << self.bits) - 1) << (symbol * self.bits) for symbol in symbols)
+
     @cached_property
     def _permutations(self) -> np.ndarray:
         """Odd factors, each of which permutes the 32-bit numbers."""

@@ -14,20 +14,22 @@ from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.batches import map_rows
-from wattlake.llm.columns import or_empty
+from wattlake.llm.columns import fields, or_empty
 from wattlake.llm.components import connected_components
 from wattlake.llm.minhash import MinHasher
 from wattlake.llm.rows import DOCUMENT_KEY, document_key, take_copies
-from wattlake.llm.tiles import compare_in_tiles
-from wattlake.operators.skew import lookup_join
-from wattlake.sources.scratch import distil, pin
+from wattlake.llm.tiles import TILE_SIDE, compare_in_tiles, slice_of_node
+from wattlake.operators.skew import find_groups, lookup_join, salted_join
+from wattlake.session import shuffle_width
+from wattlake.sources.scratch import Pinned, distil, pin
 
-# A component is confirmed against in blocks of about this many shingles. A visitor's text travels once per block.
-_BLOCK_SHINGLES = 250_000
+# The lowest bits of a route hold the number of the part of the signature by which it goes.
+_PART_BITS = 12
+_KEY_AND_NODE_BYTES = 64
 
 
 def near_duplicates(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
@@ -92,75 +94,112 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _find_roots(sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
     members = pin(_shared_buckets(sets, hasher)).frame
-    nodes = pin(sets.join(members.select("node").distinct(), "node").drop("digest", "rows")).frame
-    wanted = pin(nodes.select("document", "node"))
+    spokes = pin(_with_hubs(members)).frame
+    families = spokes.groupBy("node", "weight").agg(F.max("hub").node.alias("family"))
+    nodes = pin(sets.join(families, "node").drop("digest", "rows"))
+    wanted = Pinned(nodes.frame.select("document", "node"), nodes.rows, nodes.rows * _KEY_AND_NODE_BYTES)
     node_texts = pin(texts.join(wanted.for_join(), "document").select("node", "text").distinct()).frame
 
-    spokes = members.select(F.col("hub").alias("key"), "node", (F.col("node") == F.col("hub")).alias("is_host"))
-    alone = nodes.withColumns({"component": F.col("node"), "weight": F.lit(0), "block": F.col("node")})
-    roots = connected_components(_links(spokes.distinct(), alone, node_texts, hasher)).frame
+    stars = spokes.select(F.col("hub.node").alias("key"), "node", (F.col("node") == F.col("hub.node")).alias("is_host"))
+    alone = nodes.frame.withColumns({"component": F.col("node"), "block": F.col("node")})
+    roots = connected_components(_links(stars, alone, node_texts, hasher, routed=False)).frame
 
-    grouped = pin(_in_blocks(_with_component(nodes, roots))).frame
-    bridges = pin(_links(_across_components(members, grouped), grouped, node_texts, hasher))
+    grouped = pin(_in_blocks(_with_component(nodes.frame, roots))).frame
+    bridges = pin(_links(_across_components(members, grouped), grouped, node_texts, hasher, routed=True))
     return connected_components(roots.union(bridges.frame)).frame if bridges.rows else roots
 
 
 def _shared_buckets(sets: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The ``key``, ``node`` and ``hub`` of every member of a bucket that has several. Its largest node is the hub."""
-    keys = [F.xxhash64("chunk", F.lit(mask), F.col("symbols").bitwiseAND(mask)) for mask in hasher.masks]
-    chunks = sets.select("node", F.posexplode("signature").alias("chunk", "symbols"))
-    entries = chunks.select("node", F.explode(F.array(*keys)).alias("key"))
-    buckets = entries.groupBy("key").agg(F.max("node").alias("hub"), F.count("*").alias("members"))
-    return lookup_join(entries, buckets.filter(F.col("members") > 1).drop("members"), ["key"])
+    """The ``key``, ``route`` and ``node`` of every member of a bucket that has several.
+
+    Buckets that agree in a whole part of their chunk have much the same members, so they share a route, and a member
+    travels there only once.
+    """
+
+    def entry(mask: int) -> Column:
+        part, symbols = hasher.part_under(mask), F.col("symbols")
+        route = F.shiftleft(F.xxhash64(symbols.bitwiseAND(hasher.parts[part])), _PART_BITS)
+        key = F.xxhash64("chunk", F.lit(mask), symbols.bitwiseAND(mask))
+        return fields(key=key, route=route + F.col("chunk") * len(hasher.parts) + part)
+
+    # Each signature is about to become over a hundred rows, so they are spread more thinly than files would be.
+    signatures = sets.select("node", "signature").repartition(shuffle_width(sets.sparkSession), "node")
+    chunks = signatures.select("node", F.posexplode("signature").alias("chunk", "symbols"))
+    entries = chunks.select("node", F.inline(F.array(*map(entry, hasher.masks))))
+    shared = entries.groupBy("key").count().filter(F.col("count") > 1)
+    return lookup_join(entries, shared.select("key"), ["key"])
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``hub`` of its buckets: the most typical member, whose ``weight`` in buckets is highest."""
+    weighed = members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node")
+    hubs = weighed.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    return salted_join(weighed, hubs, find_groups(members, ["key"])).select("node", "weight", "hub").distinct()
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Add the ``weight`` of each node's component, in shingles, and the node's ``block`` within it."""
-    weights = nodes.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    part = F.pmod(F.hash("node"), F.ceil(F.col("weight") / _BLOCK_SHINGLES))
-    return lookup_join(nodes, weights, ["component"]).withColumn("block", F.xxhash64("component", part))
+    """Add the number of nodes in each node's component as ``weight``, and its ``block``: a tile's worth of its family.
+
+    A family is the nodes with the same largest hub. Whoever resembles one of them tends to resemble the others, and
+    its text then travels once for the whole block.
+    """
+    weights = nodes.groupBy("component").agg(F.count("*").alias("weight"))
+    families = nodes.groupBy("family").agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))
+    sized = lookup_join(lookup_join(nodes.drop("weight"), weights, ["component"]), families, ["family"])
+    return sized.withColumn("block", F.xxhash64("family", slice_of_node(F.col("blocks"))))
 
 
 def _across_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The meetings still needed: in each bucket, the members of lighter components visit those of heavier ones."""
+    rank = F.col("rank")
     ranked = members.join(nodes.select("node", F.struct("weight", "component").alias("rank")), "node")
-    spans = ranked.groupBy("key").agg(F.min("rank").alias("lightest"), F.max("rank").alias("heaviest"))
-    mixed = lookup_join(ranked, spans.filter(F.col("lightest") != F.col("heaviest")), ["key"])
-    roles = F.array(F.when(F.col("rank") > F.col("lightest"), True), F.when(F.col("rank") < F.col("heaviest"), False))
-    return mixed.select("key", "node", F.explode(F.array_compact(roles)).alias("is_host"))
+    spans = ranked.groupBy("key").agg(F.min(rank).alias("lightest"), F.max(rank).alias("heaviest"))
+    mixed = salted_join(ranked, spans.filter(F.col("lightest") != F.col("heaviest")), find_groups(members, ["key"]))
+    roles = F.array(F.when(F.max(rank > F.col("lightest")), True), F.when(F.max(rank < F.col("heaviest")), False))
+    routed = mixed.groupBy(F.col("route").alias("key"), "node").agg(roles.alias("roles"))
+    return routed.select("key", "node", F.explode(F.array_compact("roles")).alias("is_host"))
 
 
-def _links(meetings: DataFrame, nodes: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Pairs of similar nodes: for each visitor, one from each block in which it has any."""
+def _links(meetings: DataFrame, nodes: DataFrame, texts: DataFrame, hasher: MinHasher, routed: bool) -> DataFrame:
+    """Enough pairs of components to connect all those that have similar nodes among the meetings."""
     sketches = nodes.select("node", "weight", "component", "block", "n_shingles", "signature")
-    screened = compare_in_tiles(meetings, sketches, partial(_screen, hasher=hasher), "key long, node long")
-    visits = pin(screened.distinct()).frame
+    screen = partial(_screen, hasher=hasher, routed=routed)
+    visits = pin(compare_in_tiles(meetings, sketches, screen, "key long, node long").distinct()).frame
     hosts = nodes.select(F.col("block").alias("key"), "node").join(visits.select("key").distinct(), "key")
     sides = hosts.withColumn("is_host", F.lit(True)).unionByName(visits.withColumn("is_host", F.lit(False)))
-    return compare_in_tiles(sides, texts, partial(_confirm, hasher=hasher), "visitor long, host long")
+    details = texts.join(nodes.select("node", "component"), "node")
+    return compare_in_tiles(sides, details, partial(_confirm, hasher=hasher), "visitor long, host long")
 
 
-def _screen(hosts: list[tuple], visitors: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple]:
-    """The blocks of heavier components in which a visitor finds a signature and a size that are close enough."""
+def _screen(key: int, hosts: list[tuple], visitors: Iterator[tuple], hasher: MinHasher, routed: bool) -> Iterator[tuple]:
+    """The blocks in which a visitor finds a node of a heavier component whose size and signature are close enough.
+
+    A close pair meets on many routes, and only the first of them reports it.
+    """
     _, weights, components, blocks, sizes, signatures = map(np.array, zip(*hosts))
     symbols = hasher.symbols(signatures)
     for node, weight, component, _, size, signature in visitors:
         is_heavier = (weights > weight) | ((weights == weight) & (components > component))
         possible = np.flatnonzero(is_heavier & hasher.is_similar(np.minimum(sizes, size), sizes, size))
-        distances = (symbols[possible] != hasher.symbols(signature)).sum(axis=1)
-        for block in set(blocks[possible[distances <= hasher.max_distance]].tolist()):
+        close = possible[(symbols[possible] != hasher.symbols(signature)).sum(axis=1) <= hasher.max_distance]
+        if routed and len(close):
+            close = close[hasher.first_shared_parts(signatures[close], signature) == key % (1 << _PART_BITS)]
+        for block in set(blocks[close].tolist()):
             yield block, node
 
 
-def _confirm(hosts: list[tuple], visitors: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple]:
-    """For each visitor one host whose full set is similar. The hosts are already connected, so one is enough."""
-    sets = [hasher.shingles(text) for _, text in hosts]
+def _confirm(_: int, hosts: list[tuple], visitors: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple]:
+    """Link each visitor to the hosts whose full sets are similar, but only to one of those that are connected by now."""
+    sets, components = [hasher.shingles(text) for _, text, _ in hosts], np.array([host[2] for host in hosts])
     sizes = np.array([len(shingles) for shingles in sets])
     starts = np.cumsum(sizes) - sizes
     known, numbered = np.unique(np.concatenate(sets), return_inverse=True)
-    for node, text in visitors:
+    for _, text, component in visitors:
         shingles = hasher.shingles(text)
-        is_shared = shingles[np.searchsorted(shingles, known) % len(shingles)] == known
+        places = np.searchsorted(known, shingles) % len(known)
+        is_shared = np.zeros(len(known), dtype=bool)
+        is_shared[places[known[places] == shingles]] = True
         similar = hasher.is_similar(np.add.reduceat(is_shared[numbered], starts), sizes, len(shingles))
-        if similar.any():
-            yield node, hosts[similar.argmax()][0]
+        for other in set(components[similar].tolist()) - {component}:
+            components[components == other] = component
+            yield component, other

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.columns import WORD, constant, fields, indexes, let, or_empty, words
+from wattlake.llm.columns import WORD, constant, fields, let, or_empty, words
 from wattlake.llm.rows import annotate, keep_where
 
 # Runs of ASCII punctuation are tokens of their own, and case is kept: both tell spam from prose.
@@ -29,15 +30,19 @@ class LikelihoodRatio:
     log_ratios: tuple[int, ...]
 
     @classmethod
-    def fit(cls, raw: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 15, prior: float = 20.0) -> LikelihoodRatio:
-        """Count every n-gram of every ``text`` in both tables. Only one row per bucket leaves a task.
+    def fit(cls, texts: DataFrame, *, buckets: int = 1 << 15, prior: float = 20.0) -> LikelihoodRatio:
+        """Count every n-gram of every ``text``, which is flagged as ``raw``, ``trusted`` or both, in one pass.
 
         A bucket's trusted count is compared with the count that the raw distribution predicts, after adding ``prior``
-        to both. So an n-gram with little evidence counts for nothing, and without trusted text every score is 0.
+        to both. So an n-gram with little evidence counts for nothing, and without trusted text every score is 0. Only
+        one row per bucket leaves a task.
         """
-        texts = raw.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
-        grams = texts.select("trusted", F.explode(_gram_buckets(or_empty("text"), buckets)).alias("bucket"))
-        counts = grams.groupBy("bucket").agg(F.count_if(~F.col("trusted")), F.count_if("trusted")).collect()
+        tokenized = texts.select("raw", "trusted", words(F.col("text"), _TOKEN).alias("tokens"))
+        # A plain explode would make Spark tokenize once more, to filter out the texts without tokens.
+        placed = tokenized.select("*", F.posexplode_outer("tokens").alias("at", "token")).dropna(subset="at")
+        here = _gram_buckets(F.get("tokens", F.col("at") - 1), F.col("token"), buckets)
+        grams = placed.select("raw", "trusted", F.explode(F.array(*here)).alias("bucket"))
+        counts = grams.groupBy("bucket").agg(F.count_if("raw"), F.count_if("trusted")).collect()
         scale = sum(in_trusted for _, _, in_trusted in counts) / max(1, sum(in_raw for _, in_raw, _ in counts))
         log_ratios = [0] * buckets
         for bucket, in_raw, in_trusted in counts:
@@ -48,21 +53,21 @@ class LikelihoodRatio:
         """The mean log ratio of all n-grams of a text, in nats; 0 if it has none."""
         table = constant(list(self.log_ratios), "array<bigint>")
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(grams), F.lit(1)) / _UNITS_PER_NAT
+        def log_ratio(token: Column, previous: Column) -> Column:
+            unigram, bigram = _gram_buckets(previous, token, len(self.log_ratios))
+            return table[unigram] + table[bigram]
 
-        return let(_gram_buckets(text, len(self.log_ratios)), mean)
+        def mean(tokens: Column) -> Column:
+            ratios = F.transform(tokens, lambda token, at: log_ratio(token, F.get(tokens, at - 1)))
+            total = F.aggregate(ratios, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
+            return total / F.greatest(F.size(tokens), F.lit(1)) / (2 * _UNITS_PER_NAT)
 
+        return let(words(text, _TOKEN), mean)
 
-def _gram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token, and of every token together with the one before it, or with the start of the text."""
 
-    def grams(hashes: Column) -> Column:
-        bigrams = F.transform(hashes, lambda token, at: F.pmod(F.xxhash64(F.get(hashes, at - 1), token), buckets))
-        return F.concat(F.transform(hashes, lambda token: F.pmod(token, buckets)), bigrams)
-
-    return let(F.transform(words(text, _TOKEN), lambda token: F.xxhash64(token)), grams)
+def _gram_buckets(previous: Column, token: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token alone and of its pair with the one before, which is null at the start of a text."""
+    return F.pmod(F.hash(token), buckets), F.pmod(F.bitwise_not(F.hash(previous, token)), buckets)
 
 
 @dataclass(frozen=True)
@@ -124,16 +129,36 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sorted by their 64-bit hashes, equal windows stand side by side."""
+    """Sorting numbers made of a window's hash and start finds the few suspects, which are then sorted by their words.
+
+    The windows that run past the end have fewer words than any other, and so no twins.
+    """
     offsets = range(_REPEAT_WINDOW)
-    starts = F.slice(indexes(found), 1, F.greatest(F.size(found) - _REPEAT_WINDOW + 1, F.lit(0)))
-    windows = F.transform(starts, lambda at: fields(hash=F.xxhash64(*(found[at + n] for n in offsets)), start=at))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).hash == window.hash) | (F.get(ordered, at + 1).hash == window.hash)
+    def window(start: Column) -> list[Column]:
+        return [F.get(found, start + offset) for offset in offsets]
+
+    def code(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND((1 << 32) - 1).cast("int")
+        return fields(words=F.concat_ws(" ", *window(start)), start=start)
+
+    codes = F.transform(found, lambda _, start: code(start))
+    suspects = _with_twins(codes, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect.words)
+    covered = F.transform(repeated, lambda twin: F.array(*(twin.start + offset for offset in offsets)))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, is also that of another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(F.get(ordered, at - 1)) == key(item)) | (key(F.get(ordered, at + 1)) == key(item))
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda window: F.array(*(window.start + n for n in offsets)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), beside_a_twin)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.batches import map_rows
@@ -14,26 +14,31 @@ from wattlake.operators.skew import lookup_join, min_slice_rows
 from wattlake.session import shuffle_width
 from wattlake.sources.scratch import pin
 
-_TILE_SIDE = 512
+TILE_SIDE = 256
 
-Comparison = Callable[[list[tuple], Iterator[tuple]], Iterable[tuple]]
+Comparison = Callable[[int, list[tuple], Iterator[tuple]], Iterable[tuple]]
+
+
+def slice_of_node(slices: Column) -> Column:
+    """Which of so many slices a ``node`` is in. Nodes that share a slice mostly do so for other numbers of slices too."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("node"), 33) * slices, 31)
 
 
 def compare_in_tiles(meetings: DataFrame, details: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Let every visitor of a key meet every host of that key once, and return the rows that ``compare`` makes.
 
-    ``meetings`` has ``key``, ``node`` and ``is_host``. ``compare`` gets the ``details`` of a tile's hosts as a list,
-    and those of its visitors as a stream. A key with many of either is spread over a grid of tiles.
+    ``meetings`` has ``key``, ``node`` and ``is_host``. ``compare`` gets the key, the ``details`` of a tile's hosts as a
+    list, and those of its visitors as a stream. A key with many of either is spread over a grid of tiles.
     """
     spark = meetings.sparkSession
-    side = min(_TILE_SIDE, min_slice_rows(spark))
+    side = min(TILE_SIDE, min_slice_rows(spark))
     stored, is_host = pin(meetings), F.col("is_host")
     grids = stored.frame.groupBy("key").agg(
         F.ceil(F.count_if(is_host) / side).alias("rows"), F.ceil(F.count_if(~is_host) / side).alias("columns")
     )
     placed = lookup_join(stored, grids.filter(F.col("rows") * F.col("columns") > 1), ["key"], "left")
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
-    row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
+    row, column = slice_of_node(rows), slice_of_node(columns)
     along_row = F.sequence(row * columns, (row + 1) * columns - 1)
     along_column = F.sequence(column, rows * columns - 1, columns)
     tiled = placed.join(details, "node").select(
@@ -41,13 +46,13 @@ def compare_in_tiles(meetings: DataFrame, details: DataFrame, compare: Compariso
     )
 
     def run(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in groupby(task_rows, itemgetter(0, 1)):
+        for (key, _), tile in groupby(task_rows, itemgetter(0, 1)):
             hosts = []
             for hosting, members in groupby(tile, itemgetter(2)):
                 if hosting:
                     hosts = [member[3:] for member in members]
                 elif hosts:
-                    yield from compare(hosts, (member[3:] for member in members))
+                    yield from compare(key, hosts, (member[3:] for member in members))
 
     dealt = tiled.repartition(shuffle_width(spark), "key", "tile")
     return map_rows(dealt.sortWithinPartitions("key", "tile", is_host.desc()), run, schema)

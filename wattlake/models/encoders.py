@@ -32,6 +32,34 @@ BatchModel = Callable[[Sequence[str]], np.ndarray]
 _FULL_WEIGHT_LENGTH = 8
 _EXACT_TEXT_WEIGHT = 0.125
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]"
+_PROBE_TEXT = "Meters record how much energy each building uses."
+_TEXTS_AT_ONCE = 2048
+# The length, relative to a learned one, of the random vector from which a shared feature starts.
+_SHARED_START = 0.01
+
+
+@dataclass(frozen=True)
+class NamedEncoder:
+    """An encoder with an ``identity``, by which a saved index knows whose vectors it holds."""
+
+    identity: str
+    encode: Encoder
+
+    def __call__(self, text: Column) -> Column:
+        return self.encode(text)
+
+
+def content_identity(kind: str, *contents: bytes) -> str:
+    """An identity that is the same for models of the same content, wherever their files lie."""
+    return f"{kind}:{hashlib.sha256(b''.join(contents)).hexdigest()[:16]}"
+
+
+def identity_of(spark: SparkSession, encoder: Encoder) -> str:
+    """An encoder's own ``identity``, or else one made from the vector that it gives to a fixed text."""
+    if hasattr(encoder, "identity"):
+        return encoder.identity
+    (vector,) = spark.range(1, numPartitions=1).select(encoder(F.lit(_PROBE_TEXT))).first()
+    return content_identity("function", np.rint(1000 * np.array(vector)).astype(np.int64).tobytes())
 
 
 def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
@@ -80,7 +108,7 @@ def _hashed_axes(features: Sequence[str], size: int, count: int) -> tuple[np.nda
     return hashes // 2 % size, hashes % 2 * 2 - 1
 
 
-hashing_encoder = batch_encoder(lambda: hashed_vectors)
+hashing_encoder = NamedEncoder("hashing", batch_encoder(lambda: hashed_vectors))
 """The default encoder. It needs no model files and no training, and finds shared words rather than shared meaning."""
 
 
@@ -89,45 +117,76 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower_case(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), "")
 
 
-def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:
-    """How often each word of the vocabulary occurs in each list of words."""
-    width = len(vocabulary) + 1
-    column = pc.index_in(texts.flatten(), pa.array(vocabulary, pa.string())).fill_null(width - 1).to_numpy()
-    cells = pc.list_parent_indices(texts).to_numpy() * width + column
-    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)[:, :-1]
+def _feature_counts(texts: pa.Array, vocabulary: Sequence[str], width: int) -> Iterator[np.ndarray]:
+    """For a few lists of words at a time, how often each of ``width`` features occurs in each.
+
+    A word of the vocabulary is a feature of its own. Any other is hashed, with signs, onto two of the remaining ones.
+    """
+    own, shared = pa.array(vocabulary, pa.string()), width - len(vocabulary)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts.slice(start, _TEXTS_AT_ONCE)
+        uses = some.flatten().dictionary_encode()
+        axes, signs = _hashed_axes(uses.dictionary.to_pylist(), shared, count=2)
+        signs[axes[:, 0] == axes[:, 1]] = 1
+        listed = pc.index_in(uses.dictionary, own).fill_null(-1).to_numpy()[:, None]
+        columns, halves = np.where(listed < 0, len(vocabulary) + axes, listed), np.where(listed < 0, signs, 1) / 2
+        used = uses.indices.to_numpy()
+        cells = pc.list_parent_indices(some).to_numpy()[:, None] * width + columns[used]
+        yield np.bincount(cells.ravel(), halves[used].ravel(), len(some) * width).reshape(-1, width)
 
 
 @dataclass(frozen=True)
 class LearnedEncoder:
-    """An encoder that adds up one learned vector for each word of its vocabulary and scales the sum to length 1."""
+    """An encoder that adds up learned vectors for all words of a text and scales the sum to length 1.
+
+    The first ``vectors`` belong to the words of the ``vocabulary``. All other words share the rest by their hashes.
+    """
 
     vocabulary: Sequence[str]
     vectors: np.ndarray
 
     @classmethod
     def fit(
-        cls, chunks: DataFrame, vocabulary_size: int = 1024, ridge: float = 1.0, size: int = EMBEDDING_SIZE
+        cls,
+        chunks: DataFrame,
+        own_features: int = 1024,
+        shared_features: int = 512,
+        ridge: float = 1.0,
+        size: int = EMBEDDING_SIZE,
     ) -> LearnedEncoder:
-        """Imitate the model behind a store's embeddings, by ridge regression on the TF-IDF of its commonest words.
+        """Imitate the model behind a store's embeddings, by ridge regression on the TF-IDF of all words.
 
+        The commonest words get features of their own, so that they don't drown the rare ones in the shared features.
         Every chunk with a text and a sound vector takes part. Tasks add up the normal equations, whose size depends
-        on the vocabulary alone.
+        on the number of features alone.
         """
         sound = chunks.filter(F.col("chunk_text").isNotNull() & has_direction(F.col("embedding"), size))
         examples = pin(sound.select(words(F.col("chunk_text")).alias("words"), "embedding"))
         spread = examples.frame.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        commonest = spread.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect()
+        commonest = spread.orderBy(F.desc("count"), "word").limit(own_features).collect()
+        # Words that no example has then still tell texts apart.
+        start = _SHARED_START * unit_rows(np.random.default_rng(0).normal(size=(shared_features, size)))
         if not commonest:
-            return cls([], np.zeros((0, size)))
-        vocabulary = [word for word, _ in commonest]
-        idf = np.log((1 + examples.rows) / np.array([count for _, count in commonest]))
+            return cls([], start)
+        vocabulary, counts = map(list, zip(*commonest))
+        idf = np.log((1 + examples.rows) / np.array(counts + counts[-1:] * shared_features))
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-            features = unit_rows(_word_counts(batch["words"], vocabulary) * idf)
-            return np.hstack([features.T @ features, features.T @ unit_rows(to_matrix(batch["embedding"]))])
-
-        gram, moments = np.hsplit(sum_matrices(examples.frame, normal_equations), [len(vocabulary)])
-        return cls(vocabulary, idf[:, None] * np.linalg.solve(gram + ridge * np.eye(len(vocabulary)), moments))
+            targets, total = unit_rows(to_matrix(batch["embedding"])), 0
+            for counted in _feature_counts(batch["words"], vocabulary, len(idf)):
+                features, (wanted, targets) = unit_rows(counted * idf), np.vsplit(targets, [len(counted)])
+                total += np.hstack([features.T @ features, features.T @ wanted])
+            return total
+
+        gram, moments = np.hsplit(sum_matrices(examples.frame, normal_equations), [len(idf)])
+        vectors = np.linalg.solve(gram + ridge * np.eye(len(idf)), moments)
+        vectors[len(vocabulary) :] += start
+        return cls(vocabulary, idf[:, None] * vectors)
+
+    @property
+    def identity(self) -> str:
+        """What a saved index knows this encoder by."""
+        return content_identity("learned", " ".join(self.vocabulary).encode(), self.vectors.tobytes())
 
     def __call__(self, text: Column) -> Column:
         vocabulary, vectors = self.vocabulary, self.vectors
@@ -135,8 +194,8 @@ class LearnedEncoder:
         @F.arrow_udf("array<float>")
         def embedding(texts: pa.Array) -> pa.Array:
             # Each text is summed on its own, so that its vector does not depend on the rest of its batch.
-            counts = _word_counts(texts, vocabulary)
-            sums = [(row[row > 0, None] * vectors[row > 0]).sum(axis=0) for row in counts]
+            rows = (row for counted in _feature_counts(texts, vocabulary, len(vectors)) for row in counted)
+            sums = [(row[row != 0, None] * vectors[row != 0]).sum(axis=0) for row in rows]
             return from_matrix(unit_rows(np.array(sums)).astype(np.float32))
 
         return embedding(words(text))

@@ -19,6 +19,8 @@ DAY_BLOCKS = ("night", "morning", "afternoon", "evening")
 # readings without any effect are mixed in, which keeps thinly observed hours close to the coarser estimate.
 _EFFECTS = (((), 0.0), (("weekend",), 1.0), (("hour",), 0.5), (("weekend", "hour"), 2.0))
 _MAX_LOG_KWH = 700.0
+# A weighted median takes whole numbers as weights.
+_FULL_WEIGHT = 1_000_000
 
 
 def _is_weekend(day: Column) -> Column:
@@ -26,13 +28,14 @@ def _is_weekend(day: Column) -> Column:
 
 
 def forecast_buildings(
-    readings: DataFrame, cutoff: date, horizon: int = 7, memory_days: int = 28, active_days: int = 3
+    readings: DataFrame, cutoff: date, horizon: int = 7, half_life_days: float = 14, active_days: int = 3
 ) -> DataFrame:
     """Forecast each building's daily total for ``horizon`` days from ``cutoff``, using only earlier readings.
 
     Meters start, stop and move, so a building's own past misleads. The forecast instead adds up, over the meters
-    last seen in it within ``active_days``, their median weekday or weekend total of the last ``memory_days``. A
-    building without such a meter gets its ``baseline_kwh``, the mean of its past days. ``actual_kwh`` is for checking.
+    last seen in it within ``active_days``, the weighted median of all their weekday or weekend totals. A day's weight
+    halves every ``half_life_days`` but never reaches 0. A building without such a meter gets its ``baseline_kwh``, the
+    mean of its past days. ``actual_kwh`` is for checking.
     """
     day, kwh = F.col("reading_day"), F.col("kwh")
     totals = pin(
@@ -42,14 +45,15 @@ def forecast_buildings(
     ).frame
 
     latest_building = F.max_by("building", "last_ts").alias("building")
+    weight = 1 + F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), F.datediff(F.lit(cutoff), day) / half_life_days))
     meters = (
-        totals.filter((day < cutoff) & (day >= cutoff - timedelta(memory_days)))
+        totals.filter(day < cutoff)
         .groupBy("meter_id", day)
         .agg(F.sum(kwh).alias("kwh"), latest_building, F.max("last_ts").alias("last_ts"))
         .groupBy("meter_id")
         .agg(
-            F.median(F.when(~_is_weekend(day), kwh)).alias("weekday"),
-            F.median(F.when(_is_weekend(day), kwh)).alias("weekend"),
+            F.percentile(F.when(~_is_weekend(day), kwh), 0.5, weight).alias("weekday"),
+            F.percentile(F.when(_is_weekend(day), kwh), 0.5, weight).alias("weekend"),
             latest_building,
             F.max(day).alias("last_day"),
         )

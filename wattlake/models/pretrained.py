@@ -16,7 +16,15 @@ from pyspark.sql import SparkSession
 
 from wattlake.errors import MissingInput, WattlakeError
 from wattlake.functions.vectors import unit_rows
-from wattlake.models.encoders import BatchModel, Encoder, LearnedEncoder, batch_encoder, hashing_encoder
+from wattlake.models.encoders import (
+    BatchModel,
+    Encoder,
+    LearnedEncoder,
+    NamedEncoder,
+    batch_encoder,
+    content_identity,
+    hashing_encoder,
+)
 from wattlake.models.reranker import LearnedScorer
 from wattlake.operators.chunking import Chunker
 from wattlake.operators.rerank import BatchScorer, PairModel, PairScorer, TokenOverlap
@@ -74,8 +82,8 @@ def _read_model_file(spark: SparkSession, path: str) -> bytes:
     return files.read_bytes(spark, path)
 
 
-def _ship(spark: SparkSession, folder: str, window: int) -> Callable[[], Network]:
-    """Send a model's files to the executors, and return what opens them there."""
+def _ship(spark: SparkSession, folder: str, window: int) -> tuple[str, Callable[[], Network]]:
+    """Send a model's files to the executors, and return their identity and what opens them there."""
     contents = {name: _read_model_file(spark, f"{folder}/{name}") for name in (NETWORK_FILE, TOKENIZER_FILE)}
     shared = spark.sparkContext.broadcast(contents)
 
@@ -94,18 +102,18 @@ def _ship(spark: SparkSession, folder: str, window: int) -> Callable[[], Network
         wanted = [declared.name for declared in session.get_inputs()]
         return Network(tokenizer, lambda arrays: session.run(None, {name: arrays[name] for name in wanted})[0])
 
-    return open_network
+    return content_identity(f"onnx-{window}", *contents.values()), open_network
 
 
 def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> Encoder:
     """A sentence encoder from an ONNX model whose first output is a vector for each token."""
-    open_network = _ship(spark, folder, window)
-    return batch_encoder(lambda: open_network().embed)
+    identity, open_network = _ship(spark, folder, window)
+    return NamedEncoder(identity, batch_encoder(lambda: open_network().embed))
 
 
 def onnx_scorer(spark: SparkSession, folder: str, window: int = 512) -> PairScorer:
     """A pair scorer from an ONNX cross-encoder whose first output is the relevance of a pair."""
-    open_network = _ship(spark, folder, window)
+    _, open_network = _ship(spark, folder, window)
     return BatchScorer(lambda: open_network().score)
 
 
@@ -129,7 +137,7 @@ def transformer_encoder(name: str) -> Encoder:
 
         return embed
 
-    return batch_encoder(load)
+    return NamedEncoder(f"published:{name}", batch_encoder(load))
 
 
 def transformer_scorer(name: str) -> PairScorer:

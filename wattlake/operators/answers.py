@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.frames import union_all
-from wattlake.operators.fusion import fetch_chunks, fused_order, fused_scores, resolve_by_content
+from wattlake.operators.fusion import RANK_CONSTANT, fetch_chunks, fused_order, fused_scores, resolve_by_content
 from wattlake.operators.ordered import top_k
 from wattlake.operators.skew import Groups, find_groups, lookup_join, salted_join
 from wattlake.sources.scratch import Rows
@@ -32,18 +32,23 @@ def fill(template: str, **values: Column) -> Column:
 
 
 def resolve_vector_hits(vector_hits: Rows, contents: DataFrame) -> DataFrame:
-    """A question's vector hits as fusion takes them: without textless chunks, and with copies of a text as one id."""
+    """A question's vector hits as fusion takes them: without textless chunks, and with copies of a text as one id.
+
+    ``vector_rank`` is the rank that a hit had before.
+    """
     resolved = resolve_by_content(vector_hits, contents, ["query_id"])
-    return resolved.select("query_id", "resolved_rank", "resolved_chunk_id").toDF("query_id", "hit_rank", "chunk_id")
+    ranks = resolved.select("query_id", "resolved_rank", "resolved_chunk_id", "hit_rank")
+    return ranks.toDF("query_id", "hit_rank", "chunk_id", "vector_rank")
 
 
-def fuse_lists(*lists: DataFrame, k: int = 5) -> DataFrame:
+def fuse_lists(*lists: DataFrame, k: int = 5, constant: int = RANK_CONSTANT) -> DataFrame:
     """The ``k`` best chunks for each question over several retrievers' hits. Ties favour the earlier list."""
     numbered = [
         hits.select("query_id", F.lit(number).alias("retriever_no"), "hit_rank", "chunk_id")
         for number, hits in enumerate(lists)
     ]
-    best = top_k(fused_scores(union_all(numbered), Groups(["query_id"])), ["query_id"], fused_order(), k, "fused_rank")
+    scores = fused_scores(union_all(numbered), Groups(["query_id"]), constant)
+    best = top_k(scores, ["query_id"], fused_order(), k, "fused_rank")
     return best.select("query_id", "fused_rank", "chunk_id", "score")
 
 

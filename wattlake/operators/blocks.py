@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlake.operators.frames import union_all
 from wattlake.operators.skew import lookup_join, min_slice_rows
-from wattlake.sources.scratch import Pinned, Rows, frame_of, pin
+from wattlake.sources.scratch import Pinned, Rows, broadcast_limit, distil, frame_of, pin, share
 
 # Scores are compared at this many decimals, so that the order of floating-point sums cannot change a ranking.
 SCORE_DECIMALS = 6
 
 _MAX_BLOCK_ROWS = 8192
+_MIN_BLOCK_QUERIES = 8
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 Kernel = Callable[[pa.Table, pa.Table], Matches]
@@ -34,24 +37,37 @@ def comparable(scores: np.ndarray) -> np.ndarray:
     return np.trunc(scores * 10**SCORE_DECIMALS + np.copysign(0.5, scores))
 
 
-def scan_all(queries: Pinned, items: DataFrame, kernel: Kernel) -> DataFrame:
-    """Let every query meet every item. Returns the kernel's matches as ``query``, ``item`` and ``score``.
+def scan_all(queries: Pinned, items: DataFrame, kernel: Kernel, rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let every query meet every item, and ``rank`` each query's matches, given as ``query``, ``item`` and ``score``.
 
-    Queries that measure small are broadcast, and the items stay where they are. Otherwise the items are hashed into
-    cells, all of which every block of queries visits.
+    The items stay where they are. The queries are broadcast, if necessary in several blocks that each measure small,
+    and the items are scanned once for each block.
     """
-    if not queries.is_small:
-        cells = max(1, math.ceil(items.count() / _block_rows(items)))
-        visitors = queries.frame.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
-        return scan_cells(visitors, items.withColumn("cell", F.pmod(F.hash("id"), F.lit(cells))), kernel)
+    spark = items.sparkSession
 
-    shared = items.sparkSession.sparkContext.broadcast(queries.frame.toArrow())
+    def search(block: DataFrame) -> DataFrame:
+        shared = share(spark, block.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _apply(kernel, shared.value, pa.table(batch)).to_batches()
+
+        return rank(items.mapInArrow(scan, _match_schema(block, items)))
+
+    if queries.is_small:
+        return search(queries.frame)
+    return union_all(distil(spark, partial(search, block)).frame for block in _small_blocks(pin(queries.frame)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _apply(kernel, shared.value, pa.table(batch)).to_batches()
 
-    return items.mapInArrow(scan, _match_schema(queries.frame, items))
+def _small_blocks(queries: Pinned, depth: int = 0) -> Iterator[DataFrame]:
+    if queries.is_small or queries.rows <= _MIN_BLOCK_QUERIES:
+        yield queries.frame
+        return
+    by_size = 1.25 * queries.bytes / max(1, broadcast_limit(queries.frame.sparkSession))
+    blocks = math.ceil(min(by_size, queries.rows / _MIN_BLOCK_QUERIES))
+    for number in range(blocks):
+        block = pin(queries.frame.filter(F.pmod(F.xxhash64("id", F.lit(depth)), blocks) == number))
+        yield from _small_blocks(block, depth + 1) if block.rows < queries.rows else [block.frame]
 
 
 def scan_cells(visitors: DataFrame, items: Rows, kernel: Kernel) -> DataFrame:
@@ -62,7 +78,7 @@ def scan_cells(visitors: DataFrame, items: Rows, kernel: Kernel) -> DataFrame:
     """
     schema = _match_schema(visitors, frame_of(items))
     if isinstance(items, Pinned) and items.is_small:
-        shared = visitors.sparkSession.sparkContext.broadcast(dict(_by_cell(items.frame.toArrow())))
+        shared = share(visitors.sparkSession, dict(_by_cell(items.frame.toArrow())))
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

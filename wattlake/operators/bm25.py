@@ -1,32 +1,36 @@
 """Keyword search by Okapi BM25 (Robertson and Zaragoza, 2009).
 
-Nearly every chunk shares some common word with nearly every question, so a join on terms would put out a row for
-almost every pair. Instead, each task scores its own chunks and puts out only each question's best few.
+Only the postings of the questions' terms are read. Nearly every chunk shares some common word with nearly every
+question, so a join on terms would put out a row for almost every pair. Instead, those postings are gathered by chunk,
+once for all questions, and each task scores its own chunks and puts out only each question's best few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import tokens
 from wattlake.operators.blocks import SCORE_DECIMALS, Kernel, Matches, comparable, scan_all
+from wattlake.operators.frames import union_all
 from wattlake.operators.ordered import first_per_key, top_k
-from wattlake.operators.postings import CORPUS_TERM, POSTING_COLUMNS, KeywordIndex
-from wattlake.operators.skew import find_groups, salted_join
-from wattlake.sources.scratch import Pinned, Rows, pin
+from wattlake.operators.postings import CORPUS_TERM, KeywordIndex
+from wattlake.operators.skew import find_groups, lookup_join, salted_join
+from wattlake.sources.scratch import Pinned, Rows, hold, pin
 
 _TIE_WIDTH = 10.0**-SCORE_DECIMALS
 
 # Even one-letter tokens, each in a row of its own, take at most so many times the bytes of their text.
 _TOKEN_GROWTH = 16
+_MAX_LISTED_TERMS = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class Bm25:
     k1: float = 1.5
     b: float = 0.75
 
-    def saturation(self, tf: np.ndarray, relative_length: np.ndarray) -> np.ndarray:
+    def saturation[T: (np.ndarray, Column)](self, tf: T, relative_length: T) -> T:
         """What a term earns per unit of weight."""
         return tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * relative_length))
 
@@ -58,8 +62,7 @@ def search(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25()
 
 def search_grid(index: KeywordIndex, questions: Rows, settings: Sequence[Bm25], k: int = 5) -> DataFrame:
     """``search`` under several settings in one pass over the index. ``setting`` is the position in ``settings``."""
-    matches = _scan(index, questions, settings, lambda terms, chunks: _best_of_all(terms, chunks.num_rows, k))
-    return _rank(matches, ["setting", "query_id"], k)
+    return _search(index, _weigh_questions(index, questions), settings, k)
 
 
 def search_documents(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -67,24 +70,32 @@ def search_documents(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm2
 
     Chunk ids must be structs that start with a ``doc_id``.
     """
-    matches = _scan(index, questions, [bm25], lambda terms, chunks: _best_of_documents(terms, chunks, k))
-    return _rank(first_per_key(matches, ["query_id", "chunk_id.doc_id"], _best_first()), ["query_id"], k)
+
+    def rank(matches: DataFrame) -> DataFrame:
+        return _rank(first_per_key(matches, ["query_id", "chunk_id.doc_id"], _best_first()), ["query_id"], k)
+
+    return _scan(index, _weigh_questions(index, questions), [bm25], partial(_best_of_documents, k=k), rank, fillers=0)
 
 
 def search_selectively(
-    index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25(), caution: float = 0.8
+    index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25(), rare_share: float = 0.1, depth: int = 20
 ) -> DataFrame:
-    """Nearly ``search``, scoring only chunks that hold a term able to lift them into the best ``k``.
+    """Nearly ``search``, without scoring the chunks that share only common words with a question.
 
-    The weakest terms, which are the common words, bring in no chunk for as long as together they cannot reach what
-    ``k`` chunks earn from one other term (MaxScore; Turtle and Flood, 1995). They are assumed to add ``caution``
-    times the most they could, so a caution of 1 is exact. The scores of returned chunks are always complete.
+    A question's rare terms, those in at most ``rare_share`` of the chunks or else its rarest, nominate its best
+    ``depth * k`` candidates. The postings of its other terms are used only to complete the scores of those.
     """
+    asked = _weigh_questions(index, questions)
+    bar = F.greatest(rare_share * F.col("n_chunks"), F.array_min("uses.df"))
+    by_rare_terms = asked.derive(asked.frame.withColumn("uses", F.filter("uses", lambda use: use.df <= bar)))
+    candidates = pin(_search(index, by_rare_terms, [bm25], depth * k), "query_id", "chunk_id")
 
-    def pick(terms: list[_Term], chunks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _best_of_promising(terms, chunks.num_rows, k, caution)
-
-    return _rank(_scan(index, questions, [bm25], pick), ["query_id"], k)
+    nominated = candidates.derive(candidates.frame.select("chunk_id").distinct())
+    postings = lookup_join(_postings_for(index, asked)[0], nominated, ["chunk_id"], "left_semi")
+    uses = lookup_join(candidates, asked, ["query_id"]).select("query_id", "chunk_id", "avg_length", F.inline("uses"))
+    points = F.col("idf") * bm25.saturation(F.col("tf"), F.try_divide("chunk_length", "avg_length"))
+    completed = uses.join(postings, ["chunk_id", "term"], "left").groupBy("query_id", "chunk_id")
+    return _rank(completed.agg(F.coalesce(F.sum(points), F.lit(0.0)).alias("score")), ["query_id"], k)
 
 
 def _best_first() -> list:
@@ -105,17 +116,51 @@ def _weigh_questions(index: KeywordIndex, questions: Rows) -> Pinned:
         known = index.weights.join(uses.for_join(), "term")
     else:
         known = salted_join(uses, index.weights, find_groups(uses, ["term"]))
-    weighted = F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("uses")
-    return uses.derive(known.groupBy("query_id", "avg_length").agg(weighted), growth=2)
+    weighted = F.sort_array(F.collect_list(F.struct("term", "idf", "df"))).alias("uses")
+    return hold(known.groupBy("query_id", "n_chunks", "avg_length").agg(weighted), asked.rows, 2 * uses.bytes)
 
 
-def _scan(index: KeywordIndex, questions: Rows, settings: Sequence[Bm25], pick: _Picker) -> DataFrame:
-    asked = _weigh_questions(index, questions)
+def _postings_for(index: KeywordIndex, asked: Pinned) -> tuple[DataFrame, bool]:
+    """The postings of the questions' terms, and whether any of those weighs less than nothing.
+
+    A short list of terms becomes a filter that reaches the scan.
+    """
+    terms = asked.frame.select(F.inline("uses")).filter(F.col("term") != CORPUS_TERM).select("term", "idf")
+    if asked.is_small and len(listed := dict(terms.collect())) <= _MAX_LISTED_TERMS:
+        return index.postings.filter(F.col("term").isin(sorted(listed))), min(listed.values(), default=0) < 0
+    wanted = pin(terms.distinct())
+    return lookup_join(index.postings, wanted, ["term"], "left_semi"), not wanted.frame.filter("idf < 0").isEmpty()
+
+
+def _search(index: KeywordIndex, asked: Pinned, settings: Sequence[Bm25], k: int) -> DataFrame:
+    rank = partial(_rank, keys=["setting", "query_id"], k=k)
+    return _scan(index, asked, settings, partial(_best_of_all, k=k), rank, fillers=k)
+
+
+def _scan(
+    index: KeywordIndex,
+    asked: Pinned,
+    settings: Sequence[Bm25],
+    pick: _Picker,
+    rank: Callable[[DataFrame], DataFrame],
+    fillers: int,
+) -> DataFrame:
+    """Of the chunks without any of the terms, only the first ``fillers`` can matter, unless a term lowers scores."""
+    postings, has_negative_weight = _postings_for(index, asked)
+    if fillers:
+        everyone = index.chunks.drop("content")
+        postings = union_all([postings, everyone if has_negative_weight else everyone.orderBy("chunk_id").limit(fillers)])
+    chunks = postings.groupBy(F.col("chunk_id").alias("id"), "chunk_length").agg(
+        F.collect_list("term").alias("terms"), F.collect_list("tf").alias("tfs")
+    )
     trials = asked.frame.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
     queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "uses", "avg_length")
-    chunks = index.chunks.select(F.col("chunk_id").alias("id"), *POSTING_COLUMNS)
-    matches = scan_all(asked.derive(queries, growth=len(settings)), chunks, _scoring_kernel(settings, pick))
-    return matches.select("query.*", F.col("item").alias("chunk_id"), "score")
+    return scan_all(
+        asked.derive(queries, growth=len(settings)),
+        chunks,
+        _scoring_kernel(settings, pick),
+        lambda matches: rank(matches.select("query.*", F.col("item").alias("chunk_id"), "score")),
+    )
 
 
 def _scoring_kernel(settings: Sequence[Bm25], pick: _Picker) -> Kernel:
@@ -163,14 +208,14 @@ def _top(scores: np.ndarray, k: int) -> np.ndarray:
     return shortlist[np.argsort(-comparable(scores[shortlist]), kind="stable")[:k]]
 
 
-def _best_of_all(terms: list[_Term], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    scores = _all_scores(terms, size)
+def _best_of_all(terms: list[_Term], chunks: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    scores = _all_scores(terms, chunks.num_rows)
     best = _top(scores, k)
     return best, scores[best]
 
 
-def _holders_of(terms: Sequence[_Term], size: int, also_first: int = 0) -> np.ndarray:
-    holds = np.arange(size) < also_first
+def _holders_of(terms: Sequence[_Term], size: int) -> np.ndarray:
+    holds = np.zeros(size, dtype=bool)
     for term in terms:
         holds[term.holders] = True
     return np.flatnonzero(holds)
@@ -182,19 +227,3 @@ def _best_of_documents(terms: list[_Term], chunks: pa.Table, k: int) -> tuple[np
     _, first_of_document = np.unique(pc.struct_field(chunks["id"], "doc_id").to_numpy()[ranked], return_index=True)
     best = ranked[np.sort(first_of_document)[:k]]
     return best, scores[best]
-
-
-def _best_of_promising(terms: list[_Term], size: int, k: int, caution: float) -> tuple[np.ndarray, np.ndarray]:
-    if any(term.points[0] < 0 for term in terms):
-        return _best_of_all(terms, size, k)
-    bar = max((_kth_highest(term.points, k) for term in terms), default=0) - _TIE_WIDTH
-    weakest_first = sorted(terms, key=lambda term: term.points.max())
-    reach = caution * np.cumsum([term.points.max() for term in weakest_first])
-    candidates = _holders_of(weakest_first[np.searchsorted(reach, bar) :], size, also_first=k)
-
-    scores = np.zeros(len(candidates))
-    for term in terms:
-        at = np.searchsorted(term.holders, candidates).clip(max=len(term.holders) - 1)
-        scores += np.where(term.holders[at] == candidates, term.points[at], 0)
-    best = _top(scores, k)
-    return candidates[best], scores[best]

@@ -93,11 +93,14 @@ def rank_by_distance(hits: DataFrame, asker: str, found: str, k: int) -> DataFra
 
 
 def nearest_chunks(questions: Rows, chunks: DataFrame, k: int = 5, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """Each question's ``k`` nearest chunks, in one pass over the store. Unusable vectors take no part."""
+    """Each question's ``k`` nearest chunks, without moving the store. Unusable vectors take no part."""
     questions = pin(questions, "query_id", "embedding")
     asked = questions.derive(usable_vectors(questions.frame, "query_id", size))
-    matches = scan_all(asked, usable_vectors(chunks, "chunk_id", size), nearest_kernel(k))
-    return rank_by_distance(matches.toDF("query_id", "chunk_id", "distance"), "query_id", "chunk_id", k)
+
+    def rank(matches: DataFrame) -> DataFrame:
+        return rank_by_distance(matches.toDF("query_id", "chunk_id", "distance"), "query_id", "chunk_id", k)
+
+    return scan_all(asked, usable_vectors(chunks, "chunk_id", size), nearest_kernel(k), rank)
 
 
 def audit_store(chunks: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:

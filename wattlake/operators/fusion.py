@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import digest
 from wattlake.operators.ordered import rank_all
 from wattlake.operators.skew import Groups, find_groups, salted_join
-from wattlake.sources.scratch import Rows, pin
+from wattlake.sources.scratch import Rows, hold, pin
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 RANK_CONSTANT = 60
 FUSED_DECIMALS = 9
 
+_DIGEST_BYTES = 40
+
 
 def appearance() -> Column:
     """One number that orders the hits of a search by ``retriever_no`` and then ``hit_rank``."""
@@ -69,7 +71,7 @@ def resolve_by_content(hits: Rows, contents: DataFrame, list_key: Sequence[str])
     """
     hits = pin(hits)
     copies = contents.select("chunk_id", "content").dropna()
-    found = pin(fetch_chunks(hits, copies, "content"))
+    found = hold(fetch_chunks(hits, copies, "content"), hits.rows, hits.bytes + _DIGEST_BYTES * hits.rows)
     if found.is_small:
         copies = copies.join(found.for_join(found.frame.select("content")), "content", "left_semi")
     last_copies = copies.groupBy("content").agg(F.max("chunk_id").alias("resolved_chunk_id"))

@@ -52,8 +52,15 @@ class QualityGate:
         return self._judge(totals).select(*by, "row_count", "null_ratio", "failure_cases", repeats, "verdict")
 
     def verdicts(self, readings: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``report`` without the count of repeated ids: a single aggregation, which also runs on a stream."""
-        totals = readings.groupBy(*by).agg(*(tally.alias(name) for name, tally in self._tallies(readings).items()))
+        """``report`` without the count of repeated ids, in a single aggregation."""
+        return self.verdicts_of_totals(self.totals(readings, by), by)
+
+    def totals(self, readings: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The counts on which each group's verdict rests. Those of separate sets of rows can be added up."""
+        return readings.groupBy(*by).agg(*(tally.alias(name) for name, tally in self._tallies(readings).items()))
+
+    def verdicts_of_totals(self, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``verdicts`` from ``totals``."""
         return self._judge(totals).select(*by, "row_count", "null_ratio", "failure_cases", "verdict")
 
     def null_ratios(self, readings: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,13 @@ def _arrival_day(time: str) -> Column:
     return utc_date(F.col(time)).alias("arrival_day")
 
 
-def first_messages(messages: DataFrame, max_messages: int | None = None) -> DataFrame:
-    """Messages numbered in arrival order as ``message_no``, up to ``max_messages``; all of them for 0 or none."""
-    head = messages.orderBy("seq").limit(max_messages) if max_messages else messages
-    is_short = bool(max_messages) and max_messages <= min_slice_rows(messages.sparkSession)
-    numbered = rank_all(head, Groups([]) if is_short else find_groups(head, []), ["seq"], "message_no")
+def first_messages(messages: DataFrame, max_messages: int | None = None, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Messages numbered by arrival ``order`` as ``message_no``, up to ``max_messages``; all of them for 0 or none."""
+    if max_messages and max_messages <= min_slice_rows(messages.sparkSession):
+        numbered = rank_all(messages.orderBy(*order).limit(max_messages), Groups([]), order, "message_no")
+    else:
+        numbered = rank_all(messages, find_groups(messages, []), order, "message_no")
+        numbered = numbered.filter(F.col("message_no") <= max_messages) if max_messages else numbered
     return numbered.select("message_no", *messages.columns)
 
 

@@ -39,7 +39,7 @@ def as_run_events(events: DataFrame) -> DataFrame:
 
 
 def run_milestones(events: DataFrame, *extra: Column) -> DataFrame:
-    """For each run, its first start, its last end of either kind and its last event. Works on streams too."""
+    """For each run, its first start, its last end of either kind and its last event."""
     time, kind = F.col("event_time"), F.col("event_type")
     return events.groupBy(*RUN_KEY).agg(
         F.min(F.when(kind == START, time)).alias("started_at"),
@@ -50,6 +50,12 @@ def run_milestones(events: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def combine_milestones(milestones: DataFrame) -> DataFrame:
+    """Fold the ``run_milestones`` of separate sets of events into those of their union."""
+    latest = (F.max(name).alias(name) for name in ("completed_at", "failed_at", "last_event_at"))
+    return milestones.groupBy(*RUN_KEY).agg(F.min("started_at").alias("started_at"), *latest)
+
+
 def _with_outcome(milestones: DataFrame, open_state: Column) -> DataFrame:
     ended_at = F.greatest("completed_at", "failed_at")
     state = F.when(ended_at.isNull(), open_state).when(ended_at == F.col("failed_at"), FAIL).otherwise(COMPLETE)

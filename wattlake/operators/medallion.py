@@ -78,7 +78,7 @@ def clean_readings(bronze: DataFrame) -> DataFrame:
     return first_copies(as_readings(bronze)).filter(rules.ANALYSIS.passes())
 
 
-def to_gold(silver: DataFrame, by: Sequence[str | Column] = ("building",)) -> DataFrame:
+def to_gold(silver: DataFrame, by: Sequence[str | Column] = ("building",), *more: Column) -> DataFrame:
     """Count, mean, sum, maximum and minimum of consumption for each building, or for any other grouping."""
     return silver.groupBy(*by).agg(
         F.count("meter_id").alias("total_readings"),
@@ -86,17 +86,19 @@ def to_gold(silver: DataFrame, by: Sequence[str | Column] = ("building",)) -> Da
         F.sum("consumption_kwh").alias("total_consumption"),
         F.max("consumption_kwh").alias("max_consumption"),
         F.min("consumption_kwh").alias("min_consumption"),
+        *more,
     )
 
 
-def combine_gold(parts: DataFrame) -> DataFrame:
+def combine_gold(parts: DataFrame, by: Sequence[str] = ("building",), *more: Column) -> DataFrame:
     """Fold gold rows of disjoint sets of silver readings into the gold of their union."""
-    return parts.groupBy("building").agg(
+    return parts.groupBy(*by).agg(
         F.sum("total_readings").alias("total_readings"),
         F.try_divide(F.sum("total_consumption"), F.sum("total_readings")).alias("average_consumption"),
         F.sum("total_consumption").alias("total_consumption"),
         F.max("max_consumption").alias("max_consumption"),
         F.min("min_consumption").alias("min_consumption"),
+        *more,
     )
 
 

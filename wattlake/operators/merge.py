@@ -9,12 +9,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.ordered import first_per_key
-from wattlake.operators.skew import find_groups, salted_join
-from wattlake.sources.scratch import Rows, pin
+from wattlake.operators.ordered import first_per_key, group_min, highest_before, in_order
+from wattlake.operators.skew import Groups, find_groups, salted_join
+from wattlake.sources.scratch import Pinned, Rows, pin
 
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
+# The columns by which ``replay_changes`` orders rows and changes.
+ARRIVED, ISSUED, PRIORITY = "_arrived", "_issued", "_priority"
+
 
 def _is_keyed(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
@@ -66,14 +69,59 @@ def upsert(
         matched = salted_join(target, updates, find_groups(target, keys), "left")
         unmatched = salted_join(source.frame, target.select(*keys).distinct(), find_groups(source, keys), "left_anti")
 
+    updated = _overwritten(matched, changed, previous or {}, F.lit(KEPT))
+    inserted = unmatched.select(*shared).withColumn("change_type", F.lit(INSERTED))
+    columns = dict.fromkeys([*target.columns, "change_type", *(previous or {}).values()])
+    return updated.select(*columns).unionByName(inserted, allowMissingColumns=True)
+
+
+def replay_changes(
+    target: DataFrame,
+    changes: Pinned,
+    keys: Sequence[str],
+    *,
+    keep: Sequence[str] = ("seq",),
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The outcome of a whole series of ``upsert`` calls, between which rows kept arriving, in a single join.
+
+    A row takes the change of the highest ``PRIORITY`` among those of its key that were ``ISSUED`` when it had
+    ``ARRIVED``. If no row had arrived by a key's first change, that change is inserted and counts as a row from then on.
+    """
+    shared = [column for column in target.columns if column in changes.frame.columns]
+    changed = [column for column in shared if column not in (*keys, *keep)]
+    issued, priority, arrived = F.col(ISSUED), F.col(PRIORITY), F.col(ARRIVED)
+    turn = F.struct(issued, -priority)
+    marked = in_order(
+        changes, find_groups(changes, keys), [-priority], _covered=highest_before(issued), _first_turn=group_min(turn)
+    )
+
+    arrivals = target.select(*keys, ARRIVED)
+    if changes.is_small:
+        arrivals = arrivals.join(changes.for_join(changes.frame.select(*keys)), list(keys), "left_semi")
+    known = arrivals.groupBy(*keys).agg(F.min(ARRIVED).alias(ARRIVED))
+    firsts = marked.filter(~_is_keyed(keys) | (turn == F.col("_first_turn")))
+    unmatched = salted_join(firsts, changes.for_join(known), Groups(keys), "left_anti", where=arrived <= issued)
+    inserted = unmatched.select(*shared, issued.alias(ARRIVED), priority.alias("_own_priority"))
+    rows = target.unionByName(inserted, allowMissingColumns=True)
+
+    # A change serves the arrivals that no change of a higher priority was issued late enough for.
+    covered, own_priority = F.col("_covered"), F.col("_own_priority")
+    updates = marked.filter(_is_keyed(keys) & (covered.isNull() | (covered < issued)))
+    updates = updates.select(*keys, covered, issued, priority, F.struct(*changed).alias("_new"))
+    applies = (covered.isNull() | (covered < arrived)) & (arrived <= issued) & ~own_priority.eqNullSafe(priority)
+    groups = Groups(keys) if changes.is_small else find_groups(target, keys)
+    matched = salted_join(rows, changes.for_join(updates), groups, "left", where=applies)
+    merged = _overwritten(matched, changed, previous or {}, F.when(own_priority.isNull(), KEPT).otherwise(INSERTED))
+    return merged.select(*dict.fromkeys([*target.columns, "change_type", *(previous or {}).values()]))
+
+
+def _overwritten(matched: DataFrame, changed: Sequence[str], previous: Mapping[str, str], unmatched: Column) -> DataFrame:
     is_matched = F.col("_new").isNotNull()
-    updated = matched.withColumns(
+    return matched.withColumns(
         {
             **{column: F.when(is_matched, F.col("_new")[column]).otherwise(F.col(column)) for column in changed},
-            **{name: F.when(is_matched, F.col(column)) for column, name in (previous or {}).items()},
-            "change_type": F.when(is_matched, UPDATED).otherwise(KEPT),
+            **{name: F.when(is_matched, F.col(column)) for column, name in previous.items()},
+            "change_type": F.when(is_matched, UPDATED).otherwise(unmatched),
         }
     )
-    inserted = unmatched.select(*shared).withColumn("change_type", F.lit(INSERTED))
-    columns = dict.fromkeys([*target.columns, "change_type", *(previous or {}).values()])
-    return updated.select(*columns).unionByName(inserted, allowMissingColumns=True)

@@ -75,6 +75,26 @@ def group_sum(value: Column) -> Measure:
     )
 
 
+def highest_before(value: Column) -> Measure:
+    """The highest value among the earlier rows of the group."""
+    return Measure(
+        within=lambda window: F.max(value).over(window.rowsBetween(*_EARLIER)),
+        summary=lambda position: F.max(value),
+        across=lambda summary, window: F.max(summary).over(window.rowsBetween(*_EARLIER)),
+        combine=F.greatest,
+    )
+
+
+def group_min(value: Column) -> Measure:
+    """The lowest value in the whole group."""
+    return Measure(
+        within=lambda window: F.min(value).over(window.rowsBetween(*_ALL)),
+        summary=lambda position: F.min(value),
+        across=lambda summary, window: F.min(summary).over(window.rowsBetween(*_ALL)),
+        combine=F.least,
+    )
+
+
 def in_order(rows: Rows, groups: Groups, order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, taking each group's rows in ascending ``order``, whose first key is never null."""
     if not groups.hot:

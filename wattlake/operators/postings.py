@@ -1,7 +1,7 @@
 """The keyword index: how often each term occurs in each chunk, and what each term weighs.
 
-A chunk's postings stay together in one row. Building the index therefore shuffles only the vocabulary, and a
-search finds everything it needs to score a chunk without any shuffle.
+Each task sorts the postings of its own chunks by term. Building the index therefore shuffles only the vocabulary, no
+common word crowds one file, and a scan can skip all pages that hold none of the terms it looks for.
 """
 
 from __future__ import annotations
@@ -14,25 +14,27 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import digest, tokens
 from wattlake.sources.scratch import pin
 
-POSTING_COLUMNS = ("chunk_length", "terms", "tfs")
-INDEX_COLUMNS = ("chunk_id", "content", *POSTING_COLUMNS)
-
-# The empty term is never a token. It is counted for every chunk, so its row holds the totals of the whole corpus.
+# The empty term is never a token. It has a posting for every chunk, and its counts are those of the whole corpus.
 CORPUS_TERM = ""
 
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """Chunks with at least the ``INDEX_COLUMNS``, and the result of ``weigh_terms`` for them."""
+    """The result of ``invert`` for a set of chunks, and that of ``weigh_terms``."""
 
-    chunks: DataFrame
+    inverted: DataFrame
     weights: DataFrame
 
     @classmethod
     def of(cls, chunks: DataFrame) -> KeywordIndex:
         """An index of chunks for use within this application, without saving it."""
-        indexed = pin(with_postings(chunks).select(*INDEX_COLUMNS)).frame
-        return cls(indexed, weigh_terms(count_terms(indexed)))
+        inverted = pin(invert(chunks)).frame
+        return cls(inverted, weigh_terms(count_terms(inverted)))
+
+    @property
+    def chunks(self) -> DataFrame:
+        """Every ``chunk_id``, with its ``chunk_length`` and the digest ``content`` of its text."""
+        return self.inverted.filter(F.col("term") == CORPUS_TERM).select("chunk_id", "chunk_length", "content")
 
     @property
     def terms(self) -> DataFrame:
@@ -42,8 +44,7 @@ class KeywordIndex:
     @property
     def postings(self) -> DataFrame:
         """One row for each chunk and distinct ``term``, with its count ``tf`` and the ``chunk_length``."""
-        placed = self.chunks.select("chunk_id", "chunk_length", "tfs", F.posexplode("terms").alias("place", "term"))
-        return placed.select("chunk_id", "term", F.get("tfs", "place").cast("long").alias("tf"), "chunk_length")
+        return self.inverted.filter(F.col("term") != CORPUS_TERM).select("chunk_id", "term", "tf", "chunk_length")
 
 
 def with_postings(chunks: DataFrame) -> DataFrame:
@@ -67,15 +68,23 @@ def with_postings(chunks: DataFrame) -> DataFrame:
     )
 
 
-def count_terms(chunks: DataFrame) -> DataFrame:
+def invert(chunks: DataFrame) -> DataFrame:
+    """The postings of chunks in the order in which they are stored. Only those of ``CORPUS_TERM`` have a ``content``."""
+    terms = F.posexplode_outer(F.array_append("terms", CORPUS_TERM)).alias("place", "term")
+    placed = with_postings(chunks).select("chunk_id", "chunk_length", "content", "tfs", terms)
+    content = F.when(F.col("term") == CORPUS_TERM, F.col("content")).alias("content")
+    postings = placed.select("term", "chunk_id", F.get("tfs", "place").cast("long").alias("tf"), "chunk_length", content)
+    return postings.sortWithinPartitions("term")
+
+
+def count_terms(inverted: DataFrame) -> DataFrame:
     """In how many chunks each ``term`` occurs, as ``df``. The row of ``CORPUS_TERM`` also counts all ``tokens``."""
-    held = chunks.select(F.explode_outer(F.array_append("terms", CORPUS_TERM)).alias("term"), "chunk_length")
     lengths = F.when(F.col("term") == CORPUS_TERM, F.col("chunk_length")).otherwise(0)
-    return held.groupBy("term").agg(F.count("*").alias("df"), F.sum(lengths).alias("tokens"))
+    return inverted.groupBy("term").agg(F.count("*").alias("df"), F.sum(lengths).alias("tokens"))
 
 
 def recount_terms(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """``count_terms`` after some chunks were added and others removed, without reading those that stayed."""
+    """``count_terms`` after some postings were added and others removed, without reading those that stayed."""
     taken_back = count_terms(removed).select("term", -F.col("df"), -F.col("tokens"))
     changes = counts.select("term", "df", "tokens").union(count_terms(added)).union(taken_back)
     return changes.groupBy("term").agg(F.sum("df").alias("df"), F.sum("tokens").alias("tokens")).filter("df > 0")

@@ -10,26 +10,32 @@ from wattlake.operators.skew import find_groups
 from wattlake.operators.validation import ERROR_SEPARATOR, validate
 from wattlake.sources.scratch import pin
 
+# ``seq`` is unique only within one load, so a dead letter is known by its payload too.
+LETTER_KEY = ("seq", "data")
+
 
 def recover_buildings(dead_letters: DataFrame, valid_readings: DataFrame) -> DataFrame:
     """Give dead letters that lack only a usable building the one of their meter's previous valid reading.
 
-    Returns every dead letter once, with its ``errors`` and whether it was ``recovered``. If so, the row also has
-    the ``donor_seq`` and the complete reading.
+    Records are ordered by the time of their load, which is a reading's ``broker_ts`` and a letter's ``failed_at``, and
+    then by ``seq``. Returns every dead letter once, with its ``errors`` and whether it was ``recovered``. If so, the
+    row also has the ``donor_seq`` and the complete reading.
     """
-    judged = validate(dead_letters.select("seq", "data"), "data").drop("data", "building")
-    letters = pin(judged.distinct()).frame
+    distinct = dead_letters.groupBy(*LETTER_KEY).agg(F.min("failed_at").alias("failed_at"))
+    letters = pin(validate(distinct, "data").drop("building").withColumn("letter", F.monotonically_increasing_id())).frame
     lacks_building = F.col("errors").startswith("building:") & ~F.col("errors").contains(ERROR_SEPARATOR)
-    wanted = letters.filter(lacks_building).select("meter_id", "seq")
-    donors = valid_readings.select("meter_id", "seq", F.struct("seq", "building").alias("offer"))
+    wanted = letters.filter(lacks_building).select("meter_id", F.col("failed_at").alias("broker_ts"), "seq", "letter")
+    donors = valid_readings.select("meter_id", "broker_ts", "seq", F.struct("seq", "building").alias("offer"))
 
     timeline = pin(donors.unionByName(wanted, allowMissingColumns=True))
-    matched = in_order(timeline, find_groups(timeline, ["meter_id"]), ["seq"], donor=last_before(F.col("offer")))
-    found = matched.filter(F.col("offer").isNull()).select("seq", "donor")
+    meters = find_groups(timeline, ["meter_id"])
+    matched = in_order(timeline, meters, ["broker_ts", "seq"], donor=last_before(F.col("offer")))
+    found = matched.filter(F.col("offer").isNull()).select("letter", "donor")
 
     is_recovered = F.col("donor").isNotNull()
-    return letters.join(found, "seq", "left").select(
-        "seq",
+    return letters.join(found, "letter", "left").select(
+        *LETTER_KEY,
+        "failed_at",
         "errors",
         is_recovered.alias("recovered"),
         F.col("donor.seq").alias("donor_seq"),

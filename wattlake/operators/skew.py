@@ -68,32 +68,38 @@ def find_groups(rows: Rows, keys: Sequence[str]) -> Groups:
     return Groups(keys, hot, slice_rows)
 
 
-def salted_join(rows: Rows, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: Rows, lookup: DataFrame, groups: Groups, how: str = "inner", where: Column | None = None
+) -> DataFrame:
     """Join rows to a lookup that has few rows per key, dealing the rows of each hot key out over several tasks.
 
-    Only the lookup rows of hot keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Only the lookup rows of hot keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and
+    ``where`` is a further condition for a match.
     """
-    if not groups.hot:
-        return frame_of(rows).join(lookup, list(groups.keys), how)
-    by_fan_out = defaultdict(list)
-    for key, slices in groups.hot.items():
-        by_fan_out[1 << (slices - 1).bit_length()].append(key)
-    fan_out = F.coalesce(*(F.when(groups.key_hash().isin(keys), n) for n, keys in by_fan_out.items()), F.lit(1))
-    salted = frame_of(rows).withColumn("_salt", F.pmod(F.hash(*_repeatable_columns(rows)), fan_out))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-    return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
+    frame, keys = frame_of(rows), list(groups.keys)
+    if groups.hot:
+        by_fan_out = defaultdict(list)
+        for key, slices in groups.hot.items():
+            by_fan_out[1 << (slices - 1).bit_length()].append(key)
+        fan_out = F.coalesce(*(F.when(groups.key_hash().isin(hot), n) for n, hot in by_fan_out.items()), F.lit(1))
+        # The task that a row comes from is part of its salt, so that even identical rows are spread out.
+        frame = frame.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *_repeatable_columns(rows)), fan_out))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+        keys.append("_salt")
+    if where is None:
+        return frame.join(lookup, keys, how).drop("_salt")
+    aliases = {key: f"_sought_{key}" for key in keys}
+    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    return frame.join(lookup.withColumnsRenamed(aliases), [*matches, where], how).drop("_salt", *aliases.values())
 
 
 def _repeatable_columns(rows: Rows) -> list[str]:
     """A task that is run again must send every row the same way, and a recomputed sum may differ in its last bit."""
-    if isinstance(rows, Pinned):
-        return rows.frame.columns
-    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind] or rows.columns
+    unfit = ("map<", "variant") if isinstance(rows, Pinned) else ("map<", "variant", "double", "float")
+    return [name for name, kind in frame_of(rows).dtypes if not any(part in kind for part in unfit)]
 
 
-def lookup_join(
-    rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup: by broadcast if the lookup measures small enough, otherwise by a salted shuffle."""
     lookup = pin(lookup)
     if lookup.is_small:

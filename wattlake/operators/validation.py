@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,19 +68,23 @@ def for_routing(validated: DataFrame, payload: str = "payload") -> DataFrame:
     return validated.select("seq", *READING_COLUMNS, "errors", if_rejected)
 
 
-def accepted(validated: DataFrame) -> DataFrame:
-    """The valid records of ``validate`` as readings."""
-    return validated.filter(F.col("errors") == "").select("seq", *READING_COLUMNS)
+def accepted(validated: DataFrame, *carried: str) -> DataFrame:
+    """The valid records of ``validate`` as readings, with any ``carried`` columns of the feed."""
+    return validated.filter(F.col("errors") == "").select("seq", *READING_COLUMNS, *carried)
 
 
-def dead_letters(validated: DataFrame, payload: str = "payload") -> DataFrame:
+def _time_or_now(time: datetime | Column | None) -> Column:
+    return F.current_timestamp() if time is None else F.lit(time)
+
+
+def dead_letters(validated: DataFrame, payload: str = "payload", *, at: datetime | None = None) -> DataFrame:
     """The rejected records of ``validate``, each with its unchanged payload, its errors and the time it failed."""
     return validated.filter(F.col("errors") != "").select(
-        "seq", F.col(payload).alias("data"), F.col("errors").alias("error"), F.current_timestamp().alias("failed_at")
+        "seq", F.col(payload).alias("data"), F.col("errors").alias("error"), _time_or_now(at).alias("failed_at")
     )
 
 
-def encode_messages(readings: DataFrame) -> DataFrame:
+def encode_messages(readings: DataFrame, *, at: datetime | Column | None = None) -> DataFrame:
     """Valid readings as messages: the meter id as key and the reading as JSON, to the microsecond."""
     fields = F.struct(*(F.col(column).alias(name) for column, name in JSON_FIELDS.items()))
     text = json_values.to_json_text(fields)
@@ -89,34 +94,46 @@ def encode_messages(readings: DataFrame) -> DataFrame:
         "seq",
         F.col("meter_id").cast("binary").alias("msg_key"),
         F.when(F.col("consumption_kwh") == math.inf, overflowing).otherwise(text).cast("binary").alias("msg_value"),
-        F.current_timestamp().alias("broker_ts"),
+        _time_or_now(at).alias("broker_ts"),
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages without coercing any type. No message can make this fail. Works on streams too.
-
-    Adds ``meter_key``, the reading columns and a ``status``: ``undecodable`` unless the value is one JSON object in
-    UTF-8, ``unfit`` unless all four fields are there with their types, else ``ok``. Only ``ok`` rows hold a reading.
-    """
-    parsed = json_values.parse_objects(messages, utf8_text(F.col("msg_value")), _USUAL_TYPES).withColumns(
+def _parse_strictly(rows: DataFrame, text: Column) -> tuple[DataFrame, dict[str, Column], Column]:
+    """The parsed rows, their reading columns, which are null unless all fit, and the first JSON field that doesn't."""
+    parsed = json_values.parse_objects(rows, text, _USUAL_TYPES).withColumns(
         {
             "_kwh": json_values.number_value("consumption_kwh"),
             "_micros": iso_micros(json_values.string_value("timestamp")),
         }
     )
     names = map(json_values.string_value, ("meter_id", "building"))
-    values = (*names, F.col("_kwh"), instant_of(F.col("_micros")))
-    fits = F.least(*(value.isNotNull() for value in values))
-    return _computed_once(
-        parsed,
-        messages.columns,
-        {
-            "meter_key": utf8_text(F.col("msg_key")),
-            "status": F.when(fits, "ok").when(json_values.is_object(), "unfit").otherwise("undecodable"),
-            **{column: F.when(fits, value) for column, value in zip(READING_COLUMNS, values)},
-        },
-    )
+    values = dict(zip(READING_COLUMNS, (*names, F.col("_kwh"), instant_of(F.col("_micros")))))
+    fits = F.least(*(value.isNotNull() for value in values.values()))
+    misfit = F.coalesce(*(F.when(value.isNull(), JSON_FIELDS[column]) for column, value in values.items()))
+    return parsed, {column: F.when(fits, value) for column, value in values.items()}, misfit
+
+
+def fit_to_schema(feed: DataFrame, payload: str = "payload") -> DataFrame:
+    """Read raw JSON records under the fixed reading schema, without coercing any type or judging any value.
+
+    Adds the reading columns and ``misfit``: null if the record fits, ``record`` if it is not one JSON object, and
+    otherwise the first field that is missing or has the wrong type. Only records that fit hold a reading.
+    """
+    parsed, reading, misfit = _parse_strictly(feed, F.col(payload))
+    results = {**reading, "misfit": F.when(json_values.is_object(), misfit).otherwise("record")}
+    return _computed_once(parsed, feed.columns, results)
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Decode messages without coercing any type. No message can make this fail. Works on streams too.
+
+    Adds ``meter_key``, the reading columns and a ``status``: ``undecodable`` unless the value is one JSON object in
+    UTF-8, ``unfit`` unless all four fields are there with their types, else ``ok``. Only ``ok`` rows hold a reading.
+    """
+    parsed, reading, misfit = _parse_strictly(messages, utf8_text(F.col("msg_value")))
+    status = F.when(misfit.isNull(), "ok").when(json_values.is_object(), "unfit").otherwise("undecodable")
+    results = {"meter_key": utf8_text(F.col("msg_key")), "status": status, **reading}
+    return _computed_once(parsed, messages.columns, results)
 
 
 def for_sorting_out(decoded: DataFrame) -> DataFrame:

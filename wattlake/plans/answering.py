@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattlake.models.encoders import Encoder
 from wattlake.operators import answers, bm25, dense
+from wattlake.operators.fusion import RANK_CONSTANT, fetch_chunks
 from wattlake.operators.postings import KeywordIndex
 from wattlake.operators.rerank import PairScorer, TokenOverlap, reorder, score_pairs
 from wattlake.operators.skew import Groups
@@ -17,15 +18,28 @@ from wattlake.plans.indexing import DocumentIndex
 from wattlake.plans.lake import Lake
 from wattlake.schemas import EMBEDDING_SIZE
 from wattlake.session import run_together
-from wattlake.sources.scratch import Pinned, pin
+from wattlake.sources.scratch import Pinned, hold, pin
+
+# The most that a hit takes: ids, ranks and a score.
+_HIT_BYTES = 96
 
 
 class Retrieval(NamedTuple):
-    """The ranked hits of each retriever, and their fusion."""
+    """The ranked hits of each retriever, the vector hits as fusion takes them, and the most hits in any list."""
 
     vector: DataFrame
     keyword: DataFrame
-    fused: DataFrame
+    resolved: DataFrame
+    most_hits: int
+
+    def fuse(self, k: int, constant: int = RANK_CONSTANT) -> Pinned:
+        """The fusion of a search for ``k`` chunks, which must be no more than were retrieved."""
+        lists = self.resolved.filter(F.col("vector_rank") <= k), self.keyword.filter(F.col("hit_rank") <= k)
+        return _hold_hits(answers.fuse_lists(*lists, k=k, constant=constant), self.most_hits)
+
+
+def _hold_hits(hits: DataFrame, most_hits: int) -> Pinned:
+    return hold(hits, most_hits, most_hits * _HIT_BYTES)
 
 
 @dataclass(frozen=True)
@@ -34,7 +48,7 @@ class Answerer:
 
     Without the store's ``keywords``, every call indexes it anew. With an ``encoder``, questions are embedded by it;
     without one, they bring their own ``embedding``. Each retriever and their fusion keep ``k`` chunks, of which the
-    ``top_n`` best after reranking are cited.
+    ``top_n`` best after reranking are cited. The higher the ``fusion_constant``, the less the top ranks dominate.
     """
 
     chunks: DataFrame
@@ -43,23 +57,31 @@ class Answerer:
     scorer: PairScorer = TokenOverlap()
     k: int = 5
     top_n: int = 3
+    fusion_constant: int = RANK_CONSTANT
     template: str = answers.ANSWER_TEMPLATE
     embedding_size: int = EMBEDDING_SIZE
 
     @classmethod
     def over(cls, index: DocumentIndex, **settings) -> Answerer:
-        """An answerer on a saved document index, with the encoder of its chunks."""
+        """An answerer on a saved document index, with its encoder. Raises ``IndexMismatch`` if another made it."""
+        index.check_encoder()
         view = index.read()
         return cls(view.chunks, view.keywords, index.encoder, **settings)
 
     def retrieve(self, questions: DataFrame) -> Retrieval:
-        """Run both retrievers side by side and fuse their lists."""
-        return self._retrieve(self._asked(questions))
+        """Run both retrievers side by side."""
+        return self._retrieve(pin(self.embedded(questions)))
+
+    def search(self, questions: DataFrame) -> DataFrame:
+        """Each question's best chunks by vector and keyword together, with their page and text."""
+        fused = self.retrieve(questions).fuse(self.k, self.fusion_constant)
+        return fetch_chunks(fused, self.chunks, "page", "chunk_text").select(*fused.frame.columns, "page", "chunk_text")
 
     def rank(self, questions: DataFrame) -> DataFrame:
         """Each question's fused chunks with their page and text, numbered by the scorer in ``new_rank``."""
-        asked = self._asked(questions)
-        candidates = self._retrieve(asked).fused.drop("score")
+        asked = pin(self.embedded(questions))
+        fused = self._retrieve(asked).fuse(self.k, self.fusion_constant)
+        candidates = fused.derive(fused.frame.drop("score"))
         scored = score_pairs(candidates, asked.frame, self.chunks, self.scorer, "page", "chunk_text")
         return reorder(scored, Groups(["query_id"]), "fused_rank")
 
@@ -75,23 +97,24 @@ class Answerer:
         written = answers.write_answers(asked, quotes, Groups(["query_id"]), self.template)
         return written.select("query_id", "source_chunk_ids", "answer")
 
-    def _asked(self, questions: DataFrame) -> Pinned:
+    def embedded(self, questions: DataFrame) -> DataFrame:
+        """The non-null questions with the vectors by which they are searched."""
         asked = questions.filter(F.col("question").isNotNull())
-        return pin(asked if self.encoder is None else asked.withColumn("embedding", self.encoder(F.col("question"))))
+        return asked if self.encoder is None else asked.withColumn("embedding", self.encoder(F.col("question")))
 
     def _retrieve(self, asked: Pinned) -> Retrieval:
-        spark = asked.frame.sparkSession
+        spark, most_hits = asked.frame.sparkSession, asked.rows * self.k
         vector, keywords = run_together(
             spark,
-            lambda: pin(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size)),
+            lambda: _hold_hits(dense.nearest_chunks(asked, self.chunks, self.k, self.embedding_size), most_hits),
             lambda: self.keywords or KeywordIndex.of(self.chunks),
         )
         resolved, keyword = run_together(
             spark,
-            lambda: answers.resolve_vector_hits(vector, keywords.chunks),
-            lambda: pin(bm25.search(keywords, asked, self.k)).frame,
+            lambda: _hold_hits(answers.resolve_vector_hits(vector, keywords.chunks), most_hits),
+            lambda: _hold_hits(bm25.search(keywords, asked, self.k), most_hits),
         )
-        return Retrieval(vector.frame, keyword, answers.fuse_lists(resolved, keyword, k=self.k))
+        return Retrieval(vector.frame, keyword.frame, resolved.frame, most_hits)
 
 
 def store_answers(answerer: Answerer, questions: DataFrame, lake: Lake) -> int:

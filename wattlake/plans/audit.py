@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattlake.operators.lineage import COMPLETE, FAIL, START
+from wattlake.operators.lineage import COMPLETE, FAIL, START, as_run_events
 from wattlake.schemas import LINEAGE_EVENT
 from wattlake.sources import files
 from wattlake.sources.datasets import read_input
+from wattlake.sources.topics import Destination, Topic
 
 log = logging.getLogger(__name__)
 
@@ -75,3 +78,29 @@ class AuditLog:
     def read(self) -> DataFrame:
         """All events logged at this path, by any namespace."""
         return read_input(self.spark, self.path, AUDIT_EVENT, file_format="json")
+
+    def publish(self, destination: Destination) -> int:
+        """Append the events that the destination lacks, as OpenLineage messages keyed by run. Returns their number.
+
+        The destination's own messages tell what is published, so an export can break off or be repeated at any time. A
+        table also records the ``export_no`` of each message.
+        """
+        events = as_run_events(self.read())
+        messages = events.select(*(F.col(name).cast("binary") for name in events.columns)).toDF("msg_key", "msg_value")
+        if isinstance(destination, Topic) or destination.exists():
+            messages = messages.join(destination.read().select("msg_value"), "msg_value", "left_anti")
+        if isinstance(destination, Topic):
+            return destination.append(messages)
+        number = destination.notes.get("exports", 0) + 1
+        return destination.append(messages.withColumn("export_no", F.lit(number)), exports=number)
+
+    @contextmanager
+    def publishing_to(self, destination: Destination) -> Iterator[None]:
+        """``publish`` after a block, however that ends. A failure to publish is only a warning; the next try catches up."""
+        try:
+            yield
+        finally:
+            try:
+                self.publish(destination)
+            except Exception as problem:
+                log.warning("could not publish the audit log: %s", problem)

@@ -9,7 +9,7 @@ from wattlake.operators import medallion, merge, rules
 from wattlake.operators.skew import lookup_join
 from wattlake.plans.lake import Lake
 from wattlake.plans.lakehouse import BY_READING, apply_changes
-from wattlake.schemas import READING_COLUMNS
+from wattlake.schemas import READING_COLUMNS, READING_KEY
 from wattlake.sources.layouts import ByDay
 from wattlake.sources.scratch import pin
 from wattlake.sources.tables import Table
@@ -38,9 +38,14 @@ class DailySilver:
         firsts = pin(offered)
         compared = medallion.with_stored_seq(firsts, table.read(firsts.frame))
         winners = pin(compared.filter("stored_seq IS NULL OR seq < stored_seq")).frame
-        displaced = winners.filter("stored_seq IS NOT NULL").select(F.col("stored_seq").alias("seq"), "reading_ts")
-        added = winners.drop("stored_seq")
-        table.rewrite(lambda days: days.join(displaced.select("seq"), "seq", "left_anti").unionByName(added), displaced)
+        displaced = winners.filter("stored_seq IS NOT NULL")
+        key = F.struct(*READING_KEY).alias("key")
+
+        def updated(days: DataFrame) -> DataFrame:
+            staying = days.select("*", key).join(displaced.select(key), "key", "left_anti")
+            return staying.drop("key").unionByName(winners.drop("stored_seq"))
+
+        table.rewrite(updated, displaced)
 
     def read(self) -> DataFrame:
         """Silver over everything added so far, with the time at which each reading arrived."""
@@ -55,7 +60,7 @@ def correct_and_refresh_gold(corrections: DataFrame, lake: Lake) -> DataFrame:
     """
     source = pin(merge.latest_changes(medallion.as_readings(corrections), BY_READING))
     keys = source.derive(source.frame.select(*BY_READING).dropna())
-    before = lookup_join(lake.silver.read(keys.frame), keys, BY_READING, "left_semi")
+    before = lookup_join(lake.silver.read(), keys, BY_READING, "left_semi")
     lake.stale_buildings.append(before.select("building").union(source.frame.select("building")).distinct())
     apply_changes(lake.silver, source, BY_READING)
 

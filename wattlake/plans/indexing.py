@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.models.encoders import Encoder, hashing_encoder
+from wattlake.errors import IndexMismatch
+from wattlake.functions.text import digest
+from wattlake.models.encoders import Encoder, hashing_encoder, identity_of
 from wattlake.operators.chunking import EDITION, Chunker, current_editions, cut_documents, edition_moves, with_chunk_ids
 from wattlake.operators.frames import union_all
 from wattlake.operators.ordered import first_per_key
-from wattlake.operators.postings import (
-    INDEX_COLUMNS,
-    KeywordIndex,
-    count_terms,
-    recount_terms,
-    weigh_terms,
-    with_postings,
-)
+from wattlake.operators.postings import KeywordIndex, count_terms, invert, recount_terms, weigh_terms
 from wattlake.operators.skew import keep_ids, lookup_join
 from wattlake.session import run_together
-from wattlake.sources.scratch import pin
+from wattlake.sources.scratch import Pinned, pin
 from wattlake.sources.tables import Table, WriteId
 
 log = logging.getLogger(__name__)
@@ -31,6 +27,13 @@ log = logging.getLogger(__name__)
 _WHOLE = "whole"
 
 
+def require_made_with(table: Table, **settings: object) -> None:
+    """Raise ``IndexMismatch`` if a table's notes show that it was made with other settings."""
+    for name, value in settings.items():
+        if (recorded := table.notes.get(name, value)) != value:
+            raise IndexMismatch(f"{table.path} was made with the {name} {recorded}, not {value}; use that or rebuild it")
+
+
 class KeywordStore:
     """The saved postings and term weights of a set of chunks."""
 
@@ -40,7 +43,7 @@ class KeywordStore:
 
     def build(self, chunks: DataFrame) -> KeywordIndex:
         """Replace the index by that of ``chunks``."""
-        self.postings.overwrite(with_postings(chunks).select(*INDEX_COLUMNS))
+        self.postings.overwrite(invert(chunks))
         self.weights.overwrite(weigh_terms(count_terms(self.postings.read())))
         return self.read()
 
@@ -59,29 +62,25 @@ class IndexCounts(NamedTuple):
 class IndexView(NamedTuple):
     """An index at one moment.
 
-    ``chunks`` has each chunk's ``chunk_id``, source, page, text, vector and postings. ``editions`` has the id, path
-    and load time of every document, with or without chunks.
+    ``chunks`` has each chunk's ``chunk_id``, source, page, text and vector. ``editions`` has the id, path and load time
+    of every document, with or without chunks.
     """
 
     chunks: DataFrame
     editions: DataFrame
-    weights: DataFrame
-
-    @property
-    def keywords(self) -> KeywordIndex:
-        """The keyword index of the chunks."""
-        return KeywordIndex(self.chunks, self.weights)
+    keywords: KeywordIndex
 
 
 class DocumentIndex:
     """A searchable collection of documents.
 
-    One table, ``entries``, holds every chunk with its vector and postings, and a row without a chunk for each empty
-    page and document. Editions, vectors and postings therefore always change together.
+    One table, ``entries``, holds every chunk with its vector, and a row without a chunk for each empty page and
+    document. It records the encoder and the chunker, and a search or refresh with others raises ``IndexMismatch``.
+    The postings and term weights are derived from it and note the version that they belong to.
 
-    Replaced editions lie all over that table, so a refresh does not rewrite it. It appends the new entries and, for
+    Replaced editions lie all over the tables, so a refresh does not rewrite them. It appends the new entries and, for
     each outgoing document, a note of its ``retired_rows`` that hides it from all readers. Once more than
-    ``purge_share`` of the rows are retired, the refresh writes the table anew without them.
+    ``purge_share`` of the rows are retired, the refresh writes the tables anew without them.
     """
 
     def __init__(
@@ -97,18 +96,25 @@ class DocumentIndex:
         self.chunker = chunker
         self.purge_share = purge_share
         self.entries = Table(spark, f"{path}/entries")
+        self.postings = Table(spark, f"{path}/postings")
         self.weights = Table(spark, f"{path}/weights")
 
     def read(self) -> IndexView:
         """The index as it is now. Later changes do not affect it."""
-        live, _ = self._live()
-        return IndexView(_chunks_among(live), _editions_among(live), self.weights.read())
+        retired, _ = self._retired()
+        live = _without(self.entries.read(), retired)
+        postings = _without(self.postings.read().select("*", "chunk_id.doc_id"), retired).drop("doc_id")
+        return IndexView(_chunks_among(live), _editions_among(live), KeywordIndex(postings, self.weights.read()))
+
+    def check_encoder(self) -> None:
+        """Raise ``IndexMismatch`` unless the stored vectors come from this object's encoder."""
+        require_made_with(self.entries, encoder=self._settings["encoder"])
 
     def build(self, documents: DataFrame) -> IndexCounts:
         """Replace the index by one of all given documents, whatever their paths, in one pass without a shuffle."""
         self._store_whole(self._cut(documents).withColumn("embedding", self.encoder(F.col("chunk_text"))))
         stored = self.entries.read()
-        counts, _ = run_together(self.spark, lambda: _count(stored), lambda: self._reweigh(stored))
+        counts, _ = run_together(self.spark, lambda: _count(stored), lambda: self._index_keywords(stored))
         log.info("indexed %d pages as %d chunks", *counts)
         return counts
 
@@ -122,9 +128,11 @@ class DocumentIndex:
         if not self.entries.exists():
             self.build(lookup_join(documents, offered, ["doc_id"], "left_semi"))
             return
-        live, retired = self._live()
+        require_made_with(self.entries, **self._settings)
+        retired, retired_rows = self._retired()
+        live = _without(self.entries.read(), retired)
         if not self.weights.has_applied(self._entries_version()):
-            self._reweigh(live)
+            self._index_keywords(live)
         held = lookup_join(_editions_among(live), offered, ["file_path"], "left_semi")
         moves = pin(edition_moves(held, offered.frame))
         if not moves.rows:
@@ -137,30 +145,35 @@ class DocumentIndex:
         arriving = self._reuse_or_embed(fresh, leaving.frame)
         # A note would also hide a new edition that has the id of the old one.
         reuses_ids = not moves.frame.filter("comes AND goes").isEmpty()
-        if reuses_ids or retired + leaving.rows > self.purge_share * self.entries.size:
-            self._store_whole(union_all([lookup_join(live, outgoing, ["doc_id"], "left_anti"), arriving]))
-        else:
-            notes = leaving.frame.groupBy("doc_id").agg(F.count("*").alias("retired_rows"))
-            self.entries.append(union_all([arriving, notes]))
-
-        arrived = keep_ids(self.entries.read(), incoming, "doc_id")
-        self._save_weights(recount_terms(self.weights.read(), _chunks_among(arrived), _chunks_among(leaving.frame)))
-
-    def _live(self) -> tuple[DataFrame, int]:
-        """The entries that are not retired, and how many are."""
-        stored, is_note = self.entries.read(), F.col("retired_rows").isNotNull()
+        if reuses_ids or retired_rows + leaving.rows > self.purge_share * self.entries.size:
+            self._store_whole(union_all([_without(live, outgoing), arriving]))
+            self._index_keywords(self.entries.read())
+            return
+        notes = leaving.frame.groupBy("doc_id").agg(F.count("*").alias("retired_rows"))
+        self.entries.append(union_all([arriving, notes]))
+        arrived = invert(_chunks_among(keep_ids(self.entries.read(), incoming, "doc_id")))
+        self.postings.append(arrived)
+        self._save_weights(recount_terms(self.weights.read(), arrived, invert(_chunks_among(leaving.frame))))
+
+    @cached_property
+    def _settings(self) -> dict[str, str]:
+        return {"encoder": identity_of(self.spark, self.encoder), "chunker": repr(self.chunker)}
+
+    def _retired(self) -> tuple[Pinned | None, int]:
+        """The ids of the retired documents, if there can be any, and how many entries they have."""
         if self.entries.has_applied(WriteId(_WHOLE, self.entries.version)):
-            return stored, 0
-        total = Observation()
-        notes = pin(stored.filter(is_note).observe(total, F.sum("retired_rows").alias("rows")), "doc_id")
-        return lookup_join(stored, notes, ["doc_id"], "left_anti"), total.get["rows"] or 0
+            return None, 0
+        notes, total = self.entries.read().filter(F.col("retired_rows").isNotNull()), Observation()
+        retired = pin(notes.observe(total, F.sum("retired_rows").alias("rows")), "doc_id")
+        return retired, total.get["rows"] or 0
 
     def _store_whole(self, entries: DataFrame) -> None:
         unretired = entries.withColumn("retired_rows", F.lit(None).cast("long"))
-        self.entries.overwrite(unretired, WriteId(_WHOLE, self.entries.version + 1))
+        self.entries.overwrite(unretired, WriteId(_WHOLE, self.entries.version + 1), **self._settings)
 
     def _cut(self, documents: DataFrame) -> DataFrame:
-        return with_postings(cut_documents(documents.select(*EDITION, "body"), self.chunker, keep_empty=True))
+        chunks = cut_documents(documents.select(*EDITION, "body"), self.chunker, keep_empty=True)
+        return chunks.withColumn("content", digest(F.col("chunk_text")))
 
     def _reuse_or_embed(self, fresh: DataFrame, leaving: DataFrame) -> DataFrame:
         known = F.col("embedding")
@@ -169,16 +182,21 @@ class DocumentIndex:
         return lookup_join(fresh, vectors, ["content"], "left").withColumn("embedding", embedded)
 
     def _entries_version(self) -> WriteId:
-        """Marks weights as those of the entries as they are now."""
+        """Marks weights, and the postings written before them, as those of the entries as they are now."""
         return WriteId("entries", self.entries.version)
 
-    def _reweigh(self, entries: DataFrame) -> None:
-        self._save_weights(count_terms(_chunks_among(entries)))
+    def _index_keywords(self, entries: DataFrame) -> None:
+        self.postings.overwrite(invert(_chunks_among(entries)))
+        self._save_weights(count_terms(self.postings.read()))
 
     def _save_weights(self, counts: DataFrame) -> None:
         self.weights.overwrite(weigh_terms(counts), self._entries_version())
 
 
+def _without(rows: DataFrame, documents: Pinned | None) -> DataFrame:
+    return rows if documents is None else lookup_join(rows, documents, ["doc_id"], "left_anti")
+
+
 def _count(entries: DataFrame) -> IndexCounts:
     opens_page = F.col("page").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0)
     return IndexCounts(*entries.agg(F.count_if(opens_page), F.count("chunk_no")).first())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wattlake.operators import validation
 from wattlake.operators.intake import first_messages
-from wattlake.operators.recovery import recover_buildings
+from wattlake.operators.recovery import LETTER_KEY, recover_buildings
 from wattlake.plans.lake import Lake
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.scratch import cached, pin
-from wattlake.sources.tables import WriteId
+from wattlake.sources.tables import Table, WriteId
 from wattlake.sources.topics import Destination
 
 log = logging.getLogger(__name__)
@@ -30,19 +32,28 @@ class IngestCounts(NamedTuple):
 def ingest(
     feed: DataFrame, messages: Destination, dead_letters: Destination, write_id: WriteId | None = None
 ) -> IngestCounts:
-    """Validate raw records once and append each to exactly one destination: as a keyed message or a dead letter."""
+    """Validate raw records once and append each to exactly one destination: as a keyed message or a dead letter.
+
+    All records of the load get one time, as ``broker_ts`` or ``failed_at``. It tells apart loads that share a ``seq``.
+    """
+    loaded_at, notes = datetime.now(UTC), {}
+    if isinstance(messages, Table):
+        if messages.has_applied(write_id) and "loaded_at" in messages.notes:
+            loaded_at = datetime.fromisoformat(messages.notes["loaded_at"])
+        notes = {"loaded_at": loaded_at.isoformat()}
     with cached(validation.for_routing(validation.validate(feed))) as validated:
+        published = validation.encode_messages(validation.accepted(validated), at=loaded_at)
         counts = IngestCounts(
-            messages.append(validation.encode_messages(validation.accepted(validated)), write_id),
-            dead_letters.append(validation.dead_letters(validated), write_id),
+            messages.append(published, write_id, **notes),
+            dead_letters.append(validation.dead_letters(validated, at=loaded_at), write_id),
         )
     log.info("accepted %d records and rejected %d", *counts)
     return counts
 
 
-def consume(messages: DataFrame, max_messages: int | None = None) -> DataFrame:
+def consume(messages: DataFrame, max_messages: int | None = None, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Decode a topic from its earliest message to its end, or to ``max_messages``, and log how many those are."""
-    wanted = first_messages(messages, max_messages) if max_messages else messages
+    wanted = first_messages(messages, max_messages, order) if max_messages else messages
     log.info("consuming %d messages", wanted.count())
     return validation.decode_messages(wanted).select("seq", "meter_key", "status", *READING_COLUMNS)
 
@@ -62,13 +73,14 @@ def replay_dead_letters(lake: Lake) -> DataFrame:
     Recoveries are recorded first, so that they never act as donors and a replay that broke off can be run again.
     """
     write_id = WriteId("dead-letter-replay", lake.dead_letters.version)
-    valid = validation.fit_readings(validation.decode_messages(lake.messages.read()))
+    valid = validation.decode_messages(lake.messages.read()).filter(F.col("status") == "ok")
+    message_key = ["broker_ts", "seq"]
     if lake.recoveries.exists():
-        valid = valid.join(lake.recoveries.read(), "seq", "left_anti")
+        valid = valid.join(lake.recoveries.read(), message_key, "left_anti")
     outcomes = pin(recover_buildings(lake.dead_letters.read(), valid)).frame
-    recovered = outcomes.filter("recovered")
-    lake.recoveries.append(recovered.select("seq", "donor_seq"), write_id)
-    published = lake.messages.append(validation.encode_messages(recovered), write_id)
-    lake.dead_letters.rewrite(lambda stored: stored.join(recovered, "seq", "left_anti"))
+    recovered = outcomes.filter("recovered").withColumnRenamed("failed_at", "broker_ts")
+    lake.recoveries.append(recovered.select(*message_key, "donor_seq"), write_id)
+    published = lake.messages.append(validation.encode_messages(recovered, at=F.col("broker_ts")), write_id)
+    lake.dead_letters.rewrite(lambda stored: stored.join(recovered, list(LETTER_KEY), "left_anti"))
     log.info("recovered %d dead letters", published)
-    return outcomes
+    return outcomes.drop("data", "failed_at")

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
-from wattlake.sources.layouts import ByDay, ByKey, Layout
+from wattlake.plans.merged_table import MergedTable
+from wattlake.sources.layouts import ByDay
 from wattlake.sources.scratch import scratch_path
+from wattlake.sources.standard_tables import StandardTable
 from wattlake.sources.tables import Table
 
 
 class Lake:
-    """The standard tables, each in a folder of its name under ``root``. Any of them can be replaced by assignment."""
+    """The standard tables, each in a folder of its name under ``root``, or at the place that ``silver`` or ``gold`` give.
+
+    With a ``table_format``, silver and gold are kept in that format for other tools to read, and only batch jobs can
+    write them. ``free_after`` is that of ``Table``. Any table can be replaced by assignment.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        silver: str | None = None,
+        gold: str | None = None,
+        table_format: str | None = None,
+        free_after: timedelta | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.free_after = free_after
+        silver, gold = silver or self.path("silver"), gold or self.path("gold")
+        if table_format:
+            self.silver, self.gold = (StandardTable(spark, path, table_format) for path in (silver, gold))
+        else:
+            self.silver = MergedTable(spark, silver, free_after=free_after)
+            self.gold = Table(spark, gold, free_after=free_after)
         self.messages = self.table("messages")
         self.dead_letters = self.table("dead_letters")
         self.recoveries = self.table("recoveries")
@@ -23,10 +47,9 @@ class Lake:
         self.incomplete_corrections = self.table("incomplete_corrections")
         self.quarantine = self.table("quarantine")
         self.bronze = self.table("bronze")
-        self.silver = self.table("silver", ByKey("meter_id"))
+        self.misfit_records = self.table("misfit_records")
         self.timely_readings = self.table("timely_readings")
         self.late_readings = self.table("late_readings")
-        self.gold = self.table("gold")
         self.stale_buildings = self.table("stale_buildings")
         self.hourly = self.table("hourly", ByDay("hour_start"))
         self.gate_verdicts = self.table("gate_verdicts")
@@ -44,6 +67,6 @@ class Lake:
         """A location inside the lake."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
+    def table(self, name: str, layout: ByDay | None = None) -> Table:
         """A table inside the lake."""
-        return Table(self.spark, self.path(name), layout)
+        return Table(self.spark, self.path(name), layout, free_after=self.free_after)

@@ -14,8 +14,10 @@ from wattlake.operators.frames import union_all
 from wattlake.operators.gate import PASSED, QualityGate
 from wattlake.operators.skew import lookup_join
 from wattlake.plans.lake import Lake
+from wattlake.plans.merged_table import MergedTable
 from wattlake.session import run_together
 from wattlake.sources.scratch import Pinned, cached, pin
+from wattlake.sources.standard_tables import StandardTable
 from wattlake.sources.tables import Table, WriteId
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 BY_METER = ("meter_id",)
 BY_READING = ("meter_id", "reading_ts")
 
+Silver = MergedTable | StandardTable
+
 
 def complete_readings(readings: DataFrame, set_aside: Table) -> DataFrame:
     """The readings that fit bronze's fixed schema. Those with a null in a required field go to ``set_aside``."""
@@ -46,7 +50,17 @@ def load_deliveries(landed: DataFrame, bronze: Table) -> DataFrame:
     return deliveries
 
 
-def build_silver(bronze: DataFrame, silver: Table) -> int:
+def load_records(feed: DataFrame, bronze: Table, misfits: Table) -> int:
+    """Overwrite bronze with the raw JSON records that fit its schema, whatever their values, and set the rest aside."""
+    with cached(validation.fit_to_schema(feed.select("seq", "payload"))) as records:
+        fits = F.col("misfit").isNull()
+        set_aside = misfits.overwrite(records.filter(~fits).select("seq", "payload", "misfit"))
+        loaded = bronze.overwrite(medallion.to_bronze(records.filter(fits)))
+    log.info("bronze holds %d readings; %d records were set aside", loaded, set_aside)
+    return loaded
+
+
+def build_silver(bronze: DataFrame, silver: Silver) -> int:
     """Overwrite silver with the deduplicated, filtered readings."""
     return silver.overwrite(medallion.to_silver(bronze))
 
@@ -66,7 +80,7 @@ def build_silver_from_messages(
     return stored
 
 
-def verify_schema_enforcement(silver: Table) -> SchemaConflict:
+def verify_schema_enforcement(silver: Silver) -> SchemaConflict:
     """Offer silver an empty batch with a mistyped and an extra column, and return its refusal."""
     probe = silver.read().limit(0).withColumns({"consumption_kwh": F.lit(""), "extra_col": F.lit("")})
     try:
@@ -77,7 +91,7 @@ def verify_schema_enforcement(silver: Table) -> SchemaConflict:
     raise WattlakeError(f"{silver.path} accepted an append that does not fit its schema")
 
 
-def offer_batches(silver: Table, batches: Sequence[DataFrame]) -> DataFrame:
+def offer_batches(silver: Silver, batches: Sequence[DataFrame]) -> DataFrame:
     """Append each batch that fits silver's schema and go on after a refusal.
 
     Returns a row for each offer, with the columns in conflict and the state of the table after it.
@@ -103,43 +117,37 @@ def offer_batches(silver: Table, batches: Sequence[DataFrame]) -> DataFrame:
 
 
 def merge_into(
-    table: Table,
+    table: Silver,
     changes: DataFrame,
     keys: Sequence[str] = BY_METER,
     *,
     latest_wins: bool = True,
     previous: Mapping[str, str] | None = None,
-    write_id: WriteId | None = None,
 ) -> int:
-    """Upsert changes into a stored table, all at once or not at all, rewriting only the parts they can touch.
+    """Upsert changes into a stored table, all at once or not at all. Returns the number of changes that applied.
 
     Of several changes to one key the last applies; without ``latest_wins`` they raise ``AmbiguousMerge`` instead.
     A table that has a ``change_type`` column, or columns named by ``previous``, gets them filled.
     """
-    if table.has_applied(write_id):
-        return 0
     source = pin(merge.latest_changes(changes, keys) if latest_wins else changes)
     if not latest_wins:
         _refuse_ambiguity(table, source, keys)
-    return apply_changes(table, source, keys, previous, write_id)
+    apply_changes(table, source, keys, previous)
+    return source.rows
 
 
-def apply_changes(
-    table: Table,
-    source: Pinned,
-    keys: Sequence[str],
-    previous: Mapping[str, str] | None = None,
-    write_id: WriteId | None = None,
-) -> int:
-    """``merge_into`` for changes that are known not to be ambiguous."""
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return merge.upsert(stored, source, keys, previous=previous).select(*stored.columns)
+def apply_changes(table: Silver, source: Pinned, keys: Sequence[str], previous: Mapping[str, str] | None = None) -> None:
+    """``merge_into`` for changes that are known not to be ambiguous.
 
-    return table.rewrite(merged, source.frame.select(*keys), write_id)
+    Only the changes are written, unless the table is in a standard format, whose readers could not apply them.
+    """
+    if isinstance(table, MergedTable):
+        table.merge(source, keys, previous)
+    else:
+        table.rewrite(lambda stored: merge.upsert(stored, source, keys, previous=previous).select(*stored.columns))
 
 
-def _refuse_ambiguity(table: Table, source: Pinned, keys: Sequence[str]) -> None:
+def _refuse_ambiguity(table: Silver, source: Pinned, keys: Sequence[str]) -> None:
     conflicts = pin(merge.merge_conflicts(table.read(), source.frame, keys))
     if conflicts.rows:
         raise AmbiguousMerge(keys, conflicts.frame, conflicts.rows)
@@ -150,7 +158,7 @@ def apply_corrections(corrections: DataFrame, lake: Lake) -> int:
     return merge_into(lake.silver, complete_readings(corrections, lake.incomplete_corrections))
 
 
-def build_gold(silver: Table, gold: Table) -> int:
+def build_gold(silver: Silver, gold: Table | StandardTable) -> int:
     """Overwrite gold with the roll-up of stored silver."""
     return gold.overwrite(medallion.to_gold(silver.read()))
 

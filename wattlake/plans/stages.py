@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from wattlake.errors import MissingInput, RunStopped
 from wattlake.operators.gate import QualityGate
-from wattlake.operators.rerank import PairScorer, TokenOverlap
 from wattlake.plans import lakehouse
 from wattlake.plans.answering import answer_from_documents
 from wattlake.plans.audit import AuditLog
@@ -30,7 +29,8 @@ class StagedRun:
     """One run of the flow over a lake. A scheduler can call ``run_stage`` for each stage or run a whole chain.
 
     A run is known by its ``key``: under the same key, finished stages are skipped and an unfinished one starts over
-    without doubling anything. Inputs that no called stage needs may be left out.
+    without doubling anything. Inputs that no called stage needs may be left out. ``search`` holds settings of
+    ``Answerer``.
 
     ``should_stop`` is asked with the name of a stage once its files are written; answering true ends the run there,
     with ``RunStopped``. The costly silver stage asks before it makes those files visible.
@@ -43,7 +43,7 @@ class StagedRun:
     questions: DataFrame | None = None
     gate: QualityGate = field(default_factory=QualityGate)
     index: DocumentIndex | None = None
-    scorer: PairScorer = TokenOverlap()
+    search: Mapping[str, object] = field(default_factory=dict)
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
     namespace: str = "default"
     should_stop: Callable[[str], bool] | None = None
@@ -106,7 +106,7 @@ def _build_silver(run: StagedRun) -> int:
 
 def _answer(run: StagedRun) -> int:
     documents, questions = _required(run.documents, "documents"), _required(run.questions, "questions")
-    return answer_from_documents(documents, questions, run.lake, run.index, scorer=run.scorer)
+    return answer_from_documents(documents, questions, run.lake, run.index, **run.search)
 
 
 # Each stage under its name in the audit log. It returns how many rows it wrote or checked.

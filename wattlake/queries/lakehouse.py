@@ -13,11 +13,13 @@ from wattlake.errors import AmbiguousMerge
 from wattlake.functions.numbers import is_finite
 from wattlake.operators import medallion, merge
 from wattlake.operators.consumption import reading_day
+from wattlake.operators.frames import union_all
 from wattlake.plans import lakehouse
 from wattlake.plans.incremental import DailySilver, correct_and_refresh_gold
 from wattlake.plans.lake import Lake
 from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.datasets import read_dataset
+from wattlake.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,13 @@ def bronze_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.join(loaded, "batch_id", "left").fillna({"loaded_rows": 0})
 
 
+def load_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw feed straight into bronze, and read it back together with the records that did not fit."""
+    lake = Lake.in_scratch(spark)
+    lakehouse.load_records(read_dataset(spark, data_dir, "reading_feed", spread=True), lake.bronze, lake.misfit_records)
+    return union_all([lake.bronze.read(), lake.misfit_records.read().drop("payload")])
+
+
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every reading, with its number of copies."""
     firsts = medallion.count_copies(read_dataset(spark, data_dir, "meter_readings"))
@@ -76,6 +85,30 @@ def lakehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def publish_standard_tables_job(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "orc")
+) -> DataFrame:
+    """Keep silver and gold in each standard format through a merge, and show what other tools then find by path."""
+
+    def publish(table_format: str) -> DataFrame:
+        lake = Lake(spark, scratch_path(spark, "lake"), table_format=table_format)
+        landed = read_dataset(spark, data_dir, "meter_readings")
+        lakehouse.build_silver(lakehouse.complete_readings(landed, lake.incomplete_readings), lake.silver)
+        lakehouse.build_gold(lake.silver, lake.gold)
+        lakehouse.apply_corrections(_corrections(spark, data_dir), lake)
+        lakehouse.build_gold(lake.silver, lake.gold)
+
+        silver, gold = (spark.read.load(table.path, table_format) for table in (lake.silver, lake.gold))
+        per_building = silver.groupBy("building").agg(
+            F.count("*").alias("silver_rows"),
+            F.count_distinct("meter_id").alias("meters"),
+            F.max("reading_ts").alias("last_reading_ts"),
+        )
+        return gold.join(per_building, "building", "left").select(F.lit(table_format).alias("table_format"), "*")
+
+    return union_all(map(publish, formats))
+
+
 def _merge_showing_changes(
     spark: SparkSession, data_dir: str, keys: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:

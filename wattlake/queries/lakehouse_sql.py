@@ -7,6 +7,7 @@ from wattlake.queries.shared_sql import (
     READING,
     SILVER,
     TOPIC_SILVER,
+    VALIDATED,
     merged,
     utc_date,
 )
@@ -17,6 +18,18 @@ SELECT batch_id, count(*) AS row_count, count(*) FILTER (NOT ({IS_COMPLETE})) AS
 FROM meter_readings GROUP BY batch_id
 """
 
+LOAD_BRONZE_JOB_SQL = f"""
+WITH {VALIDATED},
+judged AS (
+  SELECT *, CASE WHEN record IS NULL THEN 'record' WHEN meter IS NULL THEN 'meter_id' WHEN place IS NULL THEN 'building'
+    WHEN bare_kwh IS NULL THEN 'consumption_kwh' WHEN iso_time IS NULL THEN 'timestamp' END AS misfit
+  FROM feed_fields
+)
+SELECT seq, meter AS meter_id, place AS building, bare_kwh AS consumption_kwh, iso_time AS reading_ts, misfit
+FROM judged WHERE misfit IS NULL
+UNION ALL BY NAME SELECT seq, misfit FROM judged WHERE misfit IS NOT NULL
+"""
+
 DEDUP_READINGS_SQL = f"""
 SELECT seq, {READING}, count(*) OVER (PARTITION BY meter_id, reading_ts) AS copies
 FROM meter_readings QUALIFY {IS_FIRST_COPY}
@@ -36,6 +49,16 @@ WITH silver AS (
 SELECT {GOLD_COLUMNS} FROM merged GROUP BY building
 """
 
+PUBLISH_STANDARD_TABLES_JOB_SQL = f"""
+WITH silver AS (
+  SELECT * FROM (SELECT * FROM meter_readings WHERE {IS_COMPLETE} QUALIFY {IS_FIRST_COPY}) WHERE consumption_kwh > 0
+),
+{merged(("meter_id",), IS_COMPLETE)}
+SELECT unnest(['parquet', 'orc']) AS table_format, {GOLD_COLUMNS}, count(*) AS silver_rows,
+  count(DISTINCT meter_id) AS meters, max(reading_ts) AS last_reading_ts
+FROM merged GROUP BY building
+"""
+
 UPSERT_BY_METER_SQL = f"WITH {SILVER}, {merged(('meter_id',))} SELECT change_type, seq, {READING} FROM merged"
 
 UPSERT_BY_READING_SQL = f"""

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,23 +87,50 @@ def resume_stopped_job(spark: SparkSession, data_dir: str, stop_at: str = "bronz
     return union_all(totals)
 
 
-def audited_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of publishing silver twice: screened for what the gate rejects, then as it is."""
-    lake = Lake.in_scratch(spark)
-    silver = medallion.to_silver(read_dataset(spark, data_dir, "meter_readings"))
+def _audited_runs(lake: Lake, data_dir: str) -> list[Callable[[], bool]]:
+    """Two runs that publish silver and gold: screened for what the gate rejects, then as it is."""
+    silver = medallion.to_silver(read_dataset(lake.spark, data_dir, "meter_readings"))
 
     def publish(namespace: str, readings: DataFrame) -> None:
-        audit = AuditLog(spark, lake.path("audit"), namespace)
+        audit = AuditLog(lake.spark, lake.path("audit"), namespace)
         audit.run("bronze_silver", lambda: lake.silver.overwrite(readings))
         audit.run("quality_gate", lambda: QualityGate().enforce(lake.silver.read()).row_count)
         audit.run("gold", lambda: build_gold(lake.silver, lake.gold))
 
-    _passes_gate(publish, "screened", medallion.prefilter(silver))
-    _passes_gate(publish, "unscreened", silver)
+    inputs = {"screened": medallion.prefilter(silver), "unscreened": silver}
+    return [partial(_passes_gate, publish, namespace, readings) for namespace, readings in inputs.items()]
+
+
+def audited_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of publishing silver twice: screened for what the gate rejects, then as it is."""
+    lake = Lake.in_scratch(spark)
+    for run in _audited_runs(lake, data_dir):
+        run()
     events = AuditLog(spark, lake.path("audit")).read()
     return events.select("job_namespace", "job_name", "event_type", "row_count", "run_id", "event_time")
 
 
+def publish_audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a lineage catalogue gets when that trail is exported after each run, and once more."""
+    lake = Lake.in_scratch(spark)
+    audit, published = AuditLog(spark, lake.path("audit")), lake.table("published_events")
+    for run in _audited_runs(lake, data_dir):
+        with audit.publishing_to(published):
+            run()
+    audit.publish(published)
+
+    text = F.col("msg_value").cast("string")
+    return published.read().select(
+        F.get_json_object(text, "$.job.namespace").alias("job_namespace"),
+        F.get_json_object(text, "$.job.name").alias("job_name"),
+        F.get_json_object(text, "$.eventType").alias("event_type"),
+        "export_no",
+        F.get_json_object(text, "$.run.runId").alias("run_id"),
+        F.get_json_object(text, "$.eventTime").cast("timestamp").alias("event_time"),
+        text.alias("event_json"),
+    )
+
+
 def export_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct lineage event in the JSON form that lineage catalogues take."""
     return lineage.as_run_events(read_dataset(spark, data_dir, "lineage_events").distinct())

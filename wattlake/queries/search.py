@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.models.kmeans import fit_clusters
-from wattlake.models.pretrained import scorer_named
+from wattlake.models.pretrained import encoder_named, scorer_named
 from wattlake.operators import answers, bm25, dense, evaluation, fusion, rerank
 from wattlake.operators.frames import union_all
 from wattlake.operators.ordered import rank_all
@@ -18,7 +18,9 @@ from wattlake.operators.skew import Groups
 from wattlake.plans.answering import Answerer, store_answers
 from wattlake.plans.indexing import KeywordStore
 from wattlake.plans.lake import Lake
+from wattlake.plans.tuning import compare_settings
 from wattlake.plans.vector_index import VectorIndex
+from wattlake.plans.vector_store import VectorStore
 from wattlake.sources.datasets import read_dataset
 from wattlake.sources.scratch import scratch_path
 
@@ -77,6 +79,13 @@ def vector_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense.audit_store(_chunks(spark, data_dir))
 
 
+def reembed_store_job(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Move the store to the named encoder, or to the hashing one, without its doubled chunks, and read it back."""
+    store = VectorStore(spark, scratch_path(spark, "store"), encoder_named(spark, model))
+    store.rebuild_from(_chunks(spark, data_dir))
+    return store.chunks.read()
+
+
 def dense_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five nearest chunks by exact distance."""
     return dense.nearest_chunks(_questions(spark, data_dir), _chunks(spark, data_dir))
@@ -130,10 +139,7 @@ def cited_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five best chunks by vector and keyword together."""
-    answerer = Answerer(_chunks(spark, data_dir))
-    fused = answerer.retrieve(_questions(spark, data_dir)).fused
-    fetched = fusion.fetch_chunks(fused, answerer.chunks, "page", "chunk_text")
-    return fetched.select(*fused.columns, "page", "chunk_text")
+    return Answerer(_chunks(spark, data_dir)).search(_questions(spark, data_dir))
 
 
 def answer_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +153,7 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword, vector and hybrid search against the human grades, question by question."""
     questions = _questions(spark, data_dir)
     found = Answerer(_chunks(spark, data_dir)).retrieve(questions)
-    hybrid = found.fused.withColumnRenamed("fused_rank", "hit_rank")
+    hybrid = found.fuse(Answerer.k).frame.withColumnRenamed("fused_rank", "hit_rank")
     lists = {"bm25": found.keyword, "dense": found.vector, "hybrid": hybrid}
     hits = union_all(
         hits.select(F.lit(name).alias("retriever"), "query_id", "hit_rank", "chunk_id") for name, hits in lists.items()
@@ -156,6 +162,12 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.withColumnsRenamed({"precision": "precision_at_5", "ndcg": "ndcg_at_5"})
 
 
+def compare_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each combination of search depth, fusion constant and number of sources does by the human grades."""
+    answerer, questions = Answerer(_chunks(spark, data_dir)), _questions(spark, data_dir)
+    return compare_settings(answerer, questions, _relevant(spark, data_dir), (5, 10, 20), (1, 60), (3, 5))
+
+
 def tune_bm25(
     spark: SparkSession, data_dir: str, k1s: Sequence[float] = (1.0, 1.5, 2.0), bs: Sequence[float] = (0.5, 0.75, 1.0)
 ) -> DataFrame:

@@ -27,7 +27,7 @@ terms AS (
 )"""
 
 
-def _keyword_hits(k1s: str = "1.5", bs: str = "0.75") -> str:
+def _keyword_hits(k1s: str = "1.5", bs: str = "0.75", k: int = 5) -> str:
     return f"""{_INDEX},
 asked AS (SELECT * FROM user_questions WHERE question IS NOT NULL),
 settings AS (SELECT * FROM (SELECT unnest([{k1s}])::DOUBLE AS k1), (SELECT unnest([{bs}])::DOUBLE AS b)),
@@ -44,20 +44,22 @@ keyword_hits AS (
       AS hit_rank
   FROM (SELECT k1, b, query_id, chunk_id FROM settings, asked, stored_chunks)
     LEFT JOIN matched USING (k1, b, query_id, chunk_id)
-  QUALIFY hit_rank <= 5
+  QUALIFY hit_rank <= {k}
 )"""
 
 
-_VECTOR_HITS = f"""
+def _vector_hits(k: int = 5) -> str:
+    return f"""
 vector_hits AS (
   SELECT query_id, chunk_id, list_distance(asking, stored) ** 2 AS distance,
     CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(round(distance, 12), 6), chunk_id) AS INTEGER)
       AS hit_rank
   FROM (SELECT query_id, embedding::DOUBLE[] AS asking FROM user_questions WHERE {_USABLE}),
     (SELECT chunk_id, embedding::DOUBLE[] AS stored FROM stored_chunks WHERE {_USABLE})
-  QUALIFY hit_rank <= 5
+  QUALIFY hit_rank <= {k}
 )"""
 
+
 _LAST_COPIES = """
 last_copies AS (
   SELECT chunk_id, max(chunk_id) OVER (PARTITION BY chunk_text) AS resolved_chunk_id
@@ -75,7 +77,7 @@ fused AS (
 )"""
 
 
-_HYBRID = f"""{_keyword_hits()}, {_VECTOR_HITS}, {_LAST_COPIES},
+_HYBRID = f"""{_keyword_hits()}, {_vector_hits()}, {_LAST_COPIES},
 both_lists AS (
   SELECT query_id, 0 AS retriever_no, row_number() OVER (PARTITION BY query_id ORDER BY hit_rank) AS hit_rank,
     resolved_chunk_id AS chunk_id
@@ -118,7 +120,7 @@ BM25_TERMS_SQL = f"WITH {_INDEX} SELECT * FROM terms"
 
 BM25_TOP_K_SQL = f"WITH {_keyword_hits()} SELECT query_id, hit_rank, chunk_id, score FROM keyword_hits"
 
-DENSE_TOP_K_SQL = f"WITH {_VECTOR_HITS} SELECT query_id, hit_rank, chunk_id, distance FROM vector_hits"
+DENSE_TOP_K_SQL = f"WITH {_vector_hits()} SELECT query_id, hit_rank, chunk_id, distance FROM vector_hits"
 
 VECTOR_STORE_AUDIT_SQL = f"""
 SELECT source_path, count(*) AS chunks, count(*) - count(DISTINCT (page, chunk_text)) AS repeated_chunks,
@@ -191,6 +193,41 @@ FROM (SELECT query_id, unnest(['bm25', 'dense', 'hybrid']) AS retriever FROM ask
 GROUP BY query_id, retriever
 """
 
+COMPARE_SEARCH_SETTINGS_SQL = f"""
+WITH {_keyword_hits(k=20)}, {_vector_hits(k=20)}, {_LAST_COPIES}, {_GRADES},
+depths AS (SELECT unnest([5, 10, 20]) AS k),
+grid AS (SELECT * FROM depths, (SELECT unnest([1, 60]) AS fusion_constant), (SELECT unnest([3, 5]) AS top_n)),
+both_lists AS (
+  SELECT k, query_id, 0 AS retriever_no, row_number() OVER (PARTITION BY k, query_id ORDER BY hit_rank) AS place,
+    resolved_chunk_id AS chunk_id
+  FROM vector_hits JOIN asked USING (query_id) JOIN last_copies USING (chunk_id) JOIN depths ON hit_rank <= k
+  UNION ALL
+  SELECT k, query_id, 1, hit_rank, chunk_id FROM keyword_hits JOIN depths ON hit_rank <= k
+),
+fused AS (
+  SELECT k, fusion_constant, top_n, query_id, chunk_id, row_number() OVER (
+    PARTITION BY k, fusion_constant, top_n, query_id
+    ORDER BY round(sum(1 / (fusion_constant + place)), 9) DESC, min([retriever_no, place])) AS hit_rank
+  FROM both_lists JOIN grid USING (k) GROUP BY k, fusion_constant, top_n, query_id, chunk_id QUALIFY hit_rank <= k
+),
+scored AS (
+  SELECT query_id, chunk_id, {_OVERLAP} AS overlap
+  FROM (SELECT DISTINCT query_id, chunk_id FROM fused) JOIN asked USING (query_id) JOIN stored_chunks USING (chunk_id)
+),
+reranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k, fusion_constant, top_n, query_id ORDER BY overlap DESC, hit_rank) AS place
+  FROM fused JOIN scored USING (query_id, chunk_id)
+),
+judged AS (
+  SELECT k, fusion_constant, top_n, query_id, count(grade) FILTER (place <= top_n) AS relevant,
+    coalesce(sum(grade / log2(hit_rank + 1)) FILTER (hit_rank <= 5) / max(best_gain), 0) AS ndcg
+  FROM reranked LEFT JOIN grades USING (query_id, chunk_id) LEFT JOIN ideal USING (query_id) GROUP BY ALL
+)
+SELECT k, fusion_constant, top_n, coalesce(avg(ndcg), 0) AS fused_ndcg,
+  coalesce(avg(relevant / top_n), 0) AS cited_precision, coalesce(avg(sign(relevant)), 0) AS answered_share
+FROM grid LEFT JOIN judged USING (k, fusion_constant, top_n) GROUP BY ALL
+"""
+
 TUNE_BM25_SQL = f"""
 WITH {_keyword_hits("1.0, 1.5, 2.0", "0.5, 0.75, 1.0")}, {_GRADES},
 judged AS (

@@ -17,6 +17,7 @@ from wattlake.schemas import READING_COLUMNS
 from wattlake.sources.datasets import read_dataset
 from wattlake.sources.scratch import scratch_path
 from wattlake.streaming import documents, monitors, readings
+from wattlake.streaming.lakehouse import LiveLakehouse
 from wattlake.streaming.replay import replay
 
 
@@ -62,6 +63,14 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().select(*READING_COLUMNS, "correction_seq")
 
 
+def live_lakehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as kept current while the raw feed and the corrections stream into one silver table side by side."""
+    lake = Lake.in_scratch(spark)
+    sources = [read_dataset(spark, data_dir, name) for name in ("reading_feed", "reading_corrections")]
+    replay(sources, "seq", LiveLakehouse(lake).start)
+    return lake.gold.read()
+
+
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as kept current from the raw live feed."""
     lake = Lake.in_scratch(spark)

@@ -4,7 +4,19 @@ from wattlake.queries.ingestion_sql import INGEST_READINGS_JOB_SQL
 from wattlake.queries.lakehouse_sql import BRONZE_SILVER_JOB_SQL
 from wattlake.queries.runs_sql import GATED_STAGES_JOB_SQL, RUN_STATUS_SQL
 from wattlake.queries.search_sql import ANSWER_FROM_STORE_SQL
-from wattlake.queries.shared_sql import GATE_MEASURES, GATE_VERDICT, READING, SILVER, TOPIC_SILVER, merged, utc_floor
+from wattlake.queries.shared_sql import (
+    GATE_MEASURES,
+    GATE_VERDICT,
+    GOLD_COLUMNS,
+    IS_COMPLETE,
+    IS_FIRST_COPY,
+    READING,
+    SILVER,
+    TOPIC_SILVER,
+    VALIDATED,
+    merged,
+    utc_floor,
+)
 
 STREAM_INGEST_SQL = f"SELECT * EXCLUDE (meter_key) FROM ({INGEST_READINGS_JOB_SQL})"
 
@@ -26,6 +38,25 @@ QUALIFY row_number() OVER (PARTITION BY meter_id, reading_ts ORDER BY ingested_a
 
 STREAM_UPSERT_SQL = f"WITH {SILVER}, {merged(('meter_id',))} SELECT {READING}, correction_seq FROM merged"
 
+LIVE_LAKEHOUSE_JOB_SQL = f"""
+WITH {VALIDATED},
+kept AS (SELECT seq, received_at, {READING} FROM validated WHERE errors = '' QUALIFY {IS_FIRST_COPY}),
+fixes AS (SELECT * FROM reading_corrections WHERE {IS_COMPLETE}),
+chosen AS (
+  SELECT kept.seq AS record_seq, max(fixes.seq) AS fix_seq
+  FROM kept JOIN fixes ON fixes.meter_id = kept.meter_id AND issued_at >= received_at GROUP BY kept.seq
+  UNION ALL
+  SELECT NULL, fix_seq FROM (SELECT meter_id, max(seq) AS fix_seq, min(issued_at) AS earliest FROM fixes GROUP BY ALL) f
+  ANTI JOIN kept ON kept.meter_id = f.meter_id AND received_at <= earliest
+),
+silver AS (
+  SELECT {READING}, false AS corrected FROM kept ANTI JOIN chosen ON record_seq = seq
+  UNION ALL
+  SELECT {READING}, true FROM chosen JOIN fixes ON fix_seq = seq
+)
+SELECT {GOLD_COLUMNS}, count(*) FILTER (corrected) AS corrected_readings FROM silver GROUP BY building
+"""
+
 STREAM_HOURLY_CONSUMPTION_SQL = f"""
 WITH {TOPIC_SILVER}
 SELECT building, {utc_floor("reading_ts", 60)} AS hour_start, count(*) AS readings, sum(consumption_kwh) AS total_kwh,

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.errors import MissingInput
+from wattlake.errors import AmbiguousInput, MissingInput
 from wattlake.functions.text import PAGE_BREAK
 from wattlake.sources import files
 
@@ -50,23 +50,38 @@ pdf_text = python_extractor(_read_pdf)
 """The text of each page of a PDF file. Needs ``pypdf`` on the executors; a damaged file does not stop the scan."""
 
 
-def scan_files(spark: SparkSession, folder: str, extractor: Extractor = plain_text, pattern: str = "*") -> DataFrame:
+def scan_files(
+    spark: SparkSession, folder: str, extractor: Extractor = plain_text, pattern: str = "*", *, numbered: bool = False
+) -> DataFrame:
     """One row for each matching file under a folder, with its ``pages``, which are null if it could not be read.
 
-    ``doc_id`` is the file's name if that is a number, and otherwise a hash of its path and modification time.
+    ``doc_id`` is a hash of the file's path within the folder and of its modification time. With ``numbered`` it is the
+    file's name instead, and ``AmbiguousInput`` is raised unless all names are different numbers.
     """
     if not files.exists(spark, folder):
         raise MissingInput(f"there is no folder at {folder}")
     found = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    number = F.regexp_extract("path", r"/(-?\d+)(?:\.[^./]*)?$", 1).try_cast("long")
+    if numbered:
+        doc_id = F.regexp_extract("path", r"/(-?\d+)(?:\.[^./]*)?$", 1).try_cast("long")
+        _refuse_shared_ids(found.select(doc_id.alias("doc_id"), "path"))
+    else:
+        doc_id = F.xxhash64(F.substr("path", F.lit(len(files.qualified(spark, folder)) + 1)), "modificationTime")
     return found.select(
-        F.coalesce(number, F.xxhash64("path", "modificationTime")).alias("doc_id"),
+        doc_id.alias("doc_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("loaded_at"),
         extractor(F.col("content")).alias("pages"),
     )
 
 
+def _refuse_shared_ids(named: DataFrame) -> None:
+    uses = named.groupBy("doc_id").agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    clash = uses.filter(F.col("doc_id").isNull() | (F.col("one") != F.col("other"))).first()
+    if clash:
+        problem = "is not named by a number" if clash.doc_id is None else f"has the same number as {clash.other}"
+        raise AmbiguousInput(f"{clash.one} {problem}")
+
+
 def as_pages(scanned: DataFrame) -> DataFrame:
     """The result of ``scan_files`` as one row for each ``page``, counted from 0, with its text and length."""
     pages = scanned.select("doc_id", "file_path", F.posexplode("pages").alias("page", "page_text"))

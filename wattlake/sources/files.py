@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A local file system lets a rename replace its target, so threads must not race between the check and the rename.
+_renaming = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the absolute form, with its scheme, in which scans report it."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, located = _locate(spark, path)
@@ -67,11 +77,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, located = _locate(spark, target)
-    if system.exists(located):
-        raise FileExistsError(target)
-    system.mkdirs(located.getParent())
-    if not system.rename(_locate(spark, source)[1], located):
-        raise OSError(f"could not rename {source} to {target}")
+    with _renaming:
+        if system.exists(located):
+            raise FileExistsError(target)
+        system.mkdirs(located.getParent())
+        if not system.rename(_locate(spark, source)[1], located):
+            raise FileExistsError(target) if system.exists(located) else OSError(f"could not rename {source}")
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -87,8 +98,13 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
 def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """The name of a new, unique folder, which is removed again at the end of the block."""
     path = f"{parent}/passing-{uuid.uuid4().hex}"
-    system, located = _locate(spark, path)
     try:
         yield path
     finally:
-        system.delete(located, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made, under a unique name, in this run."""
+    system, located = _locate(spark, path)
+    system.delete(located, True)

@@ -1,4 +1,4 @@
-"""Ways of dividing a table into parts, so that a change reads and writes only the parts it touches."""
+"""Dividing a table into days, so that a change reads and writes only the days it touches."""
 
 from __future__ import annotations
 
@@ -9,43 +9,19 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import utc_date
 
-_BUCKET_COUNTS = [2**power for power in range(13)]
-
 
 @dataclass(frozen=True)
 class ByDay:
-    """One part for each UTC date of a time column, and one for rows without a time."""
+    """One part for each UTC date of a time column within ``years``, and one for all missing and implausible times."""
 
     column: str
+    years: tuple[int, int] = (2001, 2099)
 
-    def label(self, table_rows: int = 0) -> Column:
+    def label(self) -> Column:
         """The name of a row's part."""
-        return F.coalesce(utc_date(F.col(self.column)).cast("string"), F.lit("none"))
+        day = utc_date(F.col(self.column))
+        return F.when(F.year(day).between(*self.years), day.cast("string")).otherwise("other")
 
     def labels_of(self, rows: DataFrame) -> set[str]:
-        """The names of the parts that rows belong in; the calendar bounds their number."""
+        """The names of the parts that rows belong in; ``years`` bounds their number."""
         return {label for (label,) in rows.select(self.label()).distinct().collect()}
-
-
-@dataclass(frozen=True)
-class ByKey:
-    """Buckets by the hash of a key, whose number doubles whenever they would exceed ``bucket_rows`` on average."""
-
-    column: str
-    bucket_rows: int = 32_000_000
-
-    def label(self, table_rows: int) -> Column | None:
-        """The name of a row's bucket in a table of the given size, or None while one bucket is enough."""
-        buckets = next((n for n in _BUCKET_COUNTS if n * self.bucket_rows >= table_rows), _BUCKET_COUNTS[-1])
-        return F.concat(self._bucket(buckets).cast("string"), F.lit(f"_of_{buckets}")) if buckets > 1 else None
-
-    def labels_of(self, rows: DataFrame) -> set[str]:
-        """The names of the buckets that rows belong in, under every number of buckets that a table may have had."""
-        finest = rows.select(self._bucket(_BUCKET_COUNTS[-1])).distinct().collect()
-        return {f"{bucket % buckets}_of_{buckets}" for (bucket,) in finest for buckets in _BUCKET_COUNTS}
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(buckets))
-
-
-Layout = ByDay | ByKey

@@ -12,6 +12,7 @@ from functools import reduce
 from operator import add
 from pathlib import Path
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -24,8 +25,10 @@ BROADCAST_SETTING = "spark.wattlake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD = 8
+_MAX_HELD_ROWS = 10_000
 _run_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_block_broadcasts: ContextVar[list[Broadcast] | None] = ContextVar("block_broadcasts", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,13 +54,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space used within a block at its end, so that a job that runs for months leaves none behind."""
+    """Free the scratch space and broadcasts of a block at its end, so that a job that runs for months leaves none."""
     with files.passing_folder(spark, _run_folder(spark)) as folder:
-        outer = _block_folder.set(folder)
+        broadcasts = []
+        outer_folder, outer_broadcasts = _block_folder.set(folder), _block_broadcasts.set(broadcasts)
         try:
             yield
         finally:
-            _block_folder.reset(outer)
+            _block_folder.reset(outer_folder)
+            _block_broadcasts.reset(outer_broadcasts)
+            for shared in broadcasts:
+                shared.destroy()
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of a checked size to every executor, for as long as scratch space made now would last."""
+    shared = spark.sparkContext.broadcast(value)
+    if (broadcasts := _block_broadcasts.get()) is not None:
+        broadcasts.append(shared)
+    return shared
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -102,6 +117,18 @@ def pin(rows: Rows, *needed: str) -> Pinned:
     return _write_measured(rows.select(*needed) if needed else rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def hold(rows: DataFrame, most_rows: int, most_bytes: int) -> Pinned:
+    """``pin`` for a result with known bounds, such as the best few hits of each question.
+
+    If the bounds are small, the rows become part of later plans, which spares writing and reading a table.
+    """
+    spark = rows.sparkSession
+    if most_rows > _MAX_HELD_ROWS or most_bytes > broadcast_limit(spark):
+        return pin(rows)
+    table = rows.toArrow()
+    return Pinned(spark.createDataFrame(table, rows.schema), table.num_rows, most_bytes)
+
+
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> Pinned:
     """Pin the result of a computation, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, "pinned")

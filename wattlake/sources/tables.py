@@ -4,16 +4,20 @@ Plain Parquet cannot be overwritten while it is being read, shows half-finished
 shape. So every change is an ordinary Spark write into a new folder, followed by one small version file that names
 the folders now making up the table. A change that fails before that file exists never happened.
 
-A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
+Appends may run side by side. Any other change fails if it was overtaken.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from wattlake.errors import MissingInput, SchemaConflict
 from wattlake.sources import files
-from wattlake.sources.layouts import Layout
+from wattlake.sources.layouts import ByDay
 
 
 class WriteId(NamedTuple):
@@ -32,18 +36,27 @@ class WriteId(NamedTuple):
     number: int = 0
 
 
+class Snapshot(NamedTuple):
+    """A table at one ``version``: its ``rows``, and the ``notes`` that its writers have left with them."""
+
+    version: int
+    rows: DataFrame
+    notes: Mapping
+
+
 @dataclass(frozen=True)
 class _Version:
-    """``folders`` maps each folder to about how many rows it holds, and ``writers`` each writer to its last number."""
+    """``folders`` maps each folder to about how many rows it holds.
+
+    ``writers`` maps each writer to the number of its last write, and ``counts`` to the rows of that write.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, int] = field(default_factory=dict)
     writers: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def rows(self) -> int:
-        return sum(self.folders.values())
+    counts: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class _Written(NamedTuple):
@@ -70,13 +83,30 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A table at a path. Writing methods return how many rows they wrote."""
+    """A table at a path. Writing methods return how many rows they wrote, or when repeated, did write the first time.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    An append that leaves a part with more than ``max_folders`` packs the small ones. With ``free_after``, folders that
+    this very object wrote are removed once they have been out of use for that long; no reader may take longer. Nothing
+    else is ever deleted, and ``unused_folders`` tells a retention job what may go.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: ByDay | None = None,
+        *,
+        max_folders: int = 16,
+        free_after: timedelta | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
+        self.max_folders = max_folders
+        self.free_after = free_after
         self._known: _Version | None = None
+        # The folders that this object has published, each with the time at which it went out of use.
+        self._own_folders: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -86,7 +116,12 @@ class Table:
     @property
     def size(self) -> int:
         """About how many rows the table holds, known without reading it."""
-        return self._current().rows
+        return sum(self._current().folders.values())
+
+    @property
+    def notes(self) -> Mapping:
+        """The small facts that writers have stored together with their rows."""
+        return self._current().notes
 
     @property
     def schema(self) -> StructType:
@@ -121,81 +156,128 @@ class Table:
         folders = self._current().folders
         return self._scan(folders.keys() - self._untouched(folders, touching))
 
+    def snapshot(self) -> Snapshot:
+        """The rows and the notes of one and the same version."""
+        current = self._current()
+        return Snapshot(current.number, self._scan(current.folders), current.notes)
+
     def overwrite(
-        self, rows: DataFrame, write_id: WriteId | None = None, check: Callable[[DataFrame], object] | None = None
+        self,
+        rows: DataFrame,
+        write_id: WriteId | None = None,
+        check: Callable[[DataFrame], object] | None = None,
+        **notes,
     ) -> int:
         """Replace the content and the schema. ``check`` sees the written rows first and may refuse them by raising."""
         if self.has_applied(write_id):
-            return 0
+            return self._count_of(write_id)
         base = self._current()
-        written = self._write(rows, base.rows)
+        written = self._write(rows)
         if check:
             check(self._scan(written.folders, rows.schema))
-        return self._publish(base, written, {}, write_id)
+        return self._publish(base, written, {}, write_id, notes)
 
-    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> int:
+    def append(self, rows: DataFrame, write_id: WriteId | None = None, **notes) -> int:
         """Add rows that fit the schema, or raise ``SchemaConflict`` and add none. The first write sets the schema."""
         if self.has_applied(write_id):
-            return 0
-        base = self._current()
-        written = self._write(conform(rows, self.schema) if base.number else rows)
-        return self._publish(base, written, base.folders, write_id)
+            return self._count_of(write_id)
+        written = self._write(conform(rows, self.schema) if self.exists() else rows)
+        while True:
+            base = self._current()
+            with suppress(FileExistsError):
+                self._publish(base, written, base.folders, write_id, notes)
+                break
+        # If another writer gets in the way, the next append packs instead.
+        with suppress(FileExistsError):
+            self._pack()
+        return written.rows
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         touching: DataFrame | None = None,
         write_id: WriteId | None = None,
+        **notes,
     ) -> int:
         """Replace the rows of ``read(touching)`` by what ``change`` makes of them, leaving all other parts alone."""
         if self.has_applied(write_id):
-            return 0
+            return self._count_of(write_id)
         base = self._current()
         kept = self._untouched(base.folders, touching)
         changed = change(self._scan(base.folders.keys() - kept))
-        return self._publish(base, self._write(conform(changed, self.schema), base.rows), kept, write_id)
+        return self._publish(base, self._write(conform(changed, self.schema)), kept, write_id, notes)
 
     def compact(self) -> int:
-        """Pack the many small folders that frequent appends leave behind."""
+        """Write all rows anew, into one folder for each part."""
         return self.rewrite(lambda stored: stored)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self._publish(self._current(), _Written(self.schema, [], 0), {}, None)
+        self._publish(self._current(), _Written(self.schema, [], 0), {}, None, {})
 
-    def _write(self, rows: DataFrame, table_rows: int = 0) -> _Written:
+    def _count_of(self, write_id: WriteId) -> int:
+        """Only a writer's last write can be retried, so only its count is kept."""
+        current = self._current()
+        return current.counts.get(write_id.writer, 0) if current.writers[write_id.writer] == write_id.number else 0
+
+    def _write(self, rows: DataFrame) -> _Written:
         """Write rows where no reader finds them until they are published."""
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         written, count = Observation(), F.count("*").alias("rows")
-        label = self.layout.label(table_rows) if self.layout else None
-        if label is None:
+        if not self.layout:
             rows.observe(written, count).write.parquet(target)
             return _Written(rows.schema, [folder], written.get["rows"])
-        part = self._part_column()
+        part = f"{self.layout.column}_part"
         # Rebalancing packs small parts into few files and splits a crowded one over many tasks.
-        balanced = rows.withColumn(part, label).hint("rebalance", part)
-        balanced.observe(written, count).write.partitionBy(part).parquet(target)
+        balanced = rows.withColumn(part, self.layout.label()).hint("rebalance", part).observe(written, count)
+        balanced.sortWithinPartitions(part, self.layout.column).write.partitionBy(part).parquet(target)
         parts = files.list_names(self.spark, target, f"{part}=")
         return _Written(rows.schema, [f"{folder}/{name}" for name in parts], written.get["rows"])
 
-    def _publish(self, base: _Version, written: _Written, kept: dict[str, int], write_id: WriteId | None) -> int:
-        """Fails if another writer has changed the table since ``base``."""
+    def _publish(
+        self, base: _Version, written: _Written, kept: dict[str, int], write_id: WriteId | None, notes: dict
+    ) -> int:
+        """Raises ``FileExistsError`` if another writer has changed the table since ``base``."""
         added = {folder: math.ceil(written.rows / len(written.folders)) for folder in written.folders if written.rows}
         writers = base.writers | ({write_id.writer: write_id.number} if write_id else {})
-        version = _Version(base.number + 1, written.schema.jsonValue(), kept | added, writers)
+        counts = base.counts | ({write_id.writer: written.rows} if write_id else {})
+        schema = written.schema.jsonValue()
+        version = _Version(base.number + 1, schema, kept | added, writers, counts, base.notes | notes)
         files.create_file(self.spark, self._version_path(version.number), json.dumps(asdict(version)).encode())
         self._known = version
+        if self.free_after is not None:
+            self._own_folders |= dict.fromkeys(written.folders, math.inf)
+            self._free_own_folders()
         return written.rows
 
-    def _part_column(self) -> str:
-        return f"{self.layout.column}_part"
+    def _free_own_folders(self) -> None:
+        now = time.monotonic()
+        for folder in set(self._own_folders) - self._current().folders.keys():
+            self._own_folders[folder] = min(self._own_folders[folder], now)
+            if now - self._own_folders[folder] >= self.free_after.total_seconds():
+                files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._own_folders[folder]
+
+    def _pack(self) -> None:
+        """A folder larger than all smaller ones together stays, so a row is packed only logarithmically often."""
+        base, by_part, packed = self._current(), defaultdict(list), []
+        for folder in sorted(base.folders, key=base.folders.get):
+            by_part[folder.partition("=")[2]].append(folder)
+        for folders in by_part.values():
+            if len(folders) > self.max_folders:
+                while len(folders) > 2 and base.folders[folders[-1]] > sum(map(base.folders.get, folders[:-1])):
+                    folders.pop()
+                packed += folders
+        if packed:
+            kept = {folder: base.folders[folder] for folder in base.folders.keys() - packed}
+            self._publish(base, self._write(self._scan(packed)), kept, None, {})
 
     def _untouched(self, folders: dict[str, int], touching: DataFrame | None) -> dict[str, int]:
-        """A folder that was not written under this layout may hold any row, so it always counts as touched."""
+        """A folder that was not written under the layout may hold any row, so it always counts as touched."""
         if touching is None or not self.layout or self.layout.column not in touching.columns:
             return {}
-        labels = {folder: folder.partition(f"/{self._part_column()}=")[2] for folder in folders}
+        labels = {folder: folder.partition("=")[2] for folder in folders}
         touched = self.layout.labels_of(touching) if any(labels.values()) else set()
         return {folder: folders[folder] for folder, label in labels.items() if label and label not in touched}
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.json_values import to_json_text
-from wattlake.sources.layouts import Layout
 from wattlake.sources.tables import Table, WriteId
 
 URL_SCHEME = "kafka://"
+ARRIVAL_ORDER = ("broker_ts", "seq")
 
 _PARTITION_BITS = 16
 
@@ -22,7 +22,7 @@ class Topic:
     """A topic that can stand in for a table of messages or dead letters. ``options`` go to the connector.
 
     ``seq`` is made of a message's offset and partition. Messages are keyed by meter, so it orders all copies of a
-    reading as they arrived.
+    reading as they arrived. Across partitions, only ``ARRIVAL_ORDER`` tells which message came first.
     """
 
     spark: SparkSession
@@ -71,10 +71,10 @@ class Topic:
 Destination = Table | Topic
 
 
-def open_destination(spark: SparkSession, location: str, layout: Layout | None = None) -> Destination:
+def open_destination(spark: SparkSession, location: str) -> Destination:
     """The topic at ``kafka://SERVERS/NAME``, or the table at any other location."""
     if not location.startswith(URL_SCHEME):
-        return Table(spark, location, layout)
+        return Table(spark, location)
     servers, _, name = location.removeprefix(URL_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"a topic is written as {URL_SCHEME}SERVERS/NAME, not as {location}")

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators import activity, lineage
 from wattlake.operators.gate import QualityGate
-from wattlake.sources.tables import Table
+from wattlake.sources.tables import Table, WriteId
 from wattlake.streaming.runner import Runner
-from wattlake.streaming.state import KeyedTable
+from wattlake.streaming.state import KeyedTable, Partials
 
 
 class GateMonitor:
@@ -19,22 +19,28 @@ class GateMonitor:
     def __init__(
         self, table: Table, gate: QualityGate = QualityGate(), length: str = "1 hour", slide: str = "15 minutes"
     ):
-        self.verdicts = KeyedTable(table, ["window_start"])
+        self.totals = Partials(table, _add_up_by_window)
         self.gate = gate
         self.length = length
         self.slide = slide
 
     def start(self, landed: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Follow a stream in order of ``ingested_at``. A window is forgotten one length after it has closed."""
-        windowed = landed.withWatermark("ingested_at", self.length).withColumn(
-            "window", F.window("ingested_at", self.length, self.slide)
-        )
-        judged = self.gate.verdicts(windowed, ["window"]).select(F.col("window.start").alias("window_start"), "*")
-        return self.verdicts.follow("gate_monitor", judged.drop("window"), runner)
+        """Follow a stream in any order. A row counts towards its windows however late it comes."""
+
+        def tally(batch: DataFrame, write_id: WriteId) -> None:
+            windowed = batch.withColumn("window_start", F.window("ingested_at", self.length, self.slide).start)
+            self.totals.add(self.gate.totals(windowed, ["window_start"]), write_id)
+
+        return [runner.start("gate_monitor", landed, tally)]
 
     def read(self) -> DataFrame:
-        """The latest verdict of every window that has rows."""
-        return self.verdicts.read()
+        """The current verdict of every window that has rows."""
+        return self.gate.verdicts_of_totals(self.totals.read(), ["window_start"])
+
+
+def _add_up_by_window(totals: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in totals.columns if name != "window_start")
+    return totals.groupBy("window_start").agg(*counts)
 
 
 class MeterMonitor:
@@ -56,11 +62,15 @@ class RunMonitor:
     """The state of every job run."""
 
     def __init__(self, table: Table):
-        self.milestones = KeyedTable(table, lineage.RUN_KEY)
+        self.milestones = Partials(table, lineage.combine_milestones)
 
     def start(self, events: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Follow lineage events in any order. An end counts however early or late it comes."""
-        return self.milestones.follow("run_monitor", lineage.run_milestones(events), runner)
+
+        def note(batch: DataFrame, write_id: WriteId) -> None:
+            self.milestones.add(lineage.run_milestones(batch), write_id)
+
+        return [runner.start("run_monitor", events, note)]
 
     def read(self) -> DataFrame:
         """The status of every run, with those that never ended marked as stalled."""

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.functions.times import HOUR, micros_between
-from wattlake.operators import medallion, rules, validation
+from wattlake.operators import medallion, merge, rules, validation
 from wattlake.operators.ordered import first_per_key
 from wattlake.plans.ingest import ingest
 from wattlake.plans.lake import Lake
-from wattlake.plans.lakehouse import merge_into
+from wattlake.plans.lakehouse import BY_METER
+from wattlake.plans.merged_table import MergedTable
 from wattlake.schemas import READING_COLUMNS, READING_KEY
 from wattlake.sources.scratch import cached, pin
 from wattlake.sources.tables import Table, WriteId
@@ -36,7 +37,7 @@ def stream_ingest(feed: DataFrame, runner: Runner, lake: Lake) -> list[Streaming
 
 def _new_silver_only(name: str, runner: Runner, lake: Lake, write: BatchWriter) -> BatchWriter:
     """Pass on the readings of a batch that belong in silver and that the query ``name`` has not met before."""
-    seen = SeenReadings(lake.spark, f"{runner.checkpoints}/{name}-seen")
+    seen = SeenReadings(lake.spark, f"{runner.checkpoints}/{name}-seen", lake.free_after)
 
     def write_new(readings: DataFrame, write_id: WriteId) -> None:
         with seen.admit(readings, write_id) as unseen:
@@ -84,11 +85,15 @@ def backfill_late(lake: Lake) -> int:
     return timely.append(compared.filter(F.col("stored_seq").isNull()).drop("stored_seq"))
 
 
-def stream_upsert(corrections: DataFrame, runner: Runner, silver: Table) -> list[StreamingQuery]:
-    """Merge live corrections into silver by meter. A ``correction_seq`` column, if silver has one, is kept current."""
+def stream_upsert(corrections: DataFrame, runner: Runner, silver: MergedTable) -> list[StreamingQuery]:
+    """Merge live corrections into silver by meter. A ``correction_seq`` column, if silver has one, is kept current.
+
+    A batch writes only its corrections, so this can run beside ``stream_silver``.
+    """
 
     def merge_batch(batch: DataFrame, write_id: WriteId) -> None:
-        merge_into(silver, batch.withColumn("correction_seq", F.col("seq")), write_id=write_id)
+        latest = merge.latest_changes(batch.withColumn("correction_seq", F.col("seq")), BY_METER)
+        silver.merge(pin(latest), BY_METER, write_id=write_id)
 
     return [runner.start("upsert", medallion.as_readings(corrections), merge_batch)]
 

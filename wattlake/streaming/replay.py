@@ -14,27 +14,32 @@ from wattlake.sources import files
 from wattlake.sources.scratch import scratch_path
 from wattlake.streaming.runner import Runner, await_all
 
-StreamJob = Callable[[DataFrame, Runner], Sequence[StreamingQuery]]
+StreamJob = Callable[..., Sequence[StreamingQuery]]
+"""Takes one stream for each of its sources, then a ``Runner``, and returns the queries that it started."""
 
 _MIN_FILE_ROWS = 5_000
 _MIN_STATE_ROWS = 25_000
 
 
-def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> None:
-    """Deliver rows to a streaming job in consecutive ranges of ``order``, a number or a time.
+def replay(rows: DataFrame | Sequence[DataFrame], order: str, job: StreamJob, deliveries: int = 3) -> None:
+    """Deliver one or several sources to a streaming job in consecutive ranges of ``order``, a number or a time.
 
     The job is started for each delivery, drains it and stops, so every delivery after the first resumes from saved
     progress.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    total = _write_deliveries(rows, order, deliveries, f"{folder}/waiting")
-    runner = Runner(f"{folder}/progress", state_partitions=min(shuffle_width(spark), 1 + total // _MIN_STATE_ROWS))
+    sources = [rows] if isinstance(rows, DataFrame) else rows
+    spark = sources[0].sparkSession
+    root = scratch_path(spark, "replay")
+    folders = {f"{root}/source-{number}": source for number, source in enumerate(sources)}
+    total = sum(_write_deliveries(source, order, deliveries, f"{folder}/waiting") for folder, source in folders.items())
+    runner = Runner(f"{root}/progress", state_partitions=min(shuffle_width(spark), 1 + total // _MIN_STATE_ROWS))
     for number in range(deliveries):
-        waiting = f"{folder}/waiting/delivery={number}"
-        if files.exists(spark, waiting):
-            files.rename(spark, waiting, f"{folder}/inbox/{number}")
-            await_all(job(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"), runner))
+        delivering = [folder for folder in folders if files.exists(spark, f"{folder}/waiting/delivery={number}")]
+        for folder in delivering:
+            files.rename(spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
+        if delivering:
+            inboxes = {f"{folder}/inbox/*": source.schema for folder, source in folders.items()}
+            await_all(job(*(spark.readStream.schema(kind).parquet(inbox) for inbox, kind in inboxes.items()), runner))
 
 
 def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str) -> int:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlake.functions.times import HOUR
 from wattlake.operators.medallion import first_copies, with_stored_seq
 from wattlake.operators.ordered import first_per_key
 from wattlake.schemas import READING_KEY
@@ -18,6 +20,8 @@ from wattlake.sources.scratch import cached, pin
 from wattlake.sources.tables import Table, WriteId
 from wattlake.streaming.runner import Runner
 
+_MAX_LISTED_HOURS = 1000
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Put out each key once, in update mode: its first row by ``order`` in the first batch that has the key.
@@ -38,13 +42,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
 class SeenReadings:
     """The key of every reading that a stream has met, so that a copy is recognised however late it comes.
 
-    As Spark state, these keys would grow on the executors for ever. Here they lie in a table divided by day, and a
-    batch reads only the days on which it was measured. Every ``compact_every`` batches those days are packed.
+    As Spark state, these keys would grow on the executors for ever. Here they lie in a table that is divided by day
+    and sorted by time. A batch opens only the days on which it was measured, and its hours are pushed into that scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
-        self.table = Table(spark, path, ByDay("reading_ts"))
-        self.compact_every = compact_every
+    def __init__(self, spark: SparkSession, path: str, free_after: timedelta | None = None):
+        self.table = Table(spark, path, ByDay("reading_ts"), free_after=free_after)
 
     @contextmanager
     def admit(self, readings: DataFrame, write_id: WriteId) -> Iterator[DataFrame]:
@@ -54,30 +57,56 @@ class SeenReadings:
             yield firsts.frame
             self._remember(firsts.frame, write_id)
             return
-        compared = with_stored_seq(firsts, self.table.read(firsts.frame))
+        compared = with_stored_seq(firsts, self._seen_around(firsts.frame))
         with cached(compared.filter(F.col("stored_seq").isNull()).drop("stored_seq")) as unseen:
             yield unseen
             self._remember(unseen, write_id)
 
+    def _seen_around(self, readings: DataFrame) -> DataFrame:
+        hours = [hour for (hour,) in readings.select(_hour()).distinct().limit(_MAX_LISTED_HOURS + 1).collect()]
+        days = self.table.read(readings)
+        return days.filter(F.col("hour").isin(hours)) if len(hours) <= _MAX_LISTED_HOURS else days
+
     def _remember(self, unseen: DataFrame, write_id: WriteId) -> None:
-        keys = unseen.select("seq", *READING_KEY)
-        if (self.table.version + 1) % self.compact_every == 0 and self.table.exists():
-            self.table.rewrite(lambda stored: stored.unionByName(keys), keys, write_id)
-        else:
-            self.table.append(keys, write_id)
+        self.table.append(unseen.select("seq", *READING_KEY, _hour().alias("hour")), write_id)
+
+
+def _hour() -> Column:
+    return F.coalesce(F.floor(F.unix_micros("reading_ts") / HOUR), F.lit(0))
 
 
 @dataclass(frozen=True)
+class Partials:
+    """A table of the partial results of a stream's batches, which ``combine`` folds into fewer rows of the same kind.
+
+    A batch appends only its own rows, so its cost does not grow with the table, executors hold no state, and no row
+    comes too late. Every ``combine_every`` batches the stored rows are folded.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    combine_every: int = 50
+
+    def add(self, partial: DataFrame, write_id: WriteId) -> int:
+        """Store the result of one batch."""
+        if self.table.exists() and write_id.number % self.combine_every == 0:
+            return self.table.rewrite(lambda stored: self.combine(stored.unionByName(partial)), write_id=write_id)
+        return self.table.append(partial, write_id)
+
+    def read(self) -> DataFrame:
+        """The result over all batches so far."""
+        return self.combine(self.table.read())
+
+
 class KeyedTable:
     """A table of the latest row for each key, fed by an aggregate in update mode.
 
-    A batch appends only the rows that changed, so its cost does not grow with the table. Every ``compact_every``
-    batches the superseded rows are dropped.
+    A batch appends only the rows that changed. Every ``compact_every`` batches the superseded rows are dropped.
     """
 
-    table: Table
-    keys: Sequence[str]
-    compact_every: int = 50
+    def __init__(self, table: Table, keys: Sequence[str], compact_every: int = 50):
+        self.table = table
+        self._revisions = Partials(table, lambda rows: first_per_key(rows, keys, [F.desc("_revision")]), compact_every)
 
     def follow(self, name: str, aggregate: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start or resume the query that keeps the table current."""
@@ -85,14 +114,8 @@ class KeyedTable:
 
     def update(self, changes: DataFrame, write_id: WriteId) -> int:
         """Store one batch of changed rows."""
-        stamped = changes.withColumn("_revision", F.lit(self.table.version))
-        if self.table.exists() and self.table.version % self.compact_every == 0:
-            return self.table.rewrite(lambda stored: self._latest(stored.unionByName(stamped)), write_id=write_id)
-        return self.table.append(stamped, write_id)
+        return self._revisions.add(changes.withColumn("_revision", F.lit(self.table.version)), write_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self.table.read()).drop("_revision")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc("_revision")])
+        return self._revisions.read().drop("_revision")
