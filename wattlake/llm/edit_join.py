@@ -22,10 +22,14 @@ from wattlake.llm.columns import characters, fields, quotient
 from wattlake.llm.edit_distance import bounded_edit_distance, common_prefix_length
 from wattlake.operators.frames import union_all
 from wattlake.operators.skew import lookup_join
+from wattlake.session import shuffle_width
 from wattlake.sources.scratch import pin
 
 # A line is verified against a block of about this many partners at once. A segment that more lines share is crowded.
 _BLOCK_LINES = 32
+# A block with more visitors than this is copied into several lanes, so that they spread over tasks.
+_LANE_VISITORS = 64
+_LANES_PER_TASK = 4
 # Splitting a crowd further has its price too, so it stops at buckets of this many blocks.
 _MAX_BLOCKS = 16
 _LISTED_CHARACTERS = 400
@@ -97,9 +101,8 @@ def later_repeats(lines: DataFrame, max_edits: int, min_fuzzy_length: int) -> Da
 def _near_repeats(entries: DataFrame, lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:
     buckets = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("entries"), F.count_if("indexed").alias("partners"))
-        .filter((F.col("entries") > 1) & (F.col("partners") > 0))
-        .drop("entries")
+        .agg(F.count("*").alias("probes"), F.count_if("indexed").alias("partners"))
+        .filter((F.col("probes") > 1) & (F.col("partners") > 0))
     )
     hits = pin(lookup_join(entries, buckets, ["bucket"]))
     if not hits.rows:
@@ -113,18 +116,25 @@ def _near_repeats(entries: DataFrame, lines: DataFrame, max_edits: int) -> Itera
         yield from _search_crowd(texts.filter("in_crowd"), max_edits)
 
 
-def _verified(probes: DataFrame, indexed: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The later place of the neighbours that meet in a ``bucket``, which has so many indexed ``partners``.
+def _verified(probing: DataFrame, indexed: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The later place of the neighbours that meet in a ``bucket``, which has so many ``probes`` and indexed ``partners``.
 
     A probing line travels once to each block of its bucket, so no pair becomes a row.
     """
     place, line, n_blocks = F.col("place"), F.col("line"), F.ceil(F.col("partners") / _BLOCK_LINES)
+    most_lanes = _LANES_PER_TASK * shuffle_width(texts.sparkSession)
+    n_lanes = F.least(F.ceil(F.col("probes") / _LANE_VISITORS), F.lit(most_lanes))
     blocks = (
         indexed.join(texts, "place")
-        .groupBy("bucket", F.pmod(F.hash(place), n_blocks).alias("block"))
+        .groupBy("bucket", "probes", F.pmod(F.hash(place), n_blocks).alias("block"))
         .agg(F.collect_list(F.struct(place, line)).alias("others"))
+        .select("bucket", "block", F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane"), "others")
+    )
+    visits = (
+        probing.join(texts, "place")
+        .withColumn("lane", F.pmod(F.xxhash64(place), n_lanes))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     )
-    visits = probes.join(texts, "place").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
 
     def is_close(other: Column) -> Column:
         return bounded_edit_distance(line, other.line, max_edits).isNotNull()
@@ -133,7 +143,7 @@ def _verified(probes: DataFrame, indexed: DataFrame, texts: DataFrame, max_edits
     # A shorter line need not have probed for this one, so it is settled from here.
     shorter = F.filter("others", lambda other: (other.place > place) & (F.length(other.line) < F.length(line)))
     later = F.array_compact(F.array_append(F.filter(shorter, is_close).place, F.when(follows, place)))
-    return visits.join(blocks, ["bucket", "block"]).select(F.explode(later).alias("place"))
+    return visits.join(blocks, ["bucket", "block", "lane"]).select(F.explode(later).alias("place"))
 
 
 def _search_crowd(texts: DataFrame, max_edits: int) -> Iterator[DataFrame]:
@@ -193,7 +203,7 @@ def _split(members: DataFrame, options: list[Column]) -> DataFrame:
     chosen = buckets.filter(holds_pair).join(best, ["parent", "way"])
     crowded = F.least("partners", "probes") > _MAX_BLOCKS * _BLOCK_LINES
     partners = F.when(crowded, 1).otherwise(F.col("partners"))
-    chosen = chosen.select("bucket", "earliest", crowded.alias("crowded"), partners.alias("partners"))
+    chosen = chosen.select("bucket", "earliest", "probes", crowded.alias("crowded"), partners.alias("partners"))
     placed = lookup_join(entries.drop("parent", "way"), chosen, ["bucket"])
     return placed.withColumn("rest", F.when(F.col("crowded"), F.col("rest")))
 
