@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from wattlake.operators import medallion, merge, validation
+from wattlake.operators.chunking import with_chunk_ids
 from wattlake.operators.postings import invert
 from wattlake.queries import documents, ingestion, quality, search
 from wattlake.session import temporary_settings
@@ -42,7 +43,7 @@ def test_null_ratios_take_one_scan(spark, odd_dir):
 
 
 def test_chunking_and_postings_need_no_shuffle(spark, odd_dir):
-    plan = physical_plan(invert(documents.chunk_documents(spark, odd_dir)))
+    plan = physical_plan(invert(with_chunk_ids(documents.chunk_documents(spark, odd_dir))))
     assert shuffles(plan) == 0 and plan.count("ArrowEvalPython") == plan.count("sort_array") == 1
 
 

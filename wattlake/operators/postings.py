@@ -48,7 +48,7 @@ class KeywordIndex:
 
 
 def with_postings(chunks: DataFrame) -> DataFrame:
-    """Add a chunk's number of tokens as ``chunk_length``, its distinct ``terms`` and their counts ``tfs``.
+    """Each ``chunk_id`` with its number of tokens as ``chunk_length``, its distinct ``terms`` and their counts ``tfs``.
 
     The counts are the lengths of the runs in its sorted tokens. The digest ``content`` lets searches recognise
     copies of a chunk without reading any text.
@@ -59,7 +59,7 @@ def with_postings(chunks: DataFrame) -> DataFrame:
         chunks.withColumn("_ordered", F.sort_array(tokens(F.col("chunk_text"))))
         .withColumn("_ends", F.array_remove(run_ends, -1))
         .select(
-            *chunks.columns,
+            "chunk_id",
             digest(F.col("chunk_text")).alias("content"),
             F.size(ordered).cast("long").alias("chunk_length"),
             F.transform(ends, lambda end: F.get(ordered, end)).alias("terms"),
