@@ -87,7 +87,8 @@ def chunk_key(row: dict) -> tuple:
 
 def test_empty_datasets_give_empty_results(spark, empty_dir):
     sizes = {query: result.result().num_rows for query, result in run_queries(spark, empty_dir, QUERIES).items()}
-    assert {query: size for query, size in sizes.items() if size} == {runs.audited_stages: 8}
+    run_events = {runs.audited_stages: 8, runs.publish_audit_log_job: 8}
+    assert {query: size for query, size in sizes.items() if size} == run_events
 
 
 def test_chunks(trial):
