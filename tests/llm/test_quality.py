@@ -73,4 +73,6 @@ def test_judging_and_filtering_keep_other_columns_and_tokenize_once(spark):
     assert_keeps_columns(rules.judge(source), source, "n_words", "kept", "score")
     assert_rows(rules.keep(source), source.filter("doc_id = 1"))
     plan = physical_plan(rules.keep(source))
-    assert plan.count("sort_array") == 1 and not re.search("Python|Join|from_json", plan)
+    # One verdict sorts twice: all windows by their hashes, then the suspects by their words.
+    assert plan.count("sort_array") == 2 and plan.count("Punct") == 1
+    assert not re.search("Python|Join|from_json", plan)
