@@ -36,7 +36,7 @@ class BytePairEncoder:
             raise ValueError("leaf_chars must be positive")
         definition = (files.read_bytes(spark, path) if "://" in path else Path(path).read_bytes()).decode()
         check_definition(definition)
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._tokenizer = spark.sparkContext.broadcast({"definition": definition})
         self._leaf_chars = leaf_chars
 
     def encode(self, docs: DataFrame, *, round_trip: bool = False) -> DataFrame:
@@ -71,15 +71,22 @@ class BytePairEncoder:
         return self._map(encoded.select(F.col("doc_id").cast("long"), ids), _decode, "doc_id long, text string")
 
     def _map(self, rows: DataFrame, transform: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-        definition = self._definition
+        tokenizer = self._tokenizer
 
         def with_codec(task_rows: Iterator[tuple]) -> Iterable[tuple]:
             first = next(task_rows, None)
-            return transform(chain([first], task_rows), ByteCodec(definition.value)) if first else ()
+            return transform(chain([first], task_rows), _codec(tokenizer.value)) if first else ()
 
         return map_rows(rows, with_codec, schema)
 
 
+def _codec(tokenizer: dict) -> ByteCodec:
+    """A worker keeps a broadcast's value from task to task, and with it the codec and the words that it has encoded."""
+    if "codec" not in tokenizer:
+        tokenizer["codec"] = ByteCodec(tokenizer["definition"])
+    return tokenizer["codec"]
+
+
 def _result(document: dict, ids: np.ndarray, codec: ByteCodec, round_trip: bool) -> tuple:
     return (document["doc_id"], ids, codec.decode(ids)) if round_trip else (document["doc_id"], ids)
 
