@@ -29,7 +29,7 @@ def brute_force(texts: list[tuple], edits: int = 2) -> list[tuple]:
             lengths = range(max(20, len(line) - edits), len(line) + edits + 1) if len(line) >= 20 else ()
             if line not in seen[len(line)] and not any(within(line, old, edits) for n in lengths for old in seen[n]):
                 kept.append(line)
-            if len(line) >= 10 and line.strip():
+            if line.strip():
                 seen[len(line)].add(line)
         results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     return results
@@ -82,6 +82,11 @@ def test_a_line_in_every_document_stays_once_without_any_broadcast(cramped):
     assert_rows(deduplicated(cramped, texts), brute_force(texts))
 
 
+def test_short_lines_match_only_their_exact_copies_and_blank_ones_stay(spark):
+    texts = [(1, "Menu\n\nx\n \nMenu"), (2, "Menu\n\nx\n \nMenus\ny")]
+    assert_rows(deduplicated(spark, texts), [(1, "Menu\n\nx\n ", 5, 1), (2, "\n \nMenus\ny", 6, 2)])
+
+
 def test_odd_rows(spark):
     source = documents(spark, odd_texts())
     result = dedup_lines(source)

@@ -48,6 +48,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert_rows(encoded, [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts["source_mix"]])
 
 
+def test_an_exact_copy_with_short_lines_leaves_nothing_behind(spark, folder):
+    text = f"Home\n{prose(1, 90)}\n\nThe end."
+    result = corpus_pipeline.remove_repeated_lines(spark, documents(spark, [(1, text), (2, text)]), folder)
+    assert_rows(result.select("doc_id", "text"), [(1, text)])
+
+
 @pytest.mark.parametrize(
     "stage, expected",
     [

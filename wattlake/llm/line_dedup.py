@@ -12,12 +12,12 @@ from wattlake.llm.rows import document_key, pack, unpack
 from wattlake.sources.scratch import distil
 
 
-def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 10, min_fuzzy_length: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_fuzzy_length: int = 20) -> DataFrame:
     """Remove from each ``text`` the lines that are within ``max_edits`` of any earlier line of the input.
 
-    Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. Blank lines and those under
-    ``min_length`` code points always stay. Those under ``min_fuzzy_length`` match only their exact copies, because a
-    few edits would turn them into anything.
+    Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. Blank lines always stay.
+    Those under ``min_fuzzy_length`` code points match only their exact copies, because a few edits would turn them into
+    anything.
 
     Every row comes back, with its new ``text``, its ``n_lines`` before, and ``n_removed``. These replace input
     columns of the same names; other columns are untouched. A null text stays null and has no lines. Null ids come
@@ -29,7 +29,7 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 10, mi
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .filter((F.length(F.left("line", F.lit(min_length))) == min_length) & F.col("line").rlike(WORD))
+        .filter(F.col("line").rlike(WORD))
         .select(F.struct("document", "number").alias("place"), "line")
     )
 
