@@ -74,6 +74,16 @@ def test_selective_search_reads_common_words_only_for_its_candidates(spark, monk
     assert (nominating, exact) == (20, 2020)
 
 
+def test_a_group_of_copies_crowds_out_no_better_hit(either):
+    """The copies lead on "valve". The best hits have it beside a common word, or have only common words."""
+    texts = ["valve"] * 120 + ["valve pump"] * 110 + ["pump pipe"] * 300 + [f"word{number}" for number in range(2000)]
+    index = KeywordIndex.of(chunks(either, texts))
+    asked = questions(either, ["valve pump", "valve pipe pipe pipe", "valve", ""])
+    found = bm25.search_selectively(index, asked)
+    assert_rows(found.filter("hit_rank = 1").select("query_id", "chunk_id"), enumerate([120, 230, 0, 0]))
+    assert_rows(found, bm25.search(index, asked))
+
+
 def test_questions_above_the_broadcast_limit_find_the_same_hits_in_blocks(spark):
     random = Random(3)
     vectors = [[random.random(), random.random()] for _ in range(90)]

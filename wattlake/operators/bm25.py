@@ -52,7 +52,8 @@ class _Term(NamedTuple):
     points: np.ndarray
 
 
-_Picker = Callable[[list[_Term], pa.Table], tuple[np.ndarray, np.ndarray]]
+_Picker = Callable[..., tuple[np.ndarray, np.ndarray]]
+"""Given a question's terms, the chunks and the question's ``passed`` values, returns positions of chunks and scores."""
 
 
 def search(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -80,16 +81,51 @@ def search_documents(index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm2
 def search_selectively(
     index: KeywordIndex, questions: Rows, k: int = 5, bm25: Bm25 = Bm25(), rare_share: float = 0.1, depth: int = 20
 ) -> DataFrame:
-    """Nearly ``search``, without scoring the chunks that share only common words with a question.
+    """The hits of ``search``, without scoring the chunks that common words could not lift among them.
 
-    A question's rare terms, those in at most ``rare_share`` of the chunks or else its rarest, nominate its best
-    ``depth * k`` candidates. The postings of its other terms are used only to complete the scores of those.
+    A question's rare terms, those in at most ``rare_share`` of the chunks or else its rarest, nominate candidates. The
+    postings of its other terms are used only to complete the scores of those. The first ``depth * k`` candidates set
+    a score to beat, and every chunk that could still reach it is nominated too. Where common words alone could, the
+    question is searched in full. So ``rare_share`` and ``depth`` change the work, but no hit.
     """
     asked = _weigh_questions(index, questions)
     bar = F.greatest(rare_share * F.col("n_chunks"), F.array_min("uses.df"))
-    by_rare_terms = asked.derive(asked.frame.withColumn("uses", F.filter("uses", lambda use: use.df <= bar)))
-    candidates = pin(_search(index, by_rare_terms, [bm25], depth * k), "query_id", "chunk_id")
+    parted = {
+        "uses": F.filter("uses", lambda use: use.df <= bar),
+        "common": F.filter("uses", lambda use: (use.df > bar) & (use.term != CORPUS_TERM)),
+    }
+    by_rare_terms = asked.derive(asked.frame.withColumns(parted))
+    candidates = pin(_search(index, by_rare_terms, [bm25], depth * k))
+    hits = pin(_complete(index, asked, candidates, bm25, k)).frame
+
+    unsettled = pin(_unsettled(by_rare_terms.frame, candidates.frame, hits, bm25, k, depth))
+    results = [hits.join(unsettled.for_join(), "query_id", "left_anti")]
+    bounded, unbounded = (unsettled.derive(unsettled.frame.filter(test)) for test in ("needed > 0", "needed <= 0"))
+    if not bounded.frame.isEmpty():
+        contenders = _scan(index, bounded, [bm25], _reaching, lambda matches: matches, fillers=0, passed=["needed"])
+        results.append(_complete(index, asked, pin(contenders, "query_id", "chunk_id"), bm25, k))
+    if not unbounded.frame.isEmpty():
+        by_all_terms = asked.derive(asked.frame.join(unbounded.for_join(), "query_id", "left_semi"))
+        results.append(_search(index, by_all_terms, [bm25], k).drop("setting"))
+    return union_all(results)
+
+
+def _unsettled(asked: DataFrame, candidates: DataFrame, hits: DataFrame, bm25: Bm25, k: int, depth: int) -> DataFrame:
+    """The questions that may have a hit beyond their candidates, with the score by rare terms ``needed`` for one.
+
+    A term adds at most ``k1 + 1`` times its weight. Candidates and hits are both ranked by rounded scores, which takes
+    a margin for each. Without ``common`` terms, the candidates were in their final order already.
+    """
+    last_candidate = candidates.filter(F.col("hit_rank") == depth * k).select("query_id", F.col("score").alias("last"))
+    last_hit = hits.filter(F.col("hit_rank") == k).select("query_id", "score")
+    weight = F.aggregate("common", F.lit(0.0), lambda total, use: total + F.greatest(use.idf, F.lit(0.0)))
+    needed = F.col("score") - (bm25.k1 + 1) * weight - 2 * _TIE_WIDTH
+    compared = asked.filter(F.size("common") > 0).join(last_candidate, "query_id").join(last_hit, "query_id")
+    return compared.filter(F.col("last") >= needed).select("query_id", "uses", "avg_length", needed.alias("needed"))
+
 
+def _complete(index: KeywordIndex, asked: Pinned, candidates: Pinned, bm25: Bm25, k: int) -> DataFrame:
+    """Each question's ``k`` best candidates by all its terms."""
     nominated = candidates.derive(candidates.frame.select("chunk_id").distinct())
     postings = lookup_join(_postings_for(index, asked)[0], nominated, ["chunk_id"], "left_semi")
     uses = lookup_join(candidates, asked, ["query_id"]).select("query_id", "chunk_id", "avg_length", F.inline("uses"))
@@ -144,6 +180,7 @@ def _scan(
     pick: _Picker,
     rank: Callable[[DataFrame], DataFrame],
     fillers: int,
+    passed: Sequence[str] = (),
 ) -> DataFrame:
     """Of the chunks without any of the terms, only the first ``fillers`` can matter, unless a term lowers scores."""
     postings, has_negative_weight = _postings_for(index, asked)
@@ -154,16 +191,16 @@ def _scan(
         F.collect_list("term").alias("terms"), F.collect_list("tf").alias("tfs")
     )
     trials = asked.frame.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "uses", "avg_length")
+    queries = trials.select(F.struct("setting", "query_id").alias("id"), "setting", "uses", "avg_length", *passed)
     return scan_all(
         asked.derive(queries, growth=len(settings)),
         chunks,
-        _scoring_kernel(settings, pick),
+        _scoring_kernel(settings, pick, passed),
         lambda matches: rank(matches.select("query.*", F.col("item").alias("chunk_id"), "score")),
     )
 
 
-def _scoring_kernel(settings: Sequence[Bm25], pick: _Picker) -> Kernel:
+def _scoring_kernel(settings: Sequence[Bm25], pick: _Picker, passed: Sequence[str]) -> Kernel:
     def score(queries: pa.Table, chunks: pa.Table) -> Matches:
         wanted = pc.unique(pc.struct_field(pc.list_flatten(queries["uses"]), "term"))
         spans, holders, tfs = _invert(chunks, wanted)
@@ -171,10 +208,10 @@ def _scoring_kernel(settings: Sequence[Bm25], pick: _Picker) -> Kernel:
         earned = [bm25.saturation(tfs, relative_length) for bm25 in settings]
 
         matches = []
-        for position, query in enumerate(queries.select(["setting", "uses"]).to_pylist()):
+        for position, query in enumerate(queries.select(["setting", "uses", *passed]).to_pylist()):
             held = [(spans[use["term"]], use["idf"]) for use in query["uses"] if use["term"] in spans]
             terms = [_Term(holders[span], idf * earned[query["setting"]][span]) for span, idf in held]
-            best, scores = pick(terms, chunks)
+            best, scores = pick(terms, chunks, *(query[name] for name in passed))
             matches.append((np.full(len(best), position), best, scores))
         return tuple(np.concatenate(column) for column in zip(*matches))
 
@@ -214,6 +251,12 @@ def _best_of_all(terms: list[_Term], chunks: pa.Table, k: int) -> tuple[np.ndarr
     return best, scores[best]
 
 
+def _reaching(terms: list[_Term], chunks: pa.Table, needed: float) -> tuple[np.ndarray, np.ndarray]:
+    scores = _all_scores(terms, chunks.num_rows)
+    enough = np.flatnonzero(scores >= needed)
+    return enough, scores[enough]
+
+
 def _holders_of(terms: Sequence[_Term], size: int) -> np.ndarray:
     holds = np.zeros(size, dtype=bool)
     for term in terms:

@@ -70,7 +70,7 @@ def bm25_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bm25_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five best keyword hits, without scoring chunks that share only common words."""
+    """The five best keyword hits, without scoring the chunks that common words could not lift among them."""
     return bm25.search_selectively(_keywords(spark, data_dir), _questions(spark, data_dir))
 
 
