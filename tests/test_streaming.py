@@ -12,6 +12,7 @@ from wattlake.schemas import CORRECTION, FEED_RECORD, LANDED_READING, LINEAGE_EV
 from wattlake.sources.tables import WriteId
 from wattlake.streaming import monitors, readings
 from wattlake.streaming.lakehouse import LiveLakehouse
+from wattlake.streaming.replay import replay
 from wattlake.streaming.runner import Runner, await_all
 from wattlake.streaming.state import KeyedTable, SeenReadings
 
@@ -166,3 +167,14 @@ def test_a_keyed_table_drops_superseded_rows_now_and_then(spark, lake):
         keyed.update(frame(spark, "key string, value int", rows), WriteId("stream", number))
     assert_rows(keyed.read(), [("a", 3), (None, 1)])
     assert keyed.table.read().count() == 2
+
+
+@pytest.mark.parametrize("order", [[1, None, 2, 3], [1, 2**53 + 1], [None]], ids=["null", "large", "only-null"])
+def test_a_replay_delivers_every_row_whatever_its_order(spark, lake, order):
+    rows, arrived = list(enumerate(order)), lake.table("arrived")
+
+    def job(stream, runner):
+        return [runner.start("copy", stream, arrived.append)]
+
+    replay(frame(spark, "id long, seq long", rows), "seq", job)
+    assert_rows(arrived.read(), rows)

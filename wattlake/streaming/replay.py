@@ -25,7 +25,7 @@ def replay(rows: DataFrame | Sequence[DataFrame], order: str, job: StreamJob, de
     """Deliver one or several sources to a streaming job in consecutive ranges of ``order``, a number or a time.
 
     The job is started for each delivery, drains it and stops, so every delivery after the first resumes from saved
-    progress.
+    progress. Rows whose ``order`` is null come with the last delivery.
     """
     sources = [rows] if isinstance(rows, DataFrame) else rows
     spark = sources[0].sparkSession
@@ -51,6 +51,8 @@ def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str)
         return 0
     # Stored rows tend to be in order already, so a delivery would otherwise be too few files to keep all cores busy.
     file_rows = max(_MIN_FILE_ROWS, math.ceil(1.1 * total / (deliveries * cores(rows.sparkSession))))
-    numbered = rows.withColumn("delivery", sum((position > end).cast("int") for end in ends))
+    # The ends ignore nulls and round very large numbers, so the last delivery takes every row that they miss.
+    fitting = (F.when(position <= end, number) for number, end in enumerate(ends or []))
+    numbered = rows.withColumn("delivery", F.coalesce(*fitting, F.lit(deliveries - 1)))
     numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(folder)
     return total
