@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.errors import MissingInput
+from wattlake.functions.pieces import text_pieces
 from wattlake.functions.text import lower_case
 from wattlake.functions.vectors import from_matrix, has_direction, to_matrix, unit_rows
 from wattlake.models.sums import sum_matrices
@@ -65,7 +66,8 @@ def identity_of(spark: SparkSession, encoder: Encoder) -> str:
 def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
     """Make an encoder of any model that maps a list of texts to a matrix.
 
-    ``load`` runs once for each task. The model sees each distinct text of a batch once, and never a null.
+    ``load`` runs once for each task. The model sees each distinct text of a batch once, a few at a time, and never
+    a null.
     """
 
     def encode(text: Column) -> Column:
@@ -73,15 +75,25 @@ def batch_encoder(load: Callable[[], BatchModel]) -> Encoder:
         def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
             for texts in batches:
-                coded = texts.dictionary_encode()
-                vectors = model(coded.dictionary.to_pylist()) if len(coded.dictionary) else np.empty((0, 0))
-                yield from_matrix(np.asarray(vectors, dtype=np.float32)).take(coded.indices)
+                yield from _embed_batch(model, texts)
 
         return embedding(text)
 
     return encode
 
 
+def _embed_batch(model: BatchModel, texts: pa.Array) -> Iterator[pa.Array]:
+    coded = texts.dictionary_encode()
+    vectors, done = np.empty((0, 0), np.float32), 0
+    for some in text_pieces(coded.dictionary):
+        made = np.asarray(model(some.to_pylist()), dtype=np.float32)
+        if not done:
+            vectors = np.empty((len(coded.dictionary), made.shape[1]), np.float32)
+        vectors[done : done + len(some)] = made
+        done += len(some)
+    return map(from_matrix(vectors).take, text_pieces(coded.indices))
+
+
 def hashed_vectors(texts: Sequence[str], size: int = EMBEDDING_SIZE) -> np.ndarray:
     """Unit vectors by signed feature hashing of words (Weinberger et al., 2009).
 

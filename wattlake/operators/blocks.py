@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlake.functions.pieces import in_pieces
 from wattlake.operators.frames import union_all
 from wattlake.operators.skew import lookup_join, min_slice_rows
 from wattlake.sources.scratch import Pinned, Rows, broadcast_limit, distil, frame_of, pin, share
@@ -27,6 +28,11 @@ SCORE_DECIMALS = 6
 _MAX_BLOCK_ROWS = 8192
 _MIN_BLOCK_QUERIES = 8
 
+# The most that a kernel is handed at once. The limit in bytes holds for each side.
+_KERNEL_QUERIES = 1024
+_KERNEL_ITEMS = 16_384
+_KERNEL_BYTES = 2 * 1024 * 1024
+
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 Kernel = Callable[[pa.Table, pa.Table], Matches]
 """Given queries, and items in ascending id, returns positions of queries, positions of items and their scores."""
@@ -50,7 +56,9 @@ def scan_all(queries: Pinned, items: DataFrame, kernel: Kernel, rank: Callable[[
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _apply(kernel, shared.value, pa.table(batch)).to_batches()
+                for stored in in_pieces(pa.table(batch), _KERNEL_ITEMS, _KERNEL_BYTES):
+                    for asked in in_pieces(shared.value, _KERNEL_QUERIES, _KERNEL_BYTES):
+                        yield from _apply(kernel, asked, stored).to_batches()
 
         return rank(items.mapInArrow(scan, _match_schema(block, items)))
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.pieces import text_pieces
 from wattlake.functions.text import PAGE_BREAK
 from wattlake.operators.ordered import first_per_key
 
@@ -43,8 +44,10 @@ class Chunker:
         """The array of chunks of a text column. Each cut depends on the one before, so this runs in Python."""
 
         @F.arrow_udf("array<string>")
-        def chunks(texts: pa.Array) -> pa.Array:
-            return pa.array([self.split(page or "") for page in texts.to_pylist()], pa.list_(pa.string()))
+        def chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for pages in text_pieces(texts):
+                    yield pa.array([self.split(page or "") for page in pages.to_pylist()], pa.list_(pa.string()))
 
         return chunks(text)
 
