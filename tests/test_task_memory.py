@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from wattlake.functions.pieces import in_pieces
 from wattlake.operators import dense
-from wattlake.operators.blocks import scan_all
+from wattlake.operators.blocks import scan_all, scan_cells
 from wattlake.sources.scratch import pin
 
 MB = 1024 * 1024
@@ -44,3 +45,11 @@ def test_a_full_scan_scores_small_pieces_of_both_sides(spark):
 
     found = scan_all(pin(points(spark, 2000)), points(spark, 3000), nearest_within(2 * MB), rank)
     assert_rows(found, [(number, 1, number, 0.0) for number in range(2000)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_visitors_of_a_popular_cell_are_scored_in_small_pieces(spark, broadcast):
+    visitors, items = (points(spark, count).withColumn("cell", F.col("id") % 2) for count in (4000, 10))
+    found = scan_cells(visitors, pin(items) if broadcast else items, nearest_within(2 * MB))
+    nearest = [min(number, 8 + number % 2) for number in range(4000)]
+    assert_rows(found, [(number, item, 384.0 * (number - item) ** 2) for number, item in enumerate(nearest)])
