@@ -1,14 +1,21 @@
 """A task works on small pieces however large its batch is, and loses no row on the way. All texts are made up."""
 
+import tracemalloc
+from inspect import isgeneratorfunction
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from wattlake.functions.pieces import in_pieces
+from wattlake.functions.vectors import to_matrix
+from wattlake.models.encoders import LearnedEncoder, hashed_vectors, hashing_encoder
 from wattlake.operators import dense
 from wattlake.operators.blocks import scan_all, scan_cells
+from wattlake.plans.vector_store import VectorStore
+from wattlake.schemas import STORED_CHUNK
 from wattlake.sources.scratch import pin
 
 MB = 1024 * 1024
@@ -31,6 +38,19 @@ def nearest_within(most_bytes):
     return checked
 
 
+def peak_bytes(monkeypatch, step, batch):
+    """The most memory that Python and NumPy hold while the task function of a step works through one batch."""
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    work = step(F.col("text"))
+    tracemalloc.start()
+    try:
+        results = work([batch]) if isgeneratorfunction(work) else [work(batch)]
+        assert sum(map(len, results)) == len(batch)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_keep_every_row_whole_and_in_order():
     texts = ["a"] * 50 + ["b" * 500, None] + ["c" * 30] * 20
     pieces = list(in_pieces(pa.array(texts), max_rows=8, max_bytes=100))
@@ -53,3 +73,18 @@ def test_the_visitors_of_a_popular_cell_are_scored_in_small_pieces(spark, broadc
     found = scan_cells(visitors, pin(items) if broadcast else items, nearest_within(2 * MB))
     nearest = [min(number, 8 + number % 2) for number in range(4000)]
     assert_rows(found, [(number, item, 384.0 * (number - item) ** 2) for number, item in enumerate(nearest)])
+
+
+def test_embedding_a_full_batch_takes_little_more_memory_than_its_vectors(spark, monkeypatch):
+    texts = [f"valve{number}" + " pump pipe" * 40 for number in range(10_000)]
+    assert peak_bytes(monkeypatch, hashing_encoder, pa.array(texts)) < 30 * MB
+    learned = LearnedEncoder(["pump"], np.ones((8, 384)))
+    assert peak_bytes(monkeypatch, learned, pa.array([text.split() for text in texts])) < 30 * MB
+
+
+def test_a_store_embedded_in_pieces_has_the_vector_of_each_whole_text(spark, lake):
+    texts = [f"valve{number % 1500} pump" for number in range(2500)] + ["pipe " * 120_000 + "end"]
+    store = VectorStore(spark, lake.path("store"))
+    store.rebuild_from(frame(spark, STORED_CHUNK, [(n, "guide", n, text, None) for n, text in enumerate(texts)]))
+    stored = to_matrix(store.chunks.read().toArrow().sort_by("chunk_id")["embedding"])
+    assert np.array_equal(stored, hashed_vectors(texts).astype(np.float32))

@@ -203,13 +203,17 @@ class LearnedEncoder:
     def __call__(self, text: Column) -> Column:
         vocabulary, vectors = self.vocabulary, self.vectors
 
-        @F.arrow_udf("array<float>")
-        def embedding(texts: pa.Array) -> pa.Array:
+        def embed(texts: pa.Array) -> pa.Array:
             # Each text is summed on its own, so that its vector does not depend on the rest of its batch.
             rows = (row for counted in _feature_counts(texts, vocabulary, len(vectors)) for row in counted)
             sums = [(row[row != 0, None] * vectors[row != 0]).sum(axis=0) for row in rows]
             return from_matrix(unit_rows(np.array(sums)).astype(np.float32))
 
+        @F.arrow_udf("array<float>")
+        def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from map(embed, text_pieces(texts))
+
         return embedding(words(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
