@@ -14,6 +14,7 @@ from wattlake.functions.vectors import to_matrix
 from wattlake.models.encoders import LearnedEncoder, hashed_vectors, hashing_encoder
 from wattlake.operators import dense
 from wattlake.operators.blocks import scan_all, scan_cells
+from wattlake.operators.chunking import Chunker
 from wattlake.plans.vector_store import VectorStore
 from wattlake.schemas import STORED_CHUNK
 from wattlake.sources.scratch import pin
@@ -88,3 +89,16 @@ def test_a_store_embedded_in_pieces_has_the_vector_of_each_whole_text(spark, lak
     store.rebuild_from(frame(spark, STORED_CHUNK, [(n, "guide", n, text, None) for n, text in enumerate(texts)]))
     stored = to_matrix(store.chunks.read().toArrow().sort_by("chunk_id")["embedding"])
     assert np.array_equal(stored, hashed_vectors(texts).astype(np.float32))
+
+
+def test_chunking_a_full_batch_holds_only_a_few_of_its_pages(spark, monkeypatch):
+    pages = pa.array([("pump " * 80 + "\n\n") * 3] * 10_000)
+    assert peak_bytes(monkeypatch, Chunker(), pages) < 4 * MB
+
+
+def test_pages_cut_in_pieces_keep_their_own_chunks(spark):
+    pages = [f"valve{number} pump pipe" if number % 7 else None for number in range(2500)]
+    fine, coarse = Chunker(12, 4), Chunker()
+    rows = frame(spark, "page string", zip(pages)).coalesce(1)
+    found = rows.select("page", fine(F.col("page")).alias("fine"), coarse(F.col("page")).alias("coarse"))
+    assert_rows(found, [(page, fine.split(page or ""), coarse.split(page or "")) for page in pages])
