@@ -15,6 +15,7 @@ from wattlake.models.encoders import LearnedEncoder, hashed_vectors, hashing_enc
 from wattlake.operators import dense
 from wattlake.operators.blocks import scan_all, scan_cells
 from wattlake.operators.chunking import Chunker
+from wattlake.plans import vector_index
 from wattlake.plans.vector_store import VectorStore
 from wattlake.schemas import STORED_CHUNK
 from wattlake.sources.scratch import pin
@@ -27,9 +28,9 @@ def points(spark, count, size=384):
     return spark.range(count, numPartitions=1).withColumn("embedding", F.array_repeat(F.col("id").cast("float"), size))
 
 
-def nearest_within(most_bytes):
+def nearest_within(most_bytes, kernel=None):
     """A kernel that fails its task if it is handed more of either side."""
-    nearest = dense.nearest_kernel(1)
+    nearest = kernel or dense.nearest_kernel(1)
 
     def checked(queries, items):
         if max(queries.nbytes, items.nbytes) > most_bytes:
@@ -102,3 +103,16 @@ def test_pages_cut_in_pieces_keep_their_own_chunks(spark):
     rows = frame(spark, "page string", zip(pages)).coalesce(1)
     found = rows.select("page", fine(F.col("page")).alias("fine"), coarse(F.col("page")).alias("coarse"))
     assert_rows(found, [(page, fine.split(page or ""), coarse.split(page or "")) for page in pages])
+
+
+def test_a_vector_index_is_built_and_tried_in_small_pieces(spark, lake, monkeypatch):
+    def checked_kernel(k, exact=True):
+        return nearest_within(2 * MB, dense.nearest_kernel(k, exact))
+
+    monkeypatch.setattr(vector_index, "nearest_kernel", checked_kernel)
+    monkeypatch.setattr(vector_index, "_place", nearest_within(2 * MB, vector_index._place))
+    index = vector_index.VectorIndex(spark, lake.path("vectors"))
+    index.build(points(spark, 3000).toDF("chunk_id", "embedding"))
+    assert index.members.read().count() == 3000
+    found = index.search(points(spark, 1).toDF("query_id", "embedding"))
+    assert_rows(found, [(0, number + 1, number, 384.0 * number**2) for number in range(5)])
